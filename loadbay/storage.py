@@ -1,0 +1,87 @@
+"""Paths and single files on any file system that the cluster shares.
+
+Functions that take a session use Spark's own Hadoop settings. :class:`Folder` is for code
+inside tasks, which has no session, and uses the PyArrow file system of the same URI.
+"""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which means the same place on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes, or None if there is no file at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else None
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, location = _locate(spark, source)
+    if not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def literal_path(path: str) -> str:
+    """``path`` with its wildcard characters escaped, for Spark's readers."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder, given by its full URI, as seen from inside a task."""
+
+    def __init__(self, uri: str):
+        if uri.startswith("file:"):
+            self.filesystem = pa.fs.LocalFileSystem()
+            self.base = "/" + uri.removeprefix("file:").lstrip("/")
+        else:
+            uri = re.sub(r"^s3[an]:", "s3:", uri)
+            self.filesystem, self.base = pa.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+        self.base = self.base.rstrip("/")
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self.filesystem.open_input_file(f"{self.base}/{name}")
+
+    def children(self, name: str) -> list[pa.fs.FileInfo]:
+        return self.filesystem.get_file_info(pa.fs.FileSelector(f"{self.base}/{name}"))
+
+    def put(self, name: str, pieces: Iterable[bytes]) -> int:
+        """Write a whole file and return its size.
+
+        The file appears under its name only when it is complete, so a task that is lost,
+        retried or run twice at once leaves the same result as one clean attempt.
+        """
+        target = f"{self.base}/{name}"
+        parent = posixpath.dirname(target)
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        self.filesystem.create_dir(parent)
+        stream = self.filesystem.open_output_stream(draft, compression=None)
+        try:
+            with stream:
+                size = sum(stream.write(piece) for piece in pieces)
+            self.filesystem.move(draft, target)
+        except Exception:
+            self.filesystem.delete_file(draft)
+            raise
+        return size
