@@ -35,9 +35,11 @@ def save_cleaned_text(exports: Exports, root: str, replacement: str = UNDERSCORE
 def read_cleaned_text(spark: SparkSession, root: str) -> DataFrame:
     """The saved copies as the source file's ``path``, ``line_index`` from 1 and ``line``."""
     index = ParquetTable(spark, f"{root}/index").read()
-    paths = stage(index.select(files.file_id(F.col("name")).alias("file_id"), "path"))
+    paths = stage(index.select(files.file_id(F.col("name")).alias("file_id"), "path", "has_bom"))
     if not paths.count:
         return spark.createDataFrame([], "path string, line_index bigint, line string")
     lines = files.read_lines(spark, f"{root}/text")
     named = lookup_join(lines, paths, ["file_id"], spread_by=["line_no"])
-    return named.select("path", F.col("line_no").alias("line_index"), "line")
+    mark = F.when(F.col("has_bom") & (F.col("line_no") == 1), "\ufeff")
+    line = F.concat_ws("", mark, "line").alias("line")
+    return named.select("path", F.col("line_no").alias("line_index"), line)

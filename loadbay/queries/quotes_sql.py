@@ -5,7 +5,7 @@ DuckDB has no full Unicode upper-casing, so the queries that need it have no sta
 
 
 def _place(items: str) -> str:
-    return f"CASE WHEN pos >= 0 THEN pos + 1 WHEN pos >= -len({items}) THEN len({items}) + pos + 1 END"
+    return f"CASE WHEN pos >= 0 THEN pos::INTEGER + 1 WHEN pos >= -len({items}) THEN len({items}) + pos + 1 END"
 
 
 def _bound(name: str, default: str) -> str:

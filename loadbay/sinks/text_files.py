@@ -1,5 +1,6 @@
 """One text file per source, with its lines in order."""
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
@@ -27,7 +28,8 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
 
     A file has one writer. All work on single lines is spread over the cluster before, so
     that writer only copies finished blocks, one at a time. A null text adds nothing.
-    Returns ``name`` and ``size_bytes`` of each file.
+    Returns each file's ``name``, ``size_bytes`` and whether it ``has_bom``, a leading byte
+    order mark, which Spark's text reader would drop.
     """
     spark = blocks.sparkSession
     uri = storage.qualify(spark, root)
@@ -35,17 +37,18 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = storage.Folder(uri)
         rows = chain.from_iterable(zip(b["name"].to_pylist(), b["content"]) for b in batches)
-        names, sizes = [], []
-        for name, pieces in groupby(rows, itemgetter(0)):
-            names.append(name)
-            sizes.append(folder.put(name, (p.as_buffer() for _, p in pieces if p.is_valid)))
-        yield pa.record_batch(
-            {"name": pa.array(names, pa.string()), "size_bytes": pa.array(sizes, pa.int64())}
-        )
+        written = []
+        for name, of_file in groupby(rows, itemgetter(0)):
+            pieces = (content.as_buffer() for _, content in of_file if content.is_valid)
+            first = next(pieces, b"")
+            size = folder.put(name, chain([first], pieces))
+            written.append({"name": name, "size_bytes": size, "has_bom": bytes(first[:3]) == BOM_UTF8})
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
 
     in_order = (
         blocks.select("name", "block", F.concat("text", F.lit("\n")).alias("content"))
         .repartition(task_count(spark), "name")
         .sortWithinPartitions("name", "block")
     )
-    return materialize(in_order.mapInArrow(write, "name string, size_bytes bigint"))
+    return materialize(in_order.mapInArrow(write, "name string, size_bytes bigint, has_bom boolean"))
