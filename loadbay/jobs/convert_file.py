@@ -37,9 +37,8 @@ class Conversion:
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A plain CSV file as the ``names`` in its header and the ``line`` of each record."""
+    """A plain CSV file as the ``names`` in its header and its ``records``: line_no and line."""
 
-    header: str
     names: list[str]
     records: DataFrame
 
@@ -55,7 +54,7 @@ class CsvFile:
             return None
         if header.line_no > 1:
             header = described.where(line_no <= header.line_no).orderBy(line_no).first()
-        return cls(header.line, header.names, filled.where(line_no > header.line_no).select(line))
+        return cls(header.names, filled.where(line_no > header.line_no))
 
     def position(self, column: str) -> int:
         """The place of the leftmost column with this name, whatever its case."""

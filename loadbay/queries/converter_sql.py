@@ -18,7 +18,7 @@ FEED_TYPES = {
 }
 
 # The values in a line: quotes unwrapped, empty fields NULL.
-_VALUES = r"""list_transform(regexp_extract_all(line || ',', '("(?:\\"|[^"])*"|[^,]*),', 1), lambda f:
+LINE_VALUES = r"""list_transform(regexp_extract_all(line || ',', '("(?:\\"|[^"])*"|[^,]*),', 1), lambda f:
     nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '\"', '"') ELSE f END, ''))"""
 
 OBJECTS = rf"""
@@ -28,7 +28,7 @@ WITH objects AS (
                 WHEN lower(object_key[-4:]) NOT IN ('.csv', '.txt') THEN 'bad_extension' ELSE 'ok' END AS verdict
     FROM bucket_objects
 ), lines AS (
-    SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY line_no) - 1 AS record_no, {_VALUES} AS fields
+    SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY line_no) - 1 AS record_no, {LINE_VALUES} AS fields
     FROM (SELECT object_key, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line
           FROM (SELECT object_key, regexp_split_to_array(content, '\r\n|\n|\r') AS texts
                 FROM objects WHERE verdict = 'ok'))
@@ -56,7 +56,7 @@ WITH filled AS (
     FROM feed_lines WHERE trim(line, ' ') <> ''
 ), feed AS (
     SELECT {", ".join(f"{parsed(f'fields[{i}]', kind)} AS {name}" for i, (name, kind) in enumerate(FEED_TYPES.items(), 1))}
-    FROM (SELECT {_VALUES} AS fields FROM filled WHERE line_no > (SELECT min(line_no) FROM filled))
+    FROM (SELECT {LINE_VALUES} AS fields FROM filled WHERE line_no > (SELECT min(line_no) FROM filled))
 )"""
 
 

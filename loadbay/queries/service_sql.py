@@ -13,11 +13,13 @@ replies AS (
           WHERE kind = 'catalog' AND status_code BETWEEN 200 AND 399)
 ), latest AS (
     SELECT DISTINCT ON (run_id, kind) * FROM replies ORDER BY received_at DESC, response_id DESC
-), tasks AS (
+), all_tasks AS (
     SELECT *, CASE WHEN task_id IS NULL THEN 'error'
                    WHEN coalesce(task_status, '') = '' THEN 'no_status' ELSE 'ready' END AS task_verdict
     FROM (SELECT *, CASE WHEN NOT list_contains(json_keys(doc), 'Error') THEN doc ->> '$.taskId' END AS task_id
-          FROM latest WHERE kind = 'task')
+          FROM replies WHERE kind = 'task')
+), tasks AS (
+    FROM all_tasks WHERE response_id IN (SELECT response_id FROM latest)
 ), requested AS (
     SELECT run_id, table_name, min(item_no) AS item_no FROM items
     WHERE response_id IN (SELECT response_id FROM latest) GROUP BY ALL

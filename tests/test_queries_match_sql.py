@@ -15,6 +15,8 @@ from loadbay.queries import (
     quotes_sql,
     service,
     service_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
 )
@@ -84,6 +86,34 @@ STATEMENTS = [
     (streams.stream_task_verdicts, streams_sql.TASK_VERDICTS),
     (streams.stream_api_hourly, streams_sql.HOURLY_REPLY_COUNTS),
     (streams.stream_stalled_loads, streams_sql.STALLED_LOADS),
+    (steps.file_exists, steps_sql.FOUND_KEYS),
+    (steps.filter_min_size, steps_sql.LARGE_ENOUGH_OBJECTS),
+    (steps.filter_extension, steps_sql.CSV_OBJECTS),
+    (steps.flag_no_columns, steps_sql.BLANK_OBJECTS),
+    (steps.output_name, steps_sql.OUTPUT_NAMES),
+    (steps.select_column, steps_sql.ORDERED_PARTS),
+    (steps.preview, steps_sql.FIRST_RECORDS),
+    (steps.row_count, steps_sql.RECORD_COUNT),
+    (steps.parquet_sink, steps_sql.ORDERED_PARTS),
+    (steps.csv_sink, steps_sql.TRIMMED_NOTES),
+    (steps.filter_http_status, steps_sql.SUCCESSFUL_REPLIES),
+    (steps.json_items_scan, steps_sql.ALL_CATALOG_ITEMS),
+    (steps.distinct_first_seen, steps_sql.DISTINCT_TABLE_NAMES),
+    (steps.classify_task, steps_sql.TASK_CLASSES),
+    (steps.first_link, steps_sql.FIRST_LINKS),
+    (steps.file_count, steps_sql.FILES_PER_RUN),
+    (steps.widest_schema, steps_sql.WIDEST_HEADER),
+    (steps.first_schema, steps_sql.FIRST_HEADER),
+    (steps.union_positional, steps_sql.BODY_LINES),
+    (steps.strip_backslash, steps_sql.STRIPPED_LINES),
+    (steps.replace_backslash, steps_sql.UNDERSCORED_LINES),
+    (steps.split_fields, steps_sql.SPLIT_LINES),
+    (steps.null_token, steps_sql.NULLED_FIELDS),
+    (steps.pad_columns, steps_sql.PADDED_FIELDS),
+    (steps.typed_projection, streams_sql.LOADED_LINES),
+    (steps.table_replace, steps_sql.RECREATED_TABLE),
+    (steps.bulk_append, steps_sql.APPENDED_TABLE),
+    (steps.lookup_layout, steps_sql.FAN_ROWS),
 ]
 
 each_query = pytest.mark.parametrize(
