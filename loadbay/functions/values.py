@@ -1,15 +1,17 @@
-"""Column types, and which texts are valid for each.
+"""Column types: parsing, checking, printing and inferring values.
 
-Validity is stricter than Spark's casts, which also take ``1e5``, ``yes`` or ``2024-1``.
 No expression here raises an error or depends on ANSI mode or the session's time zone.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay.functions.forms import FORMS, MAY_BE_TYPED, valid_pattern
+
 # The type names that an export header may declare, with the Spark type of each.
 DECLARED_TYPES = {
     "string": "string",
@@ -27,50 +29,55 @@ DECLARED_TYPES = {
     "timestamp": "timestamp_ntz",
 }
 
-_WHOLE = r"[+-]?[0-9]+"
-_FRACTION = _WHOLE + r"(?:\.[0-9]+)?"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
-# The written form of each Spark type other than string. Spaces around it are allowed.
-_FORMS = {
-    "int": _WHOLE,
-    "decimal(38,18)": _FRACTION,
-    "boolean": r"(?i:true|false)",
-    "date": _DAY,
-    "double": _FRACTION,
-    "timestamp_ntz": _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
-    "bigint": _WHOLE,
-}
-
 # What inference may choose, narrowest first; "decimal" holds whole numbers only.
 INFERRED_TYPES = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp", "string")
 
+# The inferred types that hold a text, by the narrowest Spark type that it is valid for.
+_HOLDERS = {
+    "int": ("int", "bigint", "decimal", "double"),
+    "date": ("date", "timestamp"),
+    "boolean": ("boolean",),
+    "timestamp_ntz": ("timestamp",),
+    "bigint": ("bigint", "decimal", "double"),
+    "decimal(38,0)": ("decimal", "double"),
+    "double": ("double",),
+}
+
 # What a text can look like, whatever its column declares.
-VALUE_SHAPES = ("empty", "whole", "fraction", "boolean", "date", "timestamp", "text")
+_SHAPES = {
+    "decimal(38,0)": "whole",
+    "double": "fraction",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp_ntz": "timestamp",
+}
+VALUE_SHAPES = ("empty", *_SHAPES.values(), "text")
 
 
 def parse_value(text: Column, spark_type: str) -> Column:
     """``text`` as a value of ``spark_type``, or null if it is not valid for that type."""
     if spark_type == "string":
         return text
-    whole_decimal = spark_type.startswith("decimal") and spark_type.endswith(",0)")
-    form = _WHOLE if whole_decimal else _FORMS[spark_type]
-    value = F.when(_has_form(text, form), text).try_cast(spark_type)
-    return F.when(F.abs(value) != float("inf"), value) if spark_type == "double" else value
+    return F.when(text.rlike(valid_pattern(spark_type)), text).try_cast(spark_type)
 
 
-def is_valid(text: Column, spark_type: Column) -> Column:
+def is_valid(text: Column, spark_type: Column, or_exactly: str | None = None) -> Column:
     """Whether a non-null ``text`` is valid for a type that may differ from row to row."""
     valid = F.when(spark_type == "string", True)
-    for name in _FORMS:
-        valid = valid.when(spark_type == name, parse_value(text, name).isNotNull())
+    for name in FORMS:
+        valid = valid.when(spark_type == name, text.rlike(valid_pattern(name, or_exactly)))
     return valid
 
 
 def canonical_text(text: Column, spark_type: Column) -> Column:
     """A valid ``text`` as Spark prints its value, so ``" 007"`` of type int gives ``"7"``."""
-    printed = F.when(spark_type == "string", text)
-    for name in _FORMS:
+    moment = F.concat(F.trim(text), F.lit(" 00:00:00")).substr(1, len("yyyy-MM-dd HH:mm:ss"))
+    printed = (
+        F.when(spark_type == "string", text)
+        .when(spark_type == "date", F.trim(text))
+        .when(spark_type == "timestamp_ntz", moment)
+    )
+    for name in ("int", "decimal(38,18)", "boolean", "double"):
         printed = printed.when(spark_type == name, text.try_cast(name).cast("string"))
     return printed.otherwise(text.try_cast("decimal(38,0)").cast("string"))
 
@@ -84,43 +91,19 @@ def fitting_types(text: Column) -> Column:
     def mask(*names: str) -> int:
         return sum(1 << INFERRED_TYPES.index(name) for name in (*names, "string"))
 
-    def parses_as(spark_type: str) -> Column:
-        return parse_value(text, spark_type).isNotNull()
-
-    # Comparing one wide value is much cheaper than letting narrower casts fail.
-    whole = text.try_cast("decimal(38,0)")
-    any_int = mask("int", "bigint", "decimal", "double")
-    by_range = (
-        F.when(F.octet_length(text) < 10, any_int)
-        .when(whole.between(-(2**31), 2**31 - 1), any_int)
-        .when(whole.between(-(2**63), 2**63 - 1), mask("bigint", "decimal", "double"))
-        .when(whole.isNotNull(), mask("decimal", "double"))
-        .when(parses_as("double"), mask("double"))
-        .otherwise(mask())
-    )
-    return (
-        F.when(_has_form(text, _WHOLE), by_range)
-        .when(~_has_any_form(text), mask())
-        .when(parses_as("double"), mask("double"))
-        .when(parses_as("date"), mask("date", "timestamp"))
-        .when(parses_as("timestamp_ntz"), mask("timestamp"))
-        .when(parses_as("boolean"), mask("boolean"))
-        .when(text.isNotNull(), mask())
-    )
+    masks = {spark_type: mask(*holders) for spark_type, holders in _HOLDERS.items()}
+    return _by_first_valid_type(text, masks, mask())
 
 
 def narrowest_type(fitting: Column) -> Column:
     """The first of ``INFERRED_TYPES`` in a mask of :func:`fitting_types`; string for null."""
     lowest_bit = F.bit_count(fitting.bitwiseXOR(fitting - 1))
-    return F.coalesce(F.element_at(F.lit(list(INFERRED_TYPES)), lowest_bit), F.lit("string"))
+    return F.coalesce(F.element_at(string_array(INFERRED_TYPES), lowest_bit), F.lit("string"))
 
 
 def value_shape(text: Column) -> Column:
-    """Which of ``VALUE_SHAPES`` a non-null text has, by its form alone."""
-    shape = F.when(text == "", "empty").when(~_has_any_form(text), "text")
-    for name, spark_type in (("whole", "int"), ("fraction", "double"), ("date", "date")):
-        shape = shape.when(_has_form(text, _FORMS[spark_type]), name)
-    return shape.when(text.contains(":"), "timestamp").otherwise("boolean")
+    """Which of ``VALUE_SHAPES`` a non-null text has."""
+    return F.when(text == "", "empty").otherwise(_by_first_valid_type(text, _SHAPES, "text"))
 
 
 def table_schema(names: Sequence[str], spark_types: Sequence[str]) -> T.StructType:
@@ -130,6 +113,11 @@ def table_schema(names: Sequence[str], spark_types: Sequence[str]) -> T.StructTy
     return T.StructType([T.StructField(name, f.dataType) for name, f in zip(names, typed)])
 
 
+def string_array(texts: Sequence[str]) -> Column:
+    """A constant array. ``lit`` of a list would make several calls to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -156,9 +144,15 @@ def _convert(column: T.StructField | None, wanted: T.DataType) -> Column:
     return parse_value(value.cast("string"), wanted.simpleString())
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A *+(?:{form}) *+\z")
-
+def _by_first_valid_type(text: Column, results: Mapping[str, object], otherwise: object) -> Column:
+    def first_of(spark_types: Iterable[str]) -> Column:
+        cases = (F.when(text.rlike(valid_pattern(name)), results[name]) for name in spark_types)
+        return F.coalesce(*cases, F.lit(otherwise))
 
-def _has_any_form(text: Column) -> Column:
-    return _has_form(text, "|".join(dict.fromkeys(_FORMS.values())))
+    # Cheap tests leave most texts with one pattern to try.
+    return (
+        F.when(~text.rlike(MAY_BE_TYPED), otherwise)
+        .when(text.contains("."), first_of(["double"]))
+        .when(text.contains(":"), first_of(["timestamp_ntz"]))
+        .when(text.isNotNull(), first_of(name for name in results if name != "timestamp_ntz"))
+    )

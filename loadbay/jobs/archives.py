@@ -17,7 +17,7 @@ from loadbay.functions.object_keys import safe_path
 from loadbay.operators import rows
 from loadbay.operators.headers import first_header, is_sound, schema_of
 from loadbay.plans.evaluation import run_together, use_all_cores
-from loadbay.plans.staging import Staged, stage
+from loadbay.plans.staging import Staged, checkpoint, materialize, stage
 from loadbay.sinks.tables import ParquetTable, Table
 from loadbay.sinks.text_files import write_text_files
 from loadbay.sources import archives as zips
@@ -90,6 +90,7 @@ def unzip(archives: DataFrame) -> Staged:
     """
     return stage(
         zips.member_chunks(use_all_cores(archives)),
+        materialize,
         members=F.count_if(F.col("first_line_no") == 1),
         first=first_header(*MEMBER),
     )
@@ -141,7 +142,7 @@ def unpack(archives: DataFrame, root: str, unreadable: Table) -> DataFrame:
     """
     write = partial(_unpack_member, storage.qualify(archives.sparkSession, root))
     scanned = zips.map_members(use_all_cores(archives), write, "out_path string, size_bytes bigint")
-    unpacked = stage(scanned).rows
+    unpacked = checkpoint(scanned)
     report_unreadable(unpacked, unreadable)
     return unpacked.where(F.isnotnull("member_name")).select(
         *MEMBER, F.isnotnull("out_path").alias("written"), "out_path", "size_bytes"

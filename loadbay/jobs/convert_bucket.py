@@ -15,7 +15,7 @@ from loadbay.functions.values import canonical_text
 from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns
 from loadbay.plans.evaluation import evaluate_once, task_count, use_all_cores
 from loadbay.plans.joins import lookup_join, salted_join
-from loadbay.plans.staging import Staged, materialize, stage
+from loadbay.plans.staging import Staged, checkpoint, materialize, stage
 from loadbay.sinks.table_set import PART_ROWS, TableSet
 from loadbay.sinks.tables import ParquetTable
 from loadbay.sources.bucket import bucket_from_directory
@@ -99,7 +99,7 @@ def convert_requests(requests: DataFrame, objects: DataFrame, output_root: str)
     spark = requests.sparkSession
     parsed = ParsedObjects(_requested(objects, requests))
     table = F.concat_ws("/", "request_id", "out_name")
-    judged = materialize(judge_requests(requests, parsed.summary).withColumn("table", table))
+    judged = judge_requests(requests, parsed.summary).withColumn("table", table)
     accepted = judged.where("verdict = 'ok'").withColumn("format", F.col("out_format"))
     written = parsed.write(accepted, TableSet(spark, output_root))
     outputs = written.select("table", F.array_size("names").alias("column_count"), "row_count", "folder")
@@ -119,7 +119,7 @@ def replay_requests(requests: DataFrame, objects: DataFrame, output_root: str) -
     spark = requests.sparkSession
     tables = TableSet(spark, output_root)
     parsed = ParsedObjects(_requested(objects, requests))
-    accepted = materialize(
+    accepted = checkpoint(
         judge_requests(requests, parsed.summary)
         .where("verdict = 'ok'")
         .drop("preview")

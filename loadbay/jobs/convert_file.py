@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from loadbay import storage
 from loadbay.errors import RefusedFile, UnknownColumn
 from loadbay.functions import object_keys, plain_csv
-from loadbay.functions.values import parse_value
+from loadbay.functions.values import parse_value, string_array
 from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns
-from loadbay.plans.evaluation import evaluate_once, write_counted
+from loadbay.plans.evaluation import evaluate_once, use_all_cores, write_counted
 from loadbay.sources.files import read_file_lines
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ class CsvFile:
     def infer_types(self, column: str | None = None) -> dict[str, str]:
         """The Spark type of each column, or of one, from a pass over all records."""
         only = self.position(column) if column else None
-        records = self.records.withColumn("names", F.lit(self.names))
+        records = use_all_cores(self.records).withColumn("names", string_array(self.names))
         inferred = infer_columns(records, only=only).select("column_name", "spark_type")
         found = dict(inferred.collect())
         kept = self.names if only is None else [self.names[only]]

@@ -11,7 +11,7 @@ from loadbay.functions.values import column_named
 from loadbay.operators import rows
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import stage
+from loadbay.plans.staging import materialize, stage
 from loadbay.sinks.tables import ParquetTable, Table
 from loadbay.sources.exports import Exports
 
@@ -34,7 +34,9 @@ def merge_exports(
     known = old.select(*key).distinct().withColumn("is_known", F.lit(True))
     latest = (
         rows.accepted(checked)
-        .groupBy(*(F.col("row")[name].alias(name) for name in key))
+        .withColumns({name: F.col("row")[name] for name in key})
+        # This aggregate sorts its groups, which is far quicker when a hash leads the key.
+        .groupBy(F.xxhash64(*key), *key)
         .agg(newest.alias("line"))
         .join(known, list(key), "left")
         .select(
@@ -46,7 +48,7 @@ def merge_exports(
     )
     changes, _ = run_together(
         exports.spark,
-        lambda: stage(latest),
+        lambda: stage(latest, materialize),
         lambda: quarantine.replace(rows.rejected(checked, "file_id")),
     )
 

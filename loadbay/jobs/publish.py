@@ -7,7 +7,7 @@ from loadbay.functions.export_format import source_table
 from loadbay.operators import rows
 from loadbay.operators.headers import is_sound
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import materialize, stage
+from loadbay.plans.staging import checkpoint, stage
 from loadbay.sinks.table_set import TableSet
 from loadbay.sources.exports import Exports
 
@@ -24,7 +24,7 @@ def publish_last_good(exports: Exports, tables: TableSet) -> DataFrame:
         "file_id", "width", "problem", target_names="names", target_types="spark_types"
     )
     outcomes = rows.file_outcomes(rows.check_against_own_target(exports.body(own_target)))
-    files = materialize(
+    files = checkpoint(
         headers.rows.join(outcomes, "file_id", "left")
         .fillna(0, ["body_lines"])
         .withColumn("is_good", is_sound() & F.isnull("bad_line_no"))

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators import rows
-from loadbay.operators.headers import is_sound, with_run_target
+from loadbay.operators.headers import is_sound, widest_per_run
 from loadbay.operators.replies import judge_runs
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import Staged, materialize, stage
+from loadbay.plans.staging import Staged, checkpoint, stage
 from loadbay.sinks.table_set import TableSet
 from loadbay.sinks.tables import ParquetTable, Table
 from loadbay.sources.exports import Exports
@@ -26,12 +26,12 @@ _FOR_CHECKS = ("file_id", "run_id", "width", "problem", "target_names", "target_
 
 
 def run_table() -> Column:
-    return F.concat(F.lit("run_"), "run_id").alias("table")
+    return F.concat(F.lit("run_"), "run_id")
 
 
 def extract(replies: DataFrame, download_list: Table) -> DataFrame:
     """Judge every run by its replies, and list the task and link of those that are ready."""
-    runs = materialize(judge_runs(replies))
+    runs = checkpoint(judge_runs(replies))
     ready = download_list.replace(runs.where("verdict = 'ready'").select("run_id", "task_id", "href"))
     log.info("%d runs are ready to download", ready)
     return runs
@@ -50,12 +50,12 @@ def extract_and_load(replies: DataFrame, exports: Exports, root: str) -> DataFra
         lambda: stage(exports.headers()),
     )
     runs = runs.select("run_id", (F.col("verdict") == "ready").alias("ready"))
-    files = stage(with_run_target(headers, runs.where("ready").select("run_id")))
-    checked = rows.check_against_own_target(exports.body(files.select(*_FOR_CHECKS)))
+    targets = _run_targets(headers, runs.where("ready").select("run_id"))
+    checked = rows.check_against_own_target(exports.body(_with_targets(headers, targets)))
     quarantine = ParquetTable(spark, f"{root}/rejected")
     written, _ = run_together(
         spark,
-        lambda: _write_runs(TableSet(spark, root), files, rows.accepted(checked)),
+        lambda: _write_runs(TableSet(spark, root), targets, rows.accepted(checked)),
         lambda: quarantine.replace(rows.rejected(checked, "run_id", "file_id")),
     )
     log.info("extracted and loaded in %.1f s", time.monotonic() - started)
@@ -78,10 +78,12 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     Returns each file's state, its rows and, for a failed one, its first bad line.
     """
     spark = exports.spark
-    files = stage(with_run_target(stage(exports.headers())))
+    headers = stage(exports.headers())
+    targets = _run_targets(headers)
+    files = stage(_with_targets(headers, targets, "path"))
     checked = rows.check_against_own_target(exports.body(files.where(is_sound()).select(*_FOR_CHECKS)))
     is_bad = ~is_sound() | F.isnotnull("bad_line_no")
-    judged = materialize(files.rows.join(rows.file_outcomes(checked), "file_id", "left"))
+    judged = checkpoint(files.rows.join(rows.file_outcomes(checked), "file_id", "left"))
     stops = stage(
         judged.where(is_bad)
         .groupBy("run_id")
@@ -98,7 +100,7 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     committed = states.where("state = 'committed'").select("file_id", "run_id", "target_types")
     run_together(
         spark,
-        lambda: _write_runs(TableSet(spark, root), files, rows.with_fields(exports.body(committed))),
+        lambda: _write_runs(TableSet(spark, root), targets, rows.with_fields(exports.body(committed))),
         lambda: ParquetTable(spark, f"{root}/stopped").replace(stops.rows),
     )
     if stops.count:
@@ -112,17 +114,20 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     )
 
 
-def _write_runs(tables: TableSet, files: Staged, good_lines: DataFrame) -> DataFrame:
-    described = (
-        files.rows.where(F.isnotnull("target_names"))
-        .select(
-            run_table(),
-            F.lit("parquet").alias("format"),
-            F.col("target_names").alias("names"),
-            F.col("target_types").alias("spark_types"),
-            F.col("run_id").cast("string").alias("origin"),
-        )
-        .distinct()
-    )
+def _run_targets(headers: Staged, runs: DataFrame | None = None) -> Staged:
+    """The description of the table of each run that has files, or of those among ``runs``."""
+    targets = widest_per_run(headers.rows)
+    if runs is not None:
+        targets = targets.join(runs, "run_id", "left_semi")
+    description = {"table": run_table(), "format": F.lit("parquet"), "origin": F.col("run_id").cast("string")}
+    return stage(targets.withColumns(description))
+
+
+def _with_targets(headers: Staged, targets: Staged, *kept: str) -> DataFrame:
+    of_run = targets.select("run_id", target_names="names", target_types="spark_types")
+    return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS, *kept)
+
+
+def _write_runs(tables: TableSet, targets: Staged, good_lines: DataFrame) -> DataFrame:
     cells = rows.table_cells(good_lines.withColumn("table", run_table()), F.col("file_id"))
-    return tables.write_rows(described, cells)
+    return tables.write_rows(targets.where("names IS NOT NULL"), cells)

@@ -7,7 +7,7 @@ measure normally moves in those units is learned from all tables, so a column th
 with every export needs a larger change to stand out than one that never does.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.values import parse_value
@@ -29,6 +29,7 @@ _MIX_BUCKETS = 4
 _LEAST_LOG_CHANGE = 0.1
 _LEAST_SHARE_CHANGE = 0.05
 
+_VERSIONS_PER_BLOCK = 1000
 _NUMERIC_TYPES = ("int", "bigint", "double", "decimal(38,18)")
 _MEASURE = ["column_name", "measure"]
 
@@ -40,7 +41,8 @@ def score_exports(exports: Exports, threshold: float = ABNORMAL_SCORE) -> DataFr
     source table's first export has no baseline, so no score, and is never abnormal.
     """
     files = stage(versions(exports.headers()))
-    deviations = materialize(_deviations(_measures(exports, files)))
+    baselines = _with_baselines(_measures(exports, files))
+    deviations = materialize(_deviations(baselines)).dropna(subset="deviation")
     # Nine tenths of a normal distribution lie within 1.645 standard deviations.
     usual_spread = F.percentile_approx(F.round(F.abs("deviation"), 1), 0.9) / 1.645
     spreads = deviations.groupBy(*_MEASURE).agg(F.greatest(usual_spread, F.lit(1.0)).alias("spread"))
@@ -67,75 +69,106 @@ def score_exports(exports: Exports, threshold: float = ABNORMAL_SCORE) -> DataFr
 
 
 def _measures(exports: Exports, files: Staged) -> DataFrame:
-    """Per version: column_name, measure, its ``value``, and the ``samples`` behind it."""
-    value = F.col("value")
+    """Per version and column_name, its ``measures``: each a name, a value and its samples.
+
+    The file's size is the one measure of the column with the empty name.
+    """
+    value, rows, values = F.col("value"), F.col("rows"), F.col("values")
     is_numeric = F.get("spark_types", F.col("col_no")).isin(*_NUMERIC_TYPES)
     magnitude = F.when(is_numeric, F.abs(parse_value(value, "double"))).otherwise(F.length(value))
+    bucket = F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(_MIX_BUCKETS)))
+    mixes = [f"mix_{number}" for number in range(_MIX_BUCKETS)]
     columns = (
         field_values(exports, files.select("file_id", "width", "spark_types"))
-        .withColumn("bucket", F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(_MIX_BUCKETS))))
-        .withColumn("log_size", F.log1p(magnitude))
+        .withColumns({"bucket": bucket, "log_size": F.log1p(magnitude)})
         .groupBy("file_id", "col_no")
         .agg(
             F.count("*").alias("rows"),
             F.count(value).alias("values"),
             F.count_if(value == "").alias("empties"),
             F.expm1(F.avg("log_size")).alias("level"),
-            *(F.count_if(F.col("bucket") == b).alias(f"mix_{b}") for b in range(_MIX_BUCKETS)),
+            *(F.count_if(F.col("bucket") == n).alias(mix) for n, mix in enumerate(mixes)),
         )
     )
-    rows, values = F.col("rows"), F.col("values")
-
-    def measure(name: str, amount: Column, samples: Column, column: Column) -> Column:
-        fields = (column, F.lit(name), amount.cast("double"), samples)
-        return F.struct(*map(Column.alias, fields, (*_MEASURE, "value", "samples")))
-
-    name, size = F.get("names", F.col("col_no")), F.coalesce(rows, F.lit(0))
-    measured = F.array(
-        F.when(F.coalesce("col_no", F.lit(0)) == 0, measure("rows", size, size, F.lit(""))),
-        measure("null_share", 1 - values / rows, rows, name),
-        measure("empty_share", F.col("empties") / rows, rows, name),
-        measure("level", F.col("level"), values, name),
-        *(measure(f"mix_{b}", F.try_divide(f"mix_{b}", values), values, name) for b in range(_MIX_BUCKETS)),
+
+    def measure(name: str, amount: Column, samples: Column) -> Column:
+        fields = (F.lit(name), amount.cast("double"), samples)
+        return F.struct(*map(Column.alias, fields, ("measure", "value", "samples")))
+
+    def column(name: Column, *measures: Column) -> Column:
+        return F.struct(name.alias("column_name"), F.array(*measures).alias("measures"))
+
+    size = F.coalesce(rows, F.lit(0))
+    of_file = column(F.lit(""), measure("rows", size, size))
+    of_column = column(
+        F.get("names", F.col("col_no")),
+        measure("null_share", 1 - values / rows, rows),
+        measure("empty_share", F.col("empties") / rows, rows),
+        measure("level", F.col("level"), values),
+        *(measure(mix, F.try_divide(mix, values), values) for mix in mixes),
+    )
+    measured = F.array(F.when(F.coalesce("col_no", F.lit(0)) == 0, of_file), of_column)
+    return (
+        files.rows.join(columns, "file_id", "left")
+        .select("file_id", "source_table", "version", F.inline(measured))
+        .dropna(subset="column_name")
     )
-    described = files.rows.join(columns, "file_id", "left")
-    return described.select("file_id", "source_table", "version", F.inline(measured)).dropna(subset="value")
 
 
-def _deviations(measures: DataFrame) -> DataFrame:
-    """Each measure beside its median over the preceding versions of its source table.
+def _with_baselines(measures: DataFrame) -> DataFrame:
+    """One row per measure: ``observed``, and ``earlier`` from the table's preceding versions.
 
-    A version lends its measures to the few after it, so no table's history meets in one task.
+    Windows cover a block of versions each, and the last few of a block are lent to the next,
+    so no source table's whole history meets in one task.
     """
-    lag = F.col("lag")
-    earlier = F.sort_array(F.collect_list(F.when(lag > 0, F.col("value"))))
-    compared = (
-        measures.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_EXPORTS))))
-        .groupBy("source_table", (F.col("version") + lag).alias("version"), *_MEASURE)
-        .agg(
-            F.max(F.when(lag == 0, F.col("file_id"))).alias("file_id"),
-            F.max(F.when(lag == 0, F.col("value"))).alias("observed"),
-            F.max("samples").alias("most_samples"),
-            F.min("samples").alias("fewest_samples"),
-            earlier.alias("earlier"),
+    version = F.col("version")
+    own_block = F.floor(version / _VERSIONS_PER_BLOCK)
+    blocks = F.sequence(own_block, F.floor((version + BASELINE_EXPORTS) / _VERSIONS_PER_BLOCK))
+    preceding = (
+        Window.partitionBy("source_table", "column_name", "block")
+        .orderBy(version)
+        .rangeBetween(-BASELINE_EXPORTS, -1)
+    )
+    same_measure = F.transform("history", lambda past: past[F.col("place")])
+    return (
+        measures.withColumn("block", F.explode(blocks))
+        .withColumn("history", F.collect_list("measures").over(preceding))
+        .where((F.col("block") == own_block) & (F.array_size("history") > 0))
+        .select("file_id", "column_name", "history", F.posexplode("measures").alias("place", "now"))
+        .select(
+            "file_id",
+            "column_name",
+            "now.measure",
+            "now.samples",
+            F.col("now.value").alias("observed"),
+            F.sort_array(F.filter(same_measure, lambda past: past.value.isNotNull())).alias("earlier"),
         )
-        .where(F.isnotnull("file_id") & (F.array_size("earlier") > 0))
-        .withColumn("baseline_exports", F.array_size("earlier"))
-        .withColumn("usual", F.get("earlier", (F.col("baseline_exports") / 2).cast("int")))
     )
-    observed, usual = F.col("observed"), F.col("usual")
 
-    def chance(samples: str, least: float) -> Column:
-        return F.sqrt(1 / (F.col(samples) + 1) + least**2)
+
+def _deviations(baselines: DataFrame) -> DataFrame:
+    """How far each measure lies from its earlier median, in units of chance."""
+    count = F.array_size("earlier")
+    median = F.get("earlier", (count / 2).cast("int"))
+    observed, usual = F.col("observed"), median["value"]
+    most, fewest = (pick("samples", median["samples"]) for pick in (F.greatest, F.least))
+
+    def chance(samples: Column, least: float) -> Column:
+        return F.sqrt(1 / (samples + 1) + least**2)
 
     # Both transforms give a sample of n a standard error of about 1 / sqrt(n).
     log_change = F.log1p(observed) - F.log1p(usual)
     share_change = 2 * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(usual)))
     deviation = (
-        F.when(F.col("measure") == "rows", log_change / chance("most_samples", _LEAST_LOG_CHANGE))
-        .when(F.col("measure") == "level", log_change / chance("fewest_samples", _LEAST_LOG_CHANGE))
-        .otherwise(share_change / chance("fewest_samples", _LEAST_SHARE_CHANGE))
+        F.when(F.col("measure") == "rows", log_change / chance(most, _LEAST_LOG_CHANGE))
+        .when(F.col("measure") == "level", log_change / chance(fewest, _LEAST_LOG_CHANGE))
+        .otherwise(share_change / chance(fewest, _LEAST_SHARE_CHANGE))
     )
-    return compared.select(
-        "file_id", *_MEASURE, "baseline_exports", "observed", "usual", deviation.alias("deviation")
+    return baselines.select(
+        "file_id",
+        *_MEASURE,
+        count.alias("baseline_exports"),
+        observed,
+        usual.alias("usual"),
+        deviation.alias("deviation"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.learning.decision_list import DecisionList
-from loadbay.plans.staging import materialize, stage
+from loadbay.plans.staging import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ def suggest_groups(table: DataFrame, held_out: Column) -> tuple[DataFrame, float
     """
     is_known = F.coalesce(F.col("attrgroup") != "", F.lit(False))
     role = F.when(~is_known, "missing").when(held_out, "held_out").otherwise("training")
-    labels = materialize(
+    labels = checkpoint(
         table.where(F.trim("label") != "").groupBy("label", "attrgroup", role.alias("role")).count()
     )
     words = F.regexp_extract_all(F.lower("label"), F.lit(r"[\p{L}\p{N}]+"), 0)

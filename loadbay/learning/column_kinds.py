@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.values import VALUE_SHAPES, value_shape
 from loadbay.learning.decision_list import DecisionList
 from loadbay.operators.field_profiles import declared_columns, field_values, sound_headers
-from loadbay.plans.staging import materialize, stage
+from loadbay.plans.staging import checkpoint, stage
 from loadbay.sources.exports import Exports
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def predict_column_kinds(exports: Exports, held_out: Column) -> tuple[DataFrame,
         .groupBy(*_COLUMN)
         .agg(*(F.count_if(F.col("shape") == shape).alias(shape) for shape in VALUE_SHAPES))
     )
-    columns = materialize(
+    columns = checkpoint(
         declared_columns(headers.rows)
         .replace(KINDS, subset="spark_type")
         .join(counts, _COLUMN)

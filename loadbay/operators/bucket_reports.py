@@ -7,7 +7,7 @@ from loadbay.functions import object_keys, plain_csv
 from loadbay.operators.csv_records import with_headers
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.ordering import number_rows, with_neighbour
-from loadbay.plans.staging import materialize
+from loadbay.plans.staging import checkpoint
 
 
 def _verdict() -> Column:
@@ -46,7 +46,7 @@ def folder_totals(objects: DataFrame) -> DataFrame:
 
 def header_drift(objects: DataFrame) -> DataFrame:
     """The uploads whose header differs from that of the upload before in the same folder."""
-    uploads = materialize(
+    uploads = checkpoint(
         with_headers(objects).select(
             object_keys.parent_folder(F.col("object_key")).alias("folder"),
             "modified_at",
@@ -72,7 +72,7 @@ def repeated_uploads(objects: DataFrame) -> DataFrame:
     Contents are compared by size and SHA-256, so they are read once and never shuffled.
     """
     content_id = ["size_bytes", "digest"]
-    digests = materialize(
+    digests = checkpoint(
         objects.where(object_keys.is_large_enough(F.col("size_bytes"))).select(
             "object_key", "modified_at", "size_bytes", F.unhex(F.sha2("content", 256)).alias("digest")
         )

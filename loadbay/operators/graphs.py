@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import Staged, materialize, stage
+from loadbay.plans.staging import Staged, checkpoint, materialize, stage
 
 # Each pass joins this often, and so multiplies the distance covered by one more than that.
 _JUMPS_PER_PASS = 3
@@ -35,7 +35,7 @@ def follow_links(links: DataFrame) -> Staged:
                 (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
                 F.coalesce("ends_there", F.lit(True)).alias("ended"),
             )
-        earlier, walks = walks, stage(rows, ended=F.count_if("ended"))
+        earlier, walks = walks, stage(rows, materialize, ended=F.count_if("ended"))
         if walks.metrics["ended"] == earlier.metrics["ended"]:
             break
     return walks
@@ -60,14 +60,14 @@ def least_connected(edges: DataFrame) -> DataFrame:
                 F.coalesce("target", end).alias(end), other
             )
         ends = (F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
-        remaining = stage(relabelled.where("high <> low").select(*ends).distinct())
+        remaining = stage(relabelled.where("high <> low").select(*ends).distinct(), materialize)
     return follow_links(reduce(DataFrame.union, contractions)).rows.select("node", "target")
 
 
 def replacement_chains(table: DataFrame) -> DataFrame:
     """Each replaced part with its newest successor, and where the successors lead in the end."""
     newest = F.max(F.struct("updatedat", "replacedby"))["replacedby"]
-    successors = materialize(
+    successors = checkpoint(
         table.where(_is_filled("partnumber") & _is_filled("replacedby"))
         .groupBy("partnumber")
         .agg(newest.alias("successor"))
@@ -91,7 +91,7 @@ def model_components(table: DataFrame) -> DataFrame:
     """
     part = F.when(_is_filled("partnumber"), F.col("partnumber")).alias("partnumber")
     holdings = materialize(table.where(_is_filled("model")).select("model", part).distinct())
-    parts = materialize(
+    parts = checkpoint(
         holdings.dropna()
         .groupBy("partnumber")
         .agg(F.min("model").alias("anchor"), F.count("*").alias("holders"))
@@ -106,7 +106,7 @@ def model_components(table: DataFrame) -> DataFrame:
         .groupBy("model")
         .agg(F.sum("parts").alias("parts"))
     )
-    members = materialize(
+    members = checkpoint(
         models.join(roots.withColumnRenamed("node", "model"), "model", "left").select(
             "model", F.coalesce("target", "model").alias("component"), "parts"
         )

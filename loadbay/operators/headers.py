@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import NoSoundHeader
 from loadbay.functions import export_format
-from loadbay.functions.values import table_schema
-from loadbay.plans.joins import lookup_join
+from loadbay.functions.values import string_array, table_schema
 from loadbay.plans.staging import Staged, stage
 
 
@@ -40,20 +39,10 @@ def schema_of(header: Row | None) -> StructType:
     return table_schema(header.names, header.spark_types)
 
 
-def with_run_target(headers: Staged, runs: DataFrame | None = None) -> DataFrame:
-    """Add ``target_names`` and ``target_types``: the widest sound header of the file's run.
-
-    If ``runs`` is given, only the files of its run_ids are kept.
-    """
-    targets = headers.rows.groupBy("run_id").agg(widest_header().alias("target"))
-    if runs is not None:
-        targets = targets.join(runs, "run_id", "left_semi")
-    targets = targets.select(
-        "run_id",
-        F.col("target.names").alias("target_names"),
-        F.col("target.spark_types").alias("target_types"),
-    )
-    return lookup_join(headers.rows, targets, ["run_id"], spread_by=["file_id"])
+def widest_per_run(headers: DataFrame) -> DataFrame:
+    """Per run, the ``names`` and ``spark_types`` of its widest sound header; null if none is."""
+    targets = headers.groupBy("run_id").agg(widest_header().alias("header"))
+    return targets.select("run_id", "header.names", "header.spark_types")
 
 
 def distinct_ddl(headers: DataFrame) -> DataFrame:
@@ -99,7 +88,7 @@ def width_drift(headers: DataFrame, target: StructType) -> DataFrame:
     """How each sound header departs from ``target`` when it is loaded by position."""
 
     def differing(column: str, expected: list[str]) -> Column:
-        wanted = F.lit(expected).cast("array<string>")
+        wanted = string_array(expected)
         return F.filter(column, lambda found, place: found != F.get(wanted, place))
 
     misplaced = differing("names", target.names)

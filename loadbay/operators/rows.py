@@ -7,17 +7,20 @@ keeps its input columns and adds ``reason``, which is null for a line that loads
 * ``field_count``: the line has more or fewer fields than its file's header.
 * ``too_wide``: the file has more columns than the table.
 * ``bad_value``: the field for ``bad_column`` is invalid for the table's type.
+
+Typed values mean something only where ``reason`` is null.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from loadbay.functions import export_format
 from loadbay.functions.export_format import DELETE_BACKSLASH, NULL_TOKEN, null_if_token
-from loadbay.functions.values import canonical_text, is_valid, parse_value
+from loadbay.functions.forms import valid_pattern
+from loadbay.functions.values import canonical_text, is_valid, string_array
 from loadbay.operators.headers import is_sound
 from loadbay.plans.evaluation import evaluate_once
 from loadbay.plans.staging import Staged
@@ -43,9 +46,9 @@ def well_formed(exports: Exports, per_file: DataFrame | Staged) -> DataFrame:
     return with_fields(exports.body(per_file)).where(has_own_width())
 
 
-def positions_of(names: Sequence[str]) -> Column:
+def positions_of(names: Sequence[str] | Column) -> Column:
     """For a header, the place of each of ``names`` in it, or -1 where it lacks one."""
-    wanted = F.lit(list(names)).cast("array<string>")
+    wanted = names if isinstance(names, Column) else string_array(names)
     return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
 
 
@@ -86,12 +89,8 @@ def type_by_name(lines: DataFrame, target: StructType) -> DataFrame:
 
 def check_against_own_target(lines: DataFrame, backslash: str = DELETE_BACKSLASH) -> DataFrame:
     """Check lines that each carry their table's ``target_names`` and ``target_types``."""
-
-    def invalid(field: Column, spark_type: Column) -> Column:
-        return (field != NULL_TOKEN) & ~is_valid(field, spark_type)
-
-    first_invalid = F.array_position(F.zip_with("fields", "target_types", invalid), True)
-    bad_column = F.get("target_names", first_invalid.cast("int") - 1)
+    valid = F.zip_with("fields", "target_types", lambda text, kind: is_valid(text, kind, NULL_TOKEN))
+    bad_column = F.get("target_names", F.array_position(valid, False).cast("int") - 1)
     checked = evaluate_once(with_fields(lines, backslash), "bad_column", bad_column)
     return _with_reason(checked, F.col("width") > F.array_size("target_types"))
 
@@ -136,15 +135,17 @@ def _type_fields(
 ) -> DataFrame:
     values, faults = [], []
     for column, field in zip(target, fields):
-        if column.dataType == StringType():
+        spark_type = column.dataType.simpleString()
+        if spark_type == "string":
             value = null_if_token(field if pad is None else F.coalesce(field, F.lit(pad)))
         else:
-            value = parse_value(field, column.dataType.simpleString())
-            faults.append(F.when(F.isnull(F.col("row")[column.name]) & (field != NULL_TOKEN), column.name))
+            value = null_if_token(field).try_cast(spark_type)
+            faults.append(F.when(~field.rlike(valid_pattern(spark_type, NULL_TOKEN)), column.name))
         values.append(value.alias(column.name))
-    typed = evaluate_once(lines, "row", F.struct(*values))
+    # Catalyst computes the struct after any filter on the reason, so only good lines are cast.
     bad_column = F.coalesce(*faults, F.lit(None).cast("string"))
-    return _with_reason(typed.withColumn("bad_column", bad_column), too_wide)
+    typed = lines.withColumns({"row": F.struct(*values), "bad_column": bad_column})
+    return _with_reason(typed, too_wide)
 
 
 def _with_reason(lines: DataFrame, too_wide: Column) -> DataFrame:

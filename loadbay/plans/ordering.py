@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.plans.staging import materialize
+from loadbay.plans.staging import checkpoint
 
 # monotonically_increasing_id() is the partition number, followed by this many bits of row index.
 ROW_INDEX_BITS = 33
@@ -22,7 +22,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     Rows that tie get their numbers in any order, so ``order`` should tell apart all rows
     that differ. ``rows`` are read twice, once to find the range bounds.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, ROW_INDEX_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     shifts, rows_before = [], 0

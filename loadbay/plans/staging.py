@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -17,13 +18,12 @@ _SLOT_BYTES = 8
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without."""
     context = spark.sparkContext
-    if named := spark.conf.get("spark.checkpoint.dir", None):
-        return storage.qualify(spark, named)
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if not named and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="loadbay-"))
+    return storage.qualify(spark, named) if named else context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,8 +31,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/loadbay/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage; the cheaper way for per-file or per-key rows."""
+    if rows.sparkSession.sparkContext.getCheckpointDir() is None:
+        shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from a Parquet copy in the shared folder.
+    """Compute ``rows`` now and continue from a Parquet copy; the way for bulky rows and loops.
 
     Unlike a checkpoint, the copy lets later scans prune columns, and gives the optimizer
     its true size in place of an estimate that compounds with every join of a loop.
@@ -44,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Staged:
-    """Materialized rows with their size in memory and any aggregates taken on the way."""
+    """Stored rows with their size in memory and any aggregates taken on the way."""
 
     rows: DataFrame
     count: int
@@ -67,11 +74,13 @@ class Staged:
         return replace(self, rows=self.rows.where(condition))
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Materialize ``rows``, measuring them and computing ``metrics`` in the same job."""
+def stage(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
+) -> Staged:
+    """``store`` the rows, measuring them and computing ``metrics`` in the same job."""
     sizes = {c.name: _value_bytes(_quoted(c.name), c.dataType) for c in rows.schema}
     observation = Observation()
-    stored = materialize(
+    stored = store(
         rows.observe(
             observation,
             F.expr("count(1) AS __count"),

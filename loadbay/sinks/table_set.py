@@ -28,7 +28,7 @@ from loadbay.functions.object_keys import safe_path
 from loadbay.functions.plain_csv import format_record
 from loadbay.functions.values import table_schema
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import Staged, materialize, stage
+from loadbay.plans.staging import Staged, checkpoint, stage
 
 PART_ROWS = 100_000
 
@@ -80,7 +80,7 @@ class TableSet:
         root = storage.qualify(self.spark, self.root)
         stored = files.mapInArrow(lambda batches: _store(root, batches), "table string, row_count long")
         counts = stored.groupBy("table").agg(F.sum("row_count").alias("row_count"))
-        entries = materialize(
+        entries = checkpoint(
             tables.rows.join(counts, "table", "left").select(
                 "table",
                 "format",

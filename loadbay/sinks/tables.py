@@ -26,7 +26,7 @@ def lookup_layout(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, d
     """Rows and Parquet options under which a search on any one of ``columns`` skips data.
 
     This stands in for one index per column. Rows are spread over files by the first column
-    and sorted within them by all, those with few values first, which serves row-group and
+    and sorted within them by the second, which should have few values, to serve row-group and
     page statistics; a Bloom filter per column skips what the order doesn't. Adaptive
     execution cuts a value that fills many files, and no pass is needed to sample ranges.
     """
@@ -34,7 +34,7 @@ def lookup_layout(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, d
     if not present:
         return rows, {}
     spread, *others = present
-    order = [*others[:1], spread, *others[1:]]
+    order = [*others[:1], spread]
     arranged = rows.hint("rebalance", column_named(spread))
     options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in present}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.plans.evaluation import task_count
-from loadbay.plans.staging import materialize
+from loadbay.plans.staging import checkpoint
 
 BLOCK_LINES = 20_000
 
@@ -51,4 +51,4 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
         .repartition(task_count(spark), "name")
         .sortWithinPartitions("name", "block")
     )
-    return materialize(in_order.mapInArrow(write, "name string, size_bytes bigint, has_bom boolean"))
+    return checkpoint(in_order.mapInArrow(write, "name string, size_bytes bigint, has_bom boolean"))

@@ -13,7 +13,7 @@ from loadbay.functions.plain_csv import split_lines
 from loadbay.plans.evaluation import task_count
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.ordering import ROW_INDEX_BITS
-from loadbay.plans.staging import materialize, stage
+from loadbay.plans.staging import checkpoint, materialize, stage
 
 _ENTRY = pa.schema(
     {
@@ -139,7 +139,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def with_file_ids(files: DataFrame) -> DataFrame:
     """Add :func:`file_id` to a listing, after making sure that no two paths share one."""
-    files = materialize(files.withColumn("file_id", file_id(F.col("path"))))
+    files = checkpoint(files.withColumn("file_id", file_id(F.col("path"))))
     clash = files.groupBy("file_id").agg(F.min("path").alias("a"), F.max("path").alias("b"))
     if found := clash.where("a <> b").first():
         raise ValueError(f"{found.a} and {found.b} get the same file id; rename one of them")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.times import minute_number, seconds_between
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import materialize
+from loadbay.plans.staging import checkpoint
 from loadbay.sinks.batch_table import BatchTable
 from loadbay.streaming.runner import start_stream
 
@@ -43,7 +43,7 @@ class StalledLoads:
             "entry_id", "file_id", F.col("logged_at").alias("started_at"), F.lit(False).alias("was_open")
         )
         alerts = self._open_alerts(batch_id).join(mentioned, "file_id", "left_semi")
-        starts = materialize(
+        starts = checkpoint(
             new_starts.union(alerts.select("entry_id", "file_id", "started_at", F.lit(True)))
             .groupBy("entry_id", "file_id", "started_at")
             .agg(F.bool_or("was_open").alias("was_open"))
