@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 MEMBER = ("archive_id", "member_name")
 
 # Safe names that a file system still can't hold: too long, or both a file and a folder.
-_NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL)
+_NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL, errno.EBUSY)
 
 
 @dataclass(frozen=True)

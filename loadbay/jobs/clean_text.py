@@ -38,7 +38,7 @@ def read_cleaned_text(spark: SparkSession, root: str) -> DataFrame:
     paths = stage(index.select(files.file_id(F.col("name")).alias("file_id"), "path", "has_bom"))
     if not paths.count:
         return spark.createDataFrame([], "path string, line_index bigint, line string")
-    lines = files.read_lines(spark, f"{root}/text")
+    lines = files.read_lines(f"{root}/text", index)
     named = lookup_join(lines, paths, ["file_id"], spread_by=["line_no"])
     mark = F.when(F.col("has_bom") & (F.col("line_no") == 1), "\ufeff")
     line = F.concat_ws("", mark, "line").alias("line")

@@ -49,7 +49,7 @@ def merge_exports(
     changes, _ = run_together(
         exports.spark,
         lambda: stage(latest, materialize),
-        lambda: quarantine.replace(rows.rejected(checked, "file_id")),
+        lambda: quarantine.replace(rows.rejected(checked, *rows.FILE)),
     )
 
     def merged_value(place: int, name: str) -> Column:
@@ -69,7 +69,7 @@ def merge_exports(
 
 def _keyed_lines(exports: Exports, schema: StructType, key: Sequence[str]) -> DataFrame:
     positions = rows.positions_of(schema.names).alias("positions")
-    files = exports.headers().select("file_id", "width", "problem", "modified_at", "path", positions)
+    files = exports.headers().select(*rows.FILE_CONTEXT, "modified_at", positions)
     checked = rows.type_by_name(exports.body(files), schema)
     lacks_key = F.array_contains(F.array(*(F.isnull(F.col("row")[name]) for name in key)), True)
     return checked.withColumn("reason", F.coalesce("reason", F.when(lacks_key, "no_key")))

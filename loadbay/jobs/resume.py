@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 from loadbay import storage
 from loadbay.errors import SchemaChanged
 from loadbay.functions.times import utc_now
+from loadbay.jobs.load import check_by_position
 from loadbay.operators import rows
 from loadbay.operators.headers import schema_of, stage_headers
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import Staged, stage
+from loadbay.plans.staging import Staged
 from loadbay.sources.exports import Exports
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ class JournaledTable:
     def write_attempt(self, attempt: int, checked: DataFrame) -> None:
         """Store typed lines. They stay invisible until :meth:`record` commits their files."""
         loadable = rows.accepted(checked).select("file_id", "line_no", "row")
-        refused = rows.rejected(checked, "file_id")
+        refused = rows.rejected(checked, *rows.FILE)
         run_together(
             self.spark,
             lambda: loadable.write.parquet(f"{self.root}/rows/attempt={attempt}"),
@@ -119,8 +120,7 @@ def resume_load(exports: Exports, table: JournaledTable, commits: int = 1) -> Da
 
 def _load_share(exports: Exports, files: Staged, schema: StructType, table: JournaledTable) -> None:
     attempt = time.time_ns() // 1000
-    lines = exports.body(files.select("file_id", "width", "problem"))
-    table.write_attempt(attempt, rows.type_by_position(lines, schema))
+    table.write_attempt(attempt, check_by_position(exports, files, schema))
     # A file's time may lie ahead of this clock, and the commit must not look older than it.
     logged_at = F.greatest(utc_now(), "modified_at").alias("logged_at")
     table.record(attempt, files.rows.select("file_id", F.lit("committed").alias("outcome"), logged_at))

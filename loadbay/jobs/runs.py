@@ -22,7 +22,7 @@ from loadbay.sources.exports import Exports
 
 log = logging.getLogger(__name__)
 
-_FOR_CHECKS = ("file_id", "run_id", "width", "problem", "target_names", "target_types")
+_FOR_CHECKS = (*rows.FILE_CONTEXT, "run_id", "target_names", "target_types")
 
 
 def run_table() -> Column:
@@ -56,10 +56,10 @@ def extract_and_load(replies: DataFrame, exports: Exports, root: str) -> DataFra
     written, _ = run_together(
         spark,
         lambda: _write_runs(TableSet(spark, root), targets, rows.accepted(checked)),
-        lambda: quarantine.replace(rows.rejected(checked, "run_id", "file_id")),
+        lambda: quarantine.replace(rows.rejected(checked, "run_id", *rows.FILE)),
     )
     log.info("extracted and loaded in %.1f s", time.monotonic() - started)
-    loaded = written.select("table", F.col("names").alias("column_names"), F.col("row_count").alias("rows_loaded"))
+    loaded = written.selectExpr("table", "names AS column_names", "row_count AS rows_loaded")
     rejected = quarantine.read().groupBy("run_id").agg(F.count("*").alias("rows_rejected"))
     return (
         runs.withColumn("table", run_table())
@@ -80,8 +80,8 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     spark = exports.spark
     headers = stage(exports.headers())
     targets = _run_targets(headers)
-    files = stage(_with_targets(headers, targets, "path"))
-    checked = rows.check_against_own_target(exports.body(files.where(is_sound()).select(*_FOR_CHECKS)))
+    files = stage(_with_targets(headers, targets))
+    checked = rows.check_against_own_target(exports.body(files.where(is_sound())))
     is_bad = ~is_sound() | F.isnotnull("bad_line_no")
     judged = checkpoint(files.rows.join(rows.file_outcomes(checked), "file_id", "left"))
     stops = stage(
@@ -123,9 +123,9 @@ def _run_targets(headers: Staged, runs: DataFrame | None = None) -> Staged:
     return stage(targets.withColumns(description))
 
 
-def _with_targets(headers: Staged, targets: Staged, *kept: str) -> DataFrame:
+def _with_targets(headers: Staged, targets: Staged) -> DataFrame:
     of_run = targets.select("run_id", target_names="names", target_types="spark_types")
-    return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS, *kept)
+    return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS)
 
 
 def _write_runs(tables: TableSet, targets: Staged, good_lines: DataFrame) -> DataFrame:

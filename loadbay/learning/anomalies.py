@@ -18,8 +18,9 @@ from loadbay.plans.staging import Staged, materialize, stage
 from loadbay.sources.exports import Exports
 
 # The earlier exports that make up a baseline, and the score from which an export is abnormal.
+# A score is the largest of some eighty measures, so chance alone often takes it past 3.
 BASELINE_EXPORTS = 5
-ABNORMAL_SCORE = 4.0
+ABNORMAL_SCORE = 5.0
 
 # A column's mix is the share of its values in each of this many hash buckets.
 _MIX_BUCKETS = 4
@@ -29,6 +30,13 @@ _MIX_BUCKETS = 4
 _LEAST_LOG_CHANGE = 0.1
 _LEAST_SHARE_CHANGE = 0.05
 
+# The variance of the logarithms of a column's values, and how many values that guess is worth.
+_TYPICAL_VARIANCE = 2.0
+_TYPICAL_WEIGHT = 5
+
+# However steady a measure is, it is granted this share of what chance would explain.
+_LEAST_SPREAD = 0.6
+
 _VERSIONS_PER_BLOCK = 1000
 _NUMERIC_TYPES = ("int", "bigint", "double", "decimal(38,18)")
 _MEASURE = ["column_name", "measure"]
@@ -45,7 +53,8 @@ def score_exports(exports: Exports, threshold: float = ABNORMAL_SCORE) -> DataFr
     deviations = materialize(_deviations(baselines)).dropna(subset="deviation")
     # Nine tenths of a normal distribution lie within 1.645 standard deviations.
     usual_spread = F.percentile_approx(F.round(F.abs("deviation"), 1), 0.9) / 1.645
-    spreads = deviations.groupBy(*_MEASURE).agg(F.greatest(usual_spread, F.lit(1.0)).alias("spread"))
+    spread = F.greatest(usual_spread, F.lit(_LEAST_SPREAD)).alias("spread")
+    spreads = deviations.groupBy(*_MEASURE).agg(spread)
     score = F.round(F.abs("deviation") / F.col("spread"), 3).alias("score")
     worst = (
         lookup_join(deviations, spreads, _MEASURE, spread_by=["file_id"])
@@ -87,24 +96,28 @@ def _measures(exports: Exports, files: Staged) -> DataFrame:
             F.count(value).alias("values"),
             F.count_if(value == "").alias("empties"),
             F.expm1(F.avg("log_size")).alias("level"),
+            F.var_pop("log_size").alias("variance"),
             *(F.count_if(F.col("bucket") == n).alias(mix) for n, mix in enumerate(mixes)),
         )
     )
 
     def measure(name: str, amount: Column, samples: Column) -> Column:
-        fields = (F.lit(name), amount.cast("double"), samples)
+        fields = (F.lit(name), amount.cast("double"), samples.cast("double"))
         return F.struct(*map(Column.alias, fields, ("measure", "value", "samples")))
 
     def column(name: Column, *measures: Column) -> Column:
         return F.struct(name.alias("column_name"), F.array(*measures).alias("measures"))
 
     size = F.coalesce(rows, F.lit(0))
+    # Widely scattered values tell less about their level. A few values say little about their
+    # scatter, so it is drawn towards a typical one.
+    variance = (values * F.col("variance") + _TYPICAL_WEIGHT * _TYPICAL_VARIANCE) / (values + _TYPICAL_WEIGHT)
     of_file = column(F.lit(""), measure("rows", size, size))
     of_column = column(
         F.get("names", F.col("col_no")),
         measure("null_share", 1 - values / rows, rows),
         measure("empty_share", F.col("empties") / rows, rows),
-        measure("level", F.col("level"), values),
+        measure("level", F.col("level"), values / variance),
         *(measure(mix, F.try_divide(mix, values), values) for mix in mixes),
     )
     measured = F.array(F.when(F.coalesce("col_no", F.lit(0)) == 0, of_file), of_column)
@@ -156,9 +169,12 @@ def _deviations(baselines: DataFrame) -> DataFrame:
     def chance(samples: Column, least: float) -> Column:
         return F.sqrt(1 / (samples + 1) + least**2)
 
-    # Both transforms give a sample of n a standard error of about 1 / sqrt(n).
+    def stabilized(share: Column) -> Column:
+        return 2 * F.asin(F.sqrt((share * fewest + 3 / 8) / (fewest + 3 / 4)))
+
+    # The logarithm, and Anscombe's transform of a share, give n samples an error of 1 / sqrt(n).
     log_change = F.log1p(observed) - F.log1p(usual)
-    share_change = 2 * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(usual)))
+    share_change = stabilized(observed) - stabilized(usual)
     deviation = (
         F.when(F.col("measure") == "rows", log_change / chance(most, _LEAST_LOG_CHANGE))
         .when(F.col("measure") == "level", log_change / chance(fewest, _LEAST_LOG_CHANGE))

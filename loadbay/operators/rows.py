@@ -26,6 +26,10 @@ from loadbay.plans.evaluation import evaluate_once
 from loadbay.plans.staging import Staged
 from loadbay.sources.exports import Exports
 
+# The columns of a header that its lines need for their checks, and to be traced back.
+FILE = ("file_id", "path")
+FILE_CONTEXT = (*FILE, "width", "problem")
+
 REJECTED_COLUMNS = "line_no bigint, reason string, bad_column string, line string"
 
 

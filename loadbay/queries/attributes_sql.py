@@ -70,5 +70,6 @@ WITH RECURSIVE successors AS (
     WHERE successor NOT IN (SELECT partnumber FROM successors)
     UNION ALL SELECT s.partnumber, final_part, hops + 1 FROM successors s JOIN ending e ON e.partnumber = s.successor
 )
-SELECT partnumber, successor, final_part, hops, hops IS NULL AS endless FROM successors LEFT JOIN ending USING (partnumber)
+SELECT partnumber, successor, final_part, hops, hops IS NULL AS endless
+FROM successors LEFT JOIN ending USING (partnumber)
 """

@@ -51,11 +51,15 @@ _REQUESTS = f"""{OBJECTS}, requests AS (
     FROM convert_requests r LEFT JOIN objects o USING (object_key) LEFT JOIN headers USING (object_key)
 )"""
 
+_FEED_VALUES = ", ".join(
+    f"{parsed(f'fields[{place}]', kind)} AS {name}" for place, (name, kind) in enumerate(FEED_TYPES.items(), 1)
+)
+
 _FEED = f"""
 WITH filled AS (
     FROM feed_lines WHERE trim(line, ' ') <> ''
 ), feed AS (
-    SELECT {", ".join(f"{parsed(f'fields[{i}]', kind)} AS {name}" for i, (name, kind) in enumerate(FEED_TYPES.items(), 1))}
+    SELECT {_FEED_VALUES}
     FROM (SELECT {LINE_VALUES} AS fields FROM filled WHERE line_no > (SELECT min(line_no) FROM filled))
 )"""
 

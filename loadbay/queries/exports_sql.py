@@ -118,7 +118,8 @@ SCHEMA_CHANGES = f"""{EXPORTS}
 SELECT v.file_id, v.source_table, v.previous_file_id,
        list_sort(list_filter(v.names, lambda n: NOT list_contains(p.names, n))) AS added,
        list_sort(list_filter(p.names, lambda n: NOT list_contains(v.names, n))) AS removed,
-       list_sort(list_filter(v.names, lambda n, i: v.spark_types[i] <> p.spark_types[list_position(p.names, n)])) AS retyped,
+       list_sort(list_filter(v.names, lambda n, i:
+           v.spark_types[i] <> p.spark_types[list_position(p.names, n)])) AS retyped,
        list_filter(v.names, lambda n: list_contains(p.names, n))
            <> list_filter(p.names, lambda n: list_contains(v.names, n)) AS reordered
 FROM versions v JOIN sound p ON p.file_id = v.previous_file_id
@@ -150,8 +151,8 @@ QUANTITY_PERIODS = f"""{EXPORTS}, dated AS (
 )
 SELECT source_table, model, partnumber, first(file_id ORDER BY version) AS first_file_id, qty,
        min(modified_at) AS valid_from, last(next_at ORDER BY version) AS valid_to, count(*) AS version_count
-FROM (SELECT *, version - row_number() OVER (PARTITION BY source_table, model, partnumber, qty ORDER BY version) AS stretch
-      FROM held)
+FROM (SELECT *, version - row_number() OVER same_qty AS stretch FROM held
+      WINDOW same_qty AS (PARTITION BY source_table, model, partnumber, qty ORDER BY version))
 GROUP BY source_table, model, partnumber, qty, stretch
 """
 

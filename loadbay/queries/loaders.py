@@ -49,7 +49,7 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that a rebuild would reject, with their reasons, and read them back."""
     _, quarantine = _new_tables(spark)
     quarantine.replace(load.rejected_lines(Exports.from_tables(spark, data_dir)))
-    return quarantine.read()
+    return quarantine.read().drop("path")
 
 
 def append_exports(spark: SparkSession, data_dir: str) -> DataFrame:

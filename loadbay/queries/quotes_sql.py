@@ -34,13 +34,15 @@ FROM (SELECT *, {_bound("lo", "0")} AS start, {_bound("hi", "len(tags)")} AS sto
 """
 
 COMBINED_TAGS = """
-SELECT list_id, CASE WHEN tags IS NOT NULL AND extra_tags IS NOT NULL THEN list_concat(tags, extra_tags) END AS combined,
+SELECT list_id,
+       CASE WHEN tags IS NOT NULL AND extra_tags IS NOT NULL THEN list_concat(tags, extra_tags) END AS combined,
        len(combined)::INTEGER AS combined_length
 FROM quote_lists
 """
 
 REMAINING_TAGS = f"""
-SELECT list_id, list_filter(tags, lambda t, i: i IS DISTINCT FROM {_place("tags")}) AS remaining, {_IN_RANGE} AS removed
+SELECT list_id, list_filter(tags, lambda t, i: i IS DISTINCT FROM {_place("tags")}) AS remaining,
+       {_IN_RANGE} AS removed
 FROM quote_lists
 """
 
@@ -73,7 +75,9 @@ FROM (SELECT list_id, generate_subscripts(choices, 1) AS place, unnest(choices)
 WHERE choice.name IS NOT NULL GROUP BY list_id, choice.name
 """
 
-PRICES_WITH_TAX = "SELECT list_id, list_transform(prices, lambda p: p * (1 + 0.08::DOUBLE)) AS with_tax FROM quote_lists"
+PRICES_WITH_TAX = """
+SELECT list_id, list_transform(prices, lambda p: p * (1 + 0.08::DOUBLE)) AS with_tax FROM quote_lists
+"""
 
 VOWELS_AND_OTHER_TAGS = """
 SELECT list_id, regexp_extract_all(title, '[aeiou]') AS vowels,
@@ -82,6 +86,7 @@ FROM quote_lists
 """
 
 GRID_SQUARES = """
-SELECT list_id, map_from_entries(list_transform(list_distinct(flatten(grid)), lambda n: (n, n::BIGINT * n))) AS squares
+SELECT list_id,
+       map_from_entries(list_transform(list_distinct(flatten(grid)), lambda n: (n, n::BIGINT * n))) AS squares
 FROM quote_lists
 """

@@ -29,9 +29,11 @@ replies AS (
                 WHEN task_verdict IS DISTINCT FROM 'ready' THEN coalesce(task_verdict, 'error')
                 WHEN href IS NULL THEN 'no_link' ELSE 'ready' END AS verdict
     FROM (SELECT DISTINCT run_id FROM replies)
-    LEFT JOIN (SELECT run_id, list(table_name ORDER BY item_no) AS table_names FROM requested GROUP BY ALL) USING (run_id)
+    LEFT JOIN (SELECT run_id, list(table_name ORDER BY item_no) AS table_names
+               FROM requested GROUP BY ALL) USING (run_id)
     LEFT JOIN tasks USING (run_id)
-    LEFT JOIN (SELECT run_id, doc ->> '$.items[0].links[0].href' AS href FROM latest WHERE kind = 'links') USING (run_id)
+    LEFT JOIN (SELECT run_id, doc ->> '$.items[0].links[0].href' AS href
+               FROM latest WHERE kind = 'links') USING (run_id)
 )"""
 
 RUN_VERDICTS = f"""WITH {REPLY_STEPS}

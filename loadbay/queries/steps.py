@@ -14,6 +14,7 @@ from loadbay.functions.export_format import DELETE_BACKSLASH, UNDERSCORE_BACKSLA
 from loadbay.functions.json_text import parse_object
 from loadbay.functions.values import conform
 from loadbay.jobs.convert_file import convert_lines
+from loadbay.jobs.load import check_by_position
 from loadbay.operators import csv_records, headers, lookups, replies, rows
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import Staged, new_folder
@@ -175,8 +176,7 @@ def pad_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable lines under the attribute table's types, with the file and line of each."""
     exports, staged = _staged_headers(spark, data_dir)
-    lines = exports.body(staged.select("file_id", "width", "problem"))
-    checked = rows.type_by_position(lines, StructType.fromDDL(ATTRIBUTE_COLUMNS))
+    checked = check_by_position(exports, staged, StructType.fromDDL(ATTRIBUTE_COLUMNS))
     return rows.accepted(checked).select("file_id", "line_no", "row.*")
 
 

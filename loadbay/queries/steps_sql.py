@@ -28,7 +28,8 @@ SUCCESSFUL_REPLIES = """
 SELECT DISTINCT response_id, kind, status_code FROM api_responses WHERE status_code BETWEEN 200 AND 399
 """
 ALL_CATALOG_ITEMS = f"""WITH {REPLY_STEPS}
-SELECT response_id, (generate_subscripts(docs, 1) - 1)::INTEGER AS item_no, unnest(docs) ->> 'table_name' AS table_name
+SELECT response_id, (generate_subscripts(docs, 1) - 1)::INTEGER AS item_no,
+       unnest(docs) ->> 'table_name' AS table_name
 FROM (SELECT *, json_extract(doc, '$.items[*]') AS docs FROM replies WHERE kind = 'catalog')
 """
 DISTINCT_TABLE_NAMES = f"""WITH {REPLY_STEPS}
@@ -47,7 +48,9 @@ BODY_LINES = f"{EXPORTS} SELECT file_id, line_no, line FROM body"
 STRIPPED_LINES = r"SELECT file_id, line_no, replace(line, '\', '') AS line FROM export_lines"
 UNDERSCORED_LINES = r"SELECT file_id, line_no, replace(line, '\', '_') AS line FROM export_lines"
 SPLIT_LINES = "SELECT file_id, line_no, string_split(line, ',') AS fields FROM export_lines"
-NULLED_FIELDS = f"SELECT * REPLACE (list_transform(fields, lambda x: nullif(x, 'None')) AS fields) FROM ({SPLIT_LINES})"
+NULLED_FIELDS = f"""
+SELECT * REPLACE (list_transform(fields, lambda x: nullif(x, 'None')) AS fields) FROM ({SPLIT_LINES})
+"""
 PADDED_FIELDS = rf"""{EXPORTS}
 SELECT b.file_id, line_no, list_transform(w.spark_types, lambda t, i:
            CASE WHEN i <= b.width THEN replace(raw_fields[i], '\', '') WHEN t = 'string' THEN '' END) AS fields

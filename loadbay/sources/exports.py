@@ -46,7 +46,7 @@ class Exports:
         visible = files.list_files(spark, directory).where(~F.col("path").rlike(_HIDDEN_PATH))
         run_id = F.regexp_extract("path", _RUN_FOLDER, 1).try_cast("bigint").alias("run_id")
         listing = files.with_file_ids(visible).select("file_id", run_id, "path", "modified_at")
-        return cls(listing, files.read_lines(spark, directory))
+        return cls(listing, files.read_lines(directory, visible))
 
     @property
     def spark(self) -> SparkSession:

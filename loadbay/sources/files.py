@@ -15,6 +15,10 @@ from loadbay.plans.joins import lookup_join
 from loadbay.plans.ordering import ROW_INDEX_BITS
 from loadbay.plans.staging import checkpoint, materialize, stage
 
+# What one task should read, and the bytes that take as long as opening a file does.
+_TASK_BYTES = 64 << 20
+_OPEN_COST_BYTES = 128 << 10
+
 _ENTRY = pa.schema(
     {
         "path": pa.string(),
@@ -86,23 +90,24 @@ def file_id(path: Column) -> Column:
     return F.xxhash64(path)
 
 
-def read_lines(spark: SparkSession, directory: str) -> DataFrame:
+def read_lines(directory: str, listing: DataFrame) -> DataFrame:
     """The lines of all visible files below ``directory``: ``file_id``, ``line_no``, ``line``.
 
     A large file is read by many tasks. Each split's lines are counted, and the counts of
     the splits before it turn a line's place in the split into its number in the file.
-    The text is read once, because a second scan might be split differently.
+    The text is read once, because a second scan might be split differently. The
+    ``size_bytes`` in ``listing`` let many small files share a task.
     """
+    spark = listing.sparkSession
     root = storage.qualify(spark, directory).rstrip("/")
-    scan = spark.read.text(storage.literal_path(root), recursiveFileLookup=True)
-    lines = materialize(
-        scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("slot"),
-            F.col("value").alias("line"),
-        )
+    work = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    scan = spark.read.text(storage.literal_path(root), recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("slot"),
+        F.col("value").alias("line"),
     )
+    lines = materialize(scan.coalesce(max(task_count(spark), work // _TASK_BYTES)))
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).substr(len(root) + 2, 2**30)
     lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("start")) - F.col("lines")
     splits = (

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from loadbay.operators import rows
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import stage
+from loadbay.plans.staging import Staged, stage
 from loadbay.sinks.batch_table import BatchTable
 from loadbay.sources.exports import Exports, is_preamble
 from loadbay.sources.tables import SCHEMAS
@@ -50,35 +50,45 @@ class ExportStream:
         return lookup_join(self._lines("held").read(), incomplete, ["file_id"], spread_by=["line_no"])
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        preambles, held = self._lines("preambles"), self._lines("held")
-        preambles.write(lines.where(is_preamble()), batch_id)
-        mentioned = lines.groupBy("file_id").agg(F.bool_or(is_preamble()).alias("got_preamble"))
-        files = self.files.join(mentioned, "file_id")
-        completed = F.col("got_preamble") & ~F.expr(_INCOMPLETE)
-        headers = stage(
-            Exports(files, preambles.read(before=batch_id + 1)).headers().withColumn("completed", completed),
-            completed=F.count_if("completed"),
-        )
+        headers, held = self._mentioned_headers(lines, batch_id), self._lines("held")
         if batch_id and headers.metrics["completed"]:
             due = headers.where("completed").select("file_id")
             released = lookup_join(held.read(before=batch_id), due, ["file_id"], spread_by=["line_no"])
             lines = lines.unionByName(released)
-        body = Exports(files, lines).body(headers.select("file_id", "width", "problem"))
-        checked = rows.type_by_position(body.where(f"NOT ({_INCOMPLETE})"), StructType.fromDDL(self.columns))
+        body = Exports(self.files, lines).body(headers.select(*rows.FILE_CONTEXT))
+        early = body.where(_INCOMPLETE).select("file_id", "line_no", "line")
+        checked = rows.type_by_position(body.where(~F.expr(_INCOMPLETE)), StructType.fromDDL(self.columns))
+        loadable = rows.accepted(checked).select("file_id", "line_no", "row.*")
         run_together(
             self.spark,
-            lambda: self._loaded.write(rows.accepted(checked).select("file_id", "line_no", "row.*"), batch_id),
-            lambda: self._rejected.write(rows.rejected(checked, "file_id"), batch_id),
-            lambda: held.write(body.where(_INCOMPLETE).select("file_id", "line_no", "line"), batch_id),
+            lambda: self._loaded.write(loadable, batch_id),
+            lambda: self._rejected.write(rows.rejected(checked, *rows.FILE), batch_id),
+            lambda: held.write(early, batch_id),
+        )
+
+    def _mentioned_headers(self, lines: DataFrame, batch_id: int) -> Staged:
+        """The headers of the batch's files as known so far; ``completed`` if only now."""
+        preambles = self._lines("preambles")
+        mentioned, _ = run_together(
+            self.spark,
+            lambda: stage(lines.groupBy("file_id").agg(F.bool_or(is_preamble()).alias("got_preamble"))),
+            lambda: preambles.write(lines.where(is_preamble()), batch_id),
         )
+        files = lookup_join(self.files, mentioned, ["file_id"])
+        known = lookup_join(preambles.read(before=batch_id + 1), mentioned.select("file_id"), ["file_id"])
+        completed = (F.col("got_preamble") & ~F.expr(_INCOMPLETE)).alias("completed")
+        headers = Exports(files, known).headers().select(*rows.FILE_CONTEXT, completed)
+        return stage(headers, completed=F.count_if("completed"))
 
     def _lines(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/{name}", SCHEMAS["export_lines"])
 
     @property
     def _loaded(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/table", f"file_id bigint, line_no bigint, {self.columns}")
+        columns = f"file_id bigint, line_no bigint, {self.columns}"
+        return BatchTable(self.spark, f"{self.root}/table", columns)
 
     @property
     def _rejected(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/rejected", f"file_id bigint, {rows.REJECTED_COLUMNS}")
+        columns = f"file_id bigint, path string, {rows.REJECTED_COLUMNS}"
+        return BatchTable(self.spark, f"{self.root}/rejected", columns)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.times import minute_number, seconds_between
+from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import checkpoint
+from loadbay.plans.staging import checkpoint, stage
 from loadbay.sinks.batch_table import BatchTable
 from loadbay.streaming.runner import start_stream
 
@@ -35,14 +36,17 @@ class StalledLoads:
 
     def _update(self, entries: DataFrame, batch_id: int) -> None:
         new_ends = entries.where(F.col("outcome").isin(*END_OUTCOMES)).select("file_id", "logged_at")
-        self._ends.write(new_ends.distinct(), batch_id)
-        mentioned = entries.select("file_id").distinct()
-        ends = self._ends.read(before=batch_id + 1).join(mentioned, "file_id", "left_semi")
+        mentioned, _ = run_together(
+            self.spark,
+            lambda: stage(entries.select("file_id").distinct()),
+            lambda: self._ends.write(new_ends.distinct(), batch_id),
+        )
+        ends = lookup_join(self._ends.read(before=batch_id + 1), mentioned, ["file_id"], spread_by=["logged_at"])
         # An answered start stays answered, so only new starts and open alerts are judged.
         new_starts = entries.where(F.col("outcome") == "started").select(
             "entry_id", "file_id", F.col("logged_at").alias("started_at"), F.lit(False).alias("was_open")
         )
-        alerts = self._open_alerts(batch_id).join(mentioned, "file_id", "left_semi")
+        alerts = lookup_join(self._open_alerts(batch_id), mentioned, ["file_id"], spread_by=["entry_id"])
         starts = checkpoint(
             new_starts.union(alerts.select("entry_id", "file_id", "started_at", F.lit(True)))
             .groupBy("entry_id", "file_id", "started_at")

@@ -11,7 +11,8 @@ from tests.build import archive, at, export, write_table
 NAMES = "Model,AttrGroup,PartNumber,Qty,Label,UnitPrice,Active,ValidFrom,ReplacedBy,Weight,UpdatedAt,RuleString"
 TYPES = "String,String,String,Integer,String,Decimal,Boolean,Date,String,Float,Timestamp,String"
 
-TEXTS = ["a", "A", " a", "a ", "", " ", "None", "No\\ne", "none", "\\", "x\\y", '"q"', "größe", "🔧", "\ufffd", "\t"]
+TEXTS = ["a", "A", " a", "a ", "", " ", "None", "No\\ne", "none", "\\", "x\\y", '"q"']
+TEXTS += ["größe", "🔧", "\ufffd", "\t"]
 KEYS = ["m1", "m1", "m1", "M1", "m2", "m\\2", "", "None", "é"]
 
 # For each kind of column, texts that are valid and texts that only come close.
@@ -29,7 +30,10 @@ INVALID = {
     "date": ["", "2023-02-29", "2024-1-2", "2024-01-02 00:00:00", "0000-01-01", "2024-13-01"],
     "timestamp": ["", "2024-01-02", "2024-01-02T03:04:05", "2024-01-02 24:00:00", "2024-01-02 03:04:60"],
 }
-KIND_OF = {"integer": "int", "int": "int", "bigint": "int", "decimal": "fraction", "numeric": "fraction", "float": "fraction", "double": "fraction"}
+KIND_OF = {
+    **dict.fromkeys(("integer", "int", "bigint"), "int"),
+    **dict.fromkeys(("decimal", "numeric", "float", "double"), "fraction"),
+}
 
 
 def _first(width: int) -> tuple[str, str]:
@@ -41,7 +45,10 @@ HEADERS = [
     (" MODEL , attrgroup,PARTNUMBER , QTY", "varchar, TEXT ,string,Int"),
     ("Model,PartNumber,AttrGroup,Label,Qty", "String,String,String,String,Bigint"),
     ("Model,AttrGroup,PartNumber,Qty", "String,String,String,String"),
-    ('Qty,Model,PartNumber,Unit Price,a"b.c`d,back\\slash,line,reason', "Int,Text,Text,Numeric,Double,Text,Date,Text"),
+    (
+        'Qty,Model,PartNumber,Unit Price,a"b.c`d,back\\slash,line,reason',
+        "Int,Text,Text,Numeric,Double,Text,Date,Text",
+    ),
     (NAMES.replace("RuleString", "Comment"), TYPES),
     ("Model,Qty,QTY", "String,Int,Int"),
     ("Model,,Qty", "String,Int,Int"),
@@ -90,6 +97,7 @@ def _archives(rng: random.Random) -> list:
         return ending.join(_export_file(rng, header, 0.05)) + rng.choice(["", ending])
 
     stored = archive(("a.csv", member(_first(4))), ("b.csv", "some text"), compression=zipfile.ZIP_STORED)
+    odd_names = ("../up.csv", "/abs.csv", "a\\b.csv", "a/../b", "..a/größe 1%.csv", "_hidden")
     contents = [
         b"",
         b"<html>gateway timeout</html>",
@@ -100,7 +108,7 @@ def _archives(rng: random.Random) -> list:
         archive(("twice.csv", "1"), ("twice.csv", "2")),
         archive(("readme.txt", "read me\n\n"), ("empty.csv", ""), ("blank.csv", "\n"), ("long.txt", "1\n" * 9)),
         archive(("z.csv", member(_first(12))), ("b.csv", member(_first(8), "\r\n")), ("a.csv", member(("x", "?")))),
-        archive(*((name, member(_first(5), "\r")) for name in ("../up.csv", "/abs.csv", "a\\b.csv", "a/../b", "..a/größe 1%.csv", "_hidden"))),
+        archive(*((name, member(_first(5), "\r")) for name in odd_names)),
     ]
     contents += [archive(*((f"t{n}.csv", member(rng.choice(HEADERS))) for n in range(3))) for _ in range(8)]
     contents.append(contents[-1])
@@ -170,7 +178,8 @@ def _bucket(rng: random.Random) -> tuple[list, list]:
         "only,header",
         "\r\n  \n a ,B,,b,B, \r1,2,3,4,5,6,7\r\n\n1\n,,,,,\n a ,B,,b,B, \n",
         'q,"x,y",""\n"a,b","say \\"hi\\"",c\\d\n"",x,"a\\\\b"\n"  ",,\n',
-        "i,l,big,d,b,dt,ts,z,e,a.b\n1,3000000000,123456789012345678901,1.5,true,2024-01-02,2024-01-02 03:04:05,007,,x\n"
+        "i,l,big,d,b,dt,ts,z,e,a.b\n"
+        "1,3000000000,123456789012345678901,1.5,true,2024-01-02,2024-01-02 03:04:05,007,,x\n"
         " -2 ,1,-1,2,FALSE,,2024-01-03,+0,,None\n",
         f"edge,over,huge,vast,day,space\n2147483647,2147483648,{'9' * 39},{'9' * 400},2023-02-29,1\n"
         "-2147483648,-9223372036854775808,1,1,2024-01-01, \n",
@@ -179,7 +188,8 @@ def _bucket(rng: random.Random) -> tuple[list, list]:
         "a,b\n1,true\ntrue,2024-01-01\n",
     ]
     folders = ["", "in/", "in/", "In/", "in/sub/", "v1.2/", "größe 100%/", "/", "in//", "../"]
-    names = ["{}.csv", "{}.csv", "{}.TXT", "same.{}.csv", "_{}.csv", ".{}.Csv", "{}.json", "{}csv", "{}.csv ", "[{}]*.csv"]
+    names = ["{}.csv", "{}.csv", "{}.TXT", "same.{}.csv", "_{}.csv", ".{}.Csv"]
+    names += ["{}.json", "{}csv", "{}.csv ", "[{}]*.csv"]
     objects = [
         (rng.choice(folders) + rng.choice(names).format(n), at(rng.randint(0, 3)), contents[n % len(contents)])
         for n in range(96)
@@ -197,7 +207,8 @@ def _bucket(rng: random.Random) -> tuple[list, list]:
 def _feed() -> list:
     header = "order_id,ordered_at,ship_date,model,partnumber,qty,unit_price,express,depot,serial,ship.note,spare"
     start = "3000000001,2024-03-10 02:30:00,2024-03-03,m1"
-    notes = ['"a, b"', '"say \\"hi\\""', "back\\slash", '"x\\y, z"', '""', "  ", " pad ", "None", "#1", "größe 🔧", "end\\"]
+    notes = ['"a, b"', '"say \\"hi\\""', "back\\slash", '"x\\y, z"', '""', "  ", " pad "]
+    notes += ["None", "#1", "größe 🔧", "end\\"]
     lines = ["", "  ", header, *(f"{start},p{n % 5},00{n},1.50,TRUE,7,,{note}," for n, note in enumerate(notes))]
     lines += ["", start, ",", f"{start}, p1,-4,12345678901.25,false,7,400000000000320209457,n,,extra,more", lines[3]]
     rows = [(3 * n + 1, line) for n, line in enumerate(lines)]
@@ -224,23 +235,30 @@ def _attributes(rng: random.Random) -> tuple[list, list]:
         )
         for n in range(400)
     ]
-    rows += [(f"c{n + step}", "g", f"link{n}", *[None] * 5, f"link{n + 1}", *[None] * 3) for n in range(40) for step in (0, 1)]
+    rows += [
+        (f"c{n + step}", "g", f"link{n}", *[None] * 5, f"link{n + 1}", *[None] * 3)
+        for n in range(40)
+        for step in (0, 1)
+    ]
     rows += [*rows[:40], (None,) * 12, ("partless", *[None] * 11)]
     lookups = [(n, *(rng.choice([None, None, "absent", *keys]) for _ in range(3)), at()) for n in range(200)]
     return rows, lookups
 
 
 def _quotes(rng: random.Random) -> list:
-    def some(choices: list) -> list | None:
+    def some(elements: list) -> list | None:
         length = rng.choice([None, 0, 1, 2, 5, 9])
-        return None if length is None else [rng.choice(choices) for _ in range(length)]
+        return None if length is None else [rng.choice(elements) for _ in range(length)]
 
     tags = ["a", "A", "", " ", None, "ß", "SS", "ss", "ﬁ", "é", "\ufffd", "🔧"]
+    names, settings = ("b", "a", "A", "", None), ("x", "y", None)
+    choices = [{"name": name, "setting": setting} for name in names for setting in settings]
     places = [None, 0, 1, 2, 5, 9, -1, -2, -5, -10]
     mixed = [
         None,
         "[]",
-        '[1, -0, 1.0, 1e2, 2E-1, 100000000000000000000, 1e999, "42", "", "s", "true", "[1]", "a\\"b\\\\", "\\u00e9\\n"]',
+        '[1, -0, 1.0, 1e2, 2E-1, 100000000000000000000, 1e999, '
+        '"42", "", "s", "true", "[1]", "a\\"b\\\\", "\\u00e9\\n"]',
         ' [true, false, null, [1, "x"], {"a": 1, "a": [2]}, [], {}] ',
         "[1, 2",
         "[1] [2]",
@@ -261,7 +279,7 @@ def _quotes(rng: random.Random) -> list:
             some(tags),
             some(tags),
             some([None, [], [1, None, 1], [-2147483648, 46341], [2, 1]]),
-            some([None, *({"name": name, "setting": setting} for name in ("b", "a", "A", "", None) for setting in ("x", "y", None))]),
+            some([None, *choices]),
             mixed[n % len(mixed)],
             rng.choice([*places, 32767, -32768]),
             rng.choice(places),

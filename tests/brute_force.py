@@ -74,7 +74,8 @@ class ExportFile:
         for fields in self.well_formed(backslash):
             padding = ["" if kind == "string" else None for kind in target.kinds[len(fields) :]]
             try:
-                values = [f if f is None else parse(f, k) for f, k in zip(fields + padding, target.kinds, strict=True)]
+                typed = zip(fields + padding, target.kinds, strict=True)
+                values = [None if field is None else parse(field, kind) for field, kind in typed]
             except ValueError:
                 continue
             rows.append(dict(zip(target.names, values)))

@@ -80,11 +80,11 @@ def test_unpack_writes_safe_members_and_nothing_else(spark, data_dir, tmp_path):
 
 
 def test_unpack_passes_over_names_that_no_file_system_can_hold(spark, tmp_path):
-    content = archive(("a", "file"), ("a/b", "below a file"), ("x" * 300, "long"), ("", "nameless"))
+    content = archive(("a", "file"), ("a/b", "below a file"), ("x" * 300, "long"), ("", "nameless"), (".", "dot"))
     source = frame(spark, [(1, "link", at(), content)], "export_archives")
     unpacked = jobs.unpack(source, str(tmp_path / "out"), ParquetTable(spark, str(tmp_path / "bad")))
     assert [row.member_name for row in unpacked.where("written").collect()] == ["a"]
-    assert unpacked.count() == 4
+    assert unpacked.count() == 5
     assert read_files(tmp_path / "out") == {"1/a": b"file"}
 
 
@@ -172,6 +172,12 @@ def test_download_audit(spark, data_dir):
         state = "stray" if href not in links else "missing" if not mine else "ok" if readable else "broken"
         archive_id = readable[-1] if readable else None
         expected.append(
-            {"href": href, "run_id": links.get(href), "download_count": len(mine), "archive_id": archive_id, "state": state}
+            {
+                "href": href,
+                "run_id": links.get(href),
+                "download_count": len(mine),
+                "archive_id": archive_id,
+                "state": state,
+            }
         )
     assert_same_rows(as_dicts(archives.download_audit(spark, data_dir)), expected)

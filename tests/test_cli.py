@@ -25,7 +25,11 @@ def test_loaders(spark, tmp_path):
 
 
 def test_extract_and_load(spark, tmp_path):
-    bodies = {"catalog": {"items": [{"table_name": "a"}]}, "task": {"taskId": 1}, "links": {"items": [{"links": [{"href": "x"}]}]}}
+    bodies = {
+        "catalog": {"items": [{"table_name": "a"}]},
+        "task": {"taskId": 1},
+        "links": {"items": [{"links": [{"href": "x"}]}]},
+    }
     common = {"run_id": 7, "status_code": 200, "task_status": "done", "received_at": "2024-03-01T00:00:00"}
     replies = (
         json.dumps({**common, "response_id": n, "kind": kind, "body": json.dumps(body)})

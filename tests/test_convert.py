@@ -19,8 +19,9 @@ EVERY_TYPE = (
     " -2 ,1,+1,2,FALSE,,2024-01-03\n"
 )
 TYPES = "int bigint decimal(21,0) double boolean date timestamp_ntz int string string".split()
+DAY, MOMENT = date(2024, 1, 2), datetime(2024, 1, 2, 3, 4, 5)
 RECORDS = [
-    (1, 3000000000, Decimal(123456789012345678901), 1.5, True, date(2024, 1, 2), datetime(2024, 1, 2, 3, 4, 5), 7, None, 'x, "y"'),
+    (1, 3000000000, Decimal(123456789012345678901), 1.5, True, DAY, MOMENT, 7, None, 'x, "y"'),
     (-2, 1, Decimal(1), 2.0, False, None, datetime(2024, 1, 3), None, None, None),
 ]
 OBJECTS = {
@@ -54,7 +55,14 @@ def test_types_are_inferred_and_survive(spark, bucket, tmp_path, filetype):
 
 @pytest.mark.parametrize(
     ("key", "verdict"),
-    [("TWO.csv", "missing"), ("in", "missing"), ("two.csv", "too_small"), ("zero.csv", "too_small"), ("data.json", "bad_extension"), ("blank.csv", "no_columns")],
+    [
+        ("TWO.csv", "missing"),
+        ("in", "missing"),
+        ("two.csv", "too_small"),
+        ("zero.csv", "too_small"),
+        ("data.json", "bad_extension"),
+        ("blank.csv", "no_columns"),
+    ],
 )
 def test_refused_objects_write_nothing(spark, bucket, tmp_path, key, verdict):
     with pytest.raises(RefusedFile) as refusal:
@@ -115,7 +123,8 @@ def test_each_request_gets_its_own_typed_output(spark, bucket, tmp_path):
         ("absent.csv", None, None),
     ]
     requests = frame(spark, [(n, *request, at()) for n, request in enumerate(asked)], "convert_requests")
-    report = convert_bucket.convert_directory(spark, bucket, requests, str(tmp_path / "out")).orderBy("request_id").collect()
+    report = convert_bucket.convert_directory(spark, bucket, requests, str(tmp_path / "out"))
+    report = report.orderBy("request_id").collect()
     assert [row.verdict for row in report] == ["ok"] * 5 + ["bad_extension", "missing"]
     assert [row.row_count for row in report] == [2, 2, 2, 1, 0, None, None]
     assert report[3].preview == [["1", "2", "3"]]

@@ -111,17 +111,20 @@ def test_groups_are_told_from_labels(spark, data_dir, larger_sample_dir):
     held_out = [row for row in rows if row["attrgroup"] and (row["partnumber"] or "").endswith(("0", "5"))]
     found = {row.label: row for row in estimates.learn_missing_attrgroup(spark, data_dir).collect()}
     missing, held = Counter(r["label"] for r in rows if not r["attrgroup"]), Counter(r["label"] for r in held_out)
-    assert {label: row[1:3] for label, row in found.items()} == {r["label"]: (missing[r["label"]], held[r["label"]]) for r in rows}
+    assert set(found) == {row["label"] for row in rows}
+    assert all(row[1:3] == (missing[label], held[label]) for label, row in found.items())
     assert all(row.predicted_group for row in found.values())
     assert len({(label.strip(" ").lower(), row.predicted_group) for label, row in found.items()}) == len(
         {label.strip(" ").lower() for label in found}
     )
     if data_dir == larger_sample_dir:
-        assert sum(found[row["label"]].predicted_group == row["attrgroup"] for row in held_out) >= 0.65 * len(held_out)
+        right = [found[row["label"]].predicted_group == row["attrgroup"] for row in held_out]
+        assert len(right) >= 500 and sum(right) >= 0.65 * len(right)
 
 
 def test_held_out_rows_teach_nothing(spark):
-    table = frame(spark, [("rotor", "fan", True), ("rotor", None, False)], "label string, attrgroup string, held boolean")
+    rows = [("rotor", "fan", True), ("rotor", None, False)]
+    table = frame(spark, rows, "label string, attrgroup string, held boolean")
     suggestions, accuracy = suggest_groups(table, F.col("held"))
     assert (tuple(suggestions.first()), accuracy) == (("rotor", 1, 1, None), 0)
 
@@ -131,7 +134,8 @@ def test_planted_anomalies_are_flagged_and_ordinary_drift_is_not(spark):
 
     def delivery(rows=120, nulls=0.05, price=50, groups="abcdefghijkl"):
         body = (
-            f"{rng.choice(groups)},{'None' if rng.random() < nulls else rng.randint(1, 9)},{price * rng.uniform(0.5, 2):.2f}"
+            f"{rng.choice(groups)},{'None' if rng.random() < nulls else rng.randint(1, 9)},"
+            f"{price * rng.uniform(0.5, 2):.2f}"
             for _ in range(int(rows * rng.uniform(0.95, 1.05)))
         )
         return export("AttrGroup,Qty,Price", "String,Int,Decimal", *body)

@@ -20,13 +20,14 @@ cases = st.lists(st.tuples(items, positions, st.none() | positions, st.none() |
 @given(cases)
 def test_helpers_agree_with_python(spark, rows):
     xs, i = F.col("xs"), F.col("i")
+    enumerated = F.transform(xs, lambda x, n: F.struct(x.alias("x"), n.alias("n")))
     found = frame(spark, rows, "xs array<string>, i int, lo int, hi int").select(
         lists.item_at(xs, i),
         lists.list_slice(xs, F.col("lo"), F.col("hi")),
         lists.delete_at(xs, i),
         lists.index_of(xs, F.lit("b")),
         lists.to_set(xs),
-        lists.dict_items(F.transform(xs, lambda x, n: F.struct(x.alias("x"), n.alias("n"))), lambda e: e.x, lambda e: e.n),
+        lists.dict_items(enumerated, lambda e: e.x, lambda e: e.n),
     )
     for (xs, i, lo, hi), row in zip(rows, found.collect(), strict=True):
         exists, without = -len(xs) <= i < len(xs), list(xs)

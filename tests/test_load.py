@@ -2,8 +2,6 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
-import duckdb
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,7 +76,10 @@ def test_rebuild_and_append(spark, target, quarantine):
     assert all(column.nullable for column in target.read().schema)
     load.append_to_table(source, target, quarantine)
     assert rows_of(target) == sorted(LOADED * 2, key=repr)
-    assert [row[:4] for row in rows_of(quarantine)] == [(3, 6, "bad_value", "qty"), (3, 7, "field_count", None)]
+    assert rows_of(quarantine) == [
+        (3, "c.csv", 6, "bad_value", "qty", FLAWED[5]),
+        (3, "c.csv", 7, "field_count", None, FLAWED[6]),
+    ]
 
 
 def test_every_type_and_odd_name_reaches_the_target(spark, target, quarantine):
@@ -87,8 +88,8 @@ def test_every_type_and_odd_name_reaches_the_target(spark, target, quarantine):
     line = f"-9223372036854775808,1.25,12345678901234567890.5,TRUE,{'x' * 40_000},2024-02-29,2024-03-10 02:30:00,7"
     load.rebuild_table(exports(spark, {"a.csv": export(names, types, line)}), target, quarantine)
     assert target.read().columns == names.lower().split(",")
-    moment = datetime(2024, 3, 10, 2, 30)
-    assert rows_of(target) == [(-(2**63), 1.25, Decimal("12345678901234567890.5"), True, "x" * 40_000, date(2024, 2, 29), moment, 7)]
+    price, day, moment = Decimal("12345678901234567890.5"), date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)
+    assert rows_of(target) == [(-(2**63), 1.25, price, True, "x" * 40_000, day, moment, 7)]
 
 
 def test_a_directory_is_loaded_and_left_unchanged(spark, tmp_path, parquet, quarantine):
@@ -115,22 +116,16 @@ def test_callers_can_declare_more_type_names(spark, parquet, quarantine):
     assert parquet.read().dtypes == [("n", "bigint")]
 
 
-def test_a_search_on_any_lookup_column_can_skip_data(spark, parquet, tmp_path, no_broadcasts):
-    parts = spark.range(60_000).selectExpr(
+def test_a_search_on_any_lookup_column_skips_data(spark, parquet, no_broadcasts):
+    parts = spark.range(700_000).selectExpr(
         "concat('m', id % 500) AS model", "concat('g', id % 7) AS attrgroup", "concat('p', id) AS partnumber"
     )
     parquet.replace(parts)
-    files = sorted((tmp_path / "table").glob("*.parquet"))
-    assert len(files) == 4
-    for column, value in (("model", "m7"), ("partnumber", "p7")):
-        probe = f"FROM parquet_bloom_probe('{tmp_path}/table/*.parquet', '{column}', '{value}')"
-        assert duckdb.sql(f"SELECT count(*) {probe} WHERE bloom_filter_excludes").fetchall() == [(3,)]
-    for file in files:
-        groups = pq.read_table(file)["attrgroup"].to_pylist()
-        assert groups == sorted(groups)
-    found = lookups.search(parquet.read(), model="m7", attrgroup=None)
-    assert "EqualTo(model,m7)" in found._jdf.queryExecution().executedPlan().toString()
-    assert found.count() == 120
+    for column, value, matches in (("model", "m7", 1400), ("attrgroup", "g3", 100_000), ("partnumber", "p77777", 1)):
+        found = lookups.search(parquet.read(), **{column: value})
+        assert found.toArrow().num_rows == matches
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 700_000 / 3
 
 
 def test_the_database_table_has_one_index_per_lookup_column(spark, derby, quarantine):
@@ -142,6 +137,13 @@ def test_the_database_table_has_one_index_per_lookup_column(spark, derby, quaran
     assert [row[0] for row in tables.collect()] == ["attr"]
 
 
+def test_the_database_table_is_read_in_ranges(spark, derby):
+    names = [None, "", "o'clock", "a", "a ", "back\\slash", "é", "🔧", *map(str, range(100))] * 2
+    derby.replace(frame(spark, [(name,) for name in names], "partnumber string"))
+    assert rows_of(derby) == sorted(((name,) for name in names), key=repr)
+    assert derby.read().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 50
+
+
 def test_rows_that_a_retried_task_commits_twice_never_reach_the_database_table(spark, derby, monkeypatch):
     original, doubled = database.write_counted, iter([True, False, True, True, True])
 
@@ -165,7 +167,7 @@ def test_merge_is_repeatable_and_a_failure_leaves_the_table(spark, parquet, quar
     for _ in range(2):
         merge.merge_exports(source, parquet, LOOKUP_COLUMNS, quarantine)
         assert rows_of(parquet) == expected
-    assert [row[2] for row in rows_of(quarantine)] == ["no_key"]
+    assert [row.reason for row in quarantine.read().collect()] == ["no_key"]
     with pytest.raises(Exception, match="made to fail"):
         parquet.swap_in(parquet.read().withColumn("label", F.raise_error("made to fail").cast("string")))
     assert rows_of(parquet) == expected

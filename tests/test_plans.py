@@ -63,7 +63,8 @@ def test_numbering_nothing(spark):
 
 def test_stretches_are_joined_across_blocks(spark):
     rng = random.Random(2)
-    held = {name: [n for n in range(200) if rng.random() < share] for name, share in (("a", 0.9), ("b", 0.4), (None, 1))}
+    shares = {"a": 0.9, "b": 0.4, None: 1}
+    held = {name: [n for n in range(200) if rng.random() < share] for name, share in shares.items()}
     rows = frame(spark, [(name, n, -n) for name, ns in held.items() for n in ns], "name string, n bigint, tag bigint")
     expected = Counter()
     for name, positions in held.items():

@@ -1,5 +1,7 @@
 """Every query against an independent statement of its result in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadbay.queries import (
@@ -116,22 +118,28 @@ STATEMENTS = [
     (steps.lookup_layout, steps_sql.FAN_ROWS),
 ]
 
-each_query = pytest.mark.parametrize(
-    ("query", "sql"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS]
-)
+# Nothing may depend on broadcasts, or on a session zone that skips an hour in the awkward rows.
+UNUSUAL_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def results(request, spark, settings):
+    """The tables' folder and the result of each selected query.
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sql, sample_dir))
+    The queries are too small to keep the cores busy, so they run side by side.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    chosen = (item.callspec.params for item in request.session.items if item.module is request.module)
+    queries = [case["query"] for case in chosen if case["results"] == request.param]
+    with settings(UNUSUAL_SESSION if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
+        running = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    return data_dir, running
 
 
-@each_query
-def test_on_awkward_rows_in_an_unusual_session(spark, awkward_dir, settings, query, sql):
-    """Nothing may depend on broadcasts, or on a session zone that skips an hour in these rows."""
-    unusual = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(unusual):
-        assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+@pytest.mark.parametrize(("query", "sql"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS])
+def test_query_matches_its_statement(results, query, sql):
+    data_dir, running = results
+    assert_same_rows(running[query].result(), run_sql(sql, data_dir))

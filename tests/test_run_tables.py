@@ -34,8 +34,9 @@ def test_each_ready_run_gets_a_table_with_its_own_columns(spark, awkward_dir, tm
     assert values(spark.read.parquet(f"{tmp_path}/downloads")) == sorted(row.run_id for row in report if row.ready)
     files = listed_files(awkward_dir)
     for run_id in loaded:
-        sound = [(len(file.names), file.names, row["path"], file) for row, file in files if row["run_id"] == run_id and file.names]
-        expected = [row for *_, file in sound for row in file.load_into(max(sound)[3])]
+        sound = {row["path"]: file for row, file in files if row["run_id"] == run_id and file.names}
+        widest = max(sound, key=lambda path: (len(sound[path].names), sound[path].names, path))
+        expected = [row for file in sound.values() for row in file.load_into(sound[widest])]
         assert_same_rows(tables.read(f"run_{run_id}"), expected)
 
 

@@ -14,7 +14,7 @@ from loadbay.functions.values import DECLARED_TYPES, conform, parse_value
 from tests import awkward, brute_force
 from tests.build import frame
 
-TYPES = {kind: DECLARED_TYPES[kind] for kind in ("int", "bigint", "double", "decimal", "boolean", "date", "timestamp")}
+TYPES = {kind: DECLARED_TYPES[kind] for kind in brute_force.KINDS.values() if kind != "string"}
 
 
 def parsed(text: str, kind: str):
