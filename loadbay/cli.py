@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("loadbay").setLevel(logging.INFO)
     try:
         options.run(spark or build_session(options.master), options)
-    except (LoadbayError, FileExistsError) as error:
+    except (LoadbayError, FileExistsError, FileNotFoundError) as error:
         print(f"loadbay: {error}", file=sys.stderr)
         return 1
     return 0

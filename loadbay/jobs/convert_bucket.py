@@ -7,7 +7,7 @@ typed once, however many requests name it. Outputs are tables of a
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import object_keys, plain_csv
@@ -55,10 +55,10 @@ class ParsedObjects:
         """
         column_no = F.col("column_no")
 
-        def kept(cells):
+        def kept(cells: Column) -> Column:
             return F.when(column_no.isNull(), cells).otherwise(F.slice(cells, column_no, 1))
 
-        described = stage(
+        described = checkpoint(
             outputs.select(
                 "table",
                 "format",
@@ -72,14 +72,13 @@ class ParsedObjects:
         types = self.summary.select("object_key", "spark_types")
         blocks = lookup_join(self._blocks.where("verdict = 'ok'"), types, ["object_key"], spread_by=["part"])
 
-        def canonical_record(line):
+        def canonical_record(line: Column) -> Column:
             cells = plain_csv.record_cells(line, F.col("names"))
             return F.zip_with(cells, "spark_types", canonical_text)
 
         typed = blocks.select("object_key", "part", F.transform("lines", canonical_record).alias("rows"))
-        parts = salted_join(
-            described.rows, typed, ["object_key"], spread_by=["table"], tasks=task_count(tables.spark)
-        )
+        tasks = task_count(tables.spark)
+        parts = salted_join(described, typed, ["object_key"], spread_by=["table"], tasks=tasks)
         return tables.write_parts(described, parts.withColumn("rows", F.transform("rows", kept)))
 
 

@@ -43,19 +43,23 @@ class CsvFile:
     records: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "CsvFile | None":
-        """Split line_no and line into header and records; None if all lines are blank."""
+    def from_lines(cls, lines: DataFrame, path: str) -> "CsvFile":
+        """Split the line_no and line of the file at ``path`` into its header and records."""
         line, line_no = F.col("line"), F.col("line_no")
         filled = lines.where(plain_csv.is_filled(line))
         described = filled.withColumn("names", plain_csv.output_names(plain_csv.header_names(line)))
         # Any filled line bounds the search for the first, and mostly is the first.
         header = described.first()
         if header is None:
-            return None
+            raise RefusedFile(path, "no_columns")
         if header.line_no > 1:
             header = described.where(line_no <= header.line_no).orderBy(line_no).first()
         return cls(header.names, filled.where(line_no > header.line_no))
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "CsvFile":
+        return cls.from_lines(read_file_lines(spark, path), path)
+
     def position(self, column: str) -> int:
         """The place of the leftmost column with this name, whatever its case."""
         folded = [name.lower() for name in self.names]
@@ -97,19 +101,20 @@ def convert_object(
     """Convert the object ``key`` of a bucket or directory, after checking it unread.
 
     It must exist, hold at least 3 bytes and end in .csv or .txt. The output is
-    ``out_<key up to its first dot>.<format>`` under ``output_root``; see :func:`convert_lines`.
+    ``out_<key up to its first dot>.<format>`` under ``output_root``; see :func:`convert_records`.
     """
     path = f"{bucket.rstrip('/')}/{key}"
     size = F.lit(storage.file_size(spark, path)).cast("bigint")
-    verdict, out_name, out_format = spark.range(1).select(
+    rules = (
         object_keys.object_verdict(F.lit(key), size),
         object_keys.output_name(F.lit(key)),
         object_keys.output_format(F.lit(filetype).cast("string")),
-    ).first()
+    )
+    verdict, out_name, out_format = spark.range(1).select(*rules).first()
     if verdict != "ok":
         raise RefusedFile(path, verdict)
     output = f"{output_root.rstrip('/')}/{out_name}.{out_format}"
-    return convert_lines(read_file_lines(spark, path), output, out_format, column)
+    return convert_records(CsvFile.read(spark, path), output, out_format, column)
 
 
 def convert_file(
@@ -124,19 +129,14 @@ def convert_file(
     return convert_object(spark, folder, name, output_root, column, filetype)
 
 
-def convert_lines(
-    lines: DataFrame, output: str, out_format: str, column: str | None = None
-) -> Conversion:
-    """Write the records in ``lines`` with inferred types, keeping one ``column`` if it is given.
+def convert_records(file: CsvFile, output: str, out_format: str, column: str | None = None) -> Conversion:
+    """Write a file's records with inferred types, keeping one ``column`` if it is given.
 
     Parquet replaces an earlier output, while CSV refuses to. The input is read twice, to
     infer and to write; the count comes from the write.
     """
-    if out_format == "csv" and storage.exists(lines.sparkSession, output):
+    if out_format == "csv" and storage.exists(file.records.sparkSession, output):
         raise FileExistsError(f"{output} exists, and CSV output is never overwritten")
-    file = CsvFile.from_lines(lines)
-    if file is None:
-        raise RefusedFile(output, "no_columns")
     records = file.typed(file.infer_types(column), inferred=True)
     preview = records.take(PREVIEW_RECORDS)
     log.info("first records: %s", preview)

@@ -68,8 +68,9 @@ def _write_new(exports: Exports, last_good: DataFrame, tables: TableSet) -> None
         "names",
         "spark_types",
         "file_id",
+        F.col("body_lines").alias("table_lines"),
     )
     new = stage(described.join(tables.catalog(), ["table", "origin"], "left_anti"))
     if new.count:
-        lines = rows.with_fields(exports.body(new.select("file_id", "table", target_types="spark_types")))
-        tables.write_rows(new, rows.table_cells(lines, F.col("file_id")))
+        lines = exports.body(new.select("file_id", "table", "table_lines", target_types="spark_types"))
+        tables.write_rows(new.rows, rows.table_cells(rows.with_fields(lines), "file_id"))

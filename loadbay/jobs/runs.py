@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators import rows
-from loadbay.operators.headers import is_sound, widest_per_run
+from loadbay.operators.headers import is_sound, widest_header
 from loadbay.operators.replies import judge_runs
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
@@ -22,7 +22,7 @@ from loadbay.sources.exports import Exports
 
 log = logging.getLogger(__name__)
 
-_FOR_CHECKS = (*rows.FILE_CONTEXT, "run_id", "target_names", "target_types")
+_FOR_CHECKS = (*rows.FILE_CONTEXT, "run_id", "table_lines", "target_names", "target_types")
 
 
 def run_table() -> Column:
@@ -47,7 +47,7 @@ def extract_and_load(replies: DataFrame, exports: Exports, root: str) -> DataFra
     runs, headers = run_together(
         spark,
         lambda: extract(replies, ParquetTable(spark, f"{root}/downloads")),
-        lambda: stage(exports.headers()),
+        lambda: stage(exports.headers_with_sizes()),
     )
     runs = runs.select("run_id", (F.col("verdict") == "ready").alias("ready"))
     targets = _run_targets(headers, runs.where("ready").select("run_id"))
@@ -78,7 +78,7 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     Returns each file's state, its rows and, for a failed one, its first bad line.
     """
     spark = exports.spark
-    headers = stage(exports.headers())
+    headers = stage(exports.headers_with_sizes())
     targets = _run_targets(headers)
     files = stage(_with_targets(headers, targets))
     checked = rows.check_against_own_target(exports.body(files.where(is_sound())))
@@ -97,7 +97,7 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     )
     with_stop = lookup_join(judged, stops.select("run_id", stop_path="path"), ["run_id"], "left", ["file_id"])
     states = stage(with_stop.withColumn("state", state))
-    committed = states.where("state = 'committed'").select("file_id", "run_id", "target_types")
+    committed = states.where("state = 'committed'").select("file_id", "run_id", "table_lines", "target_types")
     run_together(
         spark,
         lambda: _write_runs(TableSet(spark, root), targets, rows.with_fields(exports.body(committed))),
@@ -116,7 +116,11 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
 
 def _run_targets(headers: Staged, runs: DataFrame | None = None) -> Staged:
     """The description of the table of each run that has files, or of those among ``runs``."""
-    targets = widest_per_run(headers.rows)
+    targets = (
+        headers.rows.groupBy("run_id")
+        .agg(widest_header().alias("header"), F.sum("body_lines").alias("table_lines"))
+        .select("run_id", "table_lines", "header.names", "header.spark_types")
+    )
     if runs is not None:
         targets = targets.join(runs, "run_id", "left_semi")
     description = {"table": run_table(), "format": F.lit("parquet"), "origin": F.col("run_id").cast("string")}
@@ -124,10 +128,10 @@ def _run_targets(headers: Staged, runs: DataFrame | None = None) -> Staged:
 
 
 def _with_targets(headers: Staged, targets: Staged) -> DataFrame:
-    of_run = targets.select("run_id", target_names="names", target_types="spark_types")
+    of_run = targets.select("run_id", "table_lines", target_names="names", target_types="spark_types")
     return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS)
 
 
 def _write_runs(tables: TableSet, targets: Staged, good_lines: DataFrame) -> DataFrame:
-    cells = rows.table_cells(good_lines.withColumn("table", run_table()), F.col("file_id"))
-    return tables.write_rows(targets.where("names IS NOT NULL"), cells)
+    cells = rows.table_cells(good_lines.withColumn("table", run_table()), "file_id")
+    return tables.write_rows(targets.rows.where("names IS NOT NULL"), cells)

@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.plans.joins import lookup_join
+from loadbay.plans.joins import fits_broadcast, lookup_join
 from loadbay.plans.staging import Staged, checkpoint, materialize, stage
 
-# Each pass joins this often, and so multiplies the distance covered by one more than that.
-_JUMPS_PER_PASS = 3
+# A pass that joins once doubles the distance covered. Broadcast joins cost less than storing a
+# pass does, so with those it joins this often.
+_BROADCAST_JUMPS = 3
 
 
 def follow_links(links: DataFrame) -> Staged:
@@ -28,7 +29,7 @@ def follow_links(links: DataFrame) -> Staged:
     while walks.metrics["ended"] < walks.count:
         ahead = walks.select(target="node", further="target", more_hops="hops", ends_there="ended")
         rows = walks.rows
-        for _ in range(_JUMPS_PER_PASS):
+        for _ in range(_BROADCAST_JUMPS if fits_broadcast(ahead) else 1):
             rows = lookup_join(rows, ahead, ["target"], "left", ["node"]).select(
                 "node",
                 F.coalesce("further", "target").alias("target"),

@@ -39,12 +39,6 @@ def schema_of(header: Row | None) -> StructType:
     return table_schema(header.names, header.spark_types)
 
 
-def widest_per_run(headers: DataFrame) -> DataFrame:
-    """Per run, the ``names`` and ``spark_types`` of its widest sound header; null if none is."""
-    targets = headers.groupBy("run_id").agg(widest_header().alias("header"))
-    return targets.select("run_id", "header.names", "header.spark_types")
-
-
 def distinct_ddl(headers: DataFrame) -> DataFrame:
     """Each distinct sound header as a column list, with the number of files that have it."""
     distinct = (

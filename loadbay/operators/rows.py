@@ -99,17 +99,17 @@ def check_against_own_target(lines: DataFrame, backslash: str = DELETE_BACKSLASH
     return _with_reason(checked, F.col("width") > F.array_size("target_types"))
 
 
-def table_cells(good_lines: DataFrame, source: Column) -> DataFrame:
-    """Lines with ``table``, ``fields`` and ``target_types`` as the rows that a table set takes.
+def table_cells(good_lines: DataFrame, source: str) -> DataFrame:
+    """Lines with table, table_lines, fields and target_types as the rows that a table set takes.
 
-    ``source`` tells apart the files that feed one table.
+    The column ``source`` tells apart the files that feed one table.
     """
 
     def cell(field: Column, spark_type: Column) -> Column:
         return canonical_text(null_if_token(export_format.pad_field(field, spark_type)), spark_type)
 
     cells = F.zip_with("fields", "target_types", cell).alias("cells")
-    return good_lines.select("table", source.alias("source"), "line_no", cells)
+    return good_lines.select("table", "table_lines", F.col(source).alias("source"), "line_no", cells)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# By default Spark cuts no file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but ``value`` is computed once per row.
@@ -19,12 +22,13 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has fewer splits than the cluster has cores.
+    """Spread a file scan that is too small to be split over all cores.
 
     Large inputs pass unchanged; only a small one pays for a shuffle before costly parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    estimate = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if estimate < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def task_count(spark: SparkSession) -> int:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay.errors import RefusedFile
 from loadbay.functions.values import conform
 from loadbay.jobs import convert_bucket
-from loadbay.jobs.convert_file import CsvFile, convert_lines
+from loadbay.jobs.convert_file import CsvFile, convert_records
 from loadbay.operators import bucket_reports, csv_records, table_checks
 from loadbay.plans.evaluation import use_all_cores
 from loadbay.plans.staging import new_folder
@@ -102,16 +101,12 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> CsvFile:
-    feed = CsvFile.from_lines(read_table(spark, data_dir, "feed_lines"))
-    if feed is None:
-        raise RefusedFile(f"{data_dir}/feed_lines.parquet", "no_columns")
-    return feed
+    return CsvFile.from_lines(read_table(spark, data_dir, "feed_lines"), f"{data_dir}/feed_lines.parquet")
 
 
 def _converted_feed(
     spark: SparkSession, data_dir: str, out_format: str, column: str | None = None
 ) -> DataFrame:
-    lines = read_table(spark, data_dir, "feed_lines")
-    conversion = convert_lines(lines, new_folder(spark, "feed"), out_format, column)
+    conversion = convert_records(read_feed(spark, data_dir), new_folder(spark, "feed"), out_format, column)
     written = conform(conversion.read(spark), StructType.fromDDL(FEED_COLUMNS))
     return written.withColumnRenamed("ship.note", "ship_note")

@@ -12,11 +12,10 @@ from loadbay.sources.tables import read_table
 
 def export_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's declared names and types, its problem if any, and its number of body lines."""
-    exports = Exports.from_tables(spark, data_dir)
-    described = exports.headers().selectExpr(
-        "file_id", "names AS column_names", "types AS column_types", "width", "problem"
+    described = Exports.from_tables(spark, data_dir).headers_with_sizes()
+    return described.selectExpr(
+        "file_id", "names AS column_names", "types AS column_types", "width", "problem", "body_lines"
     )
-    return described.join(exports.body_sizes(), "file_id", "left").fillna(0, ["body_lines"])
 
 
 def column_ddl(spark: SparkSession, data_dir: str) -> DataFrame:

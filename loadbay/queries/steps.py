@@ -13,7 +13,7 @@ from loadbay.functions import export_format, object_keys, plain_csv
 from loadbay.functions.export_format import DELETE_BACKSLASH, UNDERSCORE_BACKSLASH
 from loadbay.functions.json_text import parse_object
 from loadbay.functions.values import conform
-from loadbay.jobs.convert_file import convert_lines
+from loadbay.jobs.convert_file import convert_records
 from loadbay.jobs.load import check_by_position
 from loadbay.operators import csv_records, headers, lookups, replies, rows
 from loadbay.plans.joins import lookup_join
@@ -77,15 +77,15 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the feed's models, then its part numbers, to one Parquet output; the last stays."""
-    lines, output = read_table(spark, data_dir, "feed_lines"), new_folder(spark, "feed")
-    convert_lines(lines, output, "parquet", "model")
-    return convert_lines(lines, output, "parquet", "partnumber").read(spark)
+    feed, output = read_feed(spark, data_dir), new_folder(spark, "feed")
+    convert_records(feed, output, "parquet", "model")
+    return convert_records(feed, output, "parquet", "partnumber").read(spark)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed's shipping notes as CSV with a header; a missing note keeps its record."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return convert_lines(lines, new_folder(spark, "feed"), "csv", "ship.note").read(spark).toDF("ship_note")
+    conversion = convert_records(read_feed(spark, data_dir), new_folder(spark, "feed"), "csv", "ship.note")
+    return conversion.read(spark).toDF("ship_note")
 
 
 def filter_http_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,13 @@ from loadbay import storage
 from loadbay.functions.object_keys import safe_path
 from loadbay.functions.plain_csv import format_record
 from loadbay.functions.values import table_schema
-from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import Staged, checkpoint, stage
+from loadbay.plans.staging import checkpoint
 
 PART_ROWS = 100_000
 
+# Neighbouring lines of a source go to the same part in stretches of this length.
+_STRETCH_LINES = 1000
+
 _CATALOG = (
     "table string, format string, names array<string>, spark_types array<string>, origin string, "
     "row_count bigint, folder string, written string"
@@ -48,18 +50,20 @@ class TableSet:
     spark: SparkSession
     root: str
 
-    def write_rows(self, tables: DataFrame | Staged, rows: DataFrame) -> DataFrame:
+    def write_rows(self, tables: DataFrame, rows: DataFrame) -> DataFrame:
         """Write ``tables`` from ``rows``, which has table, source, line_no and cells.
 
-        A part holds a stretch of lines of one source, so a large table fills many tasks.
+        Both also have ``table_lines``, an upper bound on the table's rows. It sets the number
+        of parts, so a small table becomes one file and a large one fills many tasks.
         """
-        if not isinstance(tables, Staged):
-            tables = stage(tables)
-        part = F.concat_ws("-", "source", F.floor(F.col("line_no") / PART_ROWS)).alias("part")
-        parts = rows.groupBy("table", part).agg(F.collect_list("cells").alias("rows"))
-        return self.write_parts(tables, lookup_join(parts, tables, ["table"], spread_by=["part"]))
-
-    def write_parts(self, tables: Staged, parts: DataFrame) -> DataFrame:
+        part_count = F.ceil(F.col("table_lines") / PART_ROWS)
+        stretch = F.xxhash64("source", F.floor(F.col("line_no") / _STRETCH_LINES))
+        parts = rows.groupBy("table", F.pmod(stretch, part_count).alias("part"))
+        every_part = tables.withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1)))
+        filled = parts.agg(F.collect_list("cells").alias("rows"))
+        return self.write_parts(tables, filled.join(every_part.hint("shuffle_hash"), ["table", "part"]))
+
+    def write_parts(self, tables: DataFrame, parts: DataFrame) -> DataFrame:
         """Write ``tables`` from ``parts``: a table's description with ``part`` and ``rows``.
 
         Returns the new catalog entries. A table without parts is recorded as empty.
@@ -81,7 +85,7 @@ class TableSet:
         stored = files.mapInArrow(lambda batches: _store(root, batches), "table string, row_count long")
         counts = stored.groupBy("table").agg(F.sum("row_count").alias("row_count"))
         entries = checkpoint(
-            tables.rows.join(counts, "table", "left").select(
+            tables.join(counts, "table", "left").select(
                 "table",
                 "format",
                 "names",

@@ -87,14 +87,14 @@ def map_members(
 def member_chunks(archives: DataFrame, with_text: bool = True) -> DataFrame:
     """The members as chunks of whole lines, each with its member's size and export header.
 
-    ``text`` is the lines from ``first_line_no`` on, separated by LF. Every member has a
+    ``text`` is as many ``lines`` from ``first_line_no`` on, separated by LF. Every member has a
     chunk at line 1, whose text is null if the member is empty or text isn't asked for.
     The rows for whole archives are as in :func:`map_members`.
     """
     chunks = map_members(
         archives,
         partial(_chunks, with_text=with_text),
-        "size_bytes bigint, preamble array<string>, first_line_no bigint, text string",
+        "size_bytes bigint, preamble array<string>, first_line_no bigint, lines bigint, text string",
     )
     preamble = F.col("preamble")
     header = header_columns(
@@ -172,6 +172,8 @@ def _chunks(
             return
         text = "".join(head)
         while text := text + member.read(CHUNK_BYTES) + member.readline():
-            yield {**about, "text": text.removesuffix("\n")}
-            about["first_line_no"] += text.count("\n")
+            text = text.removesuffix("\n")
+            lines = text.count("\n") + 1
+            yield {**about, "lines": lines, "text": text}
+            about["first_line_no"] += lines
             text = ""

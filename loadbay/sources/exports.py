@@ -16,7 +16,7 @@ from loadbay.sources.tables import read_table
 
 # Spark's readers take these names for bookkeeping, such as _SUCCESS, and skip them.
 _HIDDEN_PATH = r"(?:\A|/)(?:\.|_(?![^/]*=))"
-_RUN_FOLDER = r"\Arun_([0-9]+)/"
+_RUN_FOLDER = r"\Arun_([0-9]{1,18})/"
 
 
 def is_preamble() -> Column:
@@ -42,9 +42,9 @@ class Exports:
 
     @classmethod
     def from_directory(cls, spark: SparkSession, directory: str) -> "Exports":
-        """The files below ``directory``. Those in a folder ``run_<n>`` belong to run n."""
+        """The files below ``directory``. A folder ``run_<n>`` holds run n; the rest is run 0."""
         visible = files.list_files(spark, directory).where(~F.col("path").rlike(_HIDDEN_PATH))
-        run_id = F.regexp_extract("path", _RUN_FOLDER, 1).try_cast("bigint").alias("run_id")
+        run_id = F.concat(F.lit("0"), F.regexp_extract("path", _RUN_FOLDER, 1)).cast("bigint").alias("run_id")
         listing = files.with_file_ids(visible).select("file_id", run_id, "path", "modified_at")
         return cls(listing, files.read_lines(directory, visible))
 
@@ -74,12 +74,12 @@ class Exports:
         described = header_columns(*map(F.col, parts), self.declared_types)
         return self.files.join(preambles, "file_id", "left").withColumns(described).drop(*parts)
 
+    def headers_with_sizes(self) -> DataFrame:
+        """:meth:`headers` with each file's ``body_lines``, counted without reading their text."""
+        sizes = self.lines.where(~is_preamble()).groupBy("file_id").agg(F.count("*").alias("body_lines"))
+        return self.headers().join(sizes, "file_id", "left").fillna(0, ["body_lines"])
+
     def body(self, per_file: DataFrame | Staged) -> DataFrame:
         """The lines after the preamble of the files in ``per_file``, each with its file's row."""
         lines = use_all_cores(self.lines.where(~is_preamble()))
         return lookup_join(lines, per_file, ["file_id"], spread_by=["line_no"])
-
-    def body_sizes(self) -> DataFrame:
-        """``body_lines`` per file that has any; the text itself is not read."""
-        body = self.lines.where(~is_preamble())
-        return body.groupBy("file_id").agg(F.count("*").alias("body_lines"))

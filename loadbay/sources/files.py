@@ -15,9 +15,8 @@ from loadbay.plans.joins import lookup_join
 from loadbay.plans.ordering import ROW_INDEX_BITS
 from loadbay.plans.staging import checkpoint, materialize, stage
 
-# What one task should read, and the bytes that take as long as opening a file does.
-_TASK_BYTES = 64 << 20
-_OPEN_COST_BYTES = 128 << 10
+# Spark reads a few dozen files per task at most, so smaller ones would be copied as many tiny files.
+_SMALL_FILE_BYTES = 1 << 20
 
 _ENTRY = pa.schema(
     {
@@ -36,6 +35,8 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
     empty files and names that start with an underscore or a dot.
     """
     root = storage.qualify(spark, directory)
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"there is no directory {root}")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = storage.Folder(root)
@@ -95,19 +96,19 @@ def read_lines(directory: str, listing: DataFrame) -> DataFrame:
 
     A large file is read by many tasks. Each split's lines are counted, and the counts of
     the splits before it turn a line's place in the split into its number in the file.
-    The text is read once, because a second scan might be split differently. The
-    ``size_bytes`` in ``listing`` let many small files share a task.
+    The text is read once, into a copy, because a second scan might be split differently.
+    ``listing`` gives the files' ``size_bytes``.
     """
     spark = listing.sparkSession
     root = storage.qualify(spark, directory).rstrip("/")
-    work = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
     scan = spark.read.text(storage.literal_path(root), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("slot"),
         F.col("value").alias("line"),
     )
-    lines = materialize(scan.coalesce(max(task_count(spark), work // _TASK_BYTES)))
+    mostly_small = (listing.agg(F.avg("size_bytes")).first()[0] or 0) < _SMALL_FILE_BYTES
+    lines = materialize(scan.hint("rebalance", "uri", "start") if mostly_small else scan)
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).substr(len(root) + 2, 2**30)
     lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("start")) - F.col("lines")
     splits = (

@@ -43,17 +43,22 @@ class ArchiveStream:
         chunks = unzip(archives).rows
         targets = stage(
             chunks.groupBy("archive_id")
-            .agg(F.max("damage").alias("damage"), first_header("member_name").alias("first"))
+            .agg(
+                F.max("damage").alias("damage"),
+                F.sum("lines").alias("table_lines"),
+                first_header("member_name").alias("first"),
+            )
             .select(
                 "archive_id",
                 "damage",
+                "table_lines",
                 F.concat(F.lit("archive_"), "archive_id").alias("table"),
                 F.col("first.member_name").alias("schema_member"),
                 F.col("first.names").alias("target_names"),
                 F.col("first.spark_types").alias("target_types"),
             )
         )
-        of_archive = ("table", "target_names", "target_types")
+        of_archive = ("table", "table_lines", "target_names", "target_types")
         with_target = lookup_join(
             chunks,
             targets.select("archive_id", *of_archive),
@@ -62,15 +67,15 @@ class ArchiveStream:
         )
         lines = member_bodies(with_target, *of_archive)
         checked = rows.check_against_own_target(lines, UNDERSCORE_BACKSLASH)
-        source = F.sha2("member_name", 224)
         described = targets.rows.where(F.isnotnull("schema_member")).select(
             "table",
+            "table_lines",
             F.lit("parquet").alias("format"),
             F.col("target_names").alias("names"),
             F.col("target_types").alias("spark_types"),
             F.col("schema_member").alias("origin"),
         )
-        cells = rows.table_cells(rows.accepted(checked), source)
+        cells = rows.table_cells(rows.accepted(checked), "member_name")
         written, _ = run_together(
             self.spark,
             lambda: self.tables.write_rows(described, cells),

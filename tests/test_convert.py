@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from loadbay.errors import RefusedFile, UnknownColumn
 from loadbay.jobs import convert_bucket
-from loadbay.jobs.convert_file import convert_file, convert_lines, convert_object
+from loadbay.jobs.convert_file import CsvFile, convert_file, convert_object, convert_records
 from loadbay.sinks.table_set import TableSet
 from loadbay.sources.bucket import with_size
 from tests.build import at, frame, read_files, write_files
@@ -105,7 +105,8 @@ def test_text_survives_both_csv_writers(spark, tmp_path_factory, records):
     lines = ["x,y", *(",".join('"' + text.replace('"', '\\"') + '"' for text in record) for record in records)]
     expected = sorted((tuple(text.strip(" ") or None for text in record) for record in records), key=repr)
     root = str(tmp_path_factory.mktemp("csv"))
-    single = convert_lines(frame(spark, list(enumerate(lines, 1)), "feed_lines"), f"{root}/one", "csv")
+    file = CsvFile.from_lines(frame(spark, list(enumerate(lines, 1)), "feed_lines"), "a.csv")
+    single = convert_records(file, f"{root}/one", "csv")
     assert rows_of(single.read(spark)) == expected
     objects = with_size(frame(spark, [("a.csv", at(), "\n".join(lines))], "bucket_objects"))
     convert_bucket.convert_requests(frame(spark, [(1, "a.csv", None, None, at())], "convert_requests"), objects, root)

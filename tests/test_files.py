@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from loadbay.jobs import clean_text
 from loadbay.sources import files
 from loadbay.sources.exports import Exports
@@ -30,12 +32,14 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, settings):
     expected = [(name, number, text) for name, texts in lines.items() for number, text in enumerate(texts, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     runs = {row.path: row.run_id for row in landed.files.collect()}
-    assert runs == {"lf.csv": None, "run_7/cr lf+100%.csv": 7, "größe/cr.csv": None, "empty.csv": None}
+    assert runs == {"lf.csv": 0, "run_7/cr lf+100%.csv": 7, "größe/cr.csv": 0, "empty.csv": 0}
 
 
 def test_an_empty_directory_has_no_files_and_no_lines(spark, tmp_path):
     landed = Exports.from_directory(spark, str(tmp_path))
     assert landed.files.count() == landed.lines.count() == 0
+    with pytest.raises(FileNotFoundError):
+        Exports.from_directory(spark, str(tmp_path / "absent"))
 
 
 def test_cleaned_text_keeps_the_order_of_a_file_of_many_blocks(spark, tmp_path):

@@ -42,6 +42,7 @@ def test_each_ready_run_gets_a_table_with_its_own_columns(spark, awkward_dir, tm
 
 def test_a_bad_file_stops_only_its_run_and_a_rerun_replaces_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_set, "PART_ROWS", 4)
+    monkeypatch.setattr(table_set, "_STRETCH_LINES", 1)
     files = {
         "run_1/a": numbers(*"123456789"),
         "run_1/b": numbers("10", "x"),
@@ -53,6 +54,7 @@ def test_a_bad_file_stops_only_its_run_and_a_rerun_replaces_the_rows(spark, tmp_
     runs.commit_files(exports(spark, files), str(tmp_path))
     assert [values(tables.read(f"run_{n}")) for n in (1, 2, 3)] == [list(range(1, 10)), [12], []]
     assert len(tables.read("run_1").inputFiles()) == 3
+    assert len(tables.read("run_2").inputFiles()) == 1
     stopped = spark.read.parquet(f"{tmp_path}/stopped").select("path", "bad_line_no")
     assert sorted(map(tuple, stopped.collect())) == [("run_1/b", 7), ("run_3/a", 7)]
     runs.commit_files(exports(spark, {"run_1/a": numbers("14")}), str(tmp_path))
