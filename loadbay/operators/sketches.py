@@ -17,27 +17,33 @@ from loadbay.sources.exports import Exports
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# A frequent-items sketch of this size counts each value to within 0.05% of all values.
-TRACKED_VALUES = 10_000
+# Sketches are merged in this many tasks before one takes the results, however many made them.
+_MERGE_TASKS = 64
 
 
-def key_values(exports: Exports, names: Sequence[str]) -> DataFrame:
-    """One row per non-null field of the named columns: column_name, delivery_day and value."""
+def key_fields(exports: Exports, names: Sequence[str]) -> DataFrame:
+    """The named columns of all well-formed lines, with the ``delivery_day`` of their file."""
     headers = exports.headers().withColumn("delivery_day", F.col("modified_at").cast("date"))
-    lines = named_fields(exports, headers, names, "delivery_day")
-    stacked = lines.unpivot("delivery_day", list(names), "column_name", "value")
-    return stacked.where(F.col("value").isNotNull())
+    return named_fields(exports, headers, names, "delivery_day")
 
 
-def cardinalities(values: DataFrame) -> DataFrame:
-    """Estimated distinct values per column and day, and with a null day for all days.
+def cardinalities(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Estimated distinct values per column and delivery_day, and with a null day for all days.
 
-    The daily HyperLogLog sketches are merged for the total, so the values are read once.
+    The daily HyperLogLog sketches are merged for the total, so the lines are read once.
     """
-    # The sketch would ignore empty strings, but not their hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), HLL_PRECISION)
-    daily = values.groupBy("column_name", "delivery_day").agg(
-        F.count("*").alias("value_count"), sketch.alias("sketch")
+
+    def summary(name: str) -> Column:
+        # The sketch would ignore empty strings, but not their hash.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), HLL_PRECISION)
+        fields = (F.lit(name), F.count(name), sketch)
+        return F.struct(*map(Column.alias, fields, ("column_name", "value_count", "sketch")))
+
+    daily = (
+        lines.groupBy("delivery_day")
+        .agg(F.array(*map(summary, names)).alias("summaries"))
+        .select("delivery_day", F.inline("summaries"))
+        .where("value_count > 0")
     )
     by_day, overall = ["column_name", "delivery_day"], ["column_name"]
     return daily.groupingSets([by_day, overall], *by_day).agg(
@@ -46,20 +52,22 @@ def cardinalities(values: DataFrame) -> DataFrame:
     )
 
 
-def hot_values(values: DataFrame, share: float = 0.01) -> DataFrame:
+def hot_values(lines: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
     """Per column, all values that make up ``share`` of it, and none below half of that.
 
-    Only sketches are shuffled. The cut lies midway between the two, well clear of their error.
+    Only frequent-items sketches are shuffled. They count to within an eighth of ``share``,
+    and the cut lies a quarter of it from either bound.
     """
-    cut = 0.75 * share
-    candidates = math.ceil(2 / share)
-    tracked = max(TRACKED_VALUES, 50 * candidates)
-    frequent = F.expr(f"approx_top_k(value, {candidates}, {tracked})")
+    candidates, tracked = math.ceil(2 / share), math.ceil(30 / share)
+    values = lines.unpivot([], list(names), "column_name", "value").dropna()
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        values.groupBy("column_name")
-        .agg(F.count("*").alias("total_count"), frequent.alias("frequent"))
+        values.groupBy("column_name", F.spark_partition_id() % _MERGE_TASKS)
+        .agg(F.count("*").alias("count"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("count").alias("total_count"), frequent.alias("frequent"))
         .select("column_name", "total_count", F.inline("frequent").alias("key_value", "count_estimate"))
-        .where(F.col("count_estimate") >= cut * F.col("total_count"))
+        .where(F.col("count_estimate") >= 0.75 * share * F.col("total_count"))
         .select("column_name", "key_value", "total_count", "count_estimate")
     )
 

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.plans.staging import Staged, stage
@@ -51,11 +51,12 @@ def salted_join(
 
     ``tasks`` fixes the parallelism, for a join whose output costs more than its input shows.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    # Equal keys of different types, such as int and bigint, must still get the same hash.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
 
     def with_ways(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("__key", F.xxhash64(*on)).join(hot_keys, "__key", "left")
-        return marked.drop("__key")
+        return side.withColumn("__key", key_hash).join(hot_keys, "__key", "left").drop("__key")
 
     # Neither source of salt depends on row order, so a retried task salts its rows as before.
     spread = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id().cast("long")
@@ -69,13 +70,13 @@ def salted_join(
     return left.join(right.hint("merge"), keys, how).drop("__salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """Hashes of the keys with more than one piece of rows, and their number of pieces.
 
     A piece is a fixed share of all rows, so there are fewer hot keys than pieces, however
     large the input. That bounds their broadcast and the copies made of lookup rows.
     """
-    counts = stage(rows.groupBy(F.xxhash64(*on).alias("__key")).count(), total=F.sum("count"))
+    counts = stage(rows.groupBy(key_hash.alias("__key")).count(), total=F.sum("count"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = max(1.0, (counts.metrics["total"] or 0) / (partitions * _PIECES_PER_PARTITION))
     hot = counts.rows.where(F.col("count") > piece)

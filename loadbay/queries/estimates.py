@@ -12,12 +12,14 @@ from loadbay.sources.tables import LOOKUP_COLUMNS, read_table
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of each lookup column, per day of delivery and overall."""
-    return sketches.cardinalities(sketches.key_values(Exports.from_tables(spark, data_dir), LOOKUP_COLUMNS))
+    lines = sketches.key_fields(Exports.from_tables(spark, data_dir), LOOKUP_COLUMNS)
+    return sketches.cardinalities(lines, LOOKUP_COLUMNS)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make up about 1% or more of a lookup column."""
-    return sketches.hot_values(sketches.key_values(Exports.from_tables(spark, data_dir), LOOKUP_COLUMNS))
+    lines = sketches.key_fields(Exports.from_tables(spark, data_dir), LOOKUP_COLUMNS)
+    return sketches.hot_values(lines, LOOKUP_COLUMNS)
 
 
 def approx_field_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,7 @@ def test_hot_values(spark, data_dir):
 
 def test_hot_values_among_more_values_than_the_sketch_tracks(spark):
     value = F.expr("CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'warm' ELSE string(id) END")
-    values = spark.range(300_000).select(F.lit("c").alias("column_name"), value.alias("value"))
-    (hot,) = sketches.hot_values(values).collect()
+    (hot,) = sketches.hot_values(spark.range(300_000).select(value.alias("part")), ["part"]).collect()
     assert (hot.key_value, hot.count_estimate) == ("", pytest.approx(3000, abs=750))
 
 

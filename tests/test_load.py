@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from loadbay.errors import CountMismatch, NoSoundHeader, RejectedLines
 from loadbay.functions.values import DECLARED_TYPES
 from loadbay.jobs import load, merge
-from loadbay.operators import lookups
+from loadbay.operators import lookups, rows
+from loadbay.operators.headers import schema_of, stage_headers
 from loadbay.sinks import database
 from loadbay.sinks.database import DatabaseTable, embedded_database
 from loadbay.sinks.tables import CatalogTable, ParquetTable
+from loadbay.sources.exports import Exports
 from loadbay.sources.tables import LOOKUP_COLUMNS
 from tests.build import export, exports, frame, read_files, write_files
 
@@ -116,6 +118,16 @@ def test_callers_can_declare_more_type_names(spark, parquet, quarantine):
     assert parquet.read().dtypes == [("n", "bigint")]
 
 
+def test_lines_are_typed_in_the_jvm_and_not_shuffled_by_file(spark, sample_dir):
+    source = Exports.from_tables(spark, sample_dir)
+    headers = stage_headers(source.headers())
+    checked = load.check_by_position(source, headers, schema_of(headers.metrics["widest"]))
+    plan = rows.accepted(checked).select("row.*")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(line_no,5)" in plan
+    assert plan.count("split(") == 1
+    assert not any(step in plan for step in ("Python", "Arrow", "hashpartitioning"))
+
+
 def test_a_search_on_any_lookup_column_skips_data(spark, parquet, no_broadcasts):
     parts = spark.range(700_000).selectExpr(
         "concat('m', id % 500) AS model", "concat('g', id % 7) AS attrgroup", "concat('p', id) AS partnumber"
@@ -147,10 +159,10 @@ def test_the_database_table_is_read_in_ranges(spark, derby):
 def test_rows_that_a_retried_task_commits_twice_never_reach_the_database_table(spark, derby, monkeypatch):
     original, doubled = database.write_counted, iter([True, False, True, True, True])
 
-    def write_with_retry(rows, write):
+    def write_with_retry(*arguments):
         if next(doubled):
-            original(rows, write)
-        return original(rows, write)
+            original(*arguments)
+        return original(*arguments)
 
     monkeypatch.setattr(database, "write_counted", write_with_retry)
     assert derby.replace(spark.range(5)) == 5

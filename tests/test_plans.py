@@ -37,6 +37,11 @@ def test_a_hot_key_is_split_over_tasks(no_broadcasts, skewed, lookup, how, sprea
     assert hot_rows_per_task.agg(F.max("count")).first()[0] < 12_000
 
 
+def test_keys_of_different_widths_still_match(no_broadcasts, skewed, lookup):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    assert lookup_join(skewed, narrow, ["key"], spread_by=["id"]).count() == skewed.join(lookup, "key").count()
+
+
 def test_the_measured_size_decides_on_a_broadcast(settings, skewed, lookup):
     staged = stage(lookup)
     assert staged.size_bytes > 900 * 100 > staged.select("key").size_bytes
