@@ -14,8 +14,9 @@ from loadbay.plans.staging import stage
 
 NO_OFFSET = -1
 
-# Pages that end within this many rows are taken from a top-k; deeper ones need a full sort.
-SHALLOW_ROWS = 200_000
+# A top-k brings k rows from every task into one. Pages that would bring more than this are
+# taken from a full sort by ranges instead.
+TOP_ROWS = 2_000_000
 
 
 class Page(NamedTuple):
@@ -74,8 +75,9 @@ def fetch_pages(table: DataFrame, order: Sequence[str], pages: Sequence[Page]) -
         raise ValueError(f"limits must not be negative, nor offsets below {NO_OFFSET}: {pages}")
     rows = table.select(*order)
     depth = max(page.skipped + page.limit for page in pages)
-    if depth <= SHALLOW_ROWS:
-        top = rows.orderBy(*order).limit(depth)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if depth * cores <= TOP_ROWS:
+        top = rows.coalesce(cores).orderBy(*order).limit(depth)
         numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
         # Copies of one row would all fall in one range; the partition they come from splits them.

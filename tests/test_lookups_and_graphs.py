@@ -14,7 +14,7 @@ def test_deep_pages_equal_shallow_ones(spark, monkeypatch, no_broadcasts):
     pages = [Page(5), Page(5, 0), Page(10, 330), Page(50, 980), Page(5, 2000), Page(0)]
     shallow = lookups.fetch_pages(table, ["n"], pages)
     assert shallow.count() == 40
-    monkeypatch.setattr(lookups, "SHALLOW_ROWS", 10)
+    monkeypatch.setattr(lookups, "TOP_ROWS", 10)
     assert_same_rows(lookups.fetch_pages(table, ["n"], pages), shallow)
     with pytest.raises(ValueError):
         lookups.fetch_pages(table, ["n"], [Page(5, -2)])
