@@ -43,6 +43,22 @@ def test_helpers_agree_with_python(spark, rows):
         assert list(map(tuple, row[5])) == list({x: n for n, x in enumerate(xs) if x is not None}.items())
 
 
+def test_helpers_take_lists_of_mixed_values(spark):
+    family = ["liz", 1.73, "emma", 1.68, "mom", 1.71, "dad", 1.89]
+    mixed = F.parse_json(F.lit(json.dumps(family))).cast("array<variant>")
+    results = (
+        lists.item_at(mixed, F.lit(3)),
+        lists.item_at(mixed, F.lit(-1)),
+        lists.list_slice(mixed, F.lit(3), F.lit(5)),
+        lists.list_slice(mixed, stop=F.lit(4)),
+        lists.delete_at(mixed, F.lit(2)),
+        F.concat(mixed, lists.list_slice(mixed, F.lit(6))),
+    )
+    found = spark.range(1).select(*(F.to_json(F.array(result)) for result in results)).first()
+    expected = [family[3], family[-1], family[3:5], family[:4], family[:2] + family[3:], family + family[6:]]
+    assert [json.loads(text)[0] for text in found] == expected
+
+
 def test_words_map_to_their_lengths(spark, data_dir):
     expected = [
         {
