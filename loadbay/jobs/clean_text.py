@@ -20,7 +20,8 @@ def save_cleaned_text(exports: Exports, root: str, replacement: str = UNDERSCORE
     """Write each listed file that has lines under ``<root>/text``, with its backslashes replaced.
 
     Nothing else changes, and the preamble stays. ``<root>/index`` maps each ``path`` to the
-    ``name`` of its copy. A rerun replaces the copies and the index. Returns the number of files.
+    ``name`` of its copy. A rerun replaces the copies and the index; the copy of a file that is no
+    longer listed stays, but leaves the index. Returns the number of files.
     """
     folder = F.pmod(F.xxhash64("path"), F.lit(_FOLDERS))
     name = F.concat_ws("/", folder, safe_path(F.col("path"), flat=True))

@@ -58,7 +58,7 @@ class ParsedObjects:
         def kept(cells: Column) -> Column:
             return F.when(column_no.isNull(), cells).otherwise(F.slice(cells, column_no, 1))
 
-        described = checkpoint(
+        described = stage(
             outputs.select(
                 "table",
                 "format",
@@ -77,9 +77,9 @@ class ParsedObjects:
             return F.zip_with(cells, "spark_types", canonical_text)
 
         typed = blocks.select("object_key", "part", F.transform("lines", canonical_record).alias("rows"))
-        tasks = task_count(tables.spark)
-        parts = salted_join(described, typed, ["object_key"], spread_by=["table"], tasks=tasks)
-        return tables.write_parts(described, parts.withColumn("rows", F.transform("rows", kept)))
+        tasks = task_count(tables.spark, described.count)
+        parts = salted_join(described.rows, typed, ["object_key"], spread_by=["table"], tasks=tasks)
+        return tables.write_parts(described.rows, parts.withColumn("rows", F.transform("rows", kept)))
 
 
 def convert_directory(

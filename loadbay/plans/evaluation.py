@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # By default Spark cuts no file into smaller splits than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_FILES_PER_TASK = 100
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but ``value`` is computed once per row.
@@ -31,10 +33,15 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if estimate < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for per-file work, whose cost the size of its input rows doesn't show."""
+def task_count(spark: SparkSession, files: int | None = None) -> int:
+    """Tasks for work on ``files`` files, whose cost the size of its input rows doesn't show.
+
+    All cores get a task. Beyond that there is one per batch of files, up to the session's
+    number of shuffle partitions, which is also the answer if the files aren't counted.
+    """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    wanted = partitions if files is None else min(partitions, files // _FILES_PER_TASK)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.plans.evaluation import task_count
 from loadbay.plans.staging import checkpoint
 
 BLOCK_LINES = 20_000
@@ -31,8 +30,7 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
     Returns each file's ``name``, ``size_bytes`` and whether it ``has_bom``, a leading byte
     order mark, which Spark's text reader would drop.
     """
-    spark = blocks.sparkSession
-    uri = storage.qualify(spark, root)
+    uri = storage.qualify(blocks.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = storage.Folder(uri)
@@ -48,7 +46,7 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
 
     in_order = (
         blocks.select("name", "block", F.concat("text", F.lit("\n")).alias("content"))
-        .repartition(task_count(spark), "name")
+        .repartition("name")
         .sortWithinPartitions("name", "block")
     )
     return checkpoint(in_order.mapInArrow(write, "name string, size_bytes bigint, has_bom boolean"))
