@@ -33,7 +33,7 @@ def total(numbers: Column) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and equal only for rows with the same id and text."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

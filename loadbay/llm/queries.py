@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm import quality, sharding, token_files, url_filter
+from loadbay.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    near_duplicates,
+    pseudo_likelihood,
+    quality,
+    repeats,
+    sharding,
+    token_files,
+    url_filter,
+)
 from loadbay.llm.columns import whole_text
 from loadbay.llm.tables import read_table, tokenizer_file
 from loadbay.llm.url_filter import UrlRule
@@ -12,6 +23,7 @@ from loadbay.plans.staging import new_folder
 SHARDS = 8
 END_OF_DOCUMENT_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -48,6 +60,12 @@ def packed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the masked model on all documents and score each of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, the lines that it loses and whether it is kept."""
     judged = quality.judge_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
@@ -65,6 +83,51 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each contaminated document with each benchmark item that it holds."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 200 bytes is removed."""
+    return repeats.mark_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        repeats.removed_bytes("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of the fit."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words", F.size("segments").alias("n_segments")
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
+    ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
+    encoded = byte_bpe.encode_documents(read_table(spark, sf_dir, "documents"), ranks).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        }
+    )
+    decoded = byte_bpe.decode_documents(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str, labelled: DataFrame) -> DataFrame:
     """Allow or block each page, by ``URL_RULES`` or else by a model fitted on ``labelled``."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
