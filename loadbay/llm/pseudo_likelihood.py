@@ -171,7 +171,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
 
     replicas = texts.mapInArrow(train, "seen long, replica array<float>").select("seen", F.posexplode("replica"))
     mean = F.sum(F.col("col").cast("double") * F.col("seen")) / F.sum("seen")
-    averaged = replicas.groupBy("pos").agg(mean.alias("mean")).toArrow().sort_by("pos")
+    averaged = store(replicas.groupBy("pos").agg(mean.alias("mean"))).toArrow().sort_by("pos")
     shipped.unpersist()
     return replace(model, parameters=averaged["mean"].to_numpy().astype(np.float32)) if len(averaged) else model
 

@@ -16,6 +16,7 @@ from loadbay.llm import (
     url_filter,
 )
 from loadbay.llm.columns import whole_text
+from loadbay.llm.scratch import store
 from loadbay.llm.tables import read_table, tokenizer_file
 from loadbay.llm.url_filter import UrlRule
 from loadbay.plans.staging import new_folder
@@ -63,7 +64,7 @@ def packed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the masked model on all documents and score each of them."""
     docs = read_table(spark, sf_dir, "documents")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs))
+    return store(pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs)))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = language_id.fit_language_model(docs.where(~held_out))
-    return language_id.identify_languages(docs, model).select(
+    return store(language_id.identify_languages(docs, model)).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words", F.size("segments").alias("n_segments")
     )
 
@@ -125,7 +126,7 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         }
     )
     decoded = byte_bpe.decode_documents(encoded, ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return store(decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str, labelled: DataFrame) -> DataFrame:

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.plans.staging import new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Spark otherwise keeps the shuffle files of a finished write until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the JVM's heap, where executors have little room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and continue from a compressed Parquet copy."""
     path = new_folder(rows.sparkSession, "corpus")
-    with _releasing_shuffles(rows.sparkSession):
+    with lean_settings(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_path(path))
 
@@ -34,7 +39,7 @@ def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "corpus")
     name = posixpath.basename(path).replace("-", "_")
-    with _releasing_shuffles(spark):
+    with lean_settings(spark):
         rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     stored = spark.table(name)
     # The table is external, so its files and the resolved plan outlive the catalog entry.
@@ -53,11 +58,13 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps the shuffle files of a finished write until the next garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings under which the writes in the block need less disk and memory; results are the same."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
