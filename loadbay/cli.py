@@ -1,21 +1,25 @@
-"""The command line: ``python -m loadbay <command> ...``."""
+"""The command line: ``loadbay <command> ...``."""
 
 import argparse
 import importlib
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from loadbay.errors import LoadbayError
-from loadbay.jobs import archives, convert_file, load, runs
+from loadbay.functions.export_format import BACKSLASH
+from loadbay.jobs import archives, convert_file, extract, load, runs
 from loadbay.session import build_session
 from loadbay.sinks.database import DatabaseTable
 from loadbay.sinks.tables import CatalogTable, ParquetTable, Table
 from loadbay.sources.exports import Exports
 from loadbay.sources.replies import read_replies
-from loadbay.sources.tables import LOOKUP_COLUMNS
+from loadbay.sources.tables import LOOKUP_COLUMNS, read_table
+
+PASSWORD_VARIABLE = "LOADBAY_JDBC_PASSWORD"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -44,13 +48,13 @@ def _load_directory(spark: SparkSession, options: argparse.Namespace) -> None:
     """rebuild a table from a directory of export files, under the widest header"""
     quarantine = ParquetTable(spark, f"{options.work_root}/rejected")
     target = _target(spark, options, LOOKUP_COLUMNS)
-    print(load.load_directory(spark, options.directory, target, quarantine, options.strict))
+    print(load.load_directory(spark, options.directory, target, quarantine, options.strict, options.clean))
 
 
 def _load_archives(spark: SparkSession, options: argparse.Namespace) -> None:
     """rebuild a table from the ZIP files in a directory, under the first header"""
     target = _target(spark, options, ())
-    print(archives.load_archive_directory(spark, options.directory, target, options.work_root))
+    print(archives.load_archive_directory(spark, options.directory, target, options.work_root, options.clean))
 
 
 def _extract_and_load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,6 +63,20 @@ def _extract_and_load(spark: SparkSession, options: argparse.Namespace) -> None:
     runs.extract_and_load(read_replies(spark, options.replies), exports, options.output_root).show()
 
 
+def _extract_into(spark: SparkSession, options: argparse.Namespace) -> None:
+    """rebuild one table from the newest exports in the run_<n> folders of the ready runs"""
+    replies, exports = read_replies(spark, options.replies), Exports.from_directory(spark, options.directory)
+    target = _target(spark, options, LOOKUP_COLUMNS)
+    print(extract.extract_into_target(replies, exports, target, options.work_root, options.clean))
+
+
+def _extract_archives(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load each ready run from the archive that its link led to, into a table of its own"""
+    replies, downloads = (read_table(spark, options.data_dir, name) for name in ("api_responses", "export_archives"))
+    written = extract.extract_archives(replies, downloads, options.output_root, LOOKUP_COLUMNS, options.clean)
+    written.select("table", "origin", "row_count").show()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a function of loadbay.queries, such as exports.width_drift, on landing tables"""
     module, _, name = options.name.rpartition(".")
@@ -71,7 +89,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _target(spark: SparkSession, options: argparse.Namespace, lookup_columns: Sequence[str]) -> Table:
     if options.jdbc_url:
-        return DatabaseTable(spark, options.jdbc_url, options.target, lookup_columns)
+        password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
+        properties = dict(option.split("=", 1) for option in options.jdbc_option) | password
+        return DatabaseTable(spark, options.jdbc_url, options.target, lookup_columns, properties, options.connections)
     return (CatalogTable if options.catalog else ParquetTable)(spark, options.target, lookup_columns)
 
 
@@ -87,13 +107,20 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    def loader(name: str, run) -> argparse.ArgumentParser:
-        added = command(name, run, "directory")
+    def cleaning(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--clean", default=BACKSLASH, metavar="CHARACTERS", help="instead of the backslash")
+        return added
+
+    def loader(name: str, run, *positionals: str) -> argparse.ArgumentParser:
+        added = cleaning(command(name, run, *positionals, "directory"))
         added.add_argument("target", help="a Parquet folder, or a table name with --catalog or --jdbc-url")
         added.add_argument("work_root", help="a folder for rejected lines and other side outputs")
         kind = added.add_mutually_exclusive_group()
         kind.add_argument("--catalog", action="store_true", help="the target is in Spark's catalog")
         kind.add_argument("--jdbc-url", help="the target is in this database")
+        option_help = f"a connection option such as user=NAME; the password may be in ${PASSWORD_VARIABLE}"
+        added.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help=option_help)
+        added.add_argument("--connections", type=int, default=DatabaseTable.connections, help="to the database at once")
         return added
 
     convert = command("convert", _convert, "bucket", "key", "output_root")
@@ -104,5 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     loader("load-archives", _load_archives)
     command("extract-and-load", _extract_and_load, "replies", "directory", "output_root")
+    loader("extract-into", _extract_into, "replies")
+    cleaning(command("extract-archives", _extract_archives, "data_dir", "output_root"))
     command("query", _query, "name", "data_dir").add_argument("--output", help="save as Parquet here")
     return parser

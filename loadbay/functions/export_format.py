@@ -4,6 +4,7 @@ Line 2 names the columns and line 3 declares their types. Every comma separates
 quotes are plain characters, and a field that is exactly ``None`` is null.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -16,14 +17,18 @@ NAMES_LINE = 2
 TYPES_LINE = 3
 NULL_TOKEN = "None"
 
-# What takes the place of a backslash in each loader.
+# What the loaders clean out of body lines unless told otherwise, and what each puts in its place.
+BACKSLASH = "\\"
 DELETE_BACKSLASH = ""
 UNDERSCORE_BACKSLASH = "_"
 
 
-def clean_backslashes(text: Column, replacement: str) -> Column:
-    """Replace every backslash; none of them escapes anything."""
-    return F.replace(text, F.lit("\\"), F.lit(replacement))
+def clean_text(text: Column, replacement: str, characters: str = BACKSLASH) -> Column:
+    """Replace each of ``characters``, by default every backslash; none of them escapes anything."""
+    if len(characters) == 1:
+        return F.replace(text, F.lit(characters), F.lit(replacement))
+    any_of = "|".join(map(re.escape, characters)) or "(?!)"
+    return F.regexp_replace(text, any_of, re.sub(r"[$\\]", r"\\\g<0>", replacement))
 
 
 def split_fields(line: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Python's list, set and dict idioms as column expressions.
+"""List, set and dict idioms as column expressions.
 
-Positions count from 0, and negative ones from the end. Where Python would raise an error
+Positions count from 0, and negative ones from the end. Where a plain list would raise an error
 these give null, so that one odd row doesn't stop a job.
 """
 

@@ -64,12 +64,20 @@ def folded_name(name: Column) -> Column:
 
 
 def output_names(names: Column) -> Column:
-    """Names that a table can have: an empty or repeated one gets its position added."""
+    """Names that a table can have: an empty or repeated one gets its position added.
+
+    Underscores follow until the new name differs from every name in the header, whatever its case.
+    """
     folded = F.transform(names, lambda name: F.lower(name))
 
     def usable(name: Column, place: Column) -> Column:
         is_first = F.array_position(folded, F.lower(name)) == place + 1
-        return F.when(is_first, name).otherwise(F.concat_ws("", name, F.lit("_c"), place))
+        candidates = F.transform(
+            F.sequence(F.lit(0), F.array_size(names)),
+            lambda extra: F.concat_ws("", name, F.lit("_c"), place, F.repeat(F.lit("_"), extra)),
+        )
+        unused = F.filter(candidates, lambda new: F.array_position(folded, F.lower(new)) == 0)
+        return F.when(is_first, name).otherwise(F.get(unused, 0))
 
     return F.transform(names, usable)
 

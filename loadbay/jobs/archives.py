@@ -4,15 +4,14 @@ import errno
 import logging
 import time
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.functions.export_format import UNDERSCORE_BACKSLASH, clean_backslashes
+from loadbay.functions.export_format import BACKSLASH, UNDERSCORE_BACKSLASH, clean_text
 from loadbay.functions.object_keys import safe_path
 from loadbay.operators import rows
 from loadbay.operators.headers import first_header, is_sound, schema_of
@@ -27,8 +26,7 @@ log = logging.getLogger(__name__)
 
 MEMBER = ("archive_id", "member_name")
 
-# Safe names that a file system still can't hold: too long, or both a file and a folder.
-_NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL, errno.EBUSY)
+_LONGEST_PIECE_BYTES = 255
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class ArchiveReport:
 
 
 def load_archive_directory(
-    spark: SparkSession, directory: str, target: Table, work_root: str
+    spark: SparkSession, directory: str, target: Table, work_root: str, characters: str = BACKSLASH
 ) -> ArchiveReport:
     """:func:`load_archives` from the ZIP files in a download directory.
 
@@ -49,13 +47,13 @@ def load_archive_directory(
     """
     archives = zips.archives_from_directory(spark, directory)
     ParquetTable(spark, f"{work_root}/archives").replace(archives.select("archive_id", "path"))
-    return load_archives(archives, target, work_root)
+    return load_archives(archives, target, work_root, characters)
 
 
-def load_archives(archives: DataFrame, target: Table, work_root: str) -> ArchiveReport:
+def load_archives(archives: DataFrame, target: Table, work_root: str, characters: str = BACKSLASH) -> ArchiveReport:
     """Replace ``target`` with the lines of all members, by position, under the first sound header.
 
-    Backslashes become underscores and narrow members are padded. ``work_root`` receives the
+    ``characters`` become underscores and narrow members are padded. ``work_root`` receives the
     tables ``rejected`` and ``unreadable``, and each member's text under ``cleaned``. The old
     table is kept, and an error raised, if no header is sound.
     """
@@ -63,11 +61,11 @@ def load_archives(archives: DataFrame, target: Table, work_root: str) -> Archive
     chunks = unzip(archives)
     unreadable = report_unreadable(chunks.rows, ParquetTable(spark, f"{work_root}/unreadable"))
     schema = schema_of(chunks.metrics["first"])
-    checked = rows.type_by_position(member_bodies(chunks.rows), schema, UNDERSCORE_BACKSLASH)
+    checked = rows.type_by_position(member_bodies(chunks.rows), schema, UNDERSCORE_BACKSLASH, characters=characters)
     cleaned = chunks.rows.where(F.isnotnull("member_name")).select(
         F.concat_ws("/", "archive_id", safe_path(F.col("member_name"), flat=True)).alias("name"),
         F.col("first_line_no").alias("block"),
-        clean_backslashes(F.col("text"), UNDERSCORE_BACKSLASH).alias("text"),
+        clean_text(F.col("text"), UNDERSCORE_BACKSLASH, characters).alias("text"),
     )
     quarantine = ParquetTable(spark, f"{work_root}/rejected")
     loaded, rejected, _ = run_together(
@@ -134,35 +132,71 @@ def inventory(archives: DataFrame) -> DataFrame:
     )
 
 
-def unpack(archives: DataFrame, root: str, unreadable: Table) -> DataFrame:
+def unpack(archives: DataFrame, root: str, unreadable: Table, refused: Table) -> DataFrame:
     """Write every member to ``<root>/<archive_id>/<member_name>``, byte for byte.
 
-    A name that could lead out of its folder is refused. Returns one row per member, with
-    out_path and size_bytes if it was ``written``.
+    Members that :func:`refusals` names are stored in ``refused`` with their reason instead. Returns
+    one row per member, with out_path and size_bytes if it was ``written``, else its ``reason``.
     """
-    write = partial(_unpack_member, storage.qualify(archives.sparkSession, root))
-    scanned = zips.map_members(use_all_cores(archives), write, "out_path string, size_bytes bigint")
+    write = _Unpacker(storage.qualify(archives.sparkSession, root))
+    scanned = zips.map_members(use_all_cores(archives), write, "out_path string, size_bytes bigint, reason string")
     unpacked = checkpoint(scanned)
-    report_unreadable(unpacked, unreadable)
+    run_together(
+        archives.sparkSession,
+        lambda: report_unreadable(unpacked, unreadable),
+        lambda: refused.replace(unpacked.dropna(subset="reason").select(*MEMBER, "reason")),
+    )
     return unpacked.where(F.isnotnull("member_name")).select(
-        *MEMBER, F.isnotnull("out_path").alias("written"), "out_path", "size_bytes"
+        *MEMBER, F.isnull("reason").alias("written"), "out_path", "size_bytes", "reason"
     )
 
 
-def is_safe_member(name: str) -> bool:
-    return bool(name) and not name.startswith("/") and "\\" not in name and ".." not in name.split("/")
-
+def refusals(names: Iterable[str]) -> dict[str, str]:
+    """The members of one archive that can't be unpacked, each with its reason.
 
-def _unpack_member(
-    root: str, archive_id: int, opened: zipfile.ZipFile, entry: zipfile.ZipInfo
-) -> Iterator[dict]:
-    outcome = {}
-    if is_safe_member(entry.filename):
-        out_path = f"{archive_id}/{entry.filename}"
+    * ``unsafe_name``: it could lead out of the archive's folder, or names no file.
+    * ``name_too_long``: one of its pieces has more bytes than file systems allow.
+    * ``path_taken``: a member earlier in name order has the same path, lies under it or is one of its folders.
+    """
+    refused, files, folders = {}, set(), set()
+    for name in sorted(names):
+        pieces, path = name.split("/"), _pieces(name)
+        above = {path[:depth] for depth in range(1, len(path))}
+        if not name or name.startswith("/") or {"\\", "\0"} & set(name) or ".." in pieces or pieces[-1] == ".":
+            refused[name] = "unsafe_name"
+        elif any(len(piece.encode()) > _LONGEST_PIECE_BYTES for piece in pieces):
+            refused[name] = "name_too_long"
+        elif path in files or path in folders or above & files:
+            refused[name] = "path_taken"
+        else:
+            files.add(path)
+            folders |= above
+    return refused
+
+
+def _pieces(name: str) -> tuple[str, ...]:
+    return tuple(piece for piece in name.split("/") if piece not in ("", "."))
+
+
+class _Unpacker:
+    """Writes members, which come archive by archive."""
+
+    def __init__(self, root: str):
+        self._root, self._opened, self._refused = root, None, {}
+
+    def __call__(self, archive_id: int, opened: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+        if opened is not self._opened:
+            self._opened, self._refused = opened, refusals(map(zips.stored_name, zips.members(opened)))
+        name = zips.stored_name(entry)
+        if name in self._refused:
+            yield {"reason": self._refused[name]}
+            return
         try:
-            size = storage.Folder(root).put(out_path, zips.read_bytes(opened, entry))
-            outcome = {"out_path": out_path, "size_bytes": size}
+            path = "/".join((str(archive_id), *_pieces(name)))
+            size = storage.Folder(self._root).put(path, zips.read_bytes(opened, entry))
         except OSError as error:
-            if error.errno not in _NAME_ERRORS:
+            if error.errno != errno.ENAMETOOLONG:
                 raise
-    yield outcome
+            yield {"reason": "name_too_long"}
+        else:
+            yield {"out_path": f"{archive_id}/{name}", "size_bytes": size}

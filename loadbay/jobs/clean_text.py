@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.export_format import UNDERSCORE_BACKSLASH, clean_backslashes
+from loadbay.functions.export_format import UNDERSCORE_BACKSLASH, clean_text
 from loadbay.functions.object_keys import safe_path
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import stage
@@ -24,9 +24,10 @@ def save_cleaned_text(exports: Exports, root: str, replacement: str = UNDERSCORE
     longer listed stays, but leaves the index. Returns the number of files.
     """
     folder = F.pmod(F.xxhash64("path"), F.lit(_FOLDERS))
-    name = F.concat_ws("/", folder, safe_path(F.col("path"), flat=True))
+    # Whatever the source is called, no reader should take its copy for compressed or unfinished.
+    name = F.concat(folder, F.lit("/"), safe_path(F.col("path"), flat=True), F.lit(".txt"))
     listing = stage(exports.files.select("file_id", "path", name.alias("name")))
-    cleaned = exports.lines.withColumn("line", clean_backslashes(F.col("line"), replacement))
+    cleaned = exports.lines.withColumn("line", clean_text(F.col("line"), replacement))
     blocks = join_lines(cleaned, "file_id")
     named = lookup_join(blocks, listing.select("file_id", "name"), ["file_id"], spread_by=["block"])
     written = write_text_files(named, f"{root}/text")
@@ -36,11 +37,7 @@ def save_cleaned_text(exports: Exports, root: str, replacement: str = UNDERSCORE
 def read_cleaned_text(spark: SparkSession, root: str) -> DataFrame:
     """The saved copies as the source file's ``path``, ``line_index`` from 1 and ``line``."""
     index = ParquetTable(spark, f"{root}/index").read()
-    paths = stage(index.select(files.file_id(F.col("name")).alias("file_id"), "path", "has_bom"))
-    if not paths.count:
-        return spark.createDataFrame([], "path string, line_index bigint, line string")
-    lines = files.read_lines(f"{root}/text", index)
+    paths = index.select(files.file_id(F.col("name")).alias("file_id"), "path")
+    lines = files.read_lines(f"{root}/text", index.select(F.col("name").alias("path"), "size_bytes"), keep_bom=True)
     named = lookup_join(lines, paths, ["file_id"], spread_by=["line_no"])
-    mark = F.when(F.col("has_bom") & (F.col("line_no") == 1), "\ufeff")
-    line = F.concat_ws("", mark, "line").alias("line")
-    return named.select("path", F.col("line_no").alias("line_index"), line)
+    return named.select("path", F.col("line_no").alias("line_index"), "line")

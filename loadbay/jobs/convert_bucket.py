@@ -18,7 +18,8 @@ from loadbay.plans.joins import lookup_join, salted_join
 from loadbay.plans.staging import Staged, checkpoint, materialize, stage
 from loadbay.sinks.table_set import PART_ROWS, TableSet
 from loadbay.sinks.tables import ParquetTable
-from loadbay.sources.bucket import bucket_from_directory
+from loadbay.sources import files
+from loadbay.sources.bucket import requested_files
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,9 @@ class ParsedObjects:
     objects that pass the checks of size and extension are parsed.
     """
 
-    def __init__(self, objects: DataFrame):
-        self._blocks = materialize(_record_blocks(objects))
+    def __init__(self, blocks: DataFrame):
+        """Each object has a block 0, which holds its verdict, row_count and ``first_lines``."""
+        self._blocks = materialize(blocks)
         records = self._blocks.select("object_key", "names", F.explode_outer("lines").alias("line"))
         types = (
             infer_columns(records, ["object_key"])
@@ -41,12 +43,20 @@ class ParsedObjects:
             .agg(F.sort_array(F.collect_list(F.struct("col_no", "spark_type"))).alias("columns"))
             .select("object_key", F.col("columns.spark_type").alias("spark_types"))
         )
-        preview = F.transform(
-            F.slice("lines", 1, PREVIEW_RECORDS),
-            lambda line: plain_csv.record_cells(line, F.col("names")),
-        )
+        preview = F.transform("first_lines", lambda line: plain_csv.record_cells(line, F.col("names")))
         first_blocks = self._blocks.where("part = 0").withColumn("preview", preview)
-        self.summary: Staged = stage(first_blocks.drop("part", "lines").join(types, "object_key", "left"))
+        described = first_blocks.drop("part", "lines", "first_lines")
+        self.summary: Staged = stage(described.join(types, "object_key", "left"))
+
+    @classmethod
+    def from_rows(cls, objects: DataFrame) -> "ParsedObjects":
+        """Objects that are captured as rows, with their whole text as ``content``."""
+        return cls(_record_blocks(objects))
+
+    @classmethod
+    def from_files(cls, directory: str, listing: DataFrame) -> "ParsedObjects":
+        """Files of any size, read by ranges; ``listing`` has their path, size_bytes and verdict."""
+        return cls(_file_blocks(directory, listing))
 
     def write(self, outputs: DataFrame, tables: TableSet) -> DataFrame:
         """Write ``outputs``: table, format, object_key, names, spark_types and column_no.
@@ -86,7 +96,8 @@ def convert_directory(
     spark: SparkSession, bucket: str, requests: DataFrame, output_root: str
 ) -> DataFrame:
     """:func:`convert_requests` against a real bucket or directory, which stays unchanged."""
-    return convert_requests(requests, bucket_from_directory(spark, bucket, requests), output_root)
+    parsed = ParsedObjects.from_files(bucket, requested_files(spark, bucket, requests))
+    return _convert(requests, parsed, output_root)
 
 
 def convert_requests(requests: DataFrame, objects: DataFrame, output_root: str) -> DataFrame:
@@ -95,8 +106,11 @@ def convert_requests(requests: DataFrame, objects: DataFrame, output_root: str)
     A refused request stops no other. Returns the report, also stored as ``report``: each
     request's verdict and, if ok, its output's name, format, size and first records.
     """
+    return _convert(requests, ParsedObjects.from_rows(_requested(objects, requests)), output_root)
+
+
+def _convert(requests: DataFrame, parsed: ParsedObjects, output_root: str) -> DataFrame:
     spark = requests.sparkSession
-    parsed = ParsedObjects(_requested(objects, requests))
     table = F.concat_ws("/", "request_id", "out_name")
     judged = judge_requests(requests, parsed.summary).withColumn("table", table)
     accepted = judged.where("verdict = 'ok'").withColumn("format", F.col("out_format"))
@@ -117,7 +131,7 @@ def replay_requests(requests: DataFrame, objects: DataFrame, output_root: str) -
     """
     spark = requests.sparkSession
     tables = TableSet(spark, output_root)
-    parsed = ParsedObjects(_requested(objects, requests))
+    parsed = ParsedObjects.from_rows(_requested(objects, requests))
     accepted = checkpoint(
         judge_requests(requests, parsed.summary)
         .where("verdict = 'ok'")
@@ -195,5 +209,39 @@ def _record_blocks(objects: DataFrame) -> DataFrame:
         verdict.alias("verdict"),
         plain_csv.header_names(F.col("header")).alias("names"),
         row_count.cast("bigint").alias("row_count"),
+        F.slice("records", 1, PREVIEW_RECORDS).alias("first_lines"),
         F.posexplode(blocks).alias("part", "lines"),
     )
+
+
+def _file_blocks(directory: str, listing: DataFrame) -> DataFrame:
+    """The same rows as :func:`_record_blocks`, with one ``part`` for each range of a file."""
+    part, lines = F.col("part"), F.col("lines")
+    chunks = materialize(
+        files.read_chunks(directory, listing.where("verdict = 'ok'")).select(
+            "path",
+            (F.col("start") / files.RANGE_BYTES).cast("int").alias("part"),
+            F.filter(F.split("text", "\n"), plain_csv.is_filled).alias("lines"),
+        )
+    )
+    filled = chunks.where(F.array_size(lines) > 0)
+    # Only the first few lines of each range meet in one row.
+    beginnings = F.sort_array(F.collect_list(F.struct(part, F.slice(lines, 1, PREVIEW_RECORDS + 1).alias("lines"))))
+    heads = filled.groupBy("path").agg(
+        F.min(part).alias("header_part"),
+        (F.sum(F.array_size(lines)) - 1).alias("row_count"),
+        F.slice(F.flatten(beginnings["lines"]), 1, PREVIEW_RECORDS + 1).alias("head"),
+    )
+    verdict = F.when((F.col("verdict") == "ok") & F.isnull("head"), "no_columns").otherwise(F.col("verdict"))
+    objects = listing.join(heads, "path", "left").select(
+        "path",
+        "header_part",
+        verdict.alias("verdict"),
+        plain_csv.header_names(F.get("head", 0)).alias("names"),
+        "row_count",
+        F.slice("head", 2, PREVIEW_RECORDS).alias("first_lines"),
+    )
+    unread = listing.where("verdict <> 'ok'").select("path", F.lit(0), F.lit(None).cast("array<string>"))
+    records = F.when(part == F.col("header_part"), F.slice(lines, 2, 2**31 - 2)).otherwise(lines)
+    blocks = lookup_join(chunks.union(unread), objects, ["path"], spread_by=["part"])
+    return blocks.withColumn("lines", records).drop("header_part").withColumnRenamed("path", "object_key")

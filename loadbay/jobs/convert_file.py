@@ -13,7 +13,7 @@ from loadbay.functions import object_keys, plain_csv
 from loadbay.functions.values import parse_value, string_array
 from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns
 from loadbay.plans.evaluation import evaluate_once, use_all_cores, write_counted
-from loadbay.sources.files import read_file_lines
+from loadbay.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,22 @@ class CsvFile:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "CsvFile":
-        return cls.from_lines(read_file_lines(spark, path), path)
+        return cls.from_lines(files.read_file_lines(spark, path), path)
+
+    @classmethod
+    def read_parts(cls, spark: SparkSession, directory: str) -> "CsvFile":
+        """A table in many files that each start with the same header line; an error if one doesn't.
+
+        ``line_no`` counts within each part. Files that the converter wouldn't accept are not parts.
+        """
+        verdict = object_keys.object_verdict(F.col("path"), F.col("size_bytes"))
+        parts = files.list_files(spark, directory).where(verdict == "ok")
+        names = plain_csv.output_names(plain_csv.header_names(F.col("line")))
+        headers = files.read_first_lines(directory, parts, 1).select(names).distinct().take(2)
+        if len(headers) != 1:
+            raise RefusedFile(directory, "different_headers" if headers else "no_columns")
+        lines = files.read_lines(directory, parts).drop("file_id")
+        return cls(headers[0][0], lines.where((F.col("line_no") > 1) & plain_csv.is_filled(F.col("line"))))
 
     def position(self, column: str) -> int:
         """The place of the leftmost column with this name, whatever its case."""
@@ -71,10 +86,9 @@ class CsvFile:
         """The Spark type of each column, or of one, from a pass over all records."""
         only = self.position(column) if column else None
         records = use_all_cores(self.records).withColumn("names", string_array(self.names))
-        inferred = infer_columns(records, only=only).select("column_name", "spark_type")
-        found = dict(inferred.collect())
-        kept = self.names if only is None else [self.names[only]]
-        return {name: found.get(name, "string") for name in kept}
+        found = dict(infer_columns(records, only=only).select("col_no", "spark_type").collect())
+        kept = range(len(self.names)) if only is None else [only]
+        return {self.names[place]: found.get(place, "string") for place in kept}
 
     def typed(self, types: dict[str, str], inferred: bool = False) -> DataFrame:
         """The named columns with the given types, null where a value is invalid for its type.
@@ -129,15 +143,18 @@ def convert_file(
     return convert_object(spark, folder, name, output_root, column, filetype)
 
 
-def convert_records(file: CsvFile, output: str, out_format: str, column: str | None = None) -> Conversion:
+def convert_records(
+    file: CsvFile, output: str, out_format: str, column: str | None = None, types: dict[str, str] | None = None
+) -> Conversion:
     """Write a file's records with inferred types, keeping one ``column`` if it is given.
 
     Parquet replaces an earlier output, while CSV refuses to. The input is read twice, to
-    infer and to write; the count comes from the write.
+    infer and to write; the count comes from the write. Known ``types`` name the columns to keep
+    instead, and save the first pass.
     """
     if out_format == "csv" and storage.exists(file.records.sparkSession, output):
         raise FileExistsError(f"{output} exists, and CSV output is never overwritten")
-    records = file.typed(file.infer_types(column), inferred=True)
+    records = file.typed(types) if types else file.typed(file.infer_types(column), inferred=True)
     preview = records.take(PREVIEW_RECORDS)
     log.info("first records: %s", preview)
     if out_format == "parquet":

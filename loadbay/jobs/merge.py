@@ -11,7 +11,7 @@ from loadbay.functions.values import column_named
 from loadbay.operators import rows
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import materialize, stage
+from loadbay.plans.staging import Staged, materialize, stage
 from loadbay.sinks.tables import ParquetTable, Table
 from loadbay.sources.exports import Exports
 
@@ -29,47 +29,35 @@ def merge_exports(
     Returns the merged table with each row's ``merge_action``.
     """
     old = target.read()
-    checked = _keyed_lines(exports, old.schema, key)
-    newest = F.max_by(F.struct("row", "positions"), F.struct("modified_at", "path", "line_no"))
-    known = old.select(*key).distinct().withColumn("is_known", F.lit(True))
+    positions = rows.positions_of(old.columns).alias("positions")
+    files = stage(exports.headers().select(*rows.FILE_CONTEXT, "modified_at", "path", positions))
+    age = F.struct("modified_at", "path", "line_no").alias("age")
+    good, bad = rows.divide(_keyed_lines(exports, files, old.schema, key), ["row", "positions", age], ["file_id", "path"])
     latest = (
-        rows.accepted(checked)
-        .withColumns({name: F.col("row")[name] for name in key})
+        good.withColumns({name: F.col("row")[name] for name in key})
         # This aggregate sorts its groups, which is far quicker when a hash leads the key.
         .groupBy(F.xxhash64(*key), *key)
-        .agg(newest.alias("line"))
-        .join(known, list(key), "left")
-        .select(
-            *key,
-            F.col("line.row").alias("__row"),
-            F.col("line.positions").alias("__positions"),
-            F.when(F.col("is_known"), "updated").otherwise("inserted").alias("merge_action"),
-        )
-    )
-    changes, _ = run_together(
-        exports.spark,
-        lambda: stage(latest, materialize),
-        lambda: quarantine.replace(rows.rejected(checked, *rows.FILE)),
+        .agg(F.max_by(F.struct("row", "positions"), "age").alias("line"))
+        .select(*key, F.col("line.row").alias("__row"), F.col("line.positions").alias("__positions"))
     )
+    changes, _ = run_together(exports.spark, lambda: stage(latest, materialize), lambda: quarantine.replace(bad))
 
     def merged_value(place: int, name: str) -> Column:
         is_named = F.get("__positions", place) >= 0
         return F.when(is_named, F.col("__row")[name]).otherwise(column_named(name)).alias(name)
 
     kept = lookup_join(old, changes, key, "left").select(
-        *(merged_value(place, name) for place, name in enumerate(old.columns))
+        *(merged_value(place, name) for place, name in enumerate(old.columns)),
+        F.when(F.isnull("__positions"), "untouched").otherwise("updated").alias("merge_action"),
     )
-    inserted = changes.rows.where("merge_action = 'inserted'").select("__row.*")
-    earlier = target.swap_in(kept.union(inserted))
-    log.info("merged %d keys into %s; the earlier table is %s", changes.count, target.path, earlier)
-    labelled = lookup_join(target.read(), changes.select(*key, "merge_action"), key, "left")
-    action = F.coalesce("merge_action", F.lit("untouched")).alias("merge_action")
-    return labelled.select(*map(column_named, old.columns), action)
+    new_keys = changes.rows.join(old.select(*key).distinct(), list(key), "left_anti")
+    merged = materialize(kept.union(new_keys.select("__row.*", F.lit("inserted"))))
+    target.replace(merged.drop("merge_action"))
+    log.info("merged %d keys into %s", changes.count, target.path)
+    return merged
 
 
-def _keyed_lines(exports: Exports, schema: StructType, key: Sequence[str]) -> DataFrame:
-    positions = rows.positions_of(schema.names).alias("positions")
-    files = exports.headers().select(*rows.FILE_CONTEXT, "modified_at", positions)
+def _keyed_lines(exports: Exports, files: Staged, schema: StructType, key: Sequence[str]) -> DataFrame:
     checked = rows.type_by_name(exports.body(files), schema)
     lacks_key = F.array_contains(F.array(*(F.isnull(F.col("row")[name]) for name in key)), True)
     return checked.withColumn("reason", F.coalesce("reason", F.when(lacks_key, "no_key")))

@@ -67,10 +67,10 @@ class JournaledTable:
     def rejected(self) -> DataFrame:
         return self._committed("rejected")
 
-    def write_attempt(self, attempt: int, checked: DataFrame) -> None:
-        """Store typed lines. They stay invisible until :meth:`record` commits their files."""
-        loadable = rows.accepted(checked).select("file_id", "line_no", "row")
-        refused = rows.rejected(checked, *rows.FILE)
+    def write_attempt(self, attempt: int, checked: DataFrame, files: Staged) -> None:
+        """Store typed lines of ``files``. They stay invisible until :meth:`record` commits these."""
+        loadable, bad = rows.divide(checked, ["file_id", "line_no", "row"], ["file_id"])
+        refused = rows.with_paths(bad, files)
         run_together(
             self.spark,
             lambda: loadable.write.parquet(f"{self.root}/rows/attempt={attempt}"),
@@ -120,7 +120,7 @@ def resume_load(exports: Exports, table: JournaledTable, commits: int = 1) -> Da
 
 def _load_share(exports: Exports, files: Staged, schema: StructType, table: JournaledTable) -> None:
     attempt = time.time_ns() // 1000
-    table.write_attempt(attempt, check_by_position(exports, files, schema))
+    table.write_attempt(attempt, check_by_position(exports, files, schema), files)
     # A file's time may lie ahead of this clock, and the commit must not look older than it.
     logged_at = F.greatest(utc_now(), "modified_at").alias("logged_at")
     table.record(attempt, files.rows.select("file_id", F.lit("committed").alias("outcome"), logged_at))

@@ -23,6 +23,7 @@ from loadbay.sources.exports import Exports
 log = logging.getLogger(__name__)
 
 _FOR_CHECKS = (*rows.FILE_CONTEXT, "run_id", "table_lines", "target_names", "target_types")
+_FOR_WRITING = ("run_id", "file_id", "line_no", "table_lines", "target_types", "fields")
 
 
 def run_table() -> Column:
@@ -40,7 +41,8 @@ def extract(replies: DataFrame, download_list: Table) -> DataFrame:
 def extract_and_load(replies: DataFrame, exports: Exports, root: str) -> DataFrame:
     """Run :func:`extract`, then replace the table of every ready run with the lines of its files.
 
-    Nothing is loaded for any other run, even if its folder has files. ``root`` also receives
+    Nothing is loaded for any other run, even if its folder has files. A ready run without a sound
+    header gets a table without columns, so no earlier rows outlive a rerun. ``root`` also receives
     the tables ``downloads`` and ``rejected``. Returns each run's columns and line counts.
     """
     started, spark = time.monotonic(), exports.spark
@@ -52,11 +54,12 @@ def extract_and_load(replies: DataFrame, exports: Exports, root: str) -> DataFra
     runs = runs.select("run_id", (F.col("verdict") == "ready").alias("ready"))
     targets = _run_targets(headers, runs.where("ready").select("run_id"))
     checked = rows.check_against_own_target(exports.body(_with_targets(headers, targets)))
+    good, bad = rows.divide(checked, _FOR_WRITING, ["run_id", "file_id"])
     quarantine = ParquetTable(spark, f"{root}/rejected")
     written, _ = run_together(
         spark,
-        lambda: _write_runs(TableSet(spark, root), targets, rows.accepted(checked)),
-        lambda: quarantine.replace(rows.rejected(checked, "run_id", *rows.FILE)),
+        lambda: _write_runs(TableSet(spark, root), targets, good),
+        lambda: quarantine.replace(rows.with_paths(bad, headers)),
     )
     log.info("extracted and loaded in %.1f s", time.monotonic() - started)
     loaded = written.selectExpr("table", "names AS column_names", "row_count AS rows_loaded")
@@ -80,8 +83,8 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     spark = exports.spark
     headers = stage(exports.headers_with_sizes())
     targets = _run_targets(headers)
-    files = stage(_with_targets(headers, targets))
-    checked = rows.check_against_own_target(exports.body(files.where(is_sound())))
+    files = stage(_with_targets(headers, targets, "path"))
+    checked = rows.check_against_own_target(exports.body(files.where(is_sound()).select(*_FOR_CHECKS)))
     is_bad = ~is_sound() | F.isnotnull("bad_line_no")
     judged = checkpoint(files.rows.join(rows.file_outcomes(checked), "file_id", "left"))
     stops = stage(
@@ -115,23 +118,23 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
 
 
 def _run_targets(headers: Staged, runs: DataFrame | None = None) -> Staged:
-    """The description of the table of each run that has files, or of those among ``runs``."""
+    """The description of the table of each run that has files, or of each of ``runs``."""
     targets = (
         headers.rows.groupBy("run_id")
         .agg(widest_header().alias("header"), F.sum("body_lines").alias("table_lines"))
         .select("run_id", "table_lines", "header.names", "header.spark_types")
     )
     if runs is not None:
-        targets = targets.join(runs, "run_id", "left_semi")
+        targets = targets.join(runs, "run_id", "right").fillna(0, ["table_lines"])
     description = {"table": run_table(), "format": F.lit("parquet"), "origin": F.col("run_id").cast("string")}
     return stage(targets.withColumns(description))
 
 
-def _with_targets(headers: Staged, targets: Staged) -> DataFrame:
+def _with_targets(headers: Staged, targets: Staged, *kept: str) -> DataFrame:
     of_run = targets.select("run_id", "table_lines", target_names="names", target_types="spark_types")
-    return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS)
+    return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS, *kept)
 
 
 def _write_runs(tables: TableSet, targets: Staged, good_lines: DataFrame) -> DataFrame:
     cells = rows.table_cells(good_lines.withColumn("table", run_table()), "file_id")
-    return tables.write_rows(targets.rows.where("names IS NOT NULL"), cells)
+    return tables.write_rows(targets.rows, cells)

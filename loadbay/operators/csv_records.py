@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions import lists, plain_csv
+from loadbay.functions.forms import valid_pattern
 from loadbay.functions.object_keys import object_verdict
-from loadbay.functions.values import fitting_types, narrowest_type
+from loadbay.functions.values import fitting_types, narrowest_type, parse_value
 from loadbay.plans.evaluation import evaluate_once
 
 PREVIEW_RECORDS = 3
@@ -91,6 +92,42 @@ def infer_object_columns(objects: DataFrame) -> DataFrame:
     return infer_columns(with_headers(objects).select("object_key", "names", line), ["object_key"])
 
 
+def value_loss(objects: DataFrame) -> DataFrame:
+    """Per object, the numeric columns whose inferred type doesn't keep what their texts say.
+
+    ``zero_padded`` counts the values with a leading zero, and ``merged_texts`` how many fewer
+    different values there are than different texts, so 7, 07 and 7.0 give 2.
+    """
+    column = ["object_key", "col_no", "column_name"]
+    lines = with_headers(objects).select(
+        "object_key", "names", F.explode(plain_csv.record_lines(F.col("content"))).alias("line")
+    )
+    cells = evaluate_once(lines, "fields", plain_csv.raw_fields(F.col("line"))).select(
+        "object_key", "fields", F.posexplode("names").alias("col_no", "column_name")
+    )
+    values = evaluate_once(cells, "value", plain_csv.field_value(F.get("fields", F.col("col_no"))))
+    # Everything that isn't a number becomes the same text, so that only numbers are shuffled.
+    number = F.when(F.col("value").rlike(valid_pattern("double")), F.trim("value")).otherwise("text")
+    texts = values.dropna(subset="value").groupBy(*column, number.alias("text")).count()
+
+    text, inferred = F.col("text"), F.col("inferred_type")
+    whole, fraction = (parse_value(text, spark_type) for spark_type in ("decimal(38,0)", "double"))
+    merged = F.col("texts") - F.when(inferred == "double", F.col("fractions")).otherwise(F.col("wholes"))
+    return (
+        texts.groupBy(*column)
+        .agg(
+            narrowest_type(F.bit_and(fitting_types(text))).alias("inferred_type"),
+            F.sum("count").alias("value_count"),
+            F.sum(F.when(text.rlike(r"\A[+-]?0[0-9]"), F.col("count")).otherwise(0)).alias("zero_padded"),
+            F.count("*").alias("texts"),
+            F.count_distinct(whole).alias("wholes"),
+            F.count_distinct(fraction).alias("fractions"),
+        )
+        .select(*column, "inferred_type", "value_count", "zero_padded", merged.alias("merged_texts"))
+        .where((inferred != "string") & ((F.col("zero_padded") > 0) | (F.col("merged_texts") > 0)))
+    )
+
+
 def infer_columns(
     records: DataFrame, keys: Sequence[str] = (), only: int | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.export_format import (
     DELETE_BACKSLASH,
     UNDERSCORE_BACKSLASH,
-    clean_backslashes,
+    clean_text,
     null_if_token,
 )
 from loadbay.functions.values import is_valid
@@ -80,8 +80,8 @@ def backslash_differences(exports: Exports) -> DataFrame:
     fields = lines.select("*", F.posexplode("fields").alias("col_no", "raw_text"))
     raw, spark_type = F.col("raw_text"), F.get("spark_types", F.col("col_no"))
     cleaned = {
-        "stripped": null_if_token(clean_backslashes(raw, DELETE_BACKSLASH)),
-        "underscored": null_if_token(clean_backslashes(raw, UNDERSCORE_BACKSLASH)),
+        "stripped": null_if_token(clean_text(raw, DELETE_BACKSLASH)),
+        "underscored": null_if_token(clean_text(raw, UNDERSCORE_BACKSLASH)),
     }
     return (
         fields.where(raw.contains("\\"))

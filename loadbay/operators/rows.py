@@ -18,26 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions import export_format
-from loadbay.functions.export_format import DELETE_BACKSLASH, NULL_TOKEN, null_if_token
+from loadbay.functions.export_format import BACKSLASH, DELETE_BACKSLASH, NULL_TOKEN, null_if_token
 from loadbay.functions.forms import valid_pattern
 from loadbay.functions.values import canonical_text, is_valid, string_array
 from loadbay.operators.headers import is_sound
 from loadbay.plans.evaluation import evaluate_once
-from loadbay.plans.staging import Staged
+from loadbay.plans.joins import lookup_join
+from loadbay.plans.staging import Staged, materialize_apart
 from loadbay.sources.exports import Exports
 
-# The columns of a header that its lines need for their checks, and to be traced back.
-FILE = ("file_id", "path")
-FILE_CONTEXT = (*FILE, "width", "problem")
+# The columns of a header that its lines need for their checks. Paths would triple the size of
+# that join, so only rejected lines get theirs, afterwards.
+FILE_CONTEXT = ("file_id", "width", "problem")
 
 REJECTED_COLUMNS = "line_no bigint, reason string, bad_column string, line string"
 
 
-def with_fields(lines: DataFrame, backslash: str | None = DELETE_BACKSLASH) -> DataFrame:
-    """Add ``fields``, after replacing backslashes with ``backslash`` unless that is None."""
+def with_fields(
+    lines: DataFrame, backslash: str | None = DELETE_BACKSLASH, characters: str = BACKSLASH
+) -> DataFrame:
+    """Add ``fields``, after replacing ``characters`` with ``backslash`` unless that is None."""
     line = F.col("line")
     if backslash is not None:
-        line = export_format.clean_backslashes(line, backslash)
+        line = export_format.clean_text(line, backslash, characters)
     return evaluate_once(lines, "fields", export_format.split_fields(line))
 
 
@@ -71,7 +74,11 @@ def named_fields(
 
 
 def type_by_position(
-    lines: DataFrame, target: StructType, backslash: str = DELETE_BACKSLASH, pad: str | None = ""
+    lines: DataFrame,
+    target: StructType,
+    backslash: str = DELETE_BACKSLASH,
+    pad: str | None = "",
+    characters: str = BACKSLASH,
 ) -> DataFrame:
     """Add the struct ``row``, in which field i fills column i of ``target``.
 
@@ -79,7 +86,7 @@ def type_by_position(
     """
     fields = [F.get("fields", place) for place in range(len(target))]
     too_wide = F.col("width") > len(target)
-    return _type_fields(with_fields(lines, backslash), target, fields, pad, too_wide)
+    return _type_fields(with_fields(lines, backslash, characters), target, fields, pad, too_wide)
 
 
 def type_by_name(lines: DataFrame, target: StructType) -> DataFrame:
@@ -91,11 +98,13 @@ def type_by_name(lines: DataFrame, target: StructType) -> DataFrame:
     return _type_fields(with_fields(lines), target, fields, None, F.lit(False))
 
 
-def check_against_own_target(lines: DataFrame, backslash: str = DELETE_BACKSLASH) -> DataFrame:
+def check_against_own_target(
+    lines: DataFrame, backslash: str = DELETE_BACKSLASH, characters: str = BACKSLASH
+) -> DataFrame:
     """Check lines that each carry their table's ``target_names`` and ``target_types``."""
     valid = F.zip_with("fields", "target_types", lambda text, kind: is_valid(text, kind, NULL_TOKEN))
     bad_column = F.get("target_names", F.array_position(valid, False).cast("int") - 1)
-    checked = evaluate_once(with_fields(lines, backslash), "bad_column", bad_column)
+    checked = evaluate_once(with_fields(lines, backslash, characters), "bad_column", bad_column)
     return _with_reason(checked, F.col("width") > F.array_size("target_types"))
 
 
@@ -122,6 +131,25 @@ def rejected(checked: DataFrame, *source: str) -> DataFrame:
     return refused.select(*source, "line_no", "reason", "bad_column", "line")
 
 
+def with_paths(refused: DataFrame, files: DataFrame | Staged) -> DataFrame:
+    """Rejected lines with their file's ``path`` after the file_id."""
+    named = lookup_join(refused, files.select("file_id", "path"), ["file_id"], spread_by=["line_no"])
+    return named.select("file_id", "path", *refused.drop("file_id").columns)
+
+
+def divide(checked: DataFrame, good: Sequence[Column | str], source: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Check every line once, and store both outcomes in that one pass.
+
+    Returns the ``good`` columns of the accepted lines, and the others as :func:`rejected` gives them.
+    """
+    # The generator keeps Catalyst from repeating the checks wherever the reason is mentioned.
+    judged = evaluate_once(checked, "outcome", F.struct("reason", "bad_column"))
+    is_good = F.isnull("outcome.reason")
+    bad = F.struct(*source, "line_no", "outcome.reason", "outcome.bad_column", "line")
+    both = judged.select(F.when(is_good, F.struct(*good)).alias("good"), F.when(~is_good, bad).alias("bad"))
+    return materialize_apart(both, "good", "bad")
+
+
 def file_outcomes(checked: DataFrame) -> DataFrame:
     """Per file_id with any lines, its ``body_lines`` and the first ``bad_line_no``, if any."""
     bad_line_no = F.min(F.when(F.col("reason").isNotNull(), F.col("line_no")))

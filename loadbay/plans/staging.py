@@ -49,6 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_path(path))
 
 
+def materialize_apart(rows: DataFrame, *structs: str) -> tuple[DataFrame, ...]:
+    """Compute ``rows`` once, and continue with the fields of each struct column where it isn't null.
+
+    Parquet keeps columns apart, so each of the results reads its own bytes only.
+    """
+    stored = materialize(rows.select(*structs))
+    return tuple(stored.where(F.isnotnull(name)).select(f"{name}.*") for name in structs)
+
+
 @dataclass(frozen=True)
 class Staged:
     """Stored rows with their size in memory and any aggregates taken on the way."""

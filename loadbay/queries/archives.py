@@ -1,18 +1,23 @@
 """The archive loader, and other work on downloaded ZIP files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.values import conform
-from loadbay.jobs import archives
+from loadbay.jobs import archives, extract
 from loadbay.operators import reconcile
 from loadbay.plans.staging import new_folder
+from loadbay.sinks.table_set import TableSet
 from loadbay.sinks.tables import ParquetTable
-from loadbay.sources.tables import ATTRIBUTE_COLUMNS, read_table
+from loadbay.sources.tables import ATTRIBUTE_COLUMNS, LOOKUP_COLUMNS, read_table
 
 # Archived exports hold the attribute table's columns up to replacedby.
 _ARCHIVED_COLUMNS = 9
 
+# The characters that the extract command deletes from archived lines.
+UNWANTED_CHARACTERS = "$%^*\\"
+
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild one table from the members of all archives, and read it back."""
@@ -22,6 +27,17 @@ def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(target.read(), StructType.fromDDL(ATTRIBUTE_COLUMNS)[:_ARCHIVED_COLUMNS])
 
 
+def extract_archives_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every ready run from its link through its archive to its own table, and read all these back."""
+    root = new_folder(spark, "extracted")
+    replies, downloads = (read_table(spark, data_dir, name) for name in ("api_responses", "export_archives"))
+    written = extract.extract_archives(replies, downloads, root, LOOKUP_COLUMNS, UNWANTED_CHARACTERS)
+    names = [*LOOKUP_COLUMNS, "label"]
+    run_id = F.substring_index("table", "_", -1).cast("bigint").alias("run_id")
+    loaded = TableSet(spark, root).read_text_columns(written, names)
+    return loaded.select(run_id, F.col("origin").cast("bigint").alias("archive_id"), *names)
+
+
 def zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every member of the readable archives."""
     unreadable = ParquetTable(spark, new_folder(spark, "unreadable"))
@@ -36,8 +52,8 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive into a folder of its own, refusing names that would leave it."""
     root = new_folder(spark, "unpacked")
-    unreadable = ParquetTable(spark, f"{root}/unreadable")
-    return archives.unpack(read_table(spark, data_dir, "export_archives"), f"{root}/files", unreadable)
+    reports = (ParquetTable(spark, f"{root}/{name}") for name in ("unreadable", "refused"))
+    return archives.unpack(read_table(spark, data_dir, "export_archives"), f"{root}/files", *reports).drop("reason")
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:

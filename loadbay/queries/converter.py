@@ -46,8 +46,8 @@ def convert_feed_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_feed_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert only the feed's shipping note to Parquet, and read it back."""
-    return _converted_feed(spark, data_dir, "parquet", "ship.note").select("ship_note")
+    """Convert only the feed's shipping note to Parquet, as text even if it looks numeric, and read it back."""
+    return _converted_feed(spark, data_dir, "parquet", {"ship.note": "string"}).select("ship_note")
 
 
 def feed_unknown_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.drop("spark_type")
 
 
+def conversion_value_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns whose conversion would drop leading zeros or make different texts equal."""
+    return csv_records.value_loss(use_all_cores(bucket_from_table(spark, data_dir)))
+
+
 def csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and first three records of every acceptable object."""
     return csv_records.previews(bucket_from_table(spark, data_dir))
@@ -105,8 +110,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> CsvFile:
 
 
 def _converted_feed(
-    spark: SparkSession, data_dir: str, out_format: str, column: str | None = None
+    spark: SparkSession, data_dir: str, out_format: str, types: dict[str, str] | None = None
 ) -> DataFrame:
-    conversion = convert_records(read_feed(spark, data_dir), new_folder(spark, "feed"), out_format, column)
+    conversion = convert_records(read_feed(spark, data_dir), new_folder(spark, "feed"), out_format, types=types)
     written = conform(conversion.read(spark), StructType.fromDDL(FEED_COLUMNS))
     return written.withColumnRenamed("ship.note", "ship_note")

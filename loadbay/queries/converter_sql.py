@@ -156,3 +156,20 @@ SELECT object_key, first(object_key) OVER (PARTITION BY content ORDER BY modifie
        size_bytes, count(*) OVER (PARTITION BY content) AS copy_count
 FROM objects WHERE size_bytes >= 3 QUALIFY object_key <> original_key
 """
+
+LOSSY_COLUMNS = f"""{OBJECTS}, cells AS (
+    SELECT object_key, col_no, column_name, trim(fields[col_no + 1], ' ') AS value
+    FROM (SELECT *, (generate_subscripts(names, 1) - 1)::INTEGER AS col_no, unnest(names) AS column_name FROM records)
+), judged AS (
+    SELECT object_key, col_no, column_name,
+           CASE WHEN {_all_are("int")} THEN 'int' WHEN {_all_are("bigint")} THEN 'bigint'
+                WHEN {_all_are("decimal(38,0)")} THEN 'decimal' WHEN {_all_are("double")} THEN 'double'
+           END AS inferred_type,
+           count(value) AS value_count,
+           count(*) FILTER (regexp_matches(value, '^[+-]?0[0-9]')) AS zero_padded,
+           count(DISTINCT value) - CASE inferred_type WHEN 'double' THEN count(DISTINCT {parsed("value", "double")})
+                                   ELSE count(DISTINCT {parsed("value", "decimal(38,0)")}) END AS merged_texts
+    FROM cells GROUP BY object_key, col_no, column_name
+)
+FROM judged WHERE inferred_type IS NOT NULL AND zero_padded + merged_texts > 0
+"""

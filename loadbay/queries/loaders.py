@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay.functions.values import conform
-from loadbay.jobs import clean_text, load, merge, publish, runs
+from loadbay.functions.values import columns_of_type, conform
+from loadbay.jobs import clean_text, extract, load, merge, publish, runs
 from loadbay.operators import table_checks
 from loadbay.plans.staging import new_folder
 from loadbay.sinks.database import DatabaseTable, embedded_database
@@ -74,6 +74,15 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.extract_and_load(replies, Exports.from_tables(spark, data_dir), new_folder(spark, "runs"))
 
 
+def extract_into_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the attribute table from the newest exports of the ready runs, and read it back."""
+    root = new_folder(spark, "extract")
+    target = ParquetTable(spark, f"{root}/table", LOOKUP_COLUMNS)
+    replies = read_table(spark, data_dir, "api_responses")
+    extract.extract_into_target(replies, Exports.from_tables(spark, data_dir), target, root)
+    return columns_of_type(target.read(), StructType.fromDDL(ATTRIBUTE_COLUMNS))
+
+
 def load_exports_file_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each run file by file, stopping it at its first bad file."""
     return runs.commit_files(Exports.from_tables(spark, data_dir), new_folder(spark, "runs"))

@@ -79,6 +79,26 @@ FROM runs r LEFT JOIN checked c ON c.run_id = r.run_id AND verdict = 'ready'
 GROUP BY r.run_id, verdict
 """
 
+_NEWEST_DELIVERED = f"""{EXPORTS}, {REPLY_STEPS}, newest AS (
+    SELECT DISTINCT ON (source_table) * FROM sound
+    WHERE run_id IN (SELECT run_id FROM runs WHERE verdict = 'ready') ORDER BY modified_at DESC, path DESC
+), target AS (
+    FROM newest ORDER BY width DESC, names DESC, path DESC LIMIT 1
+)""" + checked_against(
+    "SELECT *, (SELECT names FROM target) AS target_names, (SELECT spark_types FROM target) AS target_types "
+    "FROM body SEMI JOIN newest USING (file_id)"
+)
+
+_COLUMNS_OF_THEIR_TYPE = ", ".join(
+    f"CASE WHEN target_types[list_position(target_names, '{name}')] = '{kind}' THEN {name} END AS {name}"
+    for name, kind in ATTRIBUTES.items()
+)
+
+TABLE_OF_NEWEST_EXPORTS = f"""{_NEWEST_DELIVERED}
+SELECT {_COLUMNS_OF_THEIR_TYPE}
+FROM (SELECT target_names, target_types, {POSITIONAL_COLUMNS} FROM checked WHERE reason IS NULL)
+"""
+
 FILE_COMMITS = f"""{_BY_RUN}, judged AS (
     SELECT *, problem IS NOT NULL OR first_bad IS NOT NULL AS fails
     FROM headers LEFT JOIN (SELECT file_id, min(line_no) AS first_bad FROM checked

@@ -144,12 +144,12 @@ def union_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_backslash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line as the directory loader cleans it."""
-    return _per_line(spark, data_dir, line=export_format.clean_backslashes(F.col("line"), DELETE_BACKSLASH))
+    return _per_line(spark, data_dir, line=export_format.clean_text(F.col("line"), DELETE_BACKSLASH))
 
 
 def replace_backslash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line as the archive loader cleans it."""
-    cleaned = export_format.clean_backslashes(F.col("line"), UNDERSCORE_BACKSLASH)
+    cleaned = export_format.clean_text(F.col("line"), UNDERSCORE_BACKSLASH)
     return _per_line(spark, data_dir, line=cleaned)
 
 

@@ -8,8 +8,12 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # The JVM never compiles a longer method, which the checks of a wide table would make.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The reply streams keep an entry for every reply, which would not fit on the heap for long.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

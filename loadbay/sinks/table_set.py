@@ -14,8 +14,9 @@ repeated write harms nothing. Superseded folders stay until a retention rule exp
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,19 @@ from loadbay import storage
 from loadbay.functions.object_keys import safe_path
 from loadbay.functions.plain_csv import format_record
 from loadbay.functions.values import table_schema
+from loadbay.plans.evaluation import evaluate_once, task_count
 from loadbay.plans.staging import checkpoint
 
 PART_ROWS = 100_000
 
+# Rows up to this size fill a part by their number. Of rows 4 times as long it takes a quarter, and so on.
+PART_ROW_BYTES = 1024
+
 # Neighbouring lines of a source go to the same part in stretches of this length.
 _STRETCH_LINES = 1000
 
+_SORTED_GROUP_ROWS = 10_000
+
 _CATALOG = (
     "table string, format string, names array<string>, spark_types array<string>, origin string, "
     "row_count bigint, folder string, written string"
@@ -45,23 +52,36 @@ _ARROW_TYPES = {"int": "int32", "bigint": "int64", "date": "date32", "timestamp_
 class TableSet:
     """A table is described by ``table`` (its name), ``format``, ``names``, ``spark_types``
     and ``origin``, a note on where its rows came from. Rows are arrays of canonical text.
+    A table whose ``names`` are null has neither columns nor rows.
+
+    Parquet parts are sorted by those of ``lookup_columns`` that their table has, and get a page
+    index, so that searches skip data.
     """
 
     spark: SparkSession
     root: str
+    lookup_columns: Sequence[str] = ()
 
     def write_rows(self, tables: DataFrame, rows: DataFrame) -> DataFrame:
         """Write ``tables`` from ``rows``, which has table, source, line_no and cells.
 
         Both also have ``table_lines``, an upper bound on the table's rows. It sets the number
-        of parts, so a small table becomes one file and a large one fills many tasks.
+        of parts, so a small table becomes one file and a large one fills many tasks. Long rows go
+        to further parts of fewer rows, so no part holds much more than 100 MB.
         """
         part_count = F.ceil(F.col("table_lines") / PART_ROWS)
-        stretch = F.xxhash64("source", F.floor(F.col("line_no") / _STRETCH_LINES))
-        parts = rows.groupBy("table", F.pmod(stretch, part_count).alias("part"))
-        every_part = tables.withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1)))
-        filled = parts.agg(F.collect_list("cells").alias("rows"))
-        return self.write_parts(tables, filled.join(every_part.hint("shuffle_hash"), ["table", "part"]))
+        excess = F.octet_length(F.concat_ws(",", "cells")) / PART_ROW_BYTES
+        scale = F.when(excess > 1, F.pow(4, F.ceil(F.log(4.0, excess)))).otherwise(1).cast("bigint")
+        stretch = F.xxhash64("source", F.floor(F.col("line_no") * F.col("scale") / _STRETCH_LINES))
+        piece = F.pmod(stretch, F.ceil(F.col("table_lines") * F.col("scale") / PART_ROWS))
+        filled = (
+            evaluate_once(rows, "cells", F.col("cells"))
+            .withColumn("scale", scale)
+            .groupBy("table", F.pmod(piece, part_count).alias("share"), F.concat_ws("-", "scale", piece).alias("part"))
+            .agg(F.collect_list("cells").alias("rows"))
+        )
+        shares = tables.withColumn("share", F.explode(F.sequence(F.lit(0), part_count - 1)))
+        return self.write_parts(tables, filled.join(shares.hint("shuffle_hash"), ["table", "share"]))
 
     def write_parts(self, tables: DataFrame, parts: DataFrame) -> DataFrame:
         """Write ``tables`` from ``parts``: a table's description with ``part`` and ``rows``.
@@ -82,7 +102,8 @@ class TableSet:
             F.when(is_csv, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).alias("text"),
         )
         root = storage.qualify(self.spark, self.root)
-        stored = files.mapInArrow(lambda batches: _store(root, batches), "table string, row_count long")
+        store = partial(_store, root, tuple(self.lookup_columns))
+        stored = files.mapInArrow(store, "table string, row_count long")
         counts = stored.groupBy("table").agg(F.sum("row_count").alias("row_count"))
         entries = checkpoint(
             tables.join(counts, "table", "left").select(
@@ -112,14 +133,45 @@ class TableSet:
         entry = self.catalog().where(F.col("table") == table).first()
         if entry is None:
             raise KeyError(f"{self.root} has no table {table!r}")
-        schema = table_schema(entry.names, entry.spark_types)
+        schema = table_schema(entry.names or [], entry.spark_types or [])
         if entry.folder is None:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("header", True)
         return reader.load(storage.literal_path(f"{self.root}/{entry.folder}"), entry.format)
 
+    def read_text_columns(self, tables: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The rows of many Parquet ``tables``, given as catalog entries, in one scan.
+
+        Each has its ``table`` and ``origin``, and the named columns: null where its table has no such text.
+        """
+        root = storage.qualify(self.spark, self.root)
 
-def _store(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = storage.Folder(root)
+            for table in (row for batch in batches for row in batch.to_pylist()):
+                children = (child.base_name for child in folder.children(table["folder"]))
+                found = [f"{table['folder']}/{name}" for name in children if name.startswith("part-")]
+                yield pa.RecordBatch.from_pylist([{**table, "path": path} for path in found])
+
+        def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = storage.Folder(root)
+            for part in (row for batch in batches for row in batch.to_pylist()):
+                with folder.open(part["path"]) as source:
+                    file = pq.ParquetFile(source)
+                    texts = [f.name for f in file.schema_arrow if f.name in names and f.type == pa.string()]
+                    found, count = file.read(texts, use_threads=False), file.metadata.num_rows
+                columns = {name: pa.repeat(part[name], count) for name in ("table", "origin")}
+                columns |= {name: found[name] if name in texts else pa.nulls(count, pa.string()) for name in names}
+                yield from pa.table(columns).to_batches()
+
+        tasks = task_count(self.spark)
+        filled = tables.where("row_count > 0").select("table", "origin", "folder").repartition(tasks)
+        parts = filled.mapInArrow(list_parts, "table string, origin string, folder string, path string")
+        schema = table_schema(["table", "origin", *names], ["string"] * (len(names) + 2))
+        return parts.repartition(tasks, "path").mapInArrow(read_parts, schema)
+
+
+def _store(root: str, lookup_columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = storage.Folder(root)
     for batch in batches:
         for place, part in enumerate(batch.select(["path", "names", "spark_types"]).to_pylist()):
@@ -127,19 +179,23 @@ def _store(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if text.is_valid:
                 content = text.as_buffer()
             else:
-                content = _parquet(batch["rows"][place].values, part["names"], part["spark_types"])
+                content = _parquet(batch["rows"][place].values, part["names"], part["spark_types"], lookup_columns)
             folder.put(part["path"], [content])
         yield batch.select(["table", "row_count"])
 
 
-def _parquet(rows: pa.ListArray, names: list[str], spark_types: list[str]) -> pa.Buffer:
+def _parquet(rows: pa.ListArray, names: list[str], spark_types: list[str], lookup_columns: Sequence[str]) -> pa.Buffer:
     cells, width = rows.flatten(), len(names)
     columns = [
         cells.take(np.arange(place, len(cells), width)).cast(_arrow_type(spark_type))
         for place, spark_type in enumerate(spark_types)
     ]
-    content = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns, names), content, store_schema=False)
+    table, content, layout = pa.table(columns, names), pa.BufferOutputStream(), {}
+    if order := [(name, "ascending") for name in lookup_columns if name in names]:
+        table = table.sort_by(order)
+        sorting = pq.SortingColumn.from_ordering(table.schema, order)
+        layout = {"sorting_columns": sorting, "write_page_index": True, "row_group_size": _SORTED_GROUP_ROWS}
+    pq.write_table(table, content, store_schema=False, **layout)
     return content.getvalue()
 
 

@@ -1,5 +1,6 @@
 """Single target tables, as a Parquet folder or an entry in Spark's catalog."""
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -43,37 +44,39 @@ def lookup_layout(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, d
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files, laid out for searches on ``lookup_columns`` if given."""
+    """A folder of Parquet files, laid out for searches on ``lookup_columns`` if given.
+
+    A table is replaced by writing the new one beside it and renaming both, so a failure never costs
+    the old rows. These stay as ``<path>.earlier-<time>`` until a retention rule expires them.
+    """
 
     spark: SparkSession
     path: str
     lookup_columns: Sequence[str] = ()
 
     def replace(self, rows: DataFrame) -> int:
-        return self._write(rows, "overwrite", self.path)
+        """``rows`` may be computed from the table itself."""
+        path, mark = self.path.rstrip("/"), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if (current := self._location()) is None:
+            return self._write(rows, "errorifexists", path)
+        count = self._write(rows, "errorifexists", f"{path}.incoming-{mark}")
+        if current == path:
+            storage.rename(self.spark, path, f"{path}.earlier-{mark}")
+        storage.rename(self.spark, f"{path}.incoming-{mark}", path)
+        return count
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(rows, "append", self.path)
-
-    def swap_in(self, rows: DataFrame) -> str:
-        """Replace the table with ``rows``, which may be computed from it.
-
-        The table is untouched until the new one is complete, and is then kept beside it.
-        Returns the path of that earlier table.
-        """
-        path, mark = self.path.rstrip("/"), uuid.uuid4().hex
-        incoming, earlier = f"{path}.incoming-{mark}", f"{path}.earlier-{mark}"
-        self._write(rows, "errorifexists", incoming)
-        storage.rename(self.spark, path, earlier)
-        try:
-            storage.rename(self.spark, incoming, path)
-        except OSError:
-            storage.rename(self.spark, earlier, path)
-            raise
-        return earlier
+        return self._write(rows, "append", self._location() or self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(storage.literal_path(self.path))
+        return self.spark.read.parquet(storage.literal_path(self._location() or self.path))
+
+    def _location(self) -> str | None:
+        """Where the rows are. After a stop between the two renames, that is the latest earlier table."""
+        path = self.path.rstrip("/")
+        if storage.exists(self.spark, path):
+            return path
+        return max(storage.matches(self.spark, f"{storage.literal_path(path)}.earlier-*"), default=None)
 
     def _write(self, rows: DataFrame, mode: str, path: str) -> int:
         arranged, options = lookup_layout(rows, self.lookup_columns)
@@ -90,7 +93,19 @@ class CatalogTable:
     path: str | None = None
 
     def replace(self, rows: DataFrame) -> int:
-        return self._write(rows, "overwrite")
+        """An existing table gives way only once the new one is complete."""
+        if not self.spark.catalog.tableExists(self.name):
+            return self._write(rows, "overwrite")
+        if self.path:
+            count = ParquetTable(self.spark, self.path, self.lookup_columns).replace(rows)
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
+            self.spark.catalog.createTable(self.name, self.path, "parquet", rows.schema)
+            return count
+        incoming = CatalogTable(self.spark, f"{self.name}_incoming_{uuid.uuid4().hex[:8]}", self.lookup_columns)
+        count = incoming.replace(rows)
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
+        self.spark.sql(f"ALTER TABLE {incoming.name} RENAME TO {self.name}")
+        return count
 
     def append(self, rows: DataFrame) -> int:
         return self._write(rows, "append")

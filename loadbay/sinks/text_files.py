@@ -1,25 +1,35 @@
 """One text file per source, with its lines in order."""
 
-from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.plans.staging import checkpoint
 
 BLOCK_LINES = 20_000
+BLOCK_BYTES = 32 << 20
 
 
 def join_lines(lines: DataFrame, key: str) -> DataFrame:
-    """Blocks of consecutive lines per ``key``, as ``block`` and their ``text`` joined by LF."""
+    """Blocks of consecutive lines per ``key``: their first line_no as ``block``, and their ``text``.
+
+    A block ends at a multiple of ``BLOCK_LINES``, or sooner once it holds ``BLOCK_BYTES``.
+    """
+    size = F.octet_length("line") + 1
+    bytes_before = F.sum(size).over(Window.partitionBy(key, "stretch").orderBy("line_no")) - size
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
-    return lines.groupBy(key, block).agg(F.array_join(in_order, "\n").alias("text"))
+    return (
+        lines.withColumn("stretch", F.floor(F.col("line_no") / BLOCK_LINES))
+        .withColumn("piece", F.floor(bytes_before / BLOCK_BYTES))
+        .groupBy(key, "stretch", "piece")
+        .agg(F.min("line_no").alias("block"), F.array_join(in_order, "\n").alias("text"))
+        .drop("stretch", "piece")
+    )
 
 
 def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
@@ -27,8 +37,7 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
 
     A file has one writer. All work on single lines is spread over the cluster before, so
     that writer only copies finished blocks, one at a time. A null text adds nothing.
-    Returns each file's ``name``, ``size_bytes`` and whether it ``has_bom``, a leading byte
-    order mark, which Spark's text reader would drop.
+    Returns each file's ``name`` and ``size_bytes``.
     """
     uri = storage.qualify(blocks.sparkSession, root)
 
@@ -38,9 +47,7 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
         written = []
         for name, of_file in groupby(rows, itemgetter(0)):
             pieces = (content.as_buffer() for _, content in of_file if content.is_valid)
-            first = next(pieces, b"")
-            size = folder.put(name, chain([first], pieces))
-            written.append({"name": name, "size_bytes": size, "has_bom": bytes(first[:3]) == BOM_UTF8})
+            written.append({"name": name, "size_bytes": folder.put(name, pieces)})
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
@@ -49,4 +56,4 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
         .repartition("name")
         .sortWithinPartitions("name", "block")
     )
-    return checkpoint(in_order.mapInArrow(write, "name string, size_bytes bigint, has_bom boolean"))
+    return checkpoint(in_order.mapInArrow(write, "name string, size_bytes bigint"))

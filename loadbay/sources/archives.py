@@ -10,6 +10,7 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 from functools import partial
@@ -115,6 +116,15 @@ def unreadable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("damage").isNotNull()).select("archive_id", "damage")
 
 
+def stored_name(entry: zipfile.ZipInfo) -> str:
+    """The whole name; ``filename`` ends at the first NUL."""
+    return entry.orig_filename if "\0" in entry.orig_filename else entry.filename
+
+
+def members(opened: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [entry for entry in opened.infolist() if not stored_name(entry).endswith("/")]
+
+
 def read_bytes(opened: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     with opened.open(entry) as member:
         yield from iter(partial(member.read, CHUNK_BYTES), b"")
@@ -137,18 +147,18 @@ def _archive_rows(archive: dict, read_member: MemberReader | None) -> Iterator[d
             yield {**whole, "damage": f"{type(error).__name__}: {error}"}
             return
         yield whole
-        for entry in opened.infolist() if read_member else ():
-            if not entry.filename.endswith("/"):
-                for row in read_member(archive_id, opened, entry):
-                    yield {"archive_id": archive_id, "member_name": entry.filename, **row}
+        for entry in members(opened) if read_member else ():
+            for row in read_member(archive_id, opened, entry):
+                yield {"archive_id": archive_id, "member_name": stored_name(entry), **row}
 
 
 def _open_checked(file) -> zipfile.ZipFile:
     opened = zipfile.ZipFile(file)
-    if len(set(opened.namelist())) < len(opened.namelist()):
+    if len(set(map(stored_name, opened.infolist()))) < len(opened.infolist()):
         raise zipfile.BadZipFile("two entries have the same name")
-    if (broken := opened.testzip()) is not None:
-        raise zipfile.BadZipFile(f"entry {broken!r} is damaged")
+    for entry in opened.infolist():
+        # Reading an entry to its end compares its checksum.
+        deque(read_bytes(opened, entry), maxlen=0)
     return opened
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.object_keys import object_verdict
+from loadbay.plans.staging import checkpoint
 from loadbay.sources import files
 from loadbay.sources.tables import read_table
 
@@ -17,17 +18,8 @@ def bucket_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_size(read_table(spark, data_dir, "bucket_objects"))
 
 
-def bucket_from_directory(
-    spark: SparkSession, directory: str, requests: DataFrame | None = None
-) -> DataFrame:
-    """The objects of a real bucket or directory. Each becomes one row, so must be under 2 GB.
-
-    With ``requests``, only the requested objects are listed, and only those that pass the
-    checks of size and extension are opened.
-    """
-    listing, wanted = files.list_files(spark, directory), None
-    if requests is not None:
-        keys = requests.select(F.col("object_key").alias("path")).distinct()
-        listing = listing.join(keys, "path", "left_semi")
-        wanted = object_verdict(F.col("path"), F.col("size_bytes")) == "ok"
-    return files.with_text(listing, directory, wanted).withColumnRenamed("path", "object_key")
+def requested_files(spark: SparkSession, directory: str, requests: DataFrame) -> DataFrame:
+    """The requested objects of a real bucket or directory, unread: ``path``, ``size_bytes`` and ``verdict``."""
+    keys = requests.select(F.col("object_key").alias("path")).distinct()
+    listing = files.list_files(spark, directory).join(keys, "path", "left_semi")
+    return checkpoint(listing.withColumn("verdict", object_verdict(F.col("path"), F.col("size_bytes"))))

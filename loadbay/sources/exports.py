@@ -1,5 +1,6 @@
 """A download directory of export files, as a listing and the numbered lines of its files."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,12 +11,14 @@ from loadbay.functions.export_format import NAMES_LINE, PREAMBLE_LINES, TYPES_LI
 from loadbay.functions.values import DECLARED_TYPES
 from loadbay.plans.evaluation import use_all_cores
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import Staged
+from loadbay.plans.staging import Staged, stage
 from loadbay.sources import files
 from loadbay.sources.tables import read_table
 
-# Spark's readers take these names for bookkeeping, such as _SUCCESS, and skip them.
-_HIDDEN_PATH = r"(?:\A|/)(?:\.|_(?![^/]*=))"
+log = logging.getLogger(__name__)
+
+# The success markers and checksum files that Hadoop's writers leave beside the data.
+_MARKER = r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\z"
 _RUN_FOLDER = r"\Arun_([0-9]{1,18})/"
 
 
@@ -28,12 +31,14 @@ class Exports:
     """``files`` has file_id, run_id, path and modified_at; ``lines`` file_id, line_no and line.
 
     Lines of files that aren't listed are ignored. ``declared_types`` maps the type names
-    that headers may use to Spark types.
+    that headers may use to Spark types. ``preambles`` gives the first lines of each file where
+    these are cheaper to read alone.
     """
 
     files: DataFrame
     lines: DataFrame
     declared_types: Mapping[str, str] = field(default_factory=DECLARED_TYPES.copy)
+    preambles: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Exports":
@@ -42,11 +47,21 @@ class Exports:
 
     @classmethod
     def from_directory(cls, spark: SparkSession, directory: str) -> "Exports":
-        """The files below ``directory``. A folder ``run_<n>`` holds run n; the rest is run 0."""
-        visible = files.list_files(spark, directory).where(~F.col("path").rlike(_HIDDEN_PATH))
+        """The files below ``directory``. A folder ``run_<n>`` holds run n; the rest is run 0.
+
+        Only ``_SUCCESS`` and ``.<name>.crc`` files are passed over, and their number is logged.
+        """
+        is_marker = F.col("path").rlike(_MARKER)
+        found = stage(files.list_files(spark, directory), markers=F.count_if(is_marker))
+        if found.metrics["markers"]:
+            log.info("passed over %d marker and checksum files in %s", found.metrics["markers"], directory)
+        listed = files.with_file_ids(found.rows.where(~is_marker))
         run_id = F.concat(F.lit("0"), F.regexp_extract("path", _RUN_FOLDER, 1)).cast("bigint").alias("run_id")
-        listing = files.with_file_ids(visible).select("file_id", run_id, "path", "modified_at")
-        return cls(listing, files.read_lines(directory, visible))
+        return cls(
+            listed.select("file_id", run_id, "path", "modified_at"),
+            files.read_lines(directory, listed),
+            preambles=files.read_first_lines(directory, listed, PREAMBLE_LINES),
+        )
 
     @property
     def spark(self) -> SparkSession:
@@ -62,7 +77,8 @@ class Exports:
             return F.max(F.when(F.col("line_no") == number, F.col("line")))
 
         preambles = (
-            self.lines.where(is_preamble())
+            (self.lines if self.preambles is None else self.preambles)
+            .where(is_preamble())
             .groupBy("file_id")
             .agg(
                 F.count("*").alias("preamble_lines"),

@@ -1,6 +1,11 @@
-"""Real files: their listing, their whole content, or their numbered lines."""
+"""Real files: their listing, and their lines, which tasks read by byte ranges.
+
+Spark's own text reader skips or decompresses files by their names and lists them on the driver.
+Here every listed file is read as it is, whatever its name or size.
+"""
 
 import posixpath
+import re
 from collections.abc import Iterator
 from datetime import UTC
 
@@ -9,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.functions.plain_csv import split_lines
 from loadbay.plans.evaluation import task_count
-from loadbay.plans.joins import lookup_join
-from loadbay.plans.ordering import ROW_INDEX_BITS
-from loadbay.plans.staging import checkpoint, materialize, stage
+from loadbay.plans.staging import Staged, checkpoint, stage
+
+RANGE_BYTES = 8 << 20
 
-# Spark reads a few dozen files per task at most, so smaller ones would be copied as many tiny files.
-_SMALL_FILE_BYTES = 1 << 20
+_TASK_BYTES = 128 << 20
+_PROBE_BYTES = 16 << 10
+_LINE_END = rb"\r\n?|\n"
+_CHUNK = pa.schema({"path": pa.string(), "start": pa.int64(), "first_line_no": pa.int64(), "text": pa.string()})
 
 _ENTRY = pa.schema(
     {
@@ -65,82 +71,49 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
         folders = level.rows.where("is_folder").select("path").repartition(tasks)
 
 
-def with_text(files: DataFrame, directory: str, wanted: Column | None = None) -> DataFrame:
-    """Add each file's whole text as ``content``; files that aren't ``wanted`` are not opened."""
-    spark = files.sparkSession
-    root = storage.qualify(spark, directory)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = storage.Folder(root)
-        for batch in batches:
-            for row, name in enumerate(batch["to_read"].to_pylist()):
-                text = None
-                if name is not None:
-                    with folder.open(name) as file:
-                        text = file.read().decode("utf-8", "replace")
-                yield batch.slice(row, 1).append_column("content", pa.array([text], pa.string()))
-
-    to_read = F.col("path") if wanted is None else F.when(wanted, F.col("path"))
-    marked = files.withColumn("to_read", to_read).repartition(task_count(spark), "path")
-    schema = marked.withColumn("content", F.lit(None).cast("string")).schema
-    return materialize(marked.mapInArrow(read_files, schema).drop("to_read"))
-
-
 def file_id(path: Column) -> Column:
     """An id for a relative path that is the same in every run."""
     return F.xxhash64(path)
 
 
-def read_lines(directory: str, listing: DataFrame) -> DataFrame:
-    """The lines of all visible files below ``directory``: ``file_id``, ``line_no``, ``line``.
+def read_lines(directory: str, listing: DataFrame, keep_bom: bool = False) -> DataFrame:
+    """The lines of the listed files, each a ``path`` with its ``size_bytes``: file_id, line_no, line.
 
-    A large file is read by many tasks. Each split's lines are counted, and the counts of
-    the splits before it turn a line's place in the split into its number in the file.
-    The text is read once, into a copy, because a second scan might be split differently.
-    ``listing`` gives the files' ``size_bytes``.
+    A large file is read by many tasks. To number its lines, all its ranges but the last are
+    counted beforehand; no text is copied or shuffled.
     """
-    spark = listing.sparkSession
-    root = storage.qualify(spark, directory).rstrip("/")
-    scan = spark.read.text(storage.literal_path(root), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("slot"),
-        F.col("value").alias("line"),
-    )
-    mostly_small = (listing.agg(F.avg("size_bytes")).first()[0] or 0) < _SMALL_FILE_BYTES
-    lines = materialize(scan.hint("rebalance", "uri", "start") if mostly_small else scan)
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).substr(len(root) + 2, 2**30)
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("start")) - F.col("lines")
-    splits = (
-        lines.groupBy("uri", "start")
-        .agg(F.min("slot").alias("first_slot"), F.count("*").alias("lines"))
-        .select(
-            "uri",
-            "start",
-            file_id(path).alias("file_id"),
-            (lines_before + 1 - F.col("first_slot")).alias("shift"),
-        )
-    )
-    numbered = lookup_join(lines, splits, ["uri", "start"], spread_by=["slot"])
-    return numbered.select("file_id", (F.col("slot") + F.col("shift")).alias("line_no"), "line")
+    ranges, tasks = _ranges(listing)
+    numbered = _numbered(directory, ranges, tasks) if ranges.metrics["followed"] else ranges.rows.select("*", _line_one())
+    return _lines(_read_ranges(directory, numbered.repartition(tasks, "path", "start"), keep_bom))
+
+
+def read_first_lines(directory: str, listing: DataFrame, count: int) -> DataFrame:
+    """As :func:`read_lines`, but no file is read beyond its first ``count`` lines."""
+    whole = listing.select("path", F.lit(0).alias("start"), F.col("size_bytes").alias("end"), _line_one())
+    return _lines(_read_ranges(directory, whole.repartition(task_count(listing.sparkSession), "path"), lines=count))
+
+
+def read_chunks(directory: str, listing: DataFrame) -> DataFrame:
+    """The listed files in pieces: ``path``, the offset ``start``, and whole lines joined by LF as ``text``."""
+    ranges, tasks = _ranges(listing)
+    dealt = ranges.rows.select("*", _line_one()).repartition(tasks, "path", "start")
+    return _read_ranges(directory, dealt).drop("first_line_no")
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one file, read by many tasks. ``line_no`` rises from 1, with gaps.
 
-    A split holds no more lines than bytes, so counting from its byte offset keeps the order.
+    A range starts no more lines than it has bytes, so counting from its offset keeps the order.
     """
     folder, _, name = storage.qualify(spark, path).rpartition("/")
-    if name.startswith(("_", ".")):
-        # Spark's readers skip such names, so the file is read whole.
-        text = with_text(spark.range(1).select(F.lit(name).alias("path")), folder)
-        lines = text.select(F.posexplode(split_lines(F.col("content"))).alias("place", "line"))
-        return lines.select((F.col("place") + 1).cast("bigint").alias("line_no"), "line")
-    place_in_split = F.monotonically_increasing_id().bitwiseAND((1 << ROW_INDEX_BITS) - 1)
-    return spark.read.text(storage.literal_path(path)).select(
-        (F.col("_metadata.file_block_start") + place_in_split + 1).alias("line_no"),
-        F.col("value").alias("line"),
+    if (size := storage.file_size(spark, path)) is None:
+        raise FileNotFoundError(f"there is no file {path}")
+    tasks = max(size // _TASK_BYTES, min(size // RANGE_BYTES + 1, spark.sparkContext.defaultParallelism))
+    start = F.col("id").alias("start")
+    ranges = spark.range(0, size, RANGE_BYTES, tasks).select(
+        F.lit(name).alias("path"), start, (start + RANGE_BYTES).alias("end"), (start + 1).alias("first_line_no")
     )
+    return _lines(_read_ranges(folder, ranges)).drop("file_id")
 
 
 def with_file_ids(files: DataFrame) -> DataFrame:
@@ -150,3 +123,81 @@ def with_file_ids(files: DataFrame) -> DataFrame:
     if found := clash.where("a <> b").first():
         raise ValueError(f"{found.a} and {found.b} get the same file id; rename one of them")
     return files
+
+
+def _line_one() -> Column:
+    return F.lit(1).cast("bigint").alias("first_line_no")
+
+
+def _ranges(listing: DataFrame) -> tuple[Staged, int]:
+    """``path``, ``start`` and ``end`` of every range and whether it is ``followed``; and the tasks that they need."""
+    size, start = F.col("size_bytes"), F.col("start")
+    starts = F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(RANGE_BYTES).cast("bigint"))
+    ranges = listing.where(size > 0).withColumn("start", F.explode(starts))
+    staged = stage(
+        ranges.select("path", start, F.least(start + RANGE_BYTES, size).alias("end"), (start + RANGE_BYTES < size).alias("followed")),
+        bytes=F.sum(F.col("end") - start),
+        followed=F.count_if("followed"),
+    )
+    return staged, max(task_count(listing.sparkSession, staged.count), (staged.metrics["bytes"] or 0) // _TASK_BYTES)
+
+
+def _numbered(directory: str, ranges: Staged, tasks: int) -> DataFrame:
+    """The ranges with their ``first_line_no``. A window holds one short row for each range of a file."""
+    followed = ranges.rows.where("followed").select("*", _line_one()).repartition(tasks, "path", "start")
+    lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+    counts = _read_ranges(directory, followed).select("path", "start", lines.alias("lines"))
+    counted = ranges.rows.join(counts, ["path", "start"], "left").fillna(0, ["lines"])
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines")
+    return checkpoint(counted.withColumn("first_line_no", before + 1))
+
+
+def _lines(chunks: DataFrame) -> DataFrame:
+    lines = chunks.select(
+        file_id(F.col("path")).alias("file_id"),
+        "first_line_no",
+        F.posexplode(F.split("text", "\n")).alias("place", "line"),
+    )
+    return lines.select("file_id", (F.col("first_line_no") + F.col("place")).alias("line_no"), "line")
+
+
+def _read_ranges(directory: str, ranges: DataFrame, keep_bom: bool = False, lines: int | None = None) -> DataFrame:
+    """For each range in which a line starts, the ``text`` of those lines, or of the first few ``lines``."""
+    root = storage.qualify(ranges.sparkSession, directory)
+
+    def text_of(folder: storage.Folder, path: str, start: int, end: int) -> str | None:
+        with folder.open(path) as file:
+            start = _line_start(file, start)
+            if lines is not None:
+                end = start
+                for _ in range(lines):
+                    end = _line_start(file, end + 1)
+            data = file.read_at(_line_start(file, end) - start, start) if start < end else b""
+        text = data.decode("utf-8-sig" if start == 0 and not keep_bom else "utf-8", "replace")
+        return text.replace("\r\n", "\n").replace("\r", "\n").removesuffix("\n") if data else None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, held, held_size = storage.Folder(root), [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if (text := text_of(folder, row["path"], row["start"], row["end"])) is not None:
+                held.append({**row, "text": text})
+                held_size += len(text) + len(row["path"])
+            if held_size >= RANGE_BYTES:
+                yield pa.RecordBatch.from_pylist(held, _CHUNK)
+                held, held_size = [], 0
+        yield pa.RecordBatch.from_pylist(held, _CHUNK)
+
+    wanted = ranges.select("path", "start", "end", "first_line_no")
+    return wanted.mapInArrow(read, "path string, start bigint, first_line_no bigint, text string")
+
+
+def _line_start(file: pa.NativeFile, at: int) -> int:
+    """The first offset from ``at`` on where a line starts, or else the file's size."""
+    if at == 0:
+        return 0
+    for probed in range(at - 1, file.size(), _PROBE_BYTES):
+        # One byte more tells whether a CR at the very end is half of a CRLF.
+        ending = re.search(_LINE_END, file.read_at(_PROBE_BYTES + 1, probed))
+        if ending and ending.start() < _PROBE_BYTES:
+            return probed + ending.end()
+    return file.size()

@@ -37,6 +37,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else None
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The full URIs of the few paths that match a wildcard pattern, in order."""
+    filesystem, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _locate(spark, source)
     if not filesystem.rename(location, _locate(spark, target)[1]):

@@ -11,6 +11,7 @@ from loadbay.operators import rows
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import Staged, stage
+from loadbay.sinks.batch_history import BatchHistory, stage_file_ids
 from loadbay.sinks.batch_table import BatchTable
 from loadbay.sources.exports import Exports, is_preamble
 from loadbay.sources.tables import SCHEMAS
@@ -24,7 +25,7 @@ class ExportStream:
     """Loads the lines of the listed ``files`` by position into a table with ``columns``.
 
     A body line that arrives before its file's preamble is complete is held in a table, and
-    released in the one batch that completes it. Held lines are never rewritten, and those
+    released in the one batch that completes it. The held lines
     of a huge file don't gather in one task, as they would in per-file state.
     """
 
@@ -52,18 +53,17 @@ class ExportStream:
     def _load(self, lines: DataFrame, batch_id: int) -> None:
         headers, held = self._mentioned_headers(lines, batch_id), self._lines("held")
         if batch_id and headers.metrics["completed"]:
-            due = headers.where("completed").select("file_id")
-            released = lookup_join(held.read(before=batch_id), due, ["file_id"], spread_by=["line_no"])
-            lines = lines.unionByName(released)
+            due = stage_file_ids(headers.rows.where("completed").select("file_id"))
+            lines = lines.unionByName(held.of_files(due, batch_id, ["line_no"]))
         body = Exports(self.files, lines).body(headers.select(*rows.FILE_CONTEXT))
-        early = body.where(_INCOMPLETE).select("file_id", "line_no", "line")
-        checked = rows.type_by_position(body.where(~F.expr(_INCOMPLETE)), StructType.fromDDL(self.columns))
-        loadable = rows.accepted(checked).select("file_id", "line_no", "row.*")
+        checked = rows.type_by_position(body, StructType.fromDDL(self.columns))
+        loadable, bad = rows.divide(checked, ["file_id", "line_no", "row.*"], ["file_id", "problem"])
+        refused = bad.where(~F.expr(_INCOMPLETE)).drop("problem")
         run_together(
             self.spark,
             lambda: self._loaded.write(loadable, batch_id),
-            lambda: self._rejected.write(rows.rejected(checked, *rows.FILE), batch_id),
-            lambda: held.write(early, batch_id),
+            lambda: self._rejected.write(rows.with_paths(refused, headers), batch_id),
+            lambda: held.add(bad.where(_INCOMPLETE).select("file_id", "line_no", "line"), batch_id),
         )
 
     def _mentioned_headers(self, lines: DataFrame, batch_id: int) -> Staged:
@@ -71,17 +71,17 @@ class ExportStream:
         preambles = self._lines("preambles")
         mentioned, _ = run_together(
             self.spark,
-            lambda: stage(lines.groupBy("file_id").agg(F.bool_or(is_preamble()).alias("got_preamble"))),
-            lambda: preambles.write(lines.where(is_preamble()), batch_id),
+            lambda: stage_file_ids(lines.groupBy("file_id").agg(F.bool_or(is_preamble()).alias("got_preamble"))),
+            lambda: preambles.add(lines.where(is_preamble()), batch_id),
         )
         files = lookup_join(self.files, mentioned, ["file_id"])
-        known = lookup_join(preambles.read(before=batch_id + 1), mentioned.select("file_id"), ["file_id"])
+        known = preambles.of_files(mentioned, batch_id + 1, ["line_no"])
         completed = (F.col("got_preamble") & ~F.expr(_INCOMPLETE)).alias("completed")
-        headers = Exports(files, known).headers().select(*rows.FILE_CONTEXT, completed)
+        headers = Exports(files, known).headers().select(*rows.FILE_CONTEXT, "path", completed)
         return stage(headers, completed=F.count_if("completed"))
 
-    def _lines(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/{name}", SCHEMAS["export_lines"])
+    def _lines(self, name: str) -> BatchHistory:
+        return BatchHistory(self.spark, f"{self.root}/{name}", SCHEMAS["export_lines"])
 
     @property
     def _loaded(self) -> BatchTable:

@@ -34,7 +34,7 @@ class ObjectStream:
         return self._verdicts.read()
 
     def _convert(self, objects: DataFrame, batch_id: int) -> None:
-        parsed = ParsedObjects(use_all_cores(objects))
+        parsed = ParsedObjects.from_rows(use_all_cores(objects))
         summary = parsed.summary.rows
         outputs = summary.where("verdict = 'ok'").withColumns(
             {

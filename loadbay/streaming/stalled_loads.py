@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.times import minute_number, seconds_between
 from loadbay.plans.evaluation import run_together
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import checkpoint, stage
-from loadbay.sinks.batch_table import BatchTable
+from loadbay.plans.staging import checkpoint
+from loadbay.sinks.batch_history import BatchHistory, stage_file_ids
 from loadbay.streaming.runner import start_stream
 
 END_OUTCOMES = ("committed", "failed")
@@ -32,21 +32,21 @@ class StalledLoads:
 
     def read(self) -> DataFrame:
         """The open alerts: entry_id, file_id, started_at, and ended_at if the end came late."""
-        return self._open_alerts(None)
+        return self._alerts.read().where("is_open").drop("is_open")
 
     def _update(self, entries: DataFrame, batch_id: int) -> None:
         new_ends = entries.where(F.col("outcome").isin(*END_OUTCOMES)).select("file_id", "logged_at")
         mentioned, _ = run_together(
             self.spark,
-            lambda: stage(entries.select("file_id").distinct()),
-            lambda: self._ends.write(new_ends.distinct(), batch_id),
+            lambda: stage_file_ids(entries.select("file_id").distinct()),
+            lambda: self._ends.add(new_ends.distinct(), batch_id),
         )
-        ends = lookup_join(self._ends.read(before=batch_id + 1), mentioned, ["file_id"], spread_by=["logged_at"])
+        ends = self._ends.of_files(mentioned, batch_id + 1, ["logged_at"])
         # An answered start stays answered, so only new starts and open alerts are judged.
         new_starts = entries.where(F.col("outcome") == "started").select(
             "entry_id", "file_id", F.col("logged_at").alias("started_at"), F.lit(False).alias("was_open")
         )
-        alerts = lookup_join(self._open_alerts(batch_id), mentioned, ["file_id"], spread_by=["entry_id"])
+        alerts = self._alerts.of_files(mentioned, batch_id, ["entry_id"]).where("is_open")
         starts = checkpoint(
             new_starts.union(alerts.select("entry_id", "file_id", "started_at", F.lit(True)))
             .groupBy("entry_id", "file_id", "started_at")
@@ -58,22 +58,19 @@ class StalledLoads:
             .withColumn("is_open", F.isnull("ended_at") | (waited > self.limit_seconds))
             .where("is_open OR was_open")
         )
-        self._alerts.write(changes.drop("was_open"), batch_id)
-
-    def _open_alerts(self, before: int | None) -> DataFrame:
-        return self._alerts.latest(["entry_id"], before).where("is_open").drop("is_open")
+        self._alerts.add(changes.drop("was_open"), batch_id)
 
     @property
-    def _ends(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/ends", "file_id bigint, logged_at timestamp_ntz")
+    def _ends(self) -> BatchHistory:
+        return BatchHistory(self.spark, f"{self.root}/ends", "file_id bigint, logged_at timestamp_ntz")
 
     @property
-    def _alerts(self) -> BatchTable:
+    def _alerts(self) -> BatchHistory:
         columns = (
             "entry_id bigint, file_id bigint, started_at timestamp_ntz, "
             "ended_at timestamp_ntz, is_open boolean"
         )
-        return BatchTable(self.spark, f"{self.root}/alerts", columns)
+        return BatchHistory(self.spark, f"{self.root}/alerts", columns, ["entry_id"])
 
 
 def with_next_end(starts: DataFrame, ends: DataFrame) -> DataFrame:

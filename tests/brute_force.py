@@ -1,4 +1,4 @@
-"""The export and archive formats in plain Python, to check results that SQL can't state."""
+"""The export and archive formats without Spark, to check results that SQL can't state."""
 
 import io
 import math
@@ -64,14 +64,14 @@ class ExportFile:
                 return cls(names, [KINDS[name] for name in types], body)
         return cls(None, None, body)
 
-    def well_formed(self, backslash: str = "") -> list[list[str | None]]:
-        split = [line.replace("\\", backslash).split(",") for line in self.body]
+    def well_formed(self, backslash: str = "", characters: str = "\\") -> list[list[str | None]]:
+        split = [line.translate(dict.fromkeys(map(ord, characters), backslash)).split(",") for line in self.body]
         fitting = [fields for fields in split if self.names and len(fields) == len(self.names)]
         return [[None if field == "None" else field for field in fields] for fields in fitting]
 
-    def load_into(self, target: "ExportFile", backslash: str = "") -> list[dict]:
+    def load_into(self, target: "ExportFile", backslash: str = "", characters: str = "\\") -> list[dict]:
         rows = []
-        for fields in self.well_formed(backslash):
+        for fields in self.well_formed(backslash, characters):
             padding = ["" if kind == "string" else None for kind in target.kinds[len(fields) :]]
             try:
                 typed = zip(fields + padding, target.kinds, strict=True)

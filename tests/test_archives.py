@@ -68,24 +68,35 @@ def test_unpack_writes_safe_members_and_nothing_else(spark, data_dir, tmp_path):
         size = len(data) if safe else None
         expected_rows.append(
             {"archive_id": archive_id, "member_name": name, "written": safe, "out_path": path, "size_bytes": size}
+            | {"reason": None if safe else "unsafe_name"}
         )
         if safe:
             expected_files[f"deep/root/{path}"] = data
     source, unreadable = read_table(spark, data_dir, "export_archives"), ParquetTable(spark, str(tmp_path / "bad"))
+    refused = ParquetTable(spark, str(tmp_path / "refused"))
     for _ in range(2):
-        assert_same_rows(jobs.unpack(source, str(tmp_path / "out/deep/root"), unreadable), expected_rows)
+        assert_same_rows(jobs.unpack(source, str(tmp_path / "out/deep/root"), unreadable, refused), expected_rows)
         assert read_files(tmp_path / "out") == expected_files
     reported = {row.archive_id for row in unreadable.read().collect()}
     assert reported == {archive_id for archive_id, members in unzipped(data_dir).items() if members is None}
 
 
-def test_unpack_passes_over_names_that_no_file_system_can_hold(spark, tmp_path):
-    content = archive(("a", "file"), ("a/b", "below a file"), ("x" * 300, "long"), ("", "nameless"), (".", "dot"))
-    source = frame(spark, [(1, "link", at(), content)], "export_archives")
-    unpacked = jobs.unpack(source, str(tmp_path / "out"), ParquetTable(spark, str(tmp_path / "bad")))
-    assert [row.member_name for row in unpacked.where("written").collect()] == ["a"]
-    assert unpacked.count() == 5
-    assert read_files(tmp_path / "out") == {"1/a": b"file"}
+def test_unpack_refuses_names_that_share_a_path_or_name_no_file(spark, tmp_path):
+    written = {"./a": "1/a", "b": "1/b", "d//x": "1/d/x", "e/f/g": "1/e/f/g"}
+    reasons = {
+        **dict.fromkeys(["a", "b/c", "d/x"], "path_taken"),
+        **dict.fromkeys(["", ".", "h/.", "nul\0byte"], "unsafe_name"),
+        "é" * 128: "name_too_long",
+    }
+    names = [*reasons, *written]
+    content = archive(*((name.replace("\0", "?"), f"in {name}") for name in names), compression=0)
+    source = frame(spark, [(1, "link", at(), content.replace(b"nul?", b"nul\0"))], "export_archives")
+    unreadable, refused = (ParquetTable(spark, str(tmp_path / name)) for name in ("bad", "refused"))
+    unpacked = jobs.unpack(source, str(tmp_path / "out"), unreadable, refused).where("written").collect()
+    assert {row.out_path: row.size_bytes for row in unpacked} == {f"1/{name}": len(name) + 3 for name in written}
+    assert read_files(tmp_path / "out") == {path: f"in {name}".encode() for name, path in written.items()}
+    assert {row.member_name: row.reason for row in refused.read().collect()} == reasons
+    assert jobs.refusals(["e/f", "e/./f/g"]) == {"e/f": "path_taken"}
 
 
 def test_load_under_the_first_sound_header(spark, data_dir):

@@ -1,6 +1,7 @@
 import json
 
 from loadbay.cli import main
+from loadbay.sinks.database import DatabaseTable, embedded_database
 from loadbay.sinks.table_set import TableSet
 from tests.build import archive, export, write_files
 
@@ -40,6 +41,11 @@ def test_extract_and_load(spark, tmp_path):
     tables = TableSet(spark, f"{tmp_path}/out")
     assert (tables.catalog().count(), tables.read("run_7").collect()) == (1, [("m1", 1)])
 
+    url = embedded_database(spark, str(tmp_path / "derby"))
+    command = ["extract-into", f"{tmp_path}/replies.jsonl", f"{tmp_path}/in", "parts", f"{tmp_path}/work"]
+    assert main([*command, "--jdbc-url", url, "--jdbc-option", "user=loader", "--clean", "m"], spark) == 0
+    assert DatabaseTable(spark, url, "parts", properties={"user": "loader"}).read().collect() == [("1", 1)]
+
 
 def test_query(spark, sample_dir, tmp_path):
     assert main(["query", "exports.column_ddl", sample_dir, "--output", f"{tmp_path}/ddl"], spark) == 0

@@ -4,13 +4,17 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadbay.errors import RefusedFile, UnknownColumn
 from loadbay.jobs import convert_bucket
 from loadbay.jobs.convert_file import CsvFile, convert_file, convert_object, convert_records
+from loadbay.operators import csv_records
+from loadbay.queries import converter
 from loadbay.sinks.table_set import TableSet
+from loadbay.sources import files
 from loadbay.sources.bucket import with_size
-from tests.build import at, frame, read_files, write_files
+from tests.build import at, frame, read_files, write_files, write_table
 
 EVERY_TYPE = (
     "i,l,big,d,b,dt,ts,z,e,a.b\n"
@@ -152,3 +156,44 @@ def test_replay_leaves_each_target_to_its_owner(spark, tmp_path):
     first = replay(("a.1.csv", "parquet"), ("a.2.csv", "parquet"), ("a.1.csv", "csv"), ("a.2.csv", "csv"))
     assert first == ([(1,)], [(2,)], [2])
     assert replay(("a.1.csv", "csv"), ("a.2.csv", "parquet")) == ([(2,)], [(2,)], [0])
+
+
+@pytest.mark.parametrize(("content", "record"), [("a,a,a_c1\n1,2,3", (1, 2, 3)), ("_c1,\nx,5", ("x", 5))])
+def test_made_up_column_names_never_replace_real_ones(spark, tmp_path, content, record):
+    bucket = write_files(tmp_path / "bucket", {"a.csv": content})
+    assert convert_object(spark, bucket, "a.csv", str(tmp_path), filetype="parquet").read(spark).collect() == [record]
+    requests = frame(spark, [(1, "a.csv", None, "parquet", at())], "convert_requests")
+    convert_bucket.convert_directory(spark, bucket, requests, str(tmp_path / "batch"))
+    assert TableSet(spark, str(tmp_path / "batch")).read("1/out_a").collect() == [record]
+
+
+def test_a_known_type_keeps_text_that_looks_numeric(spark, tmp_path):
+    write_table(tmp_path, "feed_lines", [(1, "ship.note"), (2, " 007 "), (3, "1")])
+    assert sorted(converter.convert_feed_column(spark, str(tmp_path)).collect()) == [(" 007 ",), ("1",)]
+
+
+def test_a_large_file_of_any_name_is_converted_by_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "RANGE_BYTES", 64)
+    records = [(number, "x" * (number % 90 + 1)) for number in range(300)]
+    bucket = write_files(tmp_path / "bucket", {"_x.csv": "\n" * 200 + "n,t\r\n" + "\r\n".join(f"{n},{t}" for n, t in records)})
+    assert CsvFile.read(spark, f"{bucket}/_x.csv").records.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(convert_object(spark, bucket, "_x.csv", str(tmp_path)).read(spark).collect()) == records
+    requests = frame(spark, [(1, "_x.csv", None, "parquet", at())], "convert_requests")
+    report = convert_bucket.convert_directory(spark, bucket, requests, str(tmp_path / "batch")).first()
+    assert (report.row_count, report.preview) == (300, [["0", "x"], ["1", "xx"], ["2", "xxx"]])
+    assert sorted(TableSet(spark, str(tmp_path / "batch")).read(report.table).collect()) == records
+
+
+def test_a_table_in_parts_needs_one_header(spark, tmp_path):
+    directory = write_files(tmp_path, {"1.csv": "n\n1\n\n2", "2.csv": "n\n3.5", "_SUCCESS": ""})
+    parts = CsvFile.read_parts(spark, directory)
+    assert sorted(parts.typed(parts.infer_types()).collect()) == [(1.0,), (2.0,), (3.5,)]
+    with pytest.raises(RefusedFile, match="different_headers"):
+        CsvFile.read_parts(spark, write_files(tmp_path, {"3.csv": "m\n4"}))
+
+
+def test_value_loss_counts_padded_and_merged_texts(spark):
+    content = "n,n,f,t,ok\n7,-0,7,07,1\n07,0,7.0,x,2\n 7 ,,07,7,3"
+    objects = with_size(frame(spark, [("a.csv", at(), content)], "bucket_objects"))
+    found = sorted(tuple(row)[1:] for row in csv_records.value_loss(objects).collect())
+    assert found == [(0, "n", "int", 3, 1, 1), (1, "n", "int", 2, 0, 1), (2, "f", "double", 3, 1, 2)]

@@ -5,9 +5,10 @@ import random
 import pytest
 
 from loadbay.jobs import clean_text
+from loadbay.sinks import text_files
 from loadbay.sources import files
 from loadbay.sources.exports import Exports
-from tests.build import export, exports, read_files, write_files
+from tests.build import export, exports, frame, read_files, write_files
 
 
 def test_the_listing_has_empty_hidden_and_oddly_named_files(spark, tmp_path):
@@ -15,10 +16,12 @@ def test_the_listing_has_empty_hidden_and_oddly_named_files(spark, tmp_path):
     directory = write_files(tmp_path / "a [b] 5%", content)
     listing = files.list_files(spark, directory)
     assert {row.path: row.size_bytes for row in listing.collect()} == {k: len(v.encode()) for k, v in content.items()}
-    assert {row.path: row.content for row in files.with_text(listing, directory).collect()} == content
+    assert {row.path: row.text for row in files.read_chunks(directory, listing).collect()} == {
+        path: text for path, text in content.items() if text
+    }
 
 
-def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, settings):
+def test_line_numbers_do_not_depend_on_ranges(spark, tmp_path, monkeypatch):
     rng = random.Random(3)
     lines = {
         name: [rng.choice(["", "begin table header", "x" * rng.randint(1, 300)]) for _ in range(count)] + ["last"]
@@ -26,11 +29,14 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, settings):
     }
     content = {name: ending.join(texts) for (name, texts), ending in zip(lines.items(), ("\n", "\r\n", "\r"))}
     directory = write_files(tmp_path / "a [b] 5%", {**content, "empty.csv": "", "_SUCCESS": "skipped"})
-    with settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
-        landed = Exports.from_directory(spark, directory)
+    monkeypatch.setattr(files, "RANGE_BYTES", 101)
+    monkeypatch.setattr(files, "_PROBE_BYTES", 7)
+    landed = Exports.from_directory(spark, directory)
     found = landed.lines.join(landed.files, "file_id").select("path", "line_no", "line")
     expected = [(name, number, text) for name, texts in lines.items() for number, text in enumerate(texts, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    first = landed.preambles.join(landed.files, "file_id").select("path", "line_no", "line")
+    assert sorted(map(tuple, first.collect())) == sorted(row for row in expected if row[1] <= 5)
     runs = {row.path: row.run_id for row in landed.files.collect()}
     assert runs == {"lf.csv": 0, "run_7/cr lf+100%.csv": 7, "größe/cr.csv": 0, "empty.csv": 0}
 
@@ -49,3 +55,18 @@ def test_cleaned_text_keeps_the_order_of_a_file_of_many_blocks(spark, tmp_path):
         assert clean_text.save_cleaned_text(source, str(tmp_path / "out")) == 2
     written = sorted(read_files(tmp_path / "out/text").values(), key=len)
     assert written == [b"x\n", "\n".join([*export("n,t", "Int,Text", *body), ""]).replace("\\", "_").encode()]
+
+
+def test_cleaned_text_survives_any_name_and_a_byte_order_mark(spark, tmp_path):
+    lines = {"a.csv.gz": ["\ufeffa", ""], "a.csv._COPYING_": ["b"], "_c/.d": ["c\\"]}
+    clean_text.save_cleaned_text(exports(spark, lines), str(tmp_path))
+    found = sorted(map(tuple, clean_text.read_cleaned_text(spark, str(tmp_path)).collect()))
+    assert found == [("_c/.d", 1, "c_"), ("a.csv._COPYING_", 1, "b"), ("a.csv.gz", 1, "\ufeffa"), ("a.csv.gz", 2, "")]
+
+
+def test_blocks_of_long_lines_are_cut_by_size(spark, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 2500)
+    lines = [(1, number, str(number) * 1000) for number in range(1, 10)]
+    blocks = sorted(text_files.join_lines(frame(spark, lines, "export_lines"), "file_id").collect())
+    assert max(len(row.text) for row in blocks) < 3500
+    assert "\n".join(row.text for row in blocks) == "\n".join(line for *_, line in lines)

@@ -1,4 +1,4 @@
-"""The list helpers against Python's own lists, dicts and JSON."""
+"""The list helpers against built-in lists, dicts and JSON."""
 
 import json
 
@@ -18,7 +18,7 @@ cases = st.lists(st.tuples(items, positions, st.none() | positions, st.none() |
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(cases)
-def test_helpers_agree_with_python(spark, rows):
+def test_helpers_agree_with_built_in_lists(spark, rows):
     xs, i = F.col("xs"), F.col("i")
     enumerated = F.transform(xs, lambda x, n: F.struct(x.alias("x"), n.alias("n")))
     found = frame(spark, rows, "xs array<string>, i int, lo int, hi int").select(
@@ -87,7 +87,7 @@ def test_scalar_expressions(spark, data_dir):
     assert_same_rows(quotes.scalar_exprs(spark, data_dir), expected)
 
 
-def test_mixed_lists_report_python_types(spark, data_dir):
+def test_mixed_lists_report_their_types(spark, data_dir):
     def refuse(constant):
         raise ValueError(constant)
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import storage
 from loadbay.errors import CountMismatch, NoSoundHeader, RejectedLines
 from loadbay.functions.values import DECLARED_TYPES
 from loadbay.jobs import load, merge
@@ -91,11 +92,13 @@ def test_every_type_and_odd_name_reaches_the_target(spark, target, quarantine):
     load.rebuild_table(exports(spark, {"a.csv": export(names, types, line)}), target, quarantine)
     assert target.read().columns == names.lower().split(",")
     price, day, moment = Decimal("12345678901234567890.5"), date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)
-    assert rows_of(target) == [(-(2**63), 1.25, price, True, "x" * 40_000, day, moment, 7)]
+    [found] = rows_of(target)
+    assert (*found[:2], Decimal(found[2]), *found[3:]) == (-(2**63), 1.25, price, True, "x" * 40_000, day, moment, 7)
 
 
 def test_a_directory_is_loaded_and_left_unchanged(spark, tmp_path, parquet, quarantine):
-    content = {"a.csv": "\n".join(WIDE).encode() + b"\n", "sub/b.csv": "\r\n".join(NARROW).encode()}
+    content = {"a.csv": "\n".join(WIDE).encode() + b"\n", "_old/_b.csv": "\r\n".join(NARROW).encode()}
+    content |= {"_SUCCESS": b"", ".a.csv.crc": b"1\n2\n3\n4\n5\n6"}
     directory = write_files(tmp_path / "downloads", content)
     load.load_directory(spark, directory, parquet, quarantine, strict=True)
     assert rows_of(parquet) == sorted(LOADED, key=repr)
@@ -128,6 +131,58 @@ def test_lines_are_typed_in_the_jvm_and_not_shuffled_by_file(spark, sample_dir):
     assert not any(step in plan for step in ("Python", "Arrow", "hashpartitioning"))
 
 
+def test_without_broadcasts_the_lines_are_shuffled_and_checked_once(spark, parquet, quarantine, no_broadcasts):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    spark.sparkContext.setJobDescription("one load")
+    try:
+        load.rebuild_table(exports(spark, {"a.csv": WIDE, "b.csv": NARROW, "c.csv": FLAWED}), parquet, quarantine)
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    listeners.waitUntilEmpty()
+    recent = executions.executionsList().takeRight(30)
+    plans = [e.physicalPlanDescription() for e in map(recent.apply, range(recent.size())) if e.description() == "one load"]
+    assert sum("split(replace(line" in plan for plan in plans) == 1
+    assert rows_of(parquet) == sorted(LOADED, key=repr)
+    assert [(row.path, row.reason) for row in quarantine.read().orderBy("line_no").collect()] == [
+        ("c.csv", "bad_value"),
+        ("c.csv", "field_count"),
+    ]
+
+
+def test_callers_choose_the_characters_to_clean(spark, parquet, quarantine):
+    load.rebuild_table(exports(spark, {"a.csv": export("n,t", "Int,Text", "$1^0,a\\*b")}), parquet, quarantine, characters="$^*")
+    assert rows_of(parquet) == [(10, "a\\b")]
+
+
+def test_a_failing_replacement_leaves_the_old_rows(spark, target):
+    target.replace(spark.range(3))
+    with pytest.raises(Exception, match="made to fail"):
+        target.replace(spark.range(1).select(F.raise_error("made to fail").cast("long").alias("id")))
+    assert rows_of(target) == [(0,), (1,), (2,)]
+
+
+def test_a_stop_between_the_renames_leaves_a_readable_table(spark, parquet, monkeypatch):
+    def stop_at_the_second(session, source, destination, rename=storage.rename):
+        if ".incoming-" in source:
+            raise KeyboardInterrupt
+        rename(session, source, destination)
+
+    parquet.replace(spark.range(1))
+    parquet.replace(spark.range(2))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "rename", stop_at_the_second)
+        parquet.replace(spark.range(3))
+    assert parquet.read().count() == 2
+    assert parquet.replace(spark.range(4)) == parquet.read().count() == 4
+
+
+@pytest.mark.parametrize(("price", "part"), [("1.123456789012345678", "p"), ("12345678901234567890.000000000000000001", "p" * 40_000)], ids=["within", "beyond"])
+def test_values_reach_the_database_whole(spark, derby, quarantine, price, part):
+    load.rebuild_table(exports(spark, {"a.csv": export("partnumber,price", "Text,Decimal", f"{part},{price}")}), derby, quarantine)
+    assert [(found, Decimal(value)) for found, value in rows_of(derby)] == [(part, Decimal(price))]
+
+
 def test_a_search_on_any_lookup_column_skips_data(spark, parquet, no_broadcasts):
     parts = spark.range(700_000).selectExpr(
         "concat('m', id % 500) AS model", "concat('g', id % 7) AS attrgroup", "concat('p', id) AS partnumber"
@@ -181,5 +236,5 @@ def test_merge_is_repeatable_and_a_failure_leaves_the_table(spark, parquet, quar
         assert rows_of(parquet) == expected
     assert [row.reason for row in quarantine.read().collect()] == ["no_key"]
     with pytest.raises(Exception, match="made to fail"):
-        parquet.swap_in(parquet.read().withColumn("label", F.raise_error("made to fail").cast("string")))
+        parquet.replace(parquet.read().withColumn("label", F.raise_error("made to fail").cast("string")))
     assert rows_of(parquet) == expected

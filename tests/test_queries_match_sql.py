@@ -34,6 +34,7 @@ STATEMENTS = [
     (converter.bucket_manifest, converter_sql.MANIFEST),
     (converter.bucket_folder_totals, converter_sql.FOLDER_TOTALS),
     (converter.csv_schema_inference, converter_sql.INFERRED_COLUMNS),
+    (converter.conversion_value_loss, converter_sql.LOSSY_COLUMNS),
     (converter.csv_preview, converter_sql.PREVIEWS),
     (converter.csv_ragged_records, converter_sql.RAGGED_RECORDS),
     (converter.csv_union_by_name, converter_sql.RECORDS_BY_NAME),
@@ -46,6 +47,7 @@ STATEMENTS = [
     (loaders.append_exports, loaders_sql.ROWS_AFTER_APPEND),
     (loaders.upsert_exports, loaders_sql.MERGED_TABLE),
     (loaders.extract_and_load, loaders_sql.RUN_LOADS),
+    (loaders.extract_into_target, loaders_sql.TABLE_OF_NEWEST_EXPORTS),
     (loaders.load_exports_file_commits, loaders_sql.FILE_COMMITS),
     (loaders.publish_last_good_exports, loaders_sql.PUBLISHED_FILES),
     (loaders.cleaned_text_sink, loaders_sql.CLEANED_TEXT),

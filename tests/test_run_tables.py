@@ -30,7 +30,8 @@ def test_each_ready_run_gets_a_table_with_its_own_columns(spark, awkward_dir, tm
     report = runs.extract_and_load(replies, source, str(tmp_path)).collect()
     tables = TableSet(spark, str(tmp_path))
     loaded = [row.run_id for row in report if row.column_names]
-    assert sorted(row.table for row in tables.catalog().collect()) == sorted(f"run_{n}" for n in loaded)
+    assert values(tables.catalog().dropna(subset="names")) == sorted(f"run_{n}" for n in loaded)
+    assert values(tables.catalog()) == sorted(f"run_{row.run_id}" for row in report if row.ready)
     assert values(spark.read.parquet(f"{tmp_path}/downloads")) == sorted(row.run_id for row in report if row.ready)
     files = listed_files(awkward_dir)
     for run_id in loaded:
@@ -59,6 +60,18 @@ def test_a_bad_file_stops_only_its_run_and_a_rerun_replaces_the_rows(spark, tmp_
     assert sorted(map(tuple, stopped.collect())) == [("run_1/b", 7), ("run_3/a", 7)]
     runs.commit_files(exports(spark, {"run_1/a": numbers("14")}), str(tmp_path))
     assert [values(tables.read(f"run_{n}")) for n in (1, 2)] == [[14], [12]]
+    runs.commit_files(exports(spark, {"run_1/a": export("n", "Broken", "15")}), str(tmp_path))
+    assert [values(tables.read(f"run_{n}")) for n in (1, 2)] == [[], [12]]
+
+
+def test_long_rows_go_to_parts_of_fewer_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "PART_ROWS", 2000)
+    body = [f"{number:03d}" * (30_000 if number % 2 else 1) for number in range(200)]
+    runs.commit_files(exports(spark, {"run_1/a": export("t", "Text", *body)}), str(tmp_path))
+    table = TableSet(spark, str(tmp_path)).read("run_1")
+    assert values(table) == body
+    sizes = values(table.groupBy(F.input_file_name()).agg(F.sum(F.length("t")).alias("size")).select("size"))
+    assert sizes[0] == 300 and sizes[-1] < 2000 * table_set.PART_ROW_BYTES
 
 
 def test_a_bad_delivery_leaves_the_published_rows(spark, tmp_path):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadbay.queries import streams, streams_sql
+from loadbay.sinks.batch_history import BatchHistory, stage_file_ids
 from loadbay.sinks.batch_table import BatchTable
 from loadbay.sources.tables import ATTRIBUTE_COLUMNS, read_table, stream_table
 from loadbay.streaming.archives import ArchiveStream
@@ -104,3 +105,13 @@ def test_archives_are_loaded_once(spark, feed, root, awkward_dir):
         if first := state.schema_member:
             expected = [row for file in files.values() for row in file.load_into(files[first], "_")]
             assert_same_rows(job.tables.read(f"archive_{download['archive_id']}"), expected)
+
+
+def test_a_late_batch_reads_few_folders_of_its_history(spark, tmp_path):
+    history = BatchHistory(spark, str(tmp_path), "file_id bigint, entry_id bigint, value bigint", ["entry_id"])
+    for batch_id in [*range(11), 10]:
+        history.add(spark.sql(f"SELECT {batch_id % 3}L AS file_id, {batch_id % 6}L AS entry_id, {batch_id}L AS value"), batch_id)
+    assert sorted(row.value for row in history.read().collect()) == [5, 6, 7, 8, 9, 10]
+    found = history.of_files(stage_file_ids(spark.sql("SELECT 1L AS file_id")), 10, ["entry_id"])
+    assert sorted(row.value for row in found.collect()) == [4, 7]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"through=7", "through=9"}

@@ -1,4 +1,4 @@
-"""The patterns of valid values against Python's own parsers."""
+"""The patterns of valid values against the standard library's parsers."""
 
 import re
 import sys
@@ -56,7 +56,7 @@ def test_doubles_are_finite(number):
     assert_agrees(str(number), "double")
 
 
-def test_spark_reads_what_python_reads(spark):
+def test_spark_reads_what_the_standard_parsers_read(spark):
     texts = [text for table in (awkward.VALID, awkward.INVALID) for found in table.values() for text in found]
     texts += ["9223372036854775807", "-9223372036854775808", "9" * 20, "1" + "0" * 20, "0" * 50 + "1", "1\n"]
     values = (parse_value(F.col("text"), spark_type) for spark_type in TYPES.values())
