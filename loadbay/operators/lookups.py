@@ -14,9 +14,8 @@ from loadbay.plans.staging import stage
 
 NO_OFFSET = -1
 
-# A top-k brings k rows from every task into one. Pages that would bring more than this are
-# taken from a full sort by ranges instead.
-TOP_ROWS = 2_000_000
+# About this many sampled rows lie within the pages' depth; the bound is taken half as far again.
+_SAMPLED_ROWS = 200
 
 
 class Page(NamedTuple):
@@ -73,19 +72,29 @@ def fetch_pages(table: DataFrame, order: Sequence[str], pages: Sequence[Page]) -
     """The ``order`` columns of the rows on each page, with page_offset and row_no from 1."""
     if any(page.limit < 0 or page.offset < NO_OFFSET for page in pages):
         raise ValueError(f"limits must not be negative, nor offsets below {NO_OFFSET}: {pages}")
-    rows = table.select(*order)
-    depth = max(page.skipped + page.limit for page in pages)
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if depth * cores <= TOP_ROWS:
-        top = rows.coalesce(cores).orderBy(*order).limit(depth)
-        numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        # Copies of one row would all fall in one range; the partition they come from splits them.
-        spread = rows.withColumn("__origin", F.spark_partition_id())
-        numbered = number_rows(spread, [*order, "__origin"], "row_no")
+    leading = _leading_rows(table.select(*order), max(page.skipped + page.limit for page in pages))
+    # Copies of one row would all fall in one range; the partition they come from splits them.
+    numbered = number_rows(leading.withColumn("__origin", F.spark_partition_id()), [*order, "__origin"], "row_no")
     offsets = [
         F.when(F.col("row_no").between(page.skipped + 1, page.skipped + page.limit), page.offset)
         for page in pages
     ]
     page_offset = F.explode(F.array_compact(F.array(*offsets))).alias("page_offset")
     return numbered.select(page_offset, "row_no", *order)
+
+
+def _leading_rows(rows: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` rows in the order of their columns and some more, without sorting the table.
+
+    A sample only proposes the bounding key. The rows up to it are counted, and in the rare case
+    that they are too few, a sparser sample proposes a further one.
+    """
+    key = F.struct(*map(column_named, rows.columns))
+    rank, share = _SAMPLED_ROWS * 3 // 2, min(1.0, _SAMPLED_ROWS / max(depth, 1))
+    while len(least := rows.sample(share, seed=0).orderBy(key).take(rank)) == rank:
+        bound = F.struct(*(F.lit(value).cast(c.dataType).alias(c.name) for value, c in zip(least[-1], rows.schema)))
+        leading = stage(rows.where(key <= bound))
+        if leading.count >= depth:
+            return leading.rows
+        share /= 2
+    return rows

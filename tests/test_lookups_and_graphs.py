@@ -9,13 +9,18 @@ from tests.build import frame
 from tests.compare import assert_same_rows
 
 
-def test_deep_pages_equal_shallow_ones(spark, monkeypatch, no_broadcasts):
+@pytest.mark.parametrize("sampled", [2, 200])
+def test_pages_equal_slices_of_the_sorted_table(spark, monkeypatch, no_broadcasts, sampled):
+    monkeypatch.setattr(lookups, "_SAMPLED_ROWS", sampled)
     table = spark.range(1000).selectExpr("CASE WHEN id % 3 > 0 THEN id % 50 END AS n")
-    pages = [Page(5), Page(5, 0), Page(10, 330), Page(50, 980), Page(5, 2000), Page(0)]
-    shallow = lookups.fetch_pages(table, ["n"], pages)
-    assert shallow.count() == 40
-    monkeypatch.setattr(lookups, "TOP_ROWS", 10)
-    assert_same_rows(lookups.fetch_pages(table, ["n"], pages), shallow)
+    ordered = [None] * 334 + sorted(n % 50 for n in range(1000) if n % 3)
+    for pages in ([Page(5), Page(5, 0), Page(10, 330), Page(0)], [Page(50, 400)], [Page(50, 980), Page(5, 2000)]):
+        expected = [
+            {"page_offset": page.offset, "row_no": place + 1, "n": ordered[place]}
+            for page in pages
+            for place in range(1000)[page.skipped : page.skipped + page.limit]
+        ]
+        assert_same_rows(lookups.fetch_pages(table, ["n"], pages), expected)
     with pytest.raises(ValueError):
         lookups.fetch_pages(table, ["n"], [Page(5, -2)])
 
