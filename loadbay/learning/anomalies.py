@@ -3,8 +3,8 @@
 Each export is reduced to measures: its size and, per column, its shares of nulls and empty
 fields, the level of its values and their mix. A measure is compared with its median over the
 table's previous exports, in units of what chance alone would explain at that size. How far a
-measure normally moves in those units is learned from all tables, so a column that changes
-with every export needs a larger change to stand out than one that never does.
+measure normally moves in those units is learned from all tables on earlier days, so a column that
+changes with every export needs a larger change to stand out than one that never does.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,27 +37,45 @@ _TYPICAL_WEIGHT = 5
 # However steady a measure is, it is granted this share of what chance would explain.
 _LEAST_SPREAD = 0.6
 
+# Spreads are learned from this many earlier days. A measure that was seldom seen gets a wide one.
+LEARNING_DAYS = 28
+_ENOUGH_DEVIATIONS = 20
+_UNKNOWN_SPREAD = 1.5
+
 _VERSIONS_PER_BLOCK = 1000
 _NUMERIC_TYPES = ("int", "bigint", "double", "decimal(38,18)")
 _MEASURE = ["column_name", "measure"]
 
 
-def score_exports(exports: Exports, threshold: float = ABNORMAL_SCORE) -> DataFrame:
+def score_exports(
+    exports: Exports, threshold: float = ABNORMAL_SCORE, baseline_exports: int = BASELINE_EXPORTS
+) -> DataFrame:
     """One row per file with a sound header, scored against earlier exports only.
 
     ``measure`` and ``column_name`` say what moved most, from ``usual`` to ``observed``. A
     source table's first export has no baseline, so no score, and is never abnormal.
     """
     files = stage(versions(exports.headers()))
-    baselines = _with_baselines(_measures(exports, files))
+    baselines = _with_baselines(_measures(exports, files), baseline_exports)
     deviations = materialize(_deviations(baselines)).dropna(subset="deviation")
+    return _scores(files, deviations, fit_spreads(deviations), threshold)
+
+
+def fit_spreads(deviations: DataFrame, days: int = LEARNING_DAYS) -> DataFrame:
+    """For each measure and ``day``, how far it normally moved on the ``days`` before that day."""
+    size = F.round(F.abs("deviation"), 1).alias("size")
+    histogram = deviations.groupBy(*_MEASURE, "day", size).count()
+    applies_on = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days)))
     # Nine tenths of a normal distribution lie within 1.645 standard deviations.
-    usual_spread = F.percentile_approx(F.round(F.abs("deviation"), 1), 0.9) / 1.645
-    spread = F.greatest(usual_spread, F.lit(_LEAST_SPREAD)).alias("spread")
-    spreads = deviations.groupBy(*_MEASURE).agg(spread)
-    score = F.round(F.abs("deviation") / F.col("spread"), 3).alias("score")
+    usual = F.percentile("size", 0.9, F.col("count")) / 1.645
+    least = F.when(F.sum("count") < _ENOUGH_DEVIATIONS, _UNKNOWN_SPREAD).otherwise(_LEAST_SPREAD)
+    return histogram.withColumn("day", applies_on).groupBy(*_MEASURE, "day").agg(F.greatest(usual, least).alias("spread"))
+
+
+def _scores(files: Staged, deviations: DataFrame, spreads: DataFrame, threshold: float) -> DataFrame:
+    score = F.round(F.abs("deviation") / F.coalesce("spread", F.lit(_UNKNOWN_SPREAD)), 3).alias("score")
     worst = (
-        lookup_join(deviations, spreads, _MEASURE, spread_by=["file_id"])
+        lookup_join(deviations, spreads, [*_MEASURE, "day"], "left", spread_by=["file_id"])
         .groupBy("file_id")
         .agg(
             F.max("baseline_exports").alias("baseline_exports"),
@@ -123,12 +141,12 @@ def _measures(exports: Exports, files: Staged) -> DataFrame:
     measured = F.array(F.when(F.coalesce("col_no", F.lit(0)) == 0, of_file), of_column)
     return (
         files.rows.join(columns, "file_id", "left")
-        .select("file_id", "source_table", "version", F.inline(measured))
+        .select("file_id", "source_table", "version", F.to_date("modified_at").alias("day"), F.inline(measured))
         .dropna(subset="column_name")
     )
 
 
-def _with_baselines(measures: DataFrame) -> DataFrame:
+def _with_baselines(measures: DataFrame, baseline_exports: int) -> DataFrame:
     """One row per measure: ``observed``, and ``earlier`` from the table's preceding versions.
 
     Windows cover a block of versions each, and the last few of a block are lent to the next,
@@ -136,20 +154,21 @@ def _with_baselines(measures: DataFrame) -> DataFrame:
     """
     version = F.col("version")
     own_block = F.floor(version / _VERSIONS_PER_BLOCK)
-    blocks = F.sequence(own_block, F.floor((version + BASELINE_EXPORTS) / _VERSIONS_PER_BLOCK))
+    blocks = F.sequence(own_block, F.floor((version + baseline_exports) / _VERSIONS_PER_BLOCK))
     preceding = (
         Window.partitionBy("source_table", "column_name", "block")
         .orderBy(version)
-        .rangeBetween(-BASELINE_EXPORTS, -1)
+        .rangeBetween(-baseline_exports, -1)
     )
     same_measure = F.transform("history", lambda past: past[F.col("place")])
     return (
         measures.withColumn("block", F.explode(blocks))
         .withColumn("history", F.collect_list("measures").over(preceding))
         .where((F.col("block") == own_block) & (F.array_size("history") > 0))
-        .select("file_id", "column_name", "history", F.posexplode("measures").alias("place", "now"))
+        .select("file_id", "day", "column_name", "history", F.posexplode("measures").alias("place", "now"))
         .select(
             "file_id",
+            "day",
             "column_name",
             "now.measure",
             "now.samples",
@@ -182,6 +201,7 @@ def _deviations(baselines: DataFrame) -> DataFrame:
     )
     return baselines.select(
         "file_id",
+        "day",
         *_MEASURE,
         count.alias("baseline_exports"),
         observed,

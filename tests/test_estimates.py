@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,11 +145,20 @@ def test_planted_anomalies_are_flagged_and_ordinary_drift_is_not(spark):
     files |= {f"4/table{t}.csv": delivery(**change) for t, change in enumerate(planted.values())}
     files |= {"5/table0.csv": delivery(), "5/table9.csv": delivery(rows=0), "0/broken.csv": ["x"]}
     paths = dict(enumerate(files, 1))
-    scores = {paths[row.file_id]: row for row in score_exports(exports(spark, files)).collect()}
+
+    def scored(delivered):
+        source = exports(spark, delivered)
+        nightly = F.expr("modified_at + make_dt_interval(CAST(substring_index(path, '/', 1) AS int))")
+        source = replace(source, files=source.files.withColumn("modified_at", nightly))
+        return {paths.get(row.file_id): row for row in score_exports(source).collect()}
+
+    scores = scored(files)
     flagged = {path: row.measure.rstrip("_0123") for path, row in scores.items() if row.is_abnormal}
     assert flagged == {"5/table9.csv": "rows", **{f"4/table{t}.csv": name for t, name in enumerate(planted)}}
     assert (scores["0/table0.csv"].score, scores["5/table0.csv"].baseline_exports) == (None, 5)
     assert set(scores) == set(files) - {"0/broken.csv"}
+    later = scored(files | {f"6/table{t}.csv": delivery(rows=5, nulls=0.9, price=1) for t in range(20)})
+    assert {path: later[path] for path in scores} == scores
 
 
 def test_every_sound_export_is_scored(spark, data_dir):
