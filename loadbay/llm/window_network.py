@@ -9,7 +9,8 @@ import numpy as np
 class WindowNetwork:
     """Embeds ``reach`` symbols on each side, joins them in one ReLU layer, and ends in a softmax.
 
-    The parameters are one flat float32 vector, so that they are easy to ship and to average.
+    The first hidden unit is always 1 and so carries the output's bias. The parameters are one flat
+    float32 vector, which is easy to ship and to average.
     """
 
     symbols: int
@@ -18,20 +19,14 @@ class WindowNetwork:
     embedding: int = 8
     hidden: int = 32
 
-    @property
-    def _shapes(self) -> list[tuple[int, ...]]:
-        joined = 2 * self.reach * self.embedding
-        hidden, classes = self.hidden, self.classes
-        return [(self.symbols, self.embedding), (hidden, joined), (hidden, 1), (classes, hidden), (classes, 1)]
-
     def initial(self, class_shares: np.ndarray) -> np.ndarray:
         """Random features that start out predicting every class by its share."""
         random = np.random.default_rng(0)
-        parameters = np.zeros(sum(np.prod(shape) for shape in self._shapes), np.float32)
-        embeddings, inner, _, _, bias = self._layers(parameters)
+        parameters = np.zeros(self.symbols * self.embedding + self.hidden * (self._joined + self.classes), np.float32)
+        embeddings, inner, outer = self._layers(parameters)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-        inner[:] = random.normal(0, (2 / inner.shape[1]) ** 0.5, inner.shape)
-        bias[:, 0] = np.log(class_shares)
+        inner[:] = random.normal(0, (2 / self._joined) ** 0.5, inner.shape)
+        outer[:, 0] = np.log(class_shares)
         return parameters
 
     def contexts(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -46,31 +41,42 @@ class WindowNetwork:
 
     def gradient(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """That of the mean negative log-probability."""
-        _, inner, _, outer, _ = self._layers(parameters)
+        _, inner, outer = self._layers(parameters)
         joined, hidden, error = self._forward(parameters, contexts)
         np.exp(error, out=error)
         error *= 1 / error.sum(axis=0)
         error[targets, np.arange(len(targets))] -= 1
-        hidden_error = (outer.T @ error) * (hidden > 0)
-        by_dimension = (hidden_error.T @ inner).reshape(-1, self.embedding).T
-        symbols = contexts.ravel().astype(np.intp)
-        embeddings = np.stack([np.bincount(symbols, errors, self.symbols) for errors in by_dimension], axis=1)
-        parts = (embeddings, hidden_error @ joined, hidden_error.sum(axis=1), error @ hidden.T, error.sum(axis=1))
+        hidden_error = outer.T @ error
+        hidden_error *= hidden > 0
+        hidden_error[0] = 0
+        by_dimension = (inner.T @ hidden_error).reshape(2 * self.reach, self.embedding, -1)
+        symbols = contexts.T.astype(np.intp).ravel()
+        embeddings = [np.bincount(symbols, by_dimension[:, d].ravel(), self.symbols) for d in range(self.embedding)]
+        parts = (np.transpose(embeddings), hidden_error @ joined, error @ hidden.T)
         return np.concatenate([part.ravel() for part in parts], dtype=parameters.dtype) / len(targets)
 
     def _forward(self, parameters: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens run along the second axis of the layers, where numpy's reductions are fastest."""
-        embeddings, inner, inner_bias, outer, outer_bias = self._layers(parameters)
+        embeddings, inner, outer = self._layers(parameters)
         joined = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(inner @ joined.T + inner_bias, 0)
+        hidden = inner @ joined.T
+        hidden *= hidden > 0
+        hidden[0] = 1
         logits = outer @ hidden
-        logits += outer_bias
         logits -= logits.max(axis=0)
         return joined, hidden, logits
 
-    def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([np.prod(shape) for shape in self._shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(parameters, ends[:-1]), self._shapes)]
+    @property
+    def _joined(self) -> int:
+        return 2 * self.reach * self.embedding
+
+    def _layers(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inner_at, outer_at = self.symbols * self.embedding, -self.classes * self.hidden
+        return (
+            parameters[:inner_at].reshape(self.symbols, -1),
+            parameters[inner_at:outer_at].reshape(self.hidden, -1),
+            parameters[outer_at:].reshape(self.classes, -1),
+        )
 
 
 class Adam:
