@@ -47,14 +47,18 @@ def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return stored
 
 
-def partitions_for(rows: DataFrame, bytes_each: int) -> int:
-    """Enough partitions for ``bytes_each`` of stored input in each; at least the session's number."""
-    spark = rows.sparkSession
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the sources that ``rows`` are read from, as far as Spark knows it."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size())]
-    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    known = sum(size for size in sizes if size < unknown)
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(known / bytes_each))
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """Enough partitions for ``bytes_each`` of stored input in each; at least the session's number."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(stored_bytes(rows) / bytes_each))
 
 
 @contextmanager

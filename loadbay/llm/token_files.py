@@ -13,32 +13,34 @@ trailer    ``_TRAILER``: index offset, block count, document count, width, magic
 All numbers are little-endian.
 """
 
+import os
 import struct
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadbay import storage
-from loadbay.llm.batches import Words, expand, offsets_of, ranges_within, slices
+from loadbay.llm.batches import Words, offsets_of, ranges_within, slices
 from loadbay.llm.columns import whole_text
-from loadbay.llm.scratch import partitions_for
+from loadbay.llm.scratch import lean_settings, stored_bytes
 
 _MAGIC = b"LBTOKEN1"
 _TRAILER = "<qqqq8s"
 _MANIFEST = "file string, number int, n_documents long, n_tokens long, min_doc_id long, max_doc_id long"
+_ID_LIST = pa.list_(pa.uint32())
 
 _BLOCK_TOKENS = 1 << 18
 _SLICE_BYTES = 4 << 20
 _FILE_INPUT_BYTES = 128 << 20
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 2_000_000
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -127,13 +129,16 @@ def write_token_files(
         yield writer.manifest_row(name, number)
 
     order = ["doc_id", F.xxhash64("text")]
+    # Few large files also let each task reuse more of the words that it has encoded.
+    count = max(spark.sparkContext.defaultParallelism, stored_bytes(docs) // _FILE_INPUT_BYTES)
     files = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-        .repartitionByRange(partitions_for(docs, _FILE_INPUT_BYTES), *order)
+        .repartitionByRange(count, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_file, _MANIFEST)
     )
-    files.write.parquet(f"{root}/manifest")
+    with lean_settings(spark):
+        files.write.parquet(f"{root}/manifest")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -175,40 +180,42 @@ class _Encoder:
     """Turns texts into one run of ids and the number of ids of each text."""
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool):
+        # A task has one core; the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer, self._end_id, self._by_word = tokenizer, end_id, by_word
-        self._known: dict[str, bytes] = {}
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._by_word:
             words = Words.of(texts)
-            ids, sizes = self._encode_cached(words.distinct.to_numpy(zero_copy_only=False).tolist())
-            ids = ids[expand(offsets_of(sizes)[words.codes], sizes[words.codes])]
-            offsets = offsets_of(sizes[words.codes])[words.offsets]
+            encoded, bounds = self._encode_cached(words.distinct).take(words.codes), words.offsets
         else:
-            ids, sizes = _joined(self._encode_each(texts.to_pylist()))
-            offsets = offsets_of(sizes)
-        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
-
-    def _encode_cached(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new)))
-        return _joined(list(map(self._known.__getitem__, words)))
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        found = []
-        for start in range(0, len(texts), 1024):
-            encodings = self._tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
-            found += (array("I", encoding.ids).tobytes() for encoding in encodings)
-        return found
-
-
-def _joined(id_lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, id_lists), np.int64, len(id_lists)) // 4
-    return np.frombuffer(b"".join(id_lists), np.uint32), sizes
+            encoded, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
+        offsets = encoded.offsets.to_numpy()[bounds].astype(np.int64)
+        return np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id), np.diff(offsets) + 1
+
+    def _encode_cached(self, words: pa.Array) -> pa.ListArray:
+        if sum(len(known) for known, _ in self._known) > _CACHED_WORDS:
+            self._known = []
+        all_known = pa.chunked_array([known for known, _ in self._known], words.type)
+        places = pc.index_in(all_known, words).fill_null(-1).to_numpy()
+        found = pa.chunked_array([ids for _, ids in self._known], _ID_LIST).filter(pa.array(places >= 0))
+        seen = places[places >= 0]
+        new = np.setdiff1d(np.arange(len(words)), seen, assume_unique=True)
+        new_words = words.take(new)
+        self._known.append((new_words, self._encode_each(new_words)))
+        return pa.concat_arrays([*found.chunks, self._known[-1][1]]).take(np.argsort(np.concatenate([seen, new])))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        encodings = (
+            encoding
+            for start in range(0, len(strings), 256)
+            for encoding in self._tokenizer.encode_batch_fast(strings[start : start + 256], add_special_tokens=False)
+        )
+        return pa.array([encoding.ids for encoding in encodings], _ID_LIST)
 
 
 class _FileWriter:
