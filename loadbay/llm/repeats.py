@@ -73,8 +73,9 @@ def _with_spans(docs: DataFrame, length: int, max_bucket: int) -> tuple[DataFram
         raise ValueError("length must be positive, and a bucket must hold two stretches")
     key, spans = unused_name(docs, "key"), unused_name(docs, "repeated_spans")
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("data"))
-    covered = _covered(texts, length, max_bucket).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("all"))
-    merged = store(covered.select("key", _merged(F.col("all")).alias("spans"))).toDF(key, spans)
+    of_document = F.collect_set(F.struct("start", "end")).alias("ranges")
+    covered = _covered(texts, length, max_bucket).groupBy("key").agg(of_document)
+    merged = store(covered.select("key", _merged(F.col("ranges")).alias("spans"))).toDF(key, spans)
     marked = docs.withColumn(key, document_key()).join(merged, key, "left").drop(key)
     return marked.withColumn(spans, F.coalesce(spans, F.array())), spans
 

@@ -81,8 +81,8 @@ def fit_url_model(
     labelled: DataFrame,
     buckets: int = 1 << 14,
     max_examples: int = 50_000,
-    penalty: float = 1e-4,
-    steps: int = 400,
+    penalty: float = 1e-5,
+    steps: int = 1000,
 ) -> UrlModel:
     """Fit on the columns ``url`` and ``blocked``, by accelerated gradient descent with an L2 penalty.
 

@@ -15,7 +15,8 @@ def prose(seed, words, syllables=SYLLABLES):
     """Lines of sentences of invented words."""
     chance = random.Random(seed)
     spelled = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)]
-    return "".join(word + chance.choice([" "] * 20 + [", ", ". ", ". ", ".\n"]) for word in spelled).strip(" ,.\n") + "."
+    gaps = [" "] * 20 + [", ", ". ", ". ", ".\n"]
+    return "".join(word + chance.choice(gaps) for word in spelled).strip(" ,.\n") + "."
 
 
 def with_words_replaced(text, count, seed=0):
@@ -52,7 +53,8 @@ def awkward_rows():
 
 
 def sample_rows(folder, table="documents", columns=("doc_id", "text")):
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()]
+    rows = pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def words(text):

@@ -60,7 +60,8 @@ def test_the_filters_lose_no_match(percent):
 def test_awkward_rows_and_items_in_several_blocks(spark, awkward_docs):
     item = prose("passage", 70)
     edited = item[:50].upper() + "\n  " + item[50:200] + item[205:]
-    items = [(1, item), (1, item), (2, edited), (3, None), (4, "one"), (None, prose(5, 80)[:90]), (5, prose("absent", 30))]
+    items = [(1, item), (1, item), (2, edited), (3, None), (4, "one")]
+    items += [(None, prose(5, 80)[:90]), (5, prose("absent", 30))]
     benchmark = spark.createDataFrame(items, ITEMS)
     distance = by_table(normalize(edited), normalize(item))
     found = find_contamination(awkward_docs, benchmark, block_chars=500)

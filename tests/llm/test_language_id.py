@@ -26,9 +26,10 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     probabilities, expected = np.zeros_like(scores), np.zeros_like(transitions)
     for start, size in zip(np.cumsum(sizes) - sizes, sizes):
         paths = list(product(range(3), repeat=size)) if size else []
-        weights = np.exp([scores[range(start, start + size), p].sum() + sum(transitions[s] for s in pairwise(p)) for p in paths])
+        places = range(start, start + size)
+        weights = np.exp([scores[places, p].sum() + sum(transitions[step] for step in pairwise(p)) for p in paths])
         for path, weight in zip(paths, weights / weights.sum()):
-            probabilities[range(start, start + size), path] += weight
+            probabilities[places, path] += weight
             for step in pairwise(path):
                 expected[step] += weight
     found = marginals(scores, sizes, transitions)

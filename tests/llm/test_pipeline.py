@@ -28,7 +28,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         8: f"{prose(8, 60)} {item.upper()}",
         9: None,
     }
-    table = {"doc_id": list(texts), "text": list(texts.values()), "lang": ["en"] * 9, "source": ["s"] * 9, "n_chars": [0] * 9}
+    table = {"doc_id": list(texts), "text": list(texts.values()), "lang": ["en"] * 9, "n_chars": [0] * 9}
     pq.write_table(pa.table(table), tmp_path / "documents.parquet")
     write_benchmark(tmp_path, item)
 

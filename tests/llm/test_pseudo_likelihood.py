@@ -61,7 +61,8 @@ def test_awkward_rows_and_words_beyond_the_vocabulary(awkward_docs):
     model = train_masked_model(awkward_docs, vocabulary_size=100)
     assert model.counts.sum() + model.unlisted.sum() == sum(len(words(text)) for _, text in awkward_rows())
     rows = score_documents(awkward_docs, model).collect()
-    assert Counter((row.doc_id, row.n_tokens) for row in rows) == Counter((i, len(words(text))) for i, text in awkward_rows())
+    expected = Counter((doc_id, len(words(text))) for doc_id, text in awkward_rows())
+    assert Counter((row.doc_id, row.n_tokens) for row in rows) == expected
     for row in rows:
         assert -math.inf < row.log_pseudo_likelihood < 0 if row.n_tokens else row[2:] == (0, None)
 
@@ -73,7 +74,8 @@ def test_empty_table(documents):
 
 
 def test_query_scores_junk_worse(spark, larger_sample_dir):
-    perplexity = {row.doc_id: row.pseudo_perplexity for row in queries.pseudo_likelihood_scores(spark, larger_sample_dir).collect()}
+    rows = queries.pseudo_likelihood_scores(spark, larger_sample_dir).collect()
+    perplexity = {row.doc_id: row.pseudo_perplexity for row in rows}
     labels = sample_rows(larger_sample_dir, "labels", ("doc_id", "quality"))
     junk, good = (np.median([perplexity[doc_id] for doc_id, label in labels if label == wanted]) for wanted in (0, 1))
     assert len(perplexity) == len(sample_rows(larger_sample_dir)) and junk > good

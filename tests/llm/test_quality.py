@@ -34,7 +34,8 @@ def base_statistics(text):
     seen = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
     lines = [line for line in text.split("\n") if words(line)]
-    counts = (len(split), len("".join(split)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated)
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    counts = (len(split), len("".join(split)), symbols, len(lines) - len(set(lines)), repeated)
     return *counts, len(split) < 50 or 100 * repeated > 50 * len(split)
 
 
@@ -53,7 +54,8 @@ def test_base_statistics_of_awkward_and_repetitive_texts(awkward_docs, documents
 
 def test_failing_lines_go_and_so_does_a_document_that_loses_too_much(documents):
     text, menu = prose(0, 100), "Home | News | Sport | Weather"
-    rows = [(1, f"{text}\n\n{text[:90]}."), (2, f"{menu}\n{text}\nAll rights reserved."), (3, f"{text}\n{prose(1, 150).replace(' ', ' | ')}")]
+    links = prose(1, 150).replace(" ", " | ")
+    rows = [(1, f"{text}\n\n{text[:90]}."), (2, f"{menu}\n{text}\nAll rights reserved."), (3, f"{text}\n{links}")]
     cleaned = clean_documents(documents([*rows, (4, None), (5, "Too short.")]).withColumn("n_chars", F.lit(0)))
     assert rows_of(cleaned, *cleaned.columns) == Counter([(*rows[0], len(rows[0][1])), (2, text, len(text))])
     assert clean_documents(documents(rows), QualityRules(max_lost_percent=90)).count() == 3
@@ -70,7 +72,8 @@ def test_query_agrees_with_the_labels(spark, larger_sample_dir):
     result = queries.quality_verdicts(spark, larger_sample_dir)
     assert_matches_sql(result, queries_sql.BASE_STATISTICS, larger_sample_dir)
     labels = dict(sample_rows(larger_sample_dir, "labels", ("doc_id", "quality")))
-    judged = [(row.kept, labels[row.doc_id]) for row in result.where("NOT base_failed").collect() if row.doc_id in labels]
+    rows = result.where("NOT base_failed").collect()
+    judged = [(row.kept, labels[row.doc_id]) for row in rows if row.doc_id in labels]
     assert sum(kept == label for kept, label in judged) / len(judged) == pytest.approx(1, abs=0.02)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Arrow" not in plan

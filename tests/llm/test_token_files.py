@@ -11,7 +11,15 @@ from tokenizers import Tokenizer
 
 from loadbay.llm import queries, token_files
 from loadbay.llm.tables import tokenizer_file
-from loadbay.llm.token_files import TokenFile, bits_for, pack, read_manifest, read_token_files, unpack, write_token_files
+from loadbay.llm.token_files import (
+    TokenFile,
+    bits_for,
+    pack,
+    read_manifest,
+    read_token_files,
+    unpack,
+    write_token_files,
+)
 from tests.llm.corpus import awkward_rows, rows_of, sample_rows
 
 WORDS, BYTES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
@@ -74,6 +82,7 @@ def test_query(spark, sample_dir):
     documents = sorted(encoded(sample_rows(sample_dir), WORDS))
     starts = accumulate((len(ids) for _, ids in documents), initial=0)
     expected = Counter(
-        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for (doc_id, ids), start in zip(documents, starts)
+        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        for (doc_id, ids), start in zip(documents, starts)
     )
     assert rows_of(queries.packed_token_ids(spark, sample_dir), "doc_id", "start", "n_tokens", "ids_crc32") == expected
