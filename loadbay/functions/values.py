@@ -134,7 +134,8 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 def columns_of_type(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Take the columns of ``schema`` by name, null where one is absent or has another type."""
     matching = {(want.name, want.dataType) for want in schema}
-    return conform(rows.select(*(column_named(c.name) for c in rows.schema if (c.name, c.dataType) in matching)), schema)
+    kept = [column_named(column.name) for column in rows.schema if (column.name, column.dataType) in matching]
+    return conform(rows.select(*kept), schema)
 
 
 def _convert(column: T.StructField | None, wanted: T.DataType) -> Column:

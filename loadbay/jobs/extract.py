@@ -125,6 +125,7 @@ def _archive_targets(ready: DataFrame, downloads: DataFrame, chunks: DataFrame)
     )
     archive = F.struct("archive_id", "table_lines", "header.names", "header.spark_types")
     latest = readable.groupBy("href").agg(F.max_by(archive, F.struct("downloaded_at", "archive_id")).alias("archive"))
-    targets = lookup_join(ready.select("run_id", "href"), latest.select("href", "archive.*"), ["href"], "left", ["run_id"])
+    links = ready.select("run_id", "href")
+    targets = lookup_join(links, latest.select("href", "archive.*"), ["href"], "left", ["run_id"])
     description = {"table": runs.run_table(), "format": F.lit("parquet"), "origin": F.col("archive_id").cast("string")}
     return stage(targets.fillna(0, ["table_lines"]).withColumns(description))

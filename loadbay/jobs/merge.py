@@ -32,7 +32,8 @@ def merge_exports(
     positions = rows.positions_of(old.columns).alias("positions")
     files = stage(exports.headers().select(*rows.FILE_CONTEXT, "modified_at", "path", positions))
     age = F.struct("modified_at", "path", "line_no").alias("age")
-    good, bad = rows.divide(_keyed_lines(exports, files, old.schema, key), ["row", "positions", age], ["file_id", "path"])
+    checked = _keyed_lines(exports, files, old.schema, key)
+    good, bad = rows.divide(checked, ["row", "positions", age], ["file_id", "path"])
     latest = (
         good.withColumns({name: F.col("row")[name] for name in key})
         # This aggregate sorts its groups, which is far quicker when a hash leads the key.

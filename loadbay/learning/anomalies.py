@@ -69,7 +69,8 @@ def fit_spreads(deviations: DataFrame, days: int = LEARNING_DAYS) -> DataFrame:
     # Nine tenths of a normal distribution lie within 1.645 standard deviations.
     usual = F.percentile("size", 0.9, F.col("count")) / 1.645
     least = F.when(F.sum("count") < _ENOUGH_DEVIATIONS, _UNKNOWN_SPREAD).otherwise(_LEAST_SPREAD)
-    return histogram.withColumn("day", applies_on).groupBy(*_MEASURE, "day").agg(F.greatest(usual, least).alias("spread"))
+    spread = F.greatest(usual, least).alias("spread")
+    return histogram.withColumn("day", applies_on).groupBy(*_MEASURE, "day").agg(spread)
 
 
 def _scores(files: Staged, deviations: DataFrame, spreads: DataFrame, threshold: float) -> DataFrame:

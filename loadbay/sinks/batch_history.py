@@ -49,7 +49,8 @@ class BatchHistory:
     def of_files(self, files: Staged, before: int, spread_by: Sequence[str]) -> DataFrame:
         """The rows of the batches before one that are about ``files``, from :func:`stage_file_ids`."""
         in_range = F.col("file_id").between(F.lit(files.metrics["least"]), F.lit(files.metrics["greatest"]))
-        found = lookup_join(self._scan(0, before).where(in_range), files.select("file_id"), ["file_id"], spread_by=spread_by)
+        nearby = self._scan(0, before).where(in_range)
+        found = lookup_join(nearby, files.select("file_id"), ["file_id"], spread_by=spread_by)
         return self._latest(found).drop("batch")
 
     def _latest(self, rows: DataFrame) -> DataFrame:

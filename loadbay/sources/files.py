@@ -83,7 +83,7 @@ def read_lines(directory: str, listing: DataFrame, keep_bom: bool = False) -> Da
     counted beforehand; no text is copied or shuffled.
     """
     ranges, tasks = _ranges(listing)
-    numbered = _numbered(directory, ranges, tasks) if ranges.metrics["followed"] else ranges.rows.select("*", _line_one())
+    numbered = _numbered(directory, ranges, tasks)
     return _lines(_read_ranges(directory, numbered.repartition(tasks, "path", "start"), keep_bom))
 
 
@@ -134,8 +134,9 @@ def _ranges(listing: DataFrame) -> tuple[Staged, int]:
     size, start = F.col("size_bytes"), F.col("start")
     starts = F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(RANGE_BYTES).cast("bigint"))
     ranges = listing.where(size > 0).withColumn("start", F.explode(starts))
+    end = F.least(start + RANGE_BYTES, size)
     staged = stage(
-        ranges.select("path", start, F.least(start + RANGE_BYTES, size).alias("end"), (start + RANGE_BYTES < size).alias("followed")),
+        ranges.select("path", start, end.alias("end"), (end < size).alias("followed")),
         bytes=F.sum(F.col("end") - start),
         followed=F.count_if("followed"),
     )
@@ -144,6 +145,8 @@ def _ranges(listing: DataFrame) -> tuple[Staged, int]:
 
 def _numbered(directory: str, ranges: Staged, tasks: int) -> DataFrame:
     """The ranges with their ``first_line_no``. A window holds one short row for each range of a file."""
+    if not ranges.metrics["followed"]:
+        return ranges.rows.select("*", _line_one())
     followed = ranges.rows.where("followed").select("*", _line_one()).repartition(tasks, "path", "start")
     lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     counts = _read_ranges(directory, followed).select("path", "start", lines.alias("lines"))

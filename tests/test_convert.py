@@ -10,11 +10,12 @@ from loadbay.errors import RefusedFile, UnknownColumn
 from loadbay.jobs import convert_bucket
 from loadbay.jobs.convert_file import CsvFile, convert_file, convert_object, convert_records
 from loadbay.operators import csv_records
-from loadbay.queries import converter
+from loadbay.queries import converter, converter_sql
 from loadbay.sinks.table_set import TableSet
 from loadbay.sources import files
 from loadbay.sources.bucket import with_size
-from tests.build import at, frame, read_files, write_files, write_table
+from tests.build import at, frame, read_files, read_rows, write_files, write_table
+from tests.compare import assert_same_rows, run_sql
 
 EVERY_TYPE = (
     "i,l,big,d,b,dt,ts,z,e,a.b\n"
@@ -175,7 +176,8 @@ def test_a_known_type_keeps_text_that_looks_numeric(spark, tmp_path):
 def test_a_large_file_of_any_name_is_converted_by_ranges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "RANGE_BYTES", 64)
     records = [(number, "x" * (number % 90 + 1)) for number in range(300)]
-    bucket = write_files(tmp_path / "bucket", {"_x.csv": "\n" * 200 + "n,t\r\n" + "\r\n".join(f"{n},{t}" for n, t in records)})
+    content = "\n" * 200 + "n,t\r\n" + "\r\n".join(f"{n},{t}" for n, t in records)
+    bucket = write_files(tmp_path / "bucket", {"_x.csv": content})
     assert CsvFile.read(spark, f"{bucket}/_x.csv").records.select(F.spark_partition_id()).distinct().count() > 1
     assert sorted(convert_object(spark, bucket, "_x.csv", str(tmp_path)).read(spark).collect()) == records
     requests = frame(spark, [(1, "_x.csv", None, "parquet", at())], "convert_requests")
@@ -197,3 +199,11 @@ def test_value_loss_counts_padded_and_merged_texts(spark):
     objects = with_size(frame(spark, [("a.csv", at(), content)], "bucket_objects"))
     found = sorted(tuple(row)[1:] for row in csv_records.value_loss(objects).collect())
     assert found == [(0, "n", "int", 3, 1, 1), (1, "n", "int", 2, 0, 1), (2, "f", "double", 3, 1, 2)]
+
+
+def test_the_sample_feed_converts_from_a_real_file_as_from_its_table(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "RANGE_BYTES", 5000)
+    lines = sorted(read_rows(sample_dir, "feed_lines"), key=lambda row: row["line_no"])
+    bucket = write_files(tmp_path / "bucket", {"feed.csv": "\n".join(row["line"] for row in lines)})
+    written = convert_object(spark, bucket, "feed.csv", str(tmp_path), filetype="parquet").read(spark)
+    assert_same_rows(written.withColumnRenamed("ship.note", "ship_note"), run_sql(converter_sql.TYPED_FEED, sample_dir))

@@ -1,6 +1,7 @@
 """The extract command, from saved replies to tables."""
 
 import json
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,8 +21,13 @@ def replies(spark, links):
     """Made-up replies for runs by id; a run is ready if it has a link."""
     rows = []
     for run_id, href in links.items():
-        bodies = {"catalog": {"items": [{"table_name": "a"}]}, "task": {"taskId": 1}, "links": {"items": [{"links": [{"href": href}]}]}}
-        rows += [(len(rows) + n, run_id, kind, 200, "done", at(), json.dumps(body)) for n, (kind, body) in enumerate(bodies.items())]
+        bodies = {
+            "catalog": {"items": [{"table_name": "a"}]},
+            "task": {"taskId": 1},
+            "links": {"items": [{"links": [{"href": href}]}]},
+        }
+        for kind, body in bodies.items():
+            rows.append((len(rows), run_id, kind, 200, "done", at(), json.dumps(body)))
     return frame(spark, rows, "api_responses")
 
 
@@ -31,7 +37,7 @@ def stored(spark, path, *columns):
 
 def test_every_ready_run_is_loaded_from_its_latest_readable_archive(spark, data_dir):
     latest, expected = {}, []
-    for row in sorted(read_rows(data_dir, "export_archives"), key=lambda row: (row["downloaded_at"], row["archive_id"])):
+    for row in sorted(read_rows(data_dir, "export_archives"), key=itemgetter("downloaded_at", "archive_id")):
         if (members := members_of(row["content"])) is not None:
             latest[row["href"]] = row["archive_id"], {name: member_file(data) for name, data in members.items()}
     for run in run_sql(service_sql.RUN_VERDICTS, data_dir).to_pylist():
@@ -56,16 +62,18 @@ def test_archive_tables_are_sorted_reported_and_replaced(spark, tmp_path, no_bro
         (3, "headless", at(), archive(("a.csv", "1\n2\n3\n4\n5\n6"))),
     ]
     links, tables = {1: "shared", 2: "shared", 3: "headless", 4: "lost", 5: None}, TableSet(spark, str(tmp_path))
-    extract.extract_archives(replies(spark, links), frame(spark, downloads, "export_archives"), str(tmp_path), LOOKUP_COLUMNS, "$")
+    landed = frame(spark, downloads, "export_archives")
+    extract.extract_archives(replies(spark, links), landed, str(tmp_path), LOOKUP_COLUMNS, "$")
     assert tables.read("run_1").collect() == tables.read("run_2").collect() == [("m1", 2), ("m2", 1)]
     assert pq.read_metadata(tables.read("run_1").inputFiles()[0].removeprefix("file:")).row_group(0).sorting_columns
-    assert stored(spark, tmp_path / "not_loaded", "run_id", "reason") == [(3, "no_sound_header"), (4, "no_readable_archive")]
+    not_loaded = stored(spark, tmp_path / "not_loaded", "run_id", "reason")
+    assert not_loaded == [(3, "no_sound_header"), (4, "no_readable_archive")]
     assert stored(spark, tmp_path / "rejected", "run_id", "member_name", "reason") == [
         (1, "a.csv", "bad_value"),
         (2, "a.csv", "bad_value"),
         (3, "a.csv", "bad_header"),
     ]
-    extract.extract_archives(replies(spark, {1: "lost"}), frame(spark, downloads, "export_archives"), str(tmp_path), LOOKUP_COLUMNS)
+    extract.extract_archives(replies(spark, {1: "lost"}), landed, str(tmp_path), LOOKUP_COLUMNS)
     assert (tables.read("run_1").count(), tables.read("run_2").count()) == (0, 2)
 
 

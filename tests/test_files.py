@@ -4,11 +4,14 @@ import random
 
 import pytest
 
-from loadbay.jobs import clean_text
+from loadbay.jobs import clean_text, load
+from loadbay.queries import loaders_sql
 from loadbay.sinks import text_files
+from loadbay.sinks.tables import ParquetTable
 from loadbay.sources import files
 from loadbay.sources.exports import Exports
-from tests.build import export, exports, frame, read_files, write_files
+from tests.build import export, exports, frame, read_files, read_rows, write_files
+from tests.compare import assert_same_rows, run_sql
 
 
 def test_the_listing_has_empty_hidden_and_oddly_named_files(spark, tmp_path):
@@ -70,3 +73,16 @@ def test_blocks_of_long_lines_are_cut_by_size(spark, monkeypatch):
     blocks = sorted(text_files.join_lines(frame(spark, lines, "export_lines"), "file_id").collect())
     assert max(len(row.text) for row in blocks) < 3500
     assert "\n".join(row.text for row in blocks) == "\n".join(line for *_, line in lines)
+
+
+def test_the_sample_exports_load_from_real_files_as_from_their_tables(spark, sample_dir, tmp_path):
+    lines = {row["file_id"]: [] for row in read_rows(sample_dir, "export_files")}
+    for row in sorted(read_rows(sample_dir, "export_lines"), key=lambda row: row["line_no"]):
+        lines.get(row["file_id"], []).append(row["line"] + "\n")
+    content = {row["path"]: "".join(lines[row["file_id"]]) for row in read_rows(sample_dir, "export_files")}
+    directory = write_files(tmp_path / "downloads", content)
+    sizes = {row.path: row.size_bytes for row in files.list_files(spark, directory).collect()}
+    assert sizes == {path: len(text.encode()) for path, text in content.items()}
+    target = ParquetTable(spark, str(tmp_path / "table"))
+    load.load_directory(spark, directory, target, ParquetTable(spark, str(tmp_path / "rejected")))
+    assert_same_rows(target.read(), run_sql(loaders_sql.REBUILT_TABLE, sample_dir))

@@ -141,7 +141,8 @@ def test_without_broadcasts_the_lines_are_shuffled_and_checked_once(spark, parqu
         spark.sparkContext.setJobDescription(None)
     listeners.waitUntilEmpty()
     recent = executions.executionsList().takeRight(30)
-    plans = [e.physicalPlanDescription() for e in map(recent.apply, range(recent.size())) if e.description() == "one load"]
+    ran = map(recent.apply, range(recent.size()))
+    plans = [execution.physicalPlanDescription() for execution in ran if execution.description() == "one load"]
     assert sum("split(replace(line" in plan for plan in plans) == 1
     assert rows_of(parquet) == sorted(LOADED, key=repr)
     assert [(row.path, row.reason) for row in quarantine.read().orderBy("line_no").collect()] == [
@@ -151,7 +152,8 @@ def test_without_broadcasts_the_lines_are_shuffled_and_checked_once(spark, parqu
 
 
 def test_callers_choose_the_characters_to_clean(spark, parquet, quarantine):
-    load.rebuild_table(exports(spark, {"a.csv": export("n,t", "Int,Text", "$1^0,a\\*b")}), parquet, quarantine, characters="$^*")
+    source = exports(spark, {"a.csv": export("n,t", "Int,Text", "$1^0,a\\*b")})
+    load.rebuild_table(source, parquet, quarantine, characters="$^*")
     assert rows_of(parquet) == [(10, "a\\b")]
 
 
@@ -177,9 +179,14 @@ def test_a_stop_between_the_renames_leaves_a_readable_table(spark, parquet, monk
     assert parquet.replace(spark.range(4)) == parquet.read().count() == 4
 
 
-@pytest.mark.parametrize(("price", "part"), [("1.123456789012345678", "p"), ("12345678901234567890.000000000000000001", "p" * 40_000)], ids=["within", "beyond"])
+@pytest.mark.parametrize(
+    ("price", "part"),
+    [("1.123456789012345678", "p"), ("12345678901234567890.000000000000000001", "p" * 40_000)],
+    ids=["within", "beyond"],
+)
 def test_values_reach_the_database_whole(spark, derby, quarantine, price, part):
-    load.rebuild_table(exports(spark, {"a.csv": export("partnumber,price", "Text,Decimal", f"{part},{price}")}), derby, quarantine)
+    source = exports(spark, {"a.csv": export("partnumber,price", "Text,Decimal", f"{part},{price}")})
+    load.rebuild_table(source, derby, quarantine)
     assert [(found, Decimal(value)) for found, value in rows_of(derby)] == [(part, Decimal(price))]
 
 

@@ -110,7 +110,8 @@ def test_archives_are_loaded_once(spark, feed, root, awkward_dir):
 def test_a_late_batch_reads_few_folders_of_its_history(spark, tmp_path):
     history = BatchHistory(spark, str(tmp_path), "file_id bigint, entry_id bigint, value bigint", ["entry_id"])
     for batch_id in [*range(11), 10]:
-        history.add(spark.sql(f"SELECT {batch_id % 3}L AS file_id, {batch_id % 6}L AS entry_id, {batch_id}L AS value"), batch_id)
+        row = spark.sql(f"SELECT {batch_id % 3}L AS file_id, {batch_id % 6}L AS entry_id, {batch_id}L AS value")
+        history.add(row, batch_id)
     assert sorted(row.value for row in history.read().collect()) == [5, 6, 7, 8, 9, 10]
     found = history.of_files(stage_file_ids(spark.sql("SELECT 1L AS file_id")), 10, ["entry_id"])
     assert sorted(row.value for row in found.collect()) == [4, 7]
