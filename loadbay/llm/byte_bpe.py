@@ -2,13 +2,14 @@
 
 1. Documents are split into pre-tokens ("words") and stored in blocks: a block's distinct words,
    and for every position in its documents the slot of the word that stands there.
-2. The words are exploded with their block and slot, and shuffled by a hash of the word. All
-   occurrences of a word meet in one task, which merges it once. The commonest word arrives once
-   per block, so no word is hot.
+2. The words are exploded and shuffled by a hash of the word, those of a block that go the same way
+   as one row, in slot order. All occurrences of a word meet in one task, which merges it once. The
+   commonest word arrives once per block, so no word is hot.
 3. The ids go back to their blocks, which don't move, and are laid out by position.
 """
 
 import base64
+import json
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -21,21 +22,20 @@ import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loadbay.llm.batches import bytes_of, expand, list_array, offsets_of, ranges_within, slices
+from loadbay.llm.batches import expand, list_array, offsets_of, ranges_within, slices
 from loadbay.llm.columns import whole_text
 from loadbay.llm.scratch import partitions_for, store_bucketed
 
 # The pre-tokenization that the byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCKS = "block string, doc_ids array<long>, sizes array<int>, positions binary, words array<string>"
-_WORDS = "bucket int, block string, slots array<int>, words array<string>"
-_IDS = "block string, slots array<int>, sizes array<int>, ids array<int>"
+_BLOCKS = "block string, doc_ids array<long>, sizes array<int>, positions binary, buckets array<int>, words array<string>"
+_WORDS = "bucket int, block string, words array<string>"
+_IDS = "bucket int, block string, sizes array<int>, ids array<int>"
 
 _SLICE_BYTES = 1 << 20
-_SLICE_TOKENS = 1 << 19
+_SLICE_WORDS = 1 << 17
 _PARTITION_INPUT_BYTES = 16 << 20
 
 
@@ -61,55 +61,41 @@ def encode_documents(
             parts.append(_pre_tokenize(part, pattern))
             size += part.nbytes
             if size >= block_bytes:
-                yield _block(parts)
+                yield _block(parts, partitions)
                 parts, size = [], 0
         if parts:
-            yield _block(parts)
+            yield _block(parts, partitions)
 
     def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch["block"], batch["words"]):
-                yield _words_by_bucket(block.as_py(), words.values, partitions)
+            for block, buckets, words in zip(*batch.columns):
+                yield _words_by_bucket(block.as_py(), buckets.values.to_numpy(), words.values)
 
     def encode_bucket(asked: pa.Table) -> pa.Table:
         return _encode_once(asked, shipped.value)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     blocks = store_bucketed(texts.mapInArrow(cut_blocks, _BLOCKS), "block", partitions)
-    words = blocks.select("block", "words").mapInArrow(explode_words, _WORDS)
+    words = blocks.select("block", "buckets", "words").mapInArrow(explode_words, _WORDS)
     ids = words.groupBy("bucket").applyInArrow(encode_bucket, _IDS)
     both = blocks.drop("words").groupBy("block").cogroup(ids.groupBy("block"))
     return both.applyInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with the binary column ``decoded`` in place of ``ids``.
+    """Add the binary column ``decoded`` to rows with ``ids``.
 
     The ids are joined to the token-byte table on the map side: it is as small as the vocabulary
     and ids are its row numbers. Null ids decode to no bytes; an id outside the table is an error.
     """
-    table: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    rows: list[str | None] = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        table[rank] = token
-    shipped = encoded.sparkSession.sparkContext.broadcast(table)
-    passed = encoded.drop("decoded")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = pa.array(shipped.value, pa.binary())
-        for batch in batches:
-            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for first, last in ranges_within(sizes, _SLICE_TOKENS):
-                part = batch.slice(first, last - first)
-                tokens = token_bytes.take(part["ids"].flatten())
-                if tokens.null_count:
-                    raise ValueError("an id is not in the vocabulary")
-                data, offsets = bytes_of(tokens)
-                bounds = offsets[offsets_of(sizes[first:last])].astype(np.int32)
-                decoded = pa.Array.from_buffers(pa.binary(), len(part), [None, *map(pa.py_buffer, (bounds, data))])
-                yield part.drop_columns("ids").append_column("decoded", decoded)
-
-    kept = [field for field in passed.schema if field.name != "ids"]
-    return passed.mapInArrow(decode, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))
+        rows[rank] = base64.b64encode(token).decode()
+    # The table folds into one constant. Spark joins strings only, and keeps their bytes as they are.
+    table = F.from_json(F.lit(json.dumps(rows)), "array<binary>").cast("array<string>")
+    unknown = F.raise_error("an id is not in the vocabulary")
+    tokens = F.transform("ids", lambda token_id: F.coalesce(F.get(table, token_id), unknown))
+    return encoded.withColumn("decoded", F.concat_ws("", tokens).cast("binary"))
 
 
 def _pre_tokenize(part: pa.RecordBatch, pattern: str) -> tuple[pa.Array, list[int], pa.DictionaryArray]:
@@ -119,38 +105,44 @@ def _pre_tokenize(part: pa.RecordBatch, pattern: str) -> tuple[pa.Array, list[in
     return pa.concat_arrays([part["doc_id"]]), list(map(len, found)), words.dictionary_encode()
 
 
-def _block(parts: list[tuple[pa.Array, list[int], pa.DictionaryArray]]) -> pa.RecordBatch:
+def _block(parts: list[tuple[pa.Array, list[int], pa.DictionaryArray]], buckets: int) -> pa.RecordBatch:
     doc_ids, sizes, words = zip(*parts)
-    unified = pa.chunked_array(words).unify_dictionaries().combine_chunks()
-    codes = unified.indices.to_numpy()
+    unified = pa.concat_arrays([part.dictionary for part in words]).dictionary_encode()
+    codes = np.split(unified.indices.to_numpy(), np.cumsum([len(part.dictionary) for part in words])[:-1])
+    counts = np.zeros(len(unified.dictionary), np.int64)
+    for part, of_part in zip(words, codes):
+        counts[of_part] += np.bincount(part.indices.to_numpy(), minlength=len(of_part))
+
     # Common words get small slots, and each byte of the slots is stored apart: that compresses well.
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-    slots = np.argsort(by_frequency).astype("<u4")[codes]
+    ranking = pa.table({"count": counts, "word": unified.dictionary})
+    order = pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    distinct, slots = unified.dictionary.take(order), np.argsort(order).astype("<u4")
+    bounds = offsets_of([len(part) for part in words])
+    planes = np.empty((_slot_bytes(len(distinct)), bounds[-1]), np.uint8)
+    for part, of_part, start, end in zip(words, codes, bounds, bounds[1:]):
+        planes[:, start:end] = slots[of_part][part.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T[: len(planes)]
+
+    hashes = map(xxhash.xxh32_intdigest, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False))
     return pa.record_batch(
         {
             "block": [uuid.uuid4().hex],
             "doc_ids": _one_list(pa.concat_arrays(doc_ids)),
             "sizes": _one_list(pa.array(chain.from_iterable(sizes), pa.int32())),
-            "positions": pa.array([slots.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
-            "words": _one_list(unified.dictionary.take(by_frequency)),
+            "positions": pa.array([planes.tobytes()], pa.binary()),
+            "buckets": _one_list((np.fromiter(hashes, np.int64, len(distinct)) % buckets).astype(np.int32)),
+            "words": _one_list(distinct),
         }
     )
 
 
-def _words_by_bucket(block: str, words: pa.Array, buckets: int) -> pa.RecordBatch:
-    """One row for the words of a block that go the same way."""
-    hashes = map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    bucket = np.fromiter(hashes, np.int64, len(words)) % buckets
-    slots = np.argsort(bucket, kind="stable").astype(np.int32)
-    used, sizes = np.unique(bucket, return_counts=True)
-    return pa.record_batch(
-        {
-            "bucket": used.astype(np.int32),
-            "block": pa.repeat(block, len(used)),
-            "slots": list_array(offsets_of(sizes), slots),
-            "words": list_array(offsets_of(sizes), words.take(slots)),
-        }
-    )
+def _slot_bytes(words: int) -> int:
+    return words.bit_length() // 8 + 1
+
+
+def _words_by_bucket(block: str, buckets: np.ndarray, words: pa.Array) -> pa.RecordBatch:
+    used, sizes = np.unique(buckets, return_counts=True)
+    grouped = list_array(offsets_of(sizes), words.take(np.argsort(buckets, kind="stable")))
+    return pa.record_batch({"bucket": used, "block": pa.repeat(block, len(used)), "words": grouped})
 
 
 def _encode_once(asked: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
@@ -164,8 +156,8 @@ def _encode_once(asked: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
     rows = offsets_of(pc.list_value_length(lists).to_numpy())
     return pa.table(
         {
+            "bucket": asked["bucket"],
             "block": asked["block"],
-            "slots": asked["slots"],
             "sizes": list_array(rows, sizes),
             "ids": list_array(offsets_of(sizes.to_numpy())[rows], answers.flatten()),
         }
@@ -173,21 +165,22 @@ def _encode_once(asked: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
 
 
 def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-    slots, sizes, ids = (pc.list_flatten(answers[name]).to_numpy() for name in ("slots", "sizes", "ids"))
-    by_slot = np.argsort(slots)
+    answers = answers.sort_by("bucket")
+    sizes, ids = (pc.list_flatten(answers[name]).to_numpy() for name in ("sizes", "ids"))
+    by_slot = np.argsort(np.argsort(block["buckets"][0].values.to_numpy(), kind="stable"))
     starts, sizes = offsets_of(sizes)[by_slot], sizes[by_slot]
-    planes = np.frombuffer(block["positions"][0].as_buffer(), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(block["positions"][0].as_buffer(), np.uint8).reshape(_slot_bytes(len(sizes)), -1)
     doc_ids, doc_sizes = block["doc_ids"][0].values, block["sizes"][0].values.to_numpy()
     bounds = offsets_of(doc_sizes)
 
     def documents(first: int, last: int) -> pa.RecordBatch:
-        words = planes[:, bounds[first] : bounds[last]].T.copy().view("<u4").ravel()
+        words = sum(plane[bounds[first] : bounds[last]].astype(np.int64) << 8 * at for at, plane in enumerate(planes))
         offsets = offsets_of(sizes[words])[bounds[first : last + 1] - bounds[first]]
         laid_out = list_array(offsets, ids[expand(starts[words], sizes[words])])
         return pa.record_batch({"doc_id": doc_ids[first:last], "ids": laid_out})
 
-    return pa.Table.from_batches([documents(*span) for span in ranges_within(doc_sizes, _SLICE_TOKENS)])
+    return pa.Table.from_batches([documents(*span) for span in ranges_within(doc_sizes, _SLICE_WORDS)])
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
+def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     return list_array(np.array([0, len(values)]), values)

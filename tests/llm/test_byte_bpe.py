@@ -15,8 +15,8 @@ ENCODE = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS,
 
 def test_awkward_rows_encode_as_whole_texts_do_and_decode_again(awkward_docs):
     encoded = encode_documents(awkward_docs, RANKS, block_bytes=1500)
-    decoded = decode_documents(encoded.withColumn("copy", encoded.ids), RANKS)
-    found = Counter((row.doc_id, tuple(row["copy"]), bytes(row.decoded)) for row in decoded.collect())
+    decoded = decode_documents(encoded, RANKS)
+    found = Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in decoded.collect())
     assert found == Counter((doc_id, tuple(ENCODE(text or "")), (text or "").encode()) for doc_id, text in awkward_rows())
 
 
