@@ -23,8 +23,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         3: with_words_replaced(prose(1, 200), 2),
         4: "Home | News | Sport\n" + prose(4, 80),
         5: "spam spam spam. " * 40,
-        6: f"{prose(6, 60)}A{passage}B{prose(-6, 60)}",
-        7: f"{prose(7, 60)}C{passage}D{prose(-7, 60)}",
+        6: f"{prose(6, 60)}A{passage}B{prose(60, 60)}",
+        7: f"{prose(7, 60)}C{passage}D{prose(70, 60)}",
         8: f"{prose(8, 60)} {item.upper()}",
         9: None,
     }
