@@ -52,5 +52,6 @@ def test_text_files(spark, tmp_path):
 
 def test_unpacked_members(spark, tmp_path):
     source = frame(spark, [(1, "link", at(), archive(("a", "1"), ("b/c", "22")))], "export_archives")
-    assert archives.unpack(source, str(tmp_path / "out"), ParquetTable(spark, str(tmp_path / "bad"))).count() == 2
+    reports = (ParquetTable(spark, str(tmp_path / name)) for name in ("unreadable", "refused"))
+    assert archives.unpack(source, str(tmp_path / "out"), *reports).count() == 2
     assert read_files(tmp_path / "out") == {"1/a": b"1", "1/b/c": b"22"}

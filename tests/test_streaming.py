@@ -30,13 +30,16 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
     def run(job, table: str, last_output: str):
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
         order = random.Random(4).sample(range(rows.num_rows), rows.num_rows)
-        landing, write = tmp_path / f"landing/{table}.parquet", BatchTable.write
+        landing = tmp_path / f"landing/{table}.parquet"
         landing.mkdir(parents=True)
 
-        def write_and_stop(self, batch, batch_id):
-            write(self, batch, batch_id)
-            if Path(self.path).name == last_output:
-                raise RuntimeError("stopped for the test")
+        def then_stop(write):
+            def write_and_stop(self, batch, batch_id):
+                write(self, batch, batch_id)
+                if Path(self.path).name == last_output:
+                    raise RuntimeError("stopped for the test")
+
+            return write_and_stop
 
         def catch_up():
             job.start(stream_table(spark, str(landing.parent), table)).awaitTermination()
@@ -45,7 +48,8 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
             pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-                    patch.setattr(BatchTable, "write", write_and_stop)
+                    patch.setattr(BatchTable, "write", then_stop(BatchTable.write))
+                    patch.setattr(BatchHistory, "add", then_stop(BatchHistory.add))
                     catch_up()
             else:
                 catch_up()
