@@ -61,7 +61,7 @@ def fit_language_model(
     """Fit on the ``text`` and ``lang`` of a bounded sample, by Adagrad on the conditional likelihood.
 
     For each language, at most ``passages_per_language`` passages of 16 words are drawn by hash
-    from anywhere in the texts; only these reach the driver. Rows with a null ``lang`` or without a
+    from anywhere in the texts; only these are collected. Rows with a null ``lang`` or without a
     letter are ignored. With no usable row, the model knows no language.
     """
     sample = _sample_passages(labelled, passages_per_language)

@@ -35,9 +35,9 @@ _OWN_CLASSES, _SHARED_CLASSES = 32, 32
 _OWN_SYMBOLS, _SHARED_SYMBOLS = 511, 512
 _NETWORK = WindowNetwork(1 + _OWN_SYMBOLS + _SHARED_SYMBOLS, _OWN_CLASSES + _SHARED_CLASSES)
 
-# An epoch deals the documents into rounds that end at these 64ths. Replicas that start from a
-# trained model average well, so the first rounds are short.
-_ROUND_ENDS = (1, 4, 16, 64)
+# An epoch deals the documents into phases that end at these 64ths. Replicas that start from a
+# trained model average well, so the first phases are short.
+_PHASE_ENDS = (1, 4, 16, 64)
 _RATES = (0.02, 0.01, 0.005, 0.002)
 
 
@@ -70,18 +70,18 @@ class MaskedModel:
 def train_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, epochs: int = 1) -> MaskedModel:
     """Count all words, then train on every token of every document once per epoch.
 
-    In each round, every task trains a replica on its documents, and Spark averages the replicas by
-    the tokens that they saw. Only the vocabulary and the averaged parameters reach the driver.
-    Null and blank texts add nothing, and an empty table gives a uniform model.
+    In each phase, every task trains a replica on its documents, and Spark averages the replicas by
+    the tokens that they saw. Only the vocabulary and the averaged parameters are collected.
+    Null and blank texts add nothing, repeated rows count again, and an empty table gives a uniform model.
     """
     texts = use_all_cores(docs.select(whole_text().alias("text")))
     model = _count_words(texts, vocabulary_size)
     shares = (model.class_counts + 1) / (model.class_counts + 1).sum()
     model = replace(model, parameters=_NETWORK.initial(shares))
-    lot = F.pmod(F.xxhash64("text"), F.lit(_ROUND_ENDS[-1]))
+    lot = F.pmod(F.xxhash64("text"), F.lit(_PHASE_ENDS[-1]))
     for epoch in range(epochs):
-        for (start, end), rate in zip(pairwise((0, *_ROUND_ENDS)), _RATES):
-            model = _train_round(texts.where((lot >= start) & (lot < end)), model, rate / (1 + epoch))
+        for (start, end), rate in zip(pairwise((0, *_PHASE_ENDS)), _RATES):
+            model = _train_phase(texts.where((lot >= start) & (lot < end)), model, rate / (1 + epoch))
     return model
 
 
@@ -150,7 +150,7 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return table.to_batches(max_chunksize=100_000)
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
+def _train_phase(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
     shipped = texts.sparkSession.sparkContext.broadcast(model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,11 +35,11 @@ URL_RULES = (
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's shard and slot, and its shard once another is appended."""
+    """Each document's shard and slot, and its shard once another is appended. A null text has no bytes."""
     described = read_table(spark, sf_dir, "documents").select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
     )
     return sharding.assign_shards(described, SHARDS).select(
         "doc_id",
