@@ -1,6 +1,6 @@
 """Real files: their listing, and their lines, which tasks read by byte ranges.
 
-Spark's own text reader skips or decompresses files by their names and lists them on the driver.
+Spark's own text reader skips or decompresses files by their names, and lists them in one process.
 Here every listed file is read as it is, whatever its name or size.
 """
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from loadbay.errors import SchemaChanged
 from loadbay.jobs import publish, runs
 from loadbay.jobs.resume import JournaledTable, resume_load
+from loadbay.operators.headers import stage_headers
+from loadbay.queries import loaders_sql
 from loadbay.sinks import table_set
 from loadbay.sinks.table_set import TableSet
 from loadbay.sources.exports import Exports
 from loadbay.sources.tables import read_table
 from tests.brute_force import listed_files
 from tests.build import export, exports, read_files
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 def numbers(*body: str) -> list[str]:
@@ -125,3 +127,11 @@ def test_a_file_changed_after_its_commit_is_loaded_afresh(spark, tmp_path):
     assert values(table.read().select("row.n")) == [3, 4]
     with pytest.raises(SchemaChanged):
         resume_load(exports(spark, {"a": export("n,m", "Int,Int")}), table)
+
+
+def test_a_resumed_load_of_the_sample_equals_a_rebuild(spark, sample_dir, tmp_path):
+    source, table = Exports.from_tables(spark, sample_dir), JournaledTable(spark, str(tmp_path))
+    widest = stage_headers(source.headers()).metrics["widest"].file_id
+    resume_load(replace(source, files=source.files.where(f"file_id % 2 = 0 OR file_id = {widest}")), table)
+    assert set(values(resume_load(source, table).select("action"))) == {"kept", "loaded"}
+    assert_same_rows(table.read().select("row.*"), run_sql(loaders_sql.REBUILT_TABLE, sample_dir))
