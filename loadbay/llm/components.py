@@ -1,5 +1,6 @@
 """Connected components of a graph that no single machine need hold."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,20 +8,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.scratch import store
+from loadbay.llm.scratch import store, store_counted
 
 
-def least_connected(links: DataFrame) -> DataFrame:
+def least_connected(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not a root.
 
-    ``links`` has two columns of longs. Tasks first reduce the links that they hold to stars. Then
-    the alternating star operations of Kiveris and others (2014) run until the stars are disjoint,
-    which takes a logarithmic number of passes. Each pass is stored and pre-aggregates by node.
+    ``links`` has two columns of longs. They are dealt to tasks of at most ``task_links`` each, which
+    reduce their share to stars. While that takes several tasks, the alternating star operations of
+    Kiveris and others (2014) join the stars, in a logarithmic number of passes. Each pass is stored
+    and pre-aggregates by node, so a giant component is no burden.
     """
-    edges = store(_local_stars(links.toDF("node", "root")))
-    while not _are_stars(edges):
-        edges = store(_local_stars(_small_star(store(_large_star(edges)))))
-    return edges.distinct()
+    edges, count = store_counted(links.toDF("node", "root"))
+    while True:
+        tasks = math.ceil(count / task_links)
+        if tasks <= 1:
+            return store(_local_stars(edges.coalesce(1)))
+        stars = store(_local_stars(edges.repartition(tasks)))
+        if _are_stars(stars):
+            return store(stars.distinct())
+        edges, count = store_counted(_small_star(store(_large_star(stars))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,15 +50,15 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _local_stars(edges: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-            a, b = ends.reshape(2, -1)
-            roots = np.arange(len(nodes))
-            while (roots[a] != roots[b]).any():
-                np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-            moved = roots != np.arange(len(nodes))
-            yield pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
+        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+        nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *pairs]), return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while (roots[a] != roots[b]).any():
+            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        moved = roots != np.arange(len(nodes))
+        yield pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
 
     return edges.mapInArrow(contract, "node long, root long")
