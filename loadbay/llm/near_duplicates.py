@@ -41,7 +41,7 @@ class NearDuplicates:
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 5
-    tile_side: int = 128
+    block_shingles: int = 200_000
 
     def links(self, overlap, size, other_size):
         return overlap >= (self.threshold - _ROUNDING) * (size + other_size - overlap)
@@ -81,17 +81,17 @@ def _members(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
 
     banded = nodes.select("node", "shingles", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min_by("node", "shingles").alias("pivot"), F.count("*").alias("size"))
-    buckets = store(banded.join(store(pivots.where("size > 1")), "band").select("band", "node", "pivot"))
+    buckets = store(banded.join(store(pivots.where("size > 1")), "band").drop("size"))
 
-    wanted = nodes.select("node", "digest").join(buckets.select("node").distinct(), "node")
+    wanted = nodes.select("node", "digest").join(buckets, "node", "left_semi")
     candidates = store(texts.join(store(wanted), "digest").select("node", "text").dropDuplicates(["node"]))
 
     others = buckets.where("node <> pivot")
     roots = least_connected(_pivot_links(others, candidates, settings))
-    unsettled, count = store_counted(_in_mixed_buckets(store(_labelled(others.select("band", "node"), roots))))
+    unsettled, count = store_counted(_in_mixed_buckets(store(_labelled(others.drop("pivot"), roots))))
     if count:
         hopeful = _hopeful(unsettled, candidates, settings)
-        remaining = _in_mixed_buckets(store(unsettled.join(hopeful, "node")))
+        remaining = _in_mixed_buckets(store(unsettled.join(hopeful, "node", "left_semi")))
         roots = least_connected(_tile_links(store(remaining), candidates, settings).union(roots))
 
     labels = store(_labelled(nodes.select("node", "digest"), roots))
@@ -154,19 +154,25 @@ def _hopeful(members: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """Deal each bucket into blocks, and let every two blocks meet, unless both are of its largest class."""
-    classes = members.groupBy("band", "label").count()
+    """Deal each bucket into blocks of bounded text, and let every two blocks meet in a tile.
+
+    The bucket's largest class is settled in itself, so its blocks only meet those of the open rest.
+    A tile compares all its members, so a bucket of ordinary size is one tile.
+    """
+    classes = members.groupBy("band", "label").agg(F.sum("shingles").alias("shingles"))
     sizes = classes.groupBy("band").agg(
-        F.max_by("label", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / settings.tile_side).alias("open_blocks"),
-        F.ceil(F.max("count") / settings.tile_side).alias("settled_blocks"),
+        F.max_by("label", "shingles").alias("largest"),
+        F.ceil((F.sum("shingles") - F.max("shingles")) / settings.block_shingles).alias("open_blocks"),
+        F.ceil(F.max("shingles") / settings.block_shingles).alias("settled_blocks"),
     )
     open_blocks, settled_blocks, block, partner = map(F.col, ("open_blocks", "settled_blocks", "block", "partner"))
     settled, spread = F.col("label") == F.col("largest"), F.xxhash64("node")
+    own_block = F.when(settled, open_blocks + F.pmod(spread, settled_blocks)).otherwise(F.pmod(spread, open_blocks))
+    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(settled_blocks) - 1)
     tiles = (
         members.join(store(sizes), "band")
-        .withColumn("block", F.when(settled, open_blocks + F.pmod(spread, settled_blocks)).otherwise(F.pmod(spread, open_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(settled_blocks) - 1)))
+        .withColumn("block", own_block)
+        .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .groupBy("band", F.least(block, partner), F.greatest(block, partner))
         .agg(F.sort_array(F.collect_list(F.struct("label", "node"))).alias("members"))
         .where(F.col("members")[0]["label"] != F.element_at("members", -1)["label"])
@@ -175,7 +181,10 @@ def _tile_links(members: DataFrame, texts: DataFrame, settings: NearDuplicates)
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile.combine_chunks().to_batches()[0], settings)
+        _, classes, counts = np.unique(tile["label"], return_inverse=True, return_counts=True)
+        # With the largest class last, none of its members needs a turn of its own.
+        ordered = tile.take(np.lexsort((classes, counts[classes])))
+        return _spanning_links(ordered.combine_chunks().to_batches()[0], settings)
 
     numbered = store(tiles.select(F.monotonically_increasing_id().alias("tile"), "members"))
     filled = numbered.select("tile", F.inline("members")).join(texts, "node")

@@ -58,12 +58,13 @@ def test_a_signature_does_not_depend_on_its_batch():
         assert (signatures(bags, 160)[0] == signature).all()
 
 
-def test_components_of_chains_spread_over_tasks(spark):
+@pytest.mark.parametrize("task_links", [20, 1000])
+def test_components_of_chains(spark, task_links):
     nodes = list(range(60))
     random.Random(0).shuffle(nodes)
     chains = [nodes[:45], nodes[45:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])]
-    roots = least_connected(spark.createDataFrame(links, "a long, b long").repartition(4))
+    roots = least_connected(spark.createDataFrame(links, "a long, b long"), task_links)
     assert rows_of(roots, "node", "root") == Counter((n, min(chain)) for chain in chains for n in chain if n != min(chain))
 
 
@@ -89,7 +90,7 @@ def test_links_that_bypass_the_pivots_are_found_in_tiles(documents):
     for step in range(8):
         texts.append(drifting := with_words_replaced(drifting, 3, step))
     rows = list(enumerate(texts))
-    settings = NearDuplicates(bands=24, band_rows=1, tile_side=4)
+    settings = NearDuplicates(bands=24, band_rows=1, block_shingles=1000)
     assert classes(near_duplicate_classes(documents(rows), settings)) == Counter(brute_force(rows))
 
 
