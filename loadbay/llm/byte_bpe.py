@@ -30,7 +30,9 @@ from loadbay.llm.scratch import partitions_for, store_bucketed
 # The pre-tokenization that the byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCKS = "block string, doc_ids array<long>, sizes array<int>, positions binary, buckets array<int>, words array<string>"
+_BLOCKS = (
+    "block string, doc_ids array<long>, sizes array<int>, positions binary, buckets array<int>, words array<string>"
+)
 _WORDS = "bucket int, block string, words array<string>"
 _IDS = "bucket int, block string, sizes array<int>, ids array<int>"
 
