@@ -27,6 +27,7 @@ from loadbay.llm.scratch import store, store_counted
 from loadbay.plans.evaluation import task_count, use_all_cores
 
 _LINKS = "a long, b long"
+_SKETCH_COLUMNS = ["doc_id", "digest", "shingles", "bands"]
 _SLICE_BYTES = 1 << 20
 
 # Keeps a similarity that is exactly the threshold from being lost to rounding.
@@ -66,25 +67,32 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     first = F.min(F.struct(F.col("doc_id").isNull(), identity.alias("identity")))["identity"]
     kept = store(_members(docs, settings).groupBy("label").agg(first.alias(key)).select(key))
     keyed = docs.withColumn(key, F.struct("doc_id", _digest().alias("digest")))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return keyed.join(_growing(kept), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def _growing(side: DataFrame) -> DataFrame:
+    """Marks a side of a heavy join as never to be broadcast, so a small trial runs the plan of a large run."""
+    return side.hint("merge")
+
+
 def _members(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """``doc_id``, ``digest`` and the ``label`` of its class for every row."""
     texts = docs.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
     sketches = store(_sketches(use_all_cores(texts), settings))
-    nodes = store(sketches.drop("doc_id").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()))
+    distinct = sketches.drop("doc_id").dropDuplicates(["digest"])
+    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     banded = nodes.select("node", "shingles", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min_by("node", "shingles").alias("pivot"), F.count("*").alias("size"))
-    buckets = store(banded.join(store(pivots.where("size > 1")), "band").drop("size"))
+    buckets = store(banded.join(_growing(store(pivots.where("size > 1"))), "band").drop("size"))
 
     wanted = nodes.select("node", "digest").join(buckets, "node", "left_semi")
-    candidates = store(texts.join(store(wanted), "digest").select("node", "text").dropDuplicates(["node"]))
+    fetched = texts.join(_growing(store(wanted)), "digest").select("node", "text")
+    candidates = _growing(store(fetched.dropDuplicates(["node"])))
 
     others = buckets.where("node <> pivot")
     roots = least_connected(_pivot_links(others, candidates, settings))
@@ -105,7 +113,7 @@ def _sketches(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
             keys = band_keys(signatures(bags, settings.bands * settings.band_rows), settings.bands)
             filled = bags.totals > 0
             bands = list_array(offsets_of(filled * settings.bands), keys[filled].ravel())
-            yield part.drop_columns("text").append_column("shingles", pa.array(bags.totals)).append_column("bands", bands)
+            yield pa.record_batch([part["doc_id"], part["digest"], pa.array(bags.totals), bands], _SKETCH_COLUMNS)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(sketch, f"doc_id {id_type}, digest binary, shingles long, bands array<long>")
@@ -149,7 +157,8 @@ def _hopeful(members: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
     labelled = members.select("node", "label").distinct().join(texts, "node")
     shingles = store(labelled.mapInArrow(shingle, "node long, label long, shingle long, share double"))
     shared = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
-    shares = shingles.join(store(shared.select("shingle")), "shingle").groupBy("node").agg(F.sum("share").alias("share"))
+    held_by_others = shingles.join(_growing(store(shared.select("shingle"))), "shingle")
+    shares = held_by_others.groupBy("node").agg(F.sum("share").alias("share"))
     return store(shares.where(F.col("share") >= settings.threshold - 1e-6).select("node"))
 
 
