@@ -5,7 +5,8 @@ Every word is hidden in turn and predicted from its neighbours on both sides:
     P(word | context) = P(class of word | context) * P(word | its class)
 
 A :class:`WindowNetwork` gives the first factor. The second comes from exact word counts over all
-documents; words outside the vocabulary are spelled out byte by byte, so every word has a score.
+documents. The commonest words' counts are broadcast, and all others are joined in Spark. Only a word
+that the corpus never held is spelled out byte by byte, so every word has a score.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ _SLICE_BYTES = 4 << 20
 _COUNTED_WORDS = 1_000_000
 _BATCH_TOKENS = 1024
 _LONGEST_ENTRY_BYTES = 64
+_PARTLY_SCORED = "doc_id long, n_tokens long, score double, unlisted array<struct<word:string,times:int,spelled:float>>"
 
 # The commonest words have a class, and more of them an input symbol, of their own. The others
 # share classes and symbols by their last bytes. Symbol 0 stands beyond the ends of a text.
@@ -43,8 +46,12 @@ _RATES = (0.02, 0.01, 0.005, 0.002)
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``vocabulary`` is in falling order of ``counts``; ``unlisted`` counts the other words by class."""
+    """``word_counts`` holds every ``word`` of the corpus with its ``count``, and stays in Spark.
 
+    ``vocabulary`` is its head, in falling order of ``counts``; ``unlisted`` sums the rest by class.
+    """
+
+    word_counts: DataFrame | None
     vocabulary: pa.Array
     counts: np.ndarray
     unlisted: np.ndarray
@@ -57,21 +64,27 @@ class MaskedModel:
         return np.bincount(classes, self.counts, _NETWORK.classes) + self.unlisted
 
     def describe(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's class, its input symbol, and its log-probability within its class."""
+        """Each word's class, its input symbol, and its place in the vocabulary or -1."""
         ranks = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-        classes, symbols = _classes_and_symbols(words, ranks)
+        return *_classes_and_symbols(words, ranks), ranks
+
+    def spell(self, words: pa.Array) -> np.ndarray:
+        """The log-probability of each word's bytes and of its end."""
         data, offsets = bytes_of(words)
         spelled = np.diff(np.append(0, np.cumsum(self.byte_log_probabilities[data]))[offsets])
-        unknown = np.log(np.maximum(self.unlisted[classes], 1)) + spelled + self.byte_log_probabilities[ord(" ")]
-        weights = np.where(ranks < 0, unknown, np.log(np.append(self.counts, 1)[ranks]))
-        return classes, symbols, weights - np.log(np.maximum(self.class_counts, 1))[classes]
+        return spelled + self.byte_log_probabilities[ord(" ")]
+
+    def ship(self) -> Broadcast:
+        """Broadcast the part of the model whose size is bounded."""
+        return self.word_counts.sparkSession.sparkContext.broadcast(replace(self, word_counts=None))
 
 
 def train_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, epochs: int = 1) -> MaskedModel:
     """Count all words, then train on every token of every document once per epoch.
 
     In each phase, every task trains a replica on its documents, and Spark averages the replicas by
-    the tokens that they saw. Only the vocabulary and the averaged parameters are collected.
+    the tokens that they saw. Only the averaged parameters and the ``vocabulary_size`` commonest words
+    are collected. That size decides how many words need no join when scoring; it changes no score.
     Null and blank texts add nothing, repeated rows count again, and an empty table gives a uniform model.
     """
     texts = use_all_cores(docs.select(whole_text().alias("text")))
@@ -92,29 +105,54 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     the perplexity the exponential of minus their mean. A null or blank text scores 0 and has a null
     perplexity. Null and repeated ids come back as they are.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = model.ship()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", _SLICE_BYTES):
-            sizes, sums = score_texts(part["text"], shipped.value)
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": sizes, "log_pseudo_likelihood": sums})
+            yield pa.record_batch({"doc_id": part["doc_id"], **_score_partly(part["text"], shipped.value)})
 
     texts = use_all_cores(docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")))
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, log_pseudo_likelihood double")
+    # Ids may be null or repeated, so rows are numbered; storing them fixes the numbers.
+    partly = store(texts.mapInArrow(score, _PARTLY_SCORED).withColumn("row", F.monotonically_increasing_id()))
+    counted = partly.select("row", F.inline("unlisted")).join(model.word_counts, "word", "left")
+    rest = counted.select("row", (F.col("times") * F.coalesce(F.log("count"), "spelled")).alias("score"))
+    rest = rest.groupBy("row").agg(F.sum("score").alias("rest"))
+    whole = (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("log_pseudo_likelihood")
+    scored = partly.join(rest, "row", "left").select("doc_id", "n_tokens", whole)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_pseudo_likelihood", "n_tokens")))
 
 
 def score_texts(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens of each text, and the sum of their log-probabilities."""
+    docs = model.word_counts.sparkSession.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts}))
+    scored = score_documents(docs, model).toArrow().sort_by("doc_id")
+    return scored["n_tokens"].to_numpy(), scored["log_pseudo_likelihood"].to_numpy()
+
+
+def _score_partly(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's score but for the log-counts of its words outside the vocabulary, and those words."""
     words = _tokens(texts)
-    classes, symbols, within_class = model.describe(words.distinct)
+    classes, symbols, ranks = model.describe(words.distinct)
     padded, places = _laid_out(words, symbols)
-    scores = within_class[words.codes]
+    # A shared class has one count to spare, which the words that were never seen divide by their spelling.
+    totals = model.class_counts[classes] + (classes >= _OWN_CLASSES)
+    scores = np.log(np.append(model.counts, 1)[ranks] / totals)[words.codes]
     for start in range(0, len(places), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
         contexts = _NETWORK.contexts(padded, places[batch])
         scores[batch] += _NETWORK.log_probabilities(model.parameters, contexts, classes[words.codes[batch]])
-    return words.sizes, np.bincount(words.owners, scores, len(texts)).astype(float)
+
+    owners, unlisted = words.owners, (ranks < 0)[words.codes]
+    pairs, times = np.unique(owners[unlisted] << 32 | words.codes[unlisted], return_counts=True)
+    codes, spelled = pairs & 0xFFFFFFFF, model.spell(words.distinct).astype(np.float32)
+    entries = pa.StructArray.from_arrays(
+        [words.distinct.take(codes), times.astype(np.int32), spelled[codes]], ["word", "times", "spelled"]
+    )
+    return {
+        "n_tokens": words.sizes,
+        "score": np.bincount(owners, scores, len(texts)).astype(float),
+        "unlisted": list_array(offsets_of(np.bincount(pairs >> 32, minlength=len(texts))), entries),
+    }
 
 
 def _count_words(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
@@ -131,15 +169,30 @@ def _count_words(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
     partial = texts.mapInArrow(count, "word string, shared_class int, count long")
     counts = store(partial.groupBy("word", "shared_class").agg(F.sum("count").alias("count")))
     listable = counts.where(F.octet_length("word") <= _LONGEST_ENTRY_BYTES)
-    listed = listable.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    listed = listable.orderBy(F.desc("count"), "word").limit(max(vocabulary_size, _OWN_SYMBOLS)).toArrow()
     vocabulary, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
 
     unlisted = -np.bincount(listed["shared_class"].to_numpy(), frequencies, _NETWORK.classes).astype(float)
     for shared_class, total in counts.groupBy("shared_class").sum("count").collect():
         unlisted[shared_class] += total
-    spelling = np.bincount(bytes_of(vocabulary)[0], minlength=256) + 1.0
-    spelling[ord(" ")] += len(vocabulary)
-    return MaskedModel(vocabulary, frequencies, unlisted, np.log(spelling / spelling.sum()))
+    return MaskedModel(counts.select("word", "count"), vocabulary, frequencies, unlisted, _spelling(counts))
+
+
+def _spelling(counts: DataFrame) -> np.ndarray:
+    """The log-probability of each byte over all distinct words; a space stands for a word's end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(256, np.int64)
+        for batch in batches:
+            seen += np.bincount(bytes_of(batch["word"])[0], minlength=256)
+            seen[ord(" ")] += len(batch)
+        yield pa.record_batch({"byte": np.arange(256), "count": seen})
+
+    spelling = np.ones(256)
+    partial = counts.select("word").mapInArrow(count, "byte long, count long")
+    for byte, total in store(partial.groupBy("byte").agg(F.sum("count").alias("count"))).collect():
+        spelling[byte] += total
+    return np.log(spelling / spelling.sum())
 
 
 def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -151,7 +204,7 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
 
 
 def _train_phase(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
-    shipped = texts.sparkSession.sparkContext.broadcast(model)
+    shipped = model.ship()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, seen = shipped.value.parameters.copy(), 0

@@ -67,6 +67,27 @@ def test_awkward_rows_and_words_beyond_the_vocabulary(awkward_docs):
         assert -math.inf < row.log_pseudo_likelihood < 0 if row.n_tokens else row[2:] == (0, None)
 
 
+@pytest.mark.parametrize("stem", ["", "long" * 20], ids=["rare", "long"])
+def test_words_beyond_the_vocabulary_keep_their_own_counts(documents, stem):
+    # Made-up words of the same letters and ending, which only their counts tell apart.
+    thrice, once, never = (f"{stem}{start}ing" for start in ("abc", "bca", "cab"))
+    common = " ".join(f"common{number}" for number in range(600))
+    docs = documents([(1, common)] * 4 + [(2, f"{thrice} {once} {thrice}"), (3, thrice)])
+    scores = score_texts(pa.array([thrice, once, never]), train_masked_model(docs, vocabulary_size=600))[1]
+    assert scores[0] - scores[1] == pytest.approx(math.log(3), abs=1e-4)
+    assert scores[1] > scores[2] > -math.inf
+
+
+def test_the_size_of_the_vocabulary_changes_no_score(awkward_docs):
+    small, whole = (train_masked_model(awkward_docs, vocabulary_size=size) for size in (100, 100_000))
+    assert small.unlisted.sum() > 10_000 and whole.unlisted.sum() == 1
+    joined, broadcast = (
+        [row.log_pseudo_likelihood for row in score_documents(awkward_docs, model).sort("doc_id", "n_tokens").collect()]
+        for model in (small, whole)
+    )
+    assert joined == pytest.approx(broadcast, rel=1e-6)
+
+
 def test_empty_table(documents):
     model = train_masked_model(documents([]))
     assert score_documents(documents([]), model).count() == 0
