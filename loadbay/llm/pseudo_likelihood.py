@@ -2,15 +2,16 @@
 
 Every word is hidden in turn and predicted from its neighbours on both sides:
 
-    P(word | context) = P(class of word | context) * P(word | its class)
+    P(word | context) = P(class | context) * P(group | class, context) * P(word | class, group)
 
-A :class:`WindowNetwork` gives the first factor. The second comes from exact word counts over all
+A :class:`WindowNetwork` gives the first two factors. The last comes from exact word counts over all
 documents. The commonest words' counts are broadcast, and all others are joined in Spark. Only a word
 that the corpus never held is spelled out byte by byte, so every word has a score.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -36,7 +37,11 @@ _PARTLY_SCORED = "doc_id long, n_tokens long, score double, unlisted array<struc
 # share classes and symbols by their last bytes. Symbol 0 stands beyond the ends of a text.
 _OWN_CLASSES, _SHARED_CLASSES = 32, 32
 _OWN_SYMBOLS, _SHARED_SYMBOLS = 511, 512
-_NETWORK = WindowNetwork(1 + _OWN_SYMBOLS + _SHARED_SYMBOLS, _OWN_CLASSES + _SHARED_CLASSES)
+
+# A shared class is divided into groups by a hash of the whole word. A cell is one group of one class.
+_GROUPS = 32
+_NETWORK = WindowNetwork(1 + _OWN_SYMBOLS + _SHARED_SYMBOLS, _OWN_CLASSES + _SHARED_CLASSES, groups=_GROUPS)
+_CELLS = _NETWORK.classes * _GROUPS
 
 # An epoch deals the documents into phases that end at these 64ths. Replicas that start from a
 # trained model average well, so the first phases are short.
@@ -48,7 +53,7 @@ _RATES = (0.02, 0.01, 0.005, 0.002)
 class MaskedModel:
     """``word_counts`` holds every ``word`` of the corpus with its ``count``, and stays in Spark.
 
-    ``vocabulary`` is its head, in falling order of ``counts``; ``unlisted`` sums the rest by class.
+    ``vocabulary`` is its head, in falling order of ``counts``; ``unlisted`` sums the rest by cell.
     """
 
     word_counts: DataFrame | None
@@ -58,15 +63,26 @@ class MaskedModel:
     byte_log_probabilities: np.ndarray
     parameters: np.ndarray | None = None
 
+    @cached_property
+    def cell_totals(self) -> np.ndarray:
+        """Tokens by cell. A shared one has a count to spare, which unseen words divide by their spelling."""
+        cells, _ = _cells_and_symbols(self.vocabulary, np.arange(len(self.vocabulary)))
+        return np.bincount(cells, self.counts, _CELLS) + self.unlisted + (np.arange(_CELLS) >= _OWN_CLASSES * _GROUPS)
+
     @property
     def class_counts(self) -> np.ndarray:
-        classes, _ = _classes_and_symbols(self.vocabulary, np.arange(len(self.vocabulary)))
-        return np.bincount(classes, self.counts, _NETWORK.classes) + self.unlisted
+        return self.cell_totals.reshape(-1, _GROUPS).sum(axis=1)
+
+    @cached_property
+    def priors(self) -> np.ndarray:
+        """With these the network starts out predicting each group by its share of its class."""
+        with np.errstate(divide="ignore"):
+            return np.log(self.cell_totals.reshape(-1, _GROUPS).T).astype(np.float32, order="C")
 
     def describe(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's class, its input symbol, and its place in the vocabulary or -1."""
+        """Each word's cell, its input symbol, and its place in the vocabulary or -1."""
         ranks = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-        return *_classes_and_symbols(words, ranks), ranks
+        return *_cells_and_symbols(words, ranks), ranks
 
     def spell(self, words: pa.Array) -> np.ndarray:
         """The log-probability of each word's bytes and of its end."""
@@ -132,15 +148,13 @@ def score_texts(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.nda
 def _score_partly(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray | pa.Array]:
     """Each text's score but for the log-counts of its words outside the vocabulary, and those words."""
     words = _tokens(texts)
-    classes, symbols, ranks = model.describe(words.distinct)
+    cells, symbols, ranks = model.describe(words.distinct)
     padded, places = _laid_out(words, symbols)
-    # A shared class has one count to spare, which the words that were never seen divide by their spelling.
-    totals = model.class_counts[classes] + (classes >= _OWN_CLASSES)
-    scores = np.log(np.append(model.counts, 1)[ranks] / totals)[words.codes]
+    scores = np.log(np.append(model.counts, 1)[ranks] / model.cell_totals[cells])[words.codes]
     for start in range(0, len(places), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
         contexts = _NETWORK.contexts(padded, places[batch])
-        scores[batch] += _NETWORK.log_probabilities(model.parameters, contexts, classes[words.codes[batch]])
+        scores[batch] += _NETWORK.log_probabilities(model.parameters, contexts, cells[words.codes[batch]], model.priors)
 
     owners, unlisted = words.owners, (ranks < 0)[words.codes]
     pairs, times = np.unique(owners[unlisted] << 32 | words.codes[unlisted], return_counts=True)
@@ -166,15 +180,15 @@ def _count_words(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
                 held = []
         yield from _summed(held) if held else ()
 
-    partial = texts.mapInArrow(count, "word string, shared_class int, count long")
-    counts = store(partial.groupBy("word", "shared_class").agg(F.sum("count").alias("count")))
+    partial = texts.mapInArrow(count, "word string, shared_cell int, count long")
+    counts = store(partial.groupBy("word", "shared_cell").agg(F.sum("count").alias("count")))
     listable = counts.where(F.octet_length("word") <= _LONGEST_ENTRY_BYTES)
     listed = listable.orderBy(F.desc("count"), "word").limit(max(vocabulary_size, _OWN_SYMBOLS)).toArrow()
     vocabulary, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
 
-    unlisted = -np.bincount(listed["shared_class"].to_numpy(), frequencies, _NETWORK.classes).astype(float)
-    for shared_class, total in counts.groupBy("shared_class").sum("count").collect():
-        unlisted[shared_class] += total
+    unlisted = -np.bincount(listed["shared_cell"].to_numpy(), frequencies, _CELLS).astype(float)
+    for shared_cell, total in counts.groupBy("shared_cell").sum("count").collect():
+        unlisted[shared_cell] += total
     return MaskedModel(counts.select("word", "count"), vocabulary, frequencies, unlisted, _spelling(counts))
 
 
@@ -195,12 +209,11 @@ def _spelling(counts: DataFrame) -> np.ndarray:
     return np.log(spelling / spelling.sum())
 
 
-def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+def _summed(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     summed = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-    words = summed["word"].combine_chunks()
-    classes, _ = _classes_and_symbols(words, np.full(len(words), -1))
-    table = pa.table({"word": words, "shared_class": classes.astype(np.int32), "count": summed["count_sum"]})
-    return table.to_batches(max_chunksize=100_000)
+    for part in slices(summed.to_batches(max_chunksize=100_000), "word", _SLICE_BYTES):
+        cells, _ = _cells_and_symbols(part["word"], np.full(len(part), -1))
+        yield pa.record_batch({"word": part["word"], "shared_cell": cells.astype(np.int32), "count": part["count_sum"]})
 
 
 def _train_phase(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
@@ -211,13 +224,13 @@ def _train_phase(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
         optimizer, random = Adam(parameters, rate), np.random.default_rng(0)
         for part in slices(batches, "text", _SLICE_BYTES):
             words = _tokens(part["text"])
-            classes, symbols, _ = shipped.value.describe(words.distinct)
+            cells, symbols, _ = shipped.value.describe(words.distinct)
             padded, places = _laid_out(words, symbols)
             order = random.permutation(len(places))
             for start in range(0, len(order), _BATCH_TOKENS):
                 batch = order[start : start + _BATCH_TOKENS]
                 contexts = _NETWORK.contexts(padded, places[batch])
-                optimizer.step(_NETWORK.gradient(parameters, contexts, classes[words.codes[batch]]))
+                optimizer.step(_NETWORK.gradient(parameters, contexts, cells[words.codes[batch]], shipped.value.priors))
             seen += len(places)
         if seen:
             yield pa.record_batch({"seen": [seen], "replica": list_array(np.array([0, len(parameters)]), parameters)})
@@ -235,7 +248,7 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(lowered.dictionary, lowered.indices.to_numpy()[words.codes], words.offsets)
 
 
-def _classes_and_symbols(words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells_and_symbols(words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``ranks`` are the words' places in the vocabulary, or -1."""
     data, offsets = bytes_of(words)
 
@@ -245,9 +258,13 @@ def _classes_and_symbols(words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray
             packed = packed << np.uint64(8) | data[np.maximum(offsets[1:] - back, offsets[:-1])]
         return (mix(packed) % np.uint64(shared)).astype(np.int64)
 
-    classes = np.where((0 <= ranks) & (ranks < _OWN_CLASSES), ranks, _OWN_CLASSES + ending(2, _SHARED_CLASSES))
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    sums = np.append(np.uint64(0), np.cumsum(mix((places << 8 | data).astype(np.uint64))))
+    groups = (mix(np.diff(sums[offsets])) % np.uint64(_GROUPS)).astype(np.int64)
+    shared_cells = (_OWN_CLASSES + ending(2, _SHARED_CLASSES)) * _GROUPS + groups
+    cells = np.where((0 <= ranks) & (ranks < _OWN_CLASSES), ranks * _GROUPS, shared_cells)
     symbols = np.where((0 <= ranks) & (ranks < _OWN_SYMBOLS), ranks, _OWN_SYMBOLS + ending(3, _SHARED_SYMBOLS))
-    return classes.astype(np.int16), (symbols + 1).astype(np.int16)
+    return cells.astype(np.int16), (symbols + 1).astype(np.int16)
 
 
 def _laid_out(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

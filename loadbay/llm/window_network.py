@@ -1,5 +1,6 @@
-"""A small network that predicts a hidden token's class from the tokens on both sides of it."""
+"""A small network that predicts a hidden token's class and group from the tokens on both sides of it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,10 @@ import numpy as np
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeds ``reach`` symbols on each side, joins them in one ReLU layer, and ends in a softmax.
+    """Embeds ``reach`` symbols on each side, joins them in one ReLU layer, and ends in two softmax levels.
+
+    One picks the class and the other a group within it; a target is ``class * groups + group``.
+    ``priors``, by group and class, are fixed terms that are added to the second level's logits.
 
     The first hidden unit is always 1 and so carries the output's bias. The parameters are one flat
     float32 vector, which is easy to ship and to average.
@@ -18,15 +22,17 @@ class WindowNetwork:
     reach: int = 2
     embedding: int = 8
     hidden: int = 32
+    groups: int = 1
 
     def initial(self, class_shares: np.ndarray) -> np.ndarray:
         """Random features that start out predicting every class by its share."""
         random = np.random.default_rng(0)
-        parameters = np.zeros(self.symbols * self.embedding + self.hidden * (self._joined + self.classes), np.float32)
+        size = self.symbols * self.embedding + self.hidden * (self._joined + self.classes + self.groups)
+        parameters = np.zeros(size, np.float32)
         embeddings, inner, outer = self._layers(parameters)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         inner[:] = random.normal(0, (2 / self._joined) ** 0.5, inner.shape)
-        outer[:, 0] = np.log(class_shares)
+        outer[: self.classes, 0] = np.log(class_shares)
         return parameters
 
     def contexts(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -34,18 +40,25 @@ class WindowNetwork:
         around = np.concatenate([np.arange(-self.reach, 0), np.arange(1, self.reach + 1)])
         return symbols[places[:, None] + around]
 
-    def log_probabilities(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        logits = self._forward(parameters, contexts)[-1]
-        chosen = logits[targets, np.arange(len(targets))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-
-    def gradient(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray, priors: np.ndarray | None = None
+    ) -> np.ndarray:
+        total = np.zeros(len(targets))
+        for logits, chosen in self._levels(self._forward(parameters, contexts)[-1], targets, priors):
+            total += logits[chosen, np.arange(len(targets))]
+            total -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        return total
+
+    def gradient(
+        self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray, priors: np.ndarray | None = None
+    ) -> np.ndarray:
         """That of the mean negative log-probability."""
         _, inner, outer = self._layers(parameters)
         joined, hidden, error = self._forward(parameters, contexts)
-        np.exp(error, out=error)
-        error *= 1 / error.sum(axis=0)
-        error[targets, np.arange(len(targets))] -= 1
+        for level, chosen in self._levels(error, targets, priors):
+            np.exp(level, out=level)
+            level *= 1 / level.sum(axis=0)
+            level[chosen, np.arange(len(targets))] -= 1
         hidden_error = outer.T @ error
         hidden_error *= hidden > 0
         hidden_error[0] = 0
@@ -62,20 +75,29 @@ class WindowNetwork:
         hidden = inner @ joined.T
         hidden *= hidden > 0
         hidden[0] = 1
-        logits = outer @ hidden
-        logits -= logits.max(axis=0)
-        return joined, hidden, logits
+        return joined, hidden, outer @ hidden
+
+    def _levels(
+        self, logits: np.ndarray, targets: np.ndarray, priors: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each level's view of ``logits``, shifted in place to a maximum of 0, and its right choices."""
+        classes, groups = np.divmod(targets, self.groups)
+        if priors is not None:
+            logits[self.classes :] += priors.take(classes, axis=1)
+        for level, chosen in ((logits[: self.classes], classes), (logits[self.classes :], groups)):
+            level -= level.max(axis=0)
+            yield level, chosen
 
     @property
     def _joined(self) -> int:
         return 2 * self.reach * self.embedding
 
     def _layers(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inner_at, outer_at = self.symbols * self.embedding, -self.classes * self.hidden
+        inner_at, outer_at = self.symbols * self.embedding, -(self.classes + self.groups) * self.hidden
         return (
             parameters[:inner_at].reshape(self.symbols, -1),
             parameters[inner_at:outer_at].reshape(self.hidden, -1),
-            parameters[outer_at:].reshape(self.classes, -1),
+            parameters[outer_at:].reshape(-1, self.hidden),
         )
 
 

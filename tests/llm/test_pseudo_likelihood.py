@@ -36,6 +36,28 @@ def test_the_gradient_is_that_of_the_scores():
     assert np.allclose(network.gradient(parameters, contexts, targets), measured, atol=1e-6)
 
 
+def test_the_second_level_is_normalized_and_has_the_right_gradient():
+    network, chance = WindowNetwork(symbols=5, classes=4, embedding=3, hidden=6, groups=3), np.random.default_rng(0)
+    parameters, priors = chance.normal(size=len(network.initial(np.full(4, 0.25)))), chance.normal(size=(3, 4))
+    contexts, targets = chance.integers(5, size=(12, 4)), np.arange(12)
+    assert np.exp(network.log_probabilities(parameters, contexts[[0] * 12], targets, priors)).sum() == pytest.approx(1)
+
+    def loss(shift):
+        return -network.log_probabilities(parameters + shift, contexts, targets, priors).mean()
+
+    measured = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
+    assert np.allclose(network.gradient(parameters, contexts, targets, priors), measured, atol=1e-6)
+
+
+def test_context_tells_apart_words_of_one_ending_and_count(documents):
+    # Made-up text in which 560 words are commoner than the 40 that end in "ing".
+    phrases = [f"filler{n} filler{n}" for n in range(520)] + [f"cue{n} word{n}ing cue{n}" for n in range(40)]
+    docs = documents([(seed, " ".join(random.Random(seed).sample(phrases, 560))) for seed in range(800)])
+    texts = [f"cue{n} word{(n + shift) % 40}ing cue{n}" for shift in (0, 1) for n in range(40)]
+    fitting, swapped = score_texts(pa.array(texts), train_masked_model(docs))[1].reshape(2, -1)
+    assert np.mean(fitting - swapped) > 0.1 and np.mean(fitting > swapped + 1e-3) > 0.75
+
+
 def test_held_out_words_are_predicted_from_both_sides(documents, model):
     text = made_up_sentences("held out", 200)
     shuffled = " ".join(random.Random(0).sample(text.split(), 800))
@@ -69,8 +91,8 @@ def test_awkward_rows_and_words_beyond_the_vocabulary(awkward_docs):
 
 @pytest.mark.parametrize("stem", ["", "long" * 20], ids=["rare", "long"])
 def test_words_beyond_the_vocabulary_keep_their_own_counts(documents, stem):
-    # Made-up words of the same letters and ending, which only their counts tell apart.
-    thrice, once, never = (f"{stem}{start}ing" for start in ("abc", "bca", "cab"))
+    # Made-up words of the same letters, class and group, which only their counts tell apart.
+    thrice, once, never = (f"{stem}{start}ing" for start in ("abcdefg", "afedcbg", "dgafebc"))
     common = " ".join(f"common{number}" for number in range(600))
     docs = documents([(1, common)] * 4 + [(2, f"{thrice} {once} {thrice}"), (3, thrice)])
     scores = score_texts(pa.array([thrice, once, never]), train_masked_model(docs, vocabulary_size=600))[1]
