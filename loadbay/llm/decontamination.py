@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.batches import slices
 from loadbay.llm.columns import document_key, unused_name, whole_text
-from loadbay.llm.edit_matching import PigeonholeMatcher
+from loadbay.llm.edit_matching import PigeonholeMatcher, WholeWordMatcher
 from loadbay.llm.scratch import store
 from loadbay.plans.evaluation import use_all_cores
 
@@ -34,8 +34,9 @@ def find_contamination(
     matches if some passage differs from it by at most ``error_percent`` of its length in inserted,
     deleted or replaced characters; ``distance`` is the least such number.
 
-    Items under ``min_item_chars``, null ones included, prove nothing and are ignored, and so is a
-    repeat of an item. Null texts match nothing. Repeated documents are reported once for each row.
+    An item under ``min_item_chars`` would match by chance that way, so it must occur without any
+    edit and as whole words. Null and blank items and texts match nothing, and a repeat of an item
+    is ignored. Repeated documents are reported once for each row.
     """
     matches = _matches(docs, benchmark, error_percent, min_item_chars, block_chars)
     return matches.select("key.doc_id", "item_id", "distance", "item_chars")
@@ -65,16 +66,16 @@ def _matches(
     if not 0 <= error_percent < 100:
         raise ValueError(f"error_percent must be from 0 to 99, not {error_percent}")
     texts = use_all_cores(docs.select(document_key().alias("key"), whole_text().alias("text")))
-    blocks = _item_blocks(benchmark, max(1, min_item_chars), block_chars)
-    found = [store(_search(texts, items, error_percent)) for items in blocks]
+    blocks = _item_blocks(benchmark, block_chars)
+    found = [store(_search(texts, items, error_percent, min_item_chars)) for items in blocks]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _MATCHES)
 
 
-def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The items, fetched a partition at a time, in blocks that end once they reach ``block_chars``."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", whole_text()).distinct().toLocalIterator():
-        if len(pattern := normalize(text)) >= min_chars:
+        if pattern := normalize(text):
             block.append((item_id, pattern))
             size += len(pattern)
         if size >= block_chars:
@@ -84,14 +85,20 @@ def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iter
         yield block
 
 
-def _search(texts: DataFrame, items: list[tuple[int, str]], error_percent: int) -> DataFrame:
+def _search(texts: DataFrame, items: list[tuple[int, str]], error_percent: int, min_item_chars: int) -> DataFrame:
     shipped = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, patterns = map(list, zip(*shipped.value))
-        matcher = PigeonholeMatcher(patterns, [len(pattern) * error_percent // 100 for pattern in patterns])
+        matchers = _matchers(patterns, error_percent, min_item_chars)
         for part in slices(batches, "text", _SLICE_BYTES):
-            if found := list(matcher.search([normalize(text) for text in part["text"].to_pylist()])):
+            normalized = [normalize(text) for text in part["text"].to_pylist()]
+            found = [
+                (row, numbers[pattern], distance)
+                for numbers, matcher in matchers
+                for row, pattern, distance in matcher.search(normalized)
+            ]
+            if found:
                 rows, matched, distances = zip(*found)
                 yield pa.record_batch(
                     {
@@ -103,3 +110,16 @@ def _search(texts: DataFrame, items: list[tuple[int, str]], error_percent: int)
                 )
 
     return texts.mapInArrow(search, _MATCHES)
+
+
+def _matchers(
+    patterns: list[str], error_percent: int, min_item_chars: int
+) -> list[tuple[list[int], PigeonholeMatcher | WholeWordMatcher]]:
+    """A matcher for the long patterns and one for the short, each after the numbers of its patterns."""
+    matchers = []
+    if long := [number for number, pattern in enumerate(patterns) if len(pattern) >= min_item_chars]:
+        budgets = [len(patterns[number]) * error_percent // 100 for number in long]
+        matchers.append((long, PigeonholeMatcher([patterns[number] for number in long], budgets)))
+    if short := [number for number, pattern in enumerate(patterns) if len(pattern) < min_item_chars]:
+        matchers.append((short, WholeWordMatcher([patterns[number] for number in short])))
+    return matchers

@@ -6,6 +6,7 @@ from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
+import regex
 
 from loadbay.llm.batches import expand, offsets_of, ranges_within
 
@@ -16,6 +17,9 @@ _HITS_AT_ONCE = 1 << 14
 # The group test folds characters onto this many symbols. Folding only lowers distances.
 _SYMBOLS = 128
 
+# Two characters of one word. In scripts that put no spaces between words, a word may end anywhere.
+_WITHIN_WORD = regex.compile(r"[^\W\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]{2}")
+
 
 def myers_scores(match_masks: Iterable, length, ones, top) -> Iterator:
     """After each character of a text, the least edit distance of a pattern to a substring ending there.
@@ -120,6 +124,32 @@ class PigeonholeMatcher:
         return best <= self._group_budget[group]
 
 
+class WholeWordMatcher:
+    """Searches for non-empty patterns exactly; an occurrence that starts or ends within a word doesn't count."""
+
+    def __init__(self, patterns: list[str]):
+        self._numbers = defaultdict(list)
+        self._patterns = ahocorasick.Automaton()
+        for number, pattern in enumerate(patterns):
+            self._numbers[pattern].append(number)
+            self._patterns.add_word(pattern, pattern)
+        self._patterns.make_automaton()
+
+    def search(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+        """The number of a text, that of a pattern in that text, and the distance 0."""
+        for text_number, text in enumerate(texts):
+            found = set()
+            for last, pattern in self._patterns.iter(text):
+                start, end = last + 1 - len(pattern), last + 1
+                if pattern not in found and _is_boundary(text, start) and _is_boundary(text, end):
+                    found.add(pattern)
+                    yield from ((text_number, number, 0) for number in self._numbers[pattern])
+
+
+def _is_boundary(text: str, place: int) -> bool:
+    return place == 0 or not _WITHIN_WORD.match(text, place - 1)
+
+
 def _symbols(text: str) -> np.ndarray:
     return (np.frombuffer(text.encode("utf-32-le"), "<u4") % _SYMBOLS).astype(np.uint8)
 

@@ -65,12 +65,25 @@ def test_awkward_rows_and_items_in_several_blocks(spark, awkward_docs):
     benchmark = spark.createDataFrame(items, ITEMS)
     distance = by_table(normalize(edited), normalize(item))
     found = find_contamination(awkward_docs, benchmark, block_chars=500)
-    expected = [(8, 1, 0), (9, 1, 0), (8, 2, distance), (9, 2, distance), (5, None, 0), (5, None, 0)]
+    expected = [(8, 1, 0), (9, 1, 0), (8, 2, distance), (9, 2, distance), (5, None, 0), (5, None, 0), (-14, 4, 0)]
     assert rows_of(found, "doc_id", "item_id", "distance") == Counter(expected)
 
     clean = drop_contaminated(awkward_docs, benchmark)
     assert clean.columns == awkward_docs.columns
-    assert rows_of(clean, "doc_id", "text") == Counter(row for row in awkward_rows() if row[0] not in (5, 8, 9))
+    assert rows_of(clean, "doc_id", "text") == Counter(row for row in awkward_rows() if row[0] not in (5, 8, 9, -14))
+
+
+@pytest.mark.parametrize("block_chars", [20, 1000])
+def test_short_items_match_exactly_and_as_whole_words(spark, documents, block_chars):
+    # Made-up items and texts, some misspelled on purpose.
+    items = [(1, "Red  Fox"), (2, "red fox"), (3, "what is 12+2?"), (4, "日本語"), (5, " "), (6, "twenty chars exactly")]
+    texts = ["A RED\nfox, a red fox.", "tired fox, red foxé", "red foxes (red fox)", "what is 12+2?14", "what is 12+3?"]
+    texts += ["これは日本語です", None, "twenty chars exectly"]
+    docs, benchmark = documents(list(enumerate(texts))), spark.createDataFrame(items, ITEMS)
+    found = find_contamination(docs, benchmark, block_chars=block_chars)
+    expected = [(0, 1, 0), (0, 2, 0), (2, 1, 0), (2, 2, 0), (3, 3, 0), (5, 4, 0), (7, 6, 1)]
+    assert rows_of(found, "doc_id", "item_id", "distance") == Counter(expected)
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [1, 4, 6]
 
 
 def test_empty_tables(spark, documents):
