@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from loadbay.llm import (
     byte_bpe,
     decontamination,
+    divergence,
+    fill_in_middle,
     language_id,
     near_duplicates,
     pseudo_likelihood,
@@ -25,6 +27,7 @@ SHARDS = 8
 END_OF_DOCUMENT_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+INFILLING = fill_in_middle.Infilling(seed=7)
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -135,3 +138,16 @@ def url_verdicts(spark: SparkSession, sf_dir: str, labelled: DataFrame) -> DataF
     return url_filter.judge_urls(pages, url_filter.fit_url_model(labelled), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "block_probability"
     )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each source of each language, its distance from the other sources and its most telling terms."""
+    return divergence.audit_sources(read_table(spark, sf_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange every document at line ends; digests of the output and of the text restored from it."""
+    rearranged = fill_in_middle.rearrange_documents(read_table(spark, sf_dir, "documents"), INFILLING)
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"), INFILLING)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return rearranged.withColumns(digests).drop("output")

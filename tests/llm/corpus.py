@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,12 @@ def prose(seed, words, syllables=SYLLABLES):
     return "".join(word + chance.choice(gaps) for word in spelled).strip(" ,.\n") + "."
 
 
+@cache
+def very_long_text():
+    """About three megabytes."""
+    return prose("very long", 480_000)
+
+
 def with_words_replaced(text, count, seed=0):
     chance, words = random.Random(seed), text.split(" ")
     for place in chance.sample(range(len(words)), count):
