@@ -14,6 +14,19 @@ class RefusedFile(LoadbayError):
         self.verdict = verdict
 
 
+class RefusedParts(RefusedFile):
+    """Files in a folder can't be parts of its table; ``parts`` has the problems of the first few by path."""
+
+    def __init__(self, directory: str, parts: dict[str, str], count: int):
+        named = ", ".join(f"{path} ({problem})" for path, problem in parts.items())
+        super().__init__(directory, named + (f" and {count - len(parts)} more" if count > len(parts) else ""))
+        self.parts = parts
+
+
+class UnreachableStore(LoadbayError):
+    """A path is on a file system that only Spark's own readers and writers know."""
+
+
 class UnknownColumn(LoadbayError):
     """The requested column is not in the file's header; nothing was written."""
 
@@ -30,5 +43,9 @@ class SchemaChanged(LoadbayError):
     """The files now call for other columns than the half-loaded table has."""
 
 
+class UnknownVersion(LoadbayError):
+    """The version of a table that was asked for never existed, or has expired."""
+
+
 class CountMismatch(LoadbayError):
     """A database holds more or fewer rows than were sent to it."""

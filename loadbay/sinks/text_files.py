@@ -1,19 +1,22 @@
 """One text file per source, with its lines in order."""
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from functools import partial
+from itertools import batched, chain, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay import storage
 from loadbay.plans.staging import checkpoint
+from loadbay.sinks.drafts import MANIFEST, Drafts, drafts_for
 
 BLOCK_LINES = 20_000
 BLOCK_BYTES = 32 << 20
 
+_MANIFEST_ROWS = 10_000
+
 
 def join_lines(lines: DataFrame, key: str) -> DataFrame:
     """Blocks of consecutive lines per ``key``: their first line_no as ``block``, and their ``text``.
@@ -37,23 +40,24 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
 
     A file has one writer. All work on single lines is spread over the cluster before, so
     that writer only copies finished blocks, one at a time. A null text adds nothing.
-    Returns each file's ``name`` and ``size_bytes``.
+    No file appears before all have been written. Returns each file's ``name`` and ``size_bytes``.
     """
-    uri = storage.qualify(blocks.sparkSession, root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = storage.Folder(uri)
-        rows = chain.from_iterable(zip(b["name"].to_pylist(), b["content"]) for b in batches)
-        written = []
-        for name, of_file in groupby(rows, itemgetter(0)):
-            pieces = (content.as_buffer() for _, content in of_file if content.is_valid)
-            written.append({"name": name, "size_bytes": folder.put(name, pieces)})
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
-
     in_order = (
         blocks.select("name", "block", F.concat("text", F.lit("\n")).alias("content"))
         .repartition("name")
         .sortWithinPartitions("name", "block")
     )
-    return checkpoint(in_order.mapInArrow(write, "name string, size_bytes bigint"))
+    with drafts_for(blocks.sparkSession, root) as drafts:
+        manifest = checkpoint(in_order.mapInArrow(partial(_write, drafts), MANIFEST))
+        drafts.commit(manifest)
+    return manifest.drop("draft")
+
+
+def _write(drafts: Drafts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def written(name: str, blocks: Iterator[tuple[str, pa.Scalar]]) -> dict:
+        draft, size = drafts.write(content.as_buffer() for _, content in blocks if content.is_valid)
+        return {"name": name, "draft": draft, "size_bytes": size}
+
+    rows = chain.from_iterable(zip(batch["name"].to_pylist(), batch["content"]) for batch in batches)
+    for page in batched(starmap(written, groupby(rows, itemgetter(0))), _MANIFEST_ROWS):
+        yield pa.RecordBatch.from_pylist(page)

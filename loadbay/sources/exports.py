@@ -17,8 +17,6 @@ from loadbay.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The success markers and checksum files that Hadoop's writers leave beside the data.
-_MARKER = r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\z"
 _RUN_FOLDER = r"\Arun_([0-9]{1,18})/"
 
 
@@ -45,13 +43,19 @@ class Exports:
         """A directory that has been captured in the landing tables."""
         return cls(*(read_table(spark, data_dir, name) for name in ("export_files", "export_lines")))
 
+    @classmethod
+    def from_nightly_tables(cls, spark: SparkSession, data_dir: str) -> "Exports":
+        """The captured directory that keeps many exports of each source table. All its files are run 0."""
+        listed, lines = (read_table(spark, data_dir, name) for name in ("nightly_files", "nightly_lines"))
+        return cls(listed.withColumn("run_id", F.lit(0).cast("bigint")), lines)
+
     @classmethod
     def from_directory(cls, spark: SparkSession, directory: str) -> "Exports":
         """The files below ``directory``. A folder ``run_<n>`` holds run n; the rest is run 0.
 
         Only ``_SUCCESS`` and ``.<name>.crc`` files are passed over, and their number is logged.
         """
-        is_marker = F.col("path").rlike(_MARKER)
+        is_marker = files.is_marker(F.col("path"))
         found = stage(files.list_files(spark, directory), markers=F.count_if(is_marker))
         if found.metrics["markers"]:
             log.info("passed over %d marker and checksum files in %s", found.metrics["markers"], directory)

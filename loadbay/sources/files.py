@@ -6,18 +6,25 @@ Here every listed file is read as it is, whatever its name or size.
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC
+from functools import reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.plans.evaluation import task_count
 from loadbay.plans.staging import Staged, checkpoint, stage
+from loadbay.sinks.drafts import DRAFT_FOLDER
 
 RANGE_BYTES = 8 << 20
+PAGE_ENTRIES = 1000
+
+# The success markers and checksum files that Hadoop's writers leave beside the data.
+MARKER_NAME = r"_SUCCESS|\.[^/]*\.crc"
 
 _TASK_BYTES = 128 << 20
 _PROBE_BYTES = 16 << 10
@@ -37,38 +44,41 @@ _ENTRY = pa.schema(
 def list_files(spark: SparkSession, directory: str) -> DataFrame:
     """Every file below ``directory``: its relative ``path``, ``size_bytes`` and ``modified_at``.
 
-    Executors list the tree one level at a time. Unlike Spark's own listing this includes
-    empty files and names that start with an underscore or a dot.
+    Executors list the tree one level at a time, and each folder in pages of ``PAGE_ENTRIES``. Where
+    a size takes a call of its own, the files are dealt out again, so that all tasks share those calls
+    for one flat folder. Unlike Spark's own listing this includes empty files and names that start
+    with an underscore or a dot. Only the drafts of a running or killed job are left out.
     """
-    root = storage.qualify(spark, directory)
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(f"there is no directory {root}")
+    if not storage.exists(spark, directory):
+        raise FileNotFoundError(f"there is no directory {storage.qualify(spark, directory)}")
+    folder = storage.Folder.of(spark, directory)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = storage.Folder(root)
-        for batch in batches:
-            for parent in batch["path"].to_pylist():
-                entries = [
-                    {
-                        "path": posixpath.join(parent, child.base_name),
-                        "is_folder": not child.is_file,
-                        "size_bytes": child.size,
-                        "modified_at": child.mtime and child.mtime.astimezone(UTC),
-                    }
-                    for child in folder.children(parent)
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            for page in folder.pages(parent, PAGE_ENTRIES):
+                wanted = (child for child in page if child.is_file or not re.fullmatch(DRAFT_FOLDER, child.base_name))
+                yield _entries((posixpath.join(parent, child.base_name), child) for child in wanted)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths in (batch["path"].to_pylist() for batch in batches):
+            yield _entries((path, info) for path, info in zip(paths, folder.describe(paths)) if info.is_file)
 
     schema = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-    folders, files = spark.sql("SELECT '' AS path"), None
-    while True:
-        level = stage(folders.mapInArrow(list_folders, schema), folders=F.count_if("is_folder"))
-        found = level.rows.where(~F.col("is_folder")).drop("is_folder")
-        files = found if files is None else files.union(found)
-        if not level.metrics["folders"]:
-            return files
-        tasks = min(level.metrics["folders"], 4 * spark.sparkContext.defaultParallelism)
-        folders = level.rows.where("is_folder").select("path").repartition(tasks)
+    counts = {"folders": F.count_if("is_folder"), "bare": F.count_if(~F.col("is_folder") & F.isnull("size_bytes"))}
+    levels = [stage(spark.sql("SELECT '' AS path").mapInArrow(list_folders, schema), **counts)]
+    while below := levels[-1].metrics["folders"]:
+        tasks = min(below, 4 * spark.sparkContext.defaultParallelism)
+        folders = levels[-1].rows.where("is_folder").select("path").repartition(tasks)
+        levels.append(stage(folders.mapInArrow(list_folders, schema), **counts))
+    found = reduce(DataFrame.union, (level.rows for level in levels)).where(~F.col("is_folder"))
+    if bare := sum(level.metrics["bare"] for level in levels):
+        tasks = min(bare // PAGE_ENTRIES + 1, task_count(spark))
+        found = checkpoint(found.select("path").repartition(tasks).mapInArrow(describe, schema))
+    return found.drop("is_folder")
+
+
+def is_marker(path: Column) -> Column:
+    return path.rlike(rf"(?:\A|/)(?:{MARKER_NAME})\z")
 
 
 def file_id(path: Column) -> Column:
@@ -84,13 +94,13 @@ def read_lines(directory: str, listing: DataFrame, keep_bom: bool = False) -> Da
     """
     ranges, tasks = _ranges(listing)
     numbered = _numbered(directory, ranges, tasks)
-    return _lines(_read_ranges(directory, numbered.repartition(tasks, "path", "start"), keep_bom))
+    return lines_of(_read_ranges(directory, numbered.repartition(tasks, "path", "start"), keep_bom))
 
 
 def read_first_lines(directory: str, listing: DataFrame, count: int) -> DataFrame:
     """As :func:`read_lines`, but no file is read beyond its first ``count`` lines."""
     whole = listing.select("path", F.lit(0).alias("start"), F.col("size_bytes").alias("end"), _line_one())
-    return _lines(_read_ranges(directory, whole.repartition(task_count(listing.sparkSession), "path"), lines=count))
+    return lines_of(_read_ranges(directory, whole.repartition(task_count(listing.sparkSession), "path"), lines=count))
 
 
 def read_chunks(directory: str, listing: DataFrame) -> DataFrame:
@@ -113,7 +123,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     ranges = spark.range(0, size, RANGE_BYTES, tasks).select(
         F.lit(name).alias("path"), start, (start + RANGE_BYTES).alias("end"), (start + 1).alias("first_line_no")
     )
-    return _lines(_read_ranges(folder, ranges)).drop("file_id")
+    return lines_of(_read_ranges(folder, ranges)).drop("file_id")
 
 
 def with_file_ids(files: DataFrame) -> DataFrame:
@@ -125,6 +135,21 @@ def with_file_ids(files: DataFrame) -> DataFrame:
     return files
 
 
+def lines_of(chunks: DataFrame) -> DataFrame:
+    """file_id, line_no and line, from chunks with a ``path``, a ``first_line_no`` and ``text``."""
+    lines = chunks.select(
+        file_id(F.col("path")).alias("file_id"),
+        "first_line_no",
+        F.posexplode(F.split("text", "\n")).alias("place", "line"),
+    )
+    return lines.select("file_id", (F.col("first_line_no") + F.col("place")).alias("line_no"), "line")
+
+
+def _entries(found: Iterable[tuple[str, FileInfo]]) -> pa.RecordBatch:
+    rows = [(path, not info.is_file, info.size, info.mtime and info.mtime.astimezone(UTC)) for path, info in found]
+    return pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, row)) for row in rows], _ENTRY)
+
+
 def _line_one() -> Column:
     return F.lit(1).cast("bigint").alias("first_line_no")
 
@@ -155,20 +180,11 @@ def _numbered(directory: str, ranges: Staged, tasks: int) -> DataFrame:
     return checkpoint(counted.withColumn("first_line_no", before + 1))
 
 
-def _lines(chunks: DataFrame) -> DataFrame:
-    lines = chunks.select(
-        file_id(F.col("path")).alias("file_id"),
-        "first_line_no",
-        F.posexplode(F.split("text", "\n")).alias("place", "line"),
-    )
-    return lines.select("file_id", (F.col("first_line_no") + F.col("place")).alias("line_no"), "line")
-
-
 def _read_ranges(directory: str, ranges: DataFrame, keep_bom: bool = False, lines: int | None = None) -> DataFrame:
     """For each range in which a line starts, the ``text`` of those lines, or of the first few ``lines``."""
-    root = storage.qualify(ranges.sparkSession, directory)
+    folder = storage.Folder.of(ranges.sparkSession, directory)
 
-    def text_of(folder: storage.Folder, path: str, start: int, end: int) -> str | None:
+    def text_of(path: str, start: int, end: int) -> str | None:
         with folder.open(path) as file:
             start = _line_start(file, start)
             if lines is not None:
@@ -180,9 +196,9 @@ def _read_ranges(directory: str, ranges: DataFrame, keep_bom: bool = False, line
         return text.replace("\r\n", "\n").replace("\r", "\n").removesuffix("\n") if data else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, held, held_size = storage.Folder(root), [], 0
+        held, held_size = [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            if (text := text_of(folder, row["path"], row["start"], row["end"])) is not None:
+            if (text := text_of(row["path"], row["start"], row["end"])) is not None:
                 held.append({**row, "text": text})
                 held_size += len(text) + len(row["path"])
             if held_size >= RANGE_BYTES:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.jobs import clean_text, load
 from loadbay.queries import loaders_sql
@@ -10,6 +11,7 @@ from loadbay.sinks import text_files
 from loadbay.sinks.tables import ParquetTable
 from loadbay.sources import files
 from loadbay.sources.exports import Exports
+from loadbay.storage import Folder
 from tests.build import export, exports, frame, read_files, read_rows, write_files
 from tests.compare import assert_same_rows, run_sql
 
@@ -24,6 +26,16 @@ def test_the_listing_has_empty_hidden_and_oddly_named_files(spark, tmp_path):
     }
 
 
+def test_a_flat_folder_is_listed_in_bounded_pages(spark, tmp_path, monkeypatch):
+    directory = write_files(tmp_path, {f"{n}.csv": "x" * (n % 9) for n in range(250)})
+    (tmp_path / "dangling").symlink_to("nowhere")
+    assert list(map(len, Folder.of(spark, directory).pages("", 100))) == [100, 100, 51]
+    monkeypatch.setattr(files, "PAGE_ENTRIES", 100)
+    listing = files.list_files(spark, directory)
+    assert {row.path: row.size_bytes for row in listing.collect()} == {f"{n}.csv": n % 9 for n in range(250)}
+    assert listing.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_line_numbers_do_not_depend_on_ranges(spark, tmp_path, monkeypatch):
     rng = random.Random(3)
     lines = {

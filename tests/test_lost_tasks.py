@@ -1,57 +1,110 @@
-"""Tasks that write files and are then lost must leave the result of one clean attempt."""
+"""Tasks that write files and are then killed must leave the result of one clean attempt."""
+
+import os
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from loadbay import storage
-from loadbay.jobs import archives, clean_text, runs
+from loadbay.jobs import archives, clean_text, load, runs
+from loadbay.sinks import drafts
+from loadbay.sinks.drafts import Drafts, drafts_for
 from loadbay.sinks.table_set import TableSet
 from loadbay.sinks.tables import ParquetTable
-from tests.build import archive, at, export, exports, frame, read_files
+from loadbay.sinks.text_files import write_text_files
+from loadbay.sources import files
+from tests.build import archive, at, export, exports, frame, read_files, write_files
 
 FILES = {f"run_{n % 3}/{n}.csv": export("n", "Int", str(n), str(n)) for n in range(12)}
+NUMBERS = "\n".join(export("n", "Int", "1", "2", "3")).encode()
 
 
-@pytest.fixture(autouse=True, params=["during a write", "after a write"])
-def lose_first_attempts(request, monkeypatch, tmp_path):
-    """Every task fails at its first file, and is then run again."""
-    put, moment, losses = storage.Folder.put, request.param, tmp_path / "losses"
+@pytest.fixture(params=["during a write", "after a write", "after a commit"])
+def killed_writers(request, monkeypatch, tmp_path):
+    """Every task's process ends at its first file, without any clean-up, and the task is run again."""
+    write, place, moment, losses = Drafts.write, Drafts.place, request.param, tmp_path / "losses"
 
-    def lose():
-        losses.touch()
-        raise SystemError("executor lost")
+    def die_if(now):
+        if now == moment and not TaskContext.get().attemptNumber():
+            losses.touch()
+            os._exit(1)
 
     def cut_off(pieces):
-        yield b"half a file"
-        lose()
+        content = b"".join(pieces)
+        yield content[:-2]
+        die_if("during a write")
+        yield content[-2:]
+
+    def unreliable_write(self, pieces):
+        written = write(self, cut_off(pieces))
+        die_if("after a write")
+        return written
 
-    def unreliable_put(folder, name, pieces):
-        if TaskContext.get().attemptNumber():
-            return put(folder, name, pieces)
-        put(folder, name, cut_off(pieces) if moment == "during a write" else pieces)
-        lose()
+    def unreliable_place(self, *draft):
+        place(self, *draft)
+        die_if("after a commit")
 
-    unreliable_put.__module__ = cut_off.__module__ = lose.__module__ = storage.__name__
-    monkeypatch.setattr(storage.Folder, "put", unreliable_put)
+    for travelling in (die_if, cut_off, unreliable_write, unreliable_place):
+        travelling.__module__ = drafts.__name__
+    monkeypatch.setattr(Drafts, "write", unreliable_write)
+    monkeypatch.setattr(Drafts, "place", unreliable_place)
     yield
     assert losses.exists()
+    assert not list(tmp_path.rglob("_drafts-*"))
 
 
-def test_table_sets(spark, tmp_path):
+def test_table_sets(spark, tmp_path, killed_writers):
     runs.commit_files(exports(spark, FILES), str(tmp_path / "out"))
     tables = TableSet(spark, str(tmp_path / "out"))
     assert sorted(row.n for row in tables.read("run_1").collect()) == [1, 1, 4, 4, 7, 7, 10, 10]
     assert [row.row_count for row in tables.catalog().collect()] == [8, 8, 8]
+    assert len(read_files(tmp_path / "out/data")) == 3
 
 
-def test_text_files(spark, tmp_path):
+def test_text_files(spark, tmp_path, killed_writers):
     assert clean_text.save_cleaned_text(exports(spark, FILES), str(tmp_path / "out")) == len(FILES)
     written = sorted(read_files(tmp_path / "out/text").values())
     assert written == sorted("\n".join([*lines, ""]).encode() for lines in FILES.values())
 
 
-def test_unpacked_members(spark, tmp_path):
-    source = frame(spark, [(1, "link", at(), archive(("a", "1"), ("b/c", "22")))], "export_archives")
-    reports = (ParquetTable(spark, str(tmp_path / name)) for name in ("unreadable", "refused"))
-    assert archives.unpack(source, str(tmp_path / "out"), *reports).count() == 2
-    assert read_files(tmp_path / "out") == {"1/a": b"1", "1/b/c": b"22"}
+def test_unpacked_members_load_once(spark, tmp_path, killed_writers):
+    source = frame(spark, [(1, "link", at(), archive(("a", NUMBERS), ("b/c", "22")))], "export_archives")
+    tables = [ParquetTable(spark, str(tmp_path / name)) for name in ("unreadable", "refused", "table", "rejected")]
+    assert archives.unpack(source, str(tmp_path / "out"), *tables[:2]).count() == 2
+    assert read_files(tmp_path / "out") == {"1/a": NUMBERS, "1/b/c": b"22"}
+    assert load.load_directory(spark, str(tmp_path / "out"), *tables[2:], strict=True).rows_loaded == 3
+
+
+@pytest.mark.parametrize("inside", [False, True])
+def test_the_drafts_of_an_unfinished_job_are_in_no_listing(spark, tmp_path, inside):
+    write_files(tmp_path, {"out/a.csv": NUMBERS})
+    with drafts_for(spark, str(tmp_path / "out"), inside) as unfinished:
+        unfinished.write([NUMBERS[:-2]])
+        assert len(read_files(tmp_path)) == 2 and len(read_files(tmp_path / "out")) == 1 + inside
+        assert [row.path for row in files.list_files(spark, str(tmp_path)).collect()] == ["out/a.csv"]
+        assert len(spark.read.text(str(tmp_path), recursiveFileLookup=True).inputFiles()) == 1
+    assert read_files(tmp_path) == {"out/a.csv": NUMBERS}
+
+
+def test_a_failed_job_changes_no_file(spark, tmp_path, monkeypatch, no_broadcasts):
+    def full_disk(self, pieces, write=Drafts.write):
+        if (content := b"".join(pieces)) == b"7\n":
+            raise OSError("made to fail")
+        return write(self, [content])
+
+    full_disk.__module__ = drafts.__name__
+    monkeypatch.setattr(Drafts, "write", full_disk)
+    number = F.col("id").cast("string")
+    blocks = spark.range(20).select(number.alias("name"), F.lit(0).alias("block"), number.alias("text"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_text_files(blocks, write_files(tmp_path / "out", {"1": "old"}))
+    assert read_files(tmp_path) == {"out/1": b"old"}
+
+
+def test_a_draft_that_is_gone_without_being_placed_is_an_error(spark, tmp_path):
+    with drafts_for(spark, str(tmp_path / "out")) as job:
+        draft, size = job.write([b"whole"])
+        for _ in range(2):
+            job.place(draft, size, "a")
+        with pytest.raises(OSError):
+            job.place(draft, size, "b")
