@@ -1,22 +1,20 @@
 """Jobs on downloaded ZIP archives: load, unpack, scan and check. None changes an archive."""
 
-import errno
 import logging
 import time
-import zipfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay import storage
 from loadbay.functions.export_format import BACKSLASH, UNDERSCORE_BACKSLASH, clean_text
 from loadbay.functions.object_keys import safe_path
 from loadbay.operators import rows
 from loadbay.operators.headers import first_header, is_sound, schema_of
-from loadbay.plans.evaluation import run_together, use_all_cores
-from loadbay.plans.staging import Staged, checkpoint, materialize, stage
+from loadbay.plans.evaluation import run_together
+from loadbay.plans.staging import Staged
+from loadbay.sinks.drafts import Drafts, drafts_for
 from loadbay.sinks.tables import ParquetTable, Table
 from loadbay.sinks.text_files import write_text_files
 from loadbay.sources import archives as zips
@@ -27,6 +25,7 @@ log = logging.getLogger(__name__)
 MEMBER = ("archive_id", "member_name")
 
 _LONGEST_PIECE_BYTES = 255
+_LONGEST_PATH_BYTES = 4095
 
 
 @dataclass(frozen=True)
@@ -86,12 +85,7 @@ def unzip(archives: DataFrame) -> Staged:
 
     The metrics are the number of ``members`` and the ``first`` sound header.
     """
-    return stage(
-        zips.member_chunks(use_all_cores(archives)),
-        materialize,
-        members=F.count_if(F.col("first_line_no") == 1),
-        first=first_header(*MEMBER),
-    )
+    return zips.stage_chunks(archives, members=F.count_if(F.col("first_line_no") == 1), first=first_header(*MEMBER))
 
 
 def member_bodies(chunks: DataFrame, *kept: str) -> DataFrame:
@@ -119,8 +113,8 @@ def inventory(archives: DataFrame) -> DataFrame:
     readable, members = F.count("damage") == 0, F.count("member_name")
     state = F.when(~readable, "unreadable").when(members == 0, "no_members").otherwise("ok")
     return (
-        zips.member_chunks(archives, with_text=False)
-        .groupBy("archive_id")
+        zips.stage_chunks(archives, with_text=False)
+        .rows.groupBy("archive_id")
         .agg(
             state.alias("state"),
             F.max("packed_bytes").alias("packed_bytes"),
@@ -135,12 +129,14 @@ def inventory(archives: DataFrame) -> DataFrame:
 def unpack(archives: DataFrame, root: str, unreadable: Table, refused: Table) -> DataFrame:
     """Write every member to ``<root>/<archive_id>/<member_name>``, byte for byte.
 
-    Members that :func:`refusals` names are stored in ``refused`` with their reason instead. Returns
-    one row per member, with out_path and size_bytes if it was ``written``, else its ``reason``.
+    Members are written as drafts, and those of the readable archives are committed when all are
+    complete. Members that :func:`refusals` names are stored in ``refused`` with their reason instead.
+    Returns one row per member, with out_path and size_bytes if it was ``written``, else its ``reason``.
     """
-    write = _Unpacker(storage.qualify(archives.sparkSession, root))
-    scanned = zips.map_members(use_all_cores(archives), write, "out_path string, size_bytes bigint, reason string")
-    unpacked = checkpoint(scanned)
+    with drafts_for(archives.sparkSession, root, inside=True) as drafts:
+        columns = "draft string, name string, out_path string, size_bytes bigint, reason string"
+        unpacked = zips.map_members(archives, _Unpacker(drafts), columns)
+        drafts.commit(unpacked.dropna(subset="draft"))
     run_together(
         archives.sparkSession,
         lambda: report_unreadable(unpacked, unreadable),
@@ -179,24 +175,19 @@ def _pieces(name: str) -> tuple[str, ...]:
 
 
 class _Unpacker:
-    """Writes members, which come archive by archive."""
-
-    def __init__(self, root: str):
-        self._root, self._opened, self._refused = root, None, {}
-
-    def __call__(self, archive_id: int, opened: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
-        if opened is not self._opened:
-            self._opened, self._refused = opened, refusals(map(zips.stored_name, zips.members(opened)))
-        name = zips.stored_name(entry)
-        if name in self._refused:
-            yield {"reason": self._refused[name]}
-            return
-        try:
-            path = "/".join((str(archive_id), *_pieces(name)))
-            size = storage.Folder(self._root).put(path, zips.read_bytes(opened, entry))
-        except OSError as error:
-            if error.errno != errno.ENAMETOOLONG:
-                raise
+    """Drafts members, which come archive by archive."""
+
+    def __init__(self, drafts: Drafts):
+        self._drafts, self._siblings, self._refused = drafts, None, {}
+
+    def __call__(self, member: zips.Member) -> Iterator[dict]:
+        if member.siblings is not self._siblings:
+            self._siblings, self._refused = member.siblings, refusals(member.siblings)
+        name = "/".join((str(member.archive_id), *_pieces(member.name)))
+        if member.name in self._refused:
+            yield {"reason": self._refused[member.name]}
+        elif len(self._drafts.output.path(name).encode()) > _LONGEST_PATH_BYTES:
             yield {"reason": "name_too_long"}
         else:
-            yield {"out_path": f"{archive_id}/{name}", "size_bytes": size}
+            draft, size = self._drafts.write(member.blocks)
+            yield {"draft": draft, "name": name, "out_path": f"{member.archive_id}/{member.name}", "size_bytes": size}

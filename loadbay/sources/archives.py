@@ -1,47 +1,67 @@
 """ZIP archives, which Spark has no reader for. Tasks stream them without touching a disk.
 
 An archive is readable if its entries have different names and all unpack with the right
-checksum. It is checked in full before any of it is used, so a damaged one gives nothing.
-Its members are the entries that aren't folders.
+checksum. Its members are the entries that aren't folders. A damaged archive gives nothing.
+
+An archive on disk is cut into splits by its central directory, so that many tasks share a large
+one. Every entry is inflated once, and checked as it is read. A task holds back the rows of a small
+archive until it has seen all of it. Those of a large one are stored as they come, and withdrawn
+afterwards if any of its splits has met damage.
 """
 
 import io
-import lzma
 import struct
 import zipfile
-import zlib
 from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import nullcontext
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay import storage
 from loadbay.functions.export_format import NAMES_LINE, PREAMBLE_LINES, TYPES_LINE, header_columns
-from loadbay.plans.evaluation import task_count
+from loadbay.plans.evaluation import task_count, use_all_cores
+from loadbay.plans.joins import lookup_join
 from loadbay.plans.ordering import number_rows
-from loadbay.sources import files
+from loadbay.plans.staging import Staged, checkpoint, materialize, stage
+from loadbay.sources import files, text_streams
+
+CHUNK_BYTES = text_streams.BLOCK_BYTES
 
-CHUNK_BYTES = 4 << 20
+# The unpacked bytes of one split. A larger entry can't be cut, and is a split of its own.
+SPLIT_BYTES = 32 << 20
 
-MemberReader = Callable[[int, zipfile.ZipFile, zipfile.ZipInfo], Iterator[dict]]
+# What an entry costs beyond its content, so that very many small ones are split too.
+_ENTRY_BYTES = 2048
+_SPLITS_PER_TASK = 4
 
 # What the zipfile module and its decompressors raise for damaged or unsupported content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+_DAMAGE = (*text_streams.DAMAGE, zipfile.BadZipFile, struct.error, OverflowError, RuntimeError, ValueError)
+
+_WHOLE = "archive_id bigint, packed_bytes bigint, damage string, is_late boolean, member_name string"
+_SPLIT = "archive_id bigint, directory string, path string, first bigint, last bigint, bytes double"
+
+
+@dataclass(frozen=True)
+class Member:
+    """``blocks`` is its content, which can be read once. ``siblings`` names all members of its archive."""
+
+    archive_id: int
+    name: str
+    size_bytes: int
+    blocks: Iterator[bytes]
+    siblings: list[str]
+
+
+MemberReader = Callable[[Member], Iterator[dict]]
 
 
 def archives_from_directory(spark: SparkSession, directory: str) -> DataFrame:
@@ -50,58 +70,37 @@ def archives_from_directory(spark: SparkSession, directory: str) -> DataFrame:
     Their ids follow the order of their paths.
     """
     found = files.list_files(spark, directory).where(F.col("path").rlike(r"\.(?i:zip)\z"))
-    numbered = number_rows(found, ["path"], "archive_id").repartition(task_count(spark))
-    return numbered.select(
+    return number_rows(found, ["path"], "archive_id").select(
         "archive_id", "path", F.lit(storage.qualify(spark, directory)).alias("directory")
     )
 
 
-def map_members(
-    archives: DataFrame, read_member: MemberReader | None = None, columns: str = ""
-) -> DataFrame:
-    """Run ``read_member`` on every member of every readable archive.
+def map_members(archives: DataFrame, read_member: MemberReader | None = None, columns: str = "") -> DataFrame:
+    """Run ``read_member`` on every member, and store its rows for the readable archives.
 
     ``archives`` has archive_id and either the bytes as ``content``, or a ``directory`` and
     ``path``. Each archive gives one row with a null member_name, its ``packed_bytes`` and,
     if it is unreadable, its ``damage``. ``read_member`` adds rows with the given ``columns``.
+    It also sees the members before a damaged one, so it should write nothing but drafts.
     """
-    common = "archive_id bigint, packed_bytes bigint, damage string, member_name string"
-    schema = StructType.fromDDL(f"{common}, {columns}" if columns else common)
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, held_bytes = [], 0
-            for archive in batch.to_pylist():
-                for row in _archive_rows(archive, read_member):
-                    held.append(row)
-                    held_bytes += 100 + len(row.get("text") or "")
-                    if held_bytes >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                        held, held_bytes = [], 0
-            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+    return _settled(_scan(archives, read_member, columns), checkpoint).rows
 
-    location = ["content"] if "content" in archives.columns else ["directory", "path"]
-    return archives.select("archive_id", *location).mapInArrow(read_archives, schema)
 
-
-def member_chunks(archives: DataFrame, with_text: bool = True) -> DataFrame:
-    """The members as chunks of whole lines, each with its member's size and export header.
+def stage_chunks(archives: DataFrame, with_text: bool = True, **metrics: Column) -> Staged:
+    """Store the members as chunks of whole lines, each with its member's size and export header.
 
     ``text`` is as many ``lines`` from ``first_line_no`` on, separated by LF. Every member has a
     chunk at line 1, whose text is null if the member is empty or text isn't asked for.
     The rows for whole archives are as in :func:`map_members`.
     """
-    chunks = map_members(
+    chunks = _scan(
         archives,
         partial(_chunks, with_text=with_text),
         "size_bytes bigint, preamble array<string>, first_line_no bigint, lines bigint, text string",
     )
     preamble = F.col("preamble")
-    header = header_columns(
-        F.array_size(preamble), F.get(preamble, NAMES_LINE - 1), F.get(preamble, TYPES_LINE - 1)
-    )
-    return chunks.withColumns(header).drop("preamble")
+    header = header_columns(F.array_size(preamble), F.get(preamble, NAMES_LINE - 1), F.get(preamble, TYPES_LINE - 1))
+    return _settled(chunks.withColumns(header).drop("preamble"), materialize, **metrics)
 
 
 def chunk_lines(chunks: DataFrame, *kept: str) -> DataFrame:
@@ -116,74 +115,193 @@ def unreadable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("damage").isNotNull()).select("archive_id", "damage")
 
 
-def stored_name(entry: zipfile.ZipInfo) -> str:
-    """The whole name; ``filename`` ends at the first NUL."""
-    return entry.orig_filename if "\0" in entry.orig_filename else entry.filename
+class _Damage(Exception):
+    """An archive's own fault, as opposed to one of the file system or of a member's reader."""
+
 
+@dataclass
+class _Archive:
+    archive_id: int
+    file: io.IOBase
 
-def members(opened: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [entry for entry in opened.infolist() if not stored_name(entry).endswith("/")]
+    @cached_property
+    def opened(self) -> zipfile.ZipFile:
+        with self._watching():
+            opened = zipfile.ZipFile(self.file)
+            if len(set(map(_stored_name, opened.infolist()))) < len(opened.infolist()):
+                raise zipfile.BadZipFile("two entries have the same name")
+        return opened
 
+    @cached_property
+    def member_names(self) -> list[str]:
+        return [name for name in map(_stored_name, self.opened.infolist()) if not name.endswith("/")]
 
-def read_bytes(opened: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    with opened.open(entry) as member:
-        yield from iter(partial(member.read, CHUNK_BYTES), b"")
+    def splits(self) -> list[dict]:
+        """Runs of entries, from ``first`` to before ``last``. An archive that won't open has one, to report that."""
+        try:
+            sizes = list(map(_cost, self.opened.infolist()))
+        except _Damage:
+            sizes = []
+        cuts, held = [0], 0
+        for place, size in enumerate(sizes):
+            if held and held + size > SPLIT_BYTES:
+                cuts.append(place)
+                held = 0
+            held += size
+        return [{"first": a, "last": b, "bytes": float(sum(sizes[a:b]))} for a, b in pairwise([*cuts, len(sizes)])]
+
+    def rows(self, read_member: MemberReader | None, first: int = 0, last: int | None = None) -> Iterator[dict]:
+        """The rows of one split. Damage ``is_late`` if other rows of the archive may be out already."""
+        whole, is_late = {"archive_id": self.archive_id, "packed_bytes": self.file.seek(0, io.SEEK_END)}, False
+        try:
+            entries = self.opened.infolist()[first:last]
+            is_late = len(entries) < len(self.opened.infolist()) or sum(map(_cost, entries)) > SPLIT_BYTES
+            found = chain.from_iterable(self._entry_rows(entry, read_member) for entry in entries)
+            yield from found if is_late else list(found)
+        except _Damage as damage:
+            yield {**whole, "damage": str(damage), "is_late": is_late}
+            return
+        if first == 0:
+            yield whole
+
+    def _entry_rows(self, entry: zipfile.ZipInfo, read_member: MemberReader | None) -> Iterator[dict]:
+        name, blocks = _stored_name(entry), self._blocks(entry)
+        if read_member and not name.endswith("/"):
+            for row in read_member(Member(self.archive_id, name, entry.file_size, blocks, self.member_names)):
+                yield {"archive_id": self.archive_id, "member_name": name, **row}
+        # Reading an entry to its end compares its checksum.
+        deque(blocks, maxlen=0)
 
+    def _blocks(self, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+        with self._watching(), self.opened.open(entry) as content:
+            yield from text_streams.blocks_of(content)
 
-def _archive_rows(archive: dict, read_member: MemberReader | None) -> Iterator[dict]:
-    archive_id, in_memory = archive["archive_id"], "content" in archive
-    if in_memory:
-        source = nullcontext(io.BytesIO(archive["content"]))
-    else:
-        source = storage.Folder(archive["directory"]).open(archive["path"])
-    with source as file:
-        whole = {"archive_id": archive_id, "packed_bytes": file.seek(0, io.SEEK_END)}
+    @contextmanager
+    def _watching(self) -> Iterator[None]:
         try:
-            opened = _open_checked(file)
-        except (*_DAMAGE, OSError) as error:
+            yield
+        except _DAMAGE as error:
             # A failing file system must fail the task, not pass for a damaged archive.
-            if isinstance(error, OSError) and not in_memory and not _reads_through(file):
-                raise
-            yield {**whole, "damage": f"{type(error).__name__}: {error}"}
-            return
-        yield whole
-        for entry in members(opened) if read_member else ():
-            for row in read_member(archive_id, opened, entry):
-                yield {"archive_id": archive_id, "member_name": stored_name(entry), **row}
+            if isinstance(self.file, _Watched) and self.file.failure:
+                raise self.file.failure from None
+            raise _Damage(f"{type(error).__name__}: {error}") from error
 
 
-def _open_checked(file) -> zipfile.ZipFile:
-    opened = zipfile.ZipFile(file)
-    if len(set(map(stored_name, opened.infolist()))) < len(opened.infolist()):
-        raise zipfile.BadZipFile("two entries have the same name")
-    for entry in opened.infolist():
-        # Reading an entry to its end compares its checksum.
-        deque(read_bytes(opened, entry), maxlen=0)
-    return opened
-
-
-def _reads_through(file: pa.NativeFile) -> bool:
-    file.seek(0)
-    return sum(map(len, iter(partial(file.read, CHUNK_BYTES), b""))) == file.size()
-
-
-def _chunks(
-    archive_id: int, opened: zipfile.ZipFile, entry: zipfile.ZipInfo, with_text: bool
-) -> Iterator[dict]:
-    with io.TextIOWrapper(opened.open(entry), "utf-8", "replace", newline=None) as member:
-        head = [line for _ in range(PREAMBLE_LINES) if (line := member.readline())]
-        about = {
-            "size_bytes": entry.file_size,
-            "preamble": [line.removesuffix("\n") for line in head],
-            "first_line_no": 1,
-        }
-        if not (head and with_text):
-            yield about
+class _Watched(io.RawIOBase):
+    """A file that remembers a failed read, which the zipfile module would report as bad content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._at, self.failure = file, file.size(), 0, None
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (at := offset + (0, self._at, self._size)[whence]) < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._at = at
+        return at
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._at, 0)
+        try:
+            data = self._file.read_at(left if size < 0 else min(size, left), self._at) if left else b""
+        except OSError as error:
+            self.failure = error
+            raise
+        self._at += len(data)
+        return data
+
+
+def _scan(archives: DataFrame, read_member: MemberReader | None, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(f"{_WHOLE}, {columns}" if columns else _WHOLE)
+    if "content" in archives.columns:
+        splits, folders = use_all_cores(archives.select("archive_id", "content")), {}
+    else:
+        splits, folders = _planned(archives)
+
+    def read(archive: _Archive, split: dict) -> Iterator[dict]:
+        return archive.rows(read_member, split.get("first", 0), split.get("last"))
+
+    return _per_split(splits, folders, read, schema)
+
+
+def _planned(archives: DataFrame) -> tuple[DataFrame, dict[str, storage.Folder]]:
+    """The splits of archives on disk, dealt over enough tasks. Only central directories are read."""
+    spark = archives.sparkSession
+    listed = stage(archives.select("archive_id", "directory", "path"), directories=F.collect_set("directory"))
+    folders = {directory: storage.Folder.of(spark, directory) for directory in listed.metrics["directories"]}
+
+    def plan(archive: _Archive, location: dict) -> Iterator[dict]:
+        return (location | split for split in archive.splits())
+
+    dealt = listed.rows.repartition(task_count(spark, listed.count))
+    bounded = F.sum(F.least("bytes", F.lit(SPLIT_BYTES * _SPLITS_PER_TASK)))
+    splits = stage(_per_split(dealt, folders, plan, StructType.fromDDL(_SPLIT)), bytes=bounded)
+    tasks = max(task_count(spark, splits.count), int(splits.metrics["bytes"] or 0) // (SPLIT_BYTES * _SPLITS_PER_TASK))
+    return splits.rows.repartition(tasks).sortWithinPartitions("archive_id", "first"), folders
+
+
+def _per_split(
+    splits: DataFrame,
+    folders: Mapping[str, storage.Folder],
+    work: Callable[[_Archive, dict], Iterator[dict]],
+    schema: StructType,
+) -> DataFrame:
+    """The rows of ``work`` in batches of bounded size. Neighbouring splits share their open archive."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def results(rows: Iterator[dict]) -> Iterator[dict]:
+        if not folders:
+            for row in rows:
+                yield from work(_Archive(row["archive_id"], io.BytesIO(row["content"])), row)
             return
-        text = "".join(head)
-        while text := text + member.read(CHUNK_BYTES) + member.readline():
-            text = text.removesuffix("\n")
-            lines = text.count("\n") + 1
-            yield {**about, "lines": lines, "text": text}
-            about["first_line_no"] += lines
-            text = ""
+        for (archive_id, directory, path), of_archive in groupby(rows, itemgetter("archive_id", "directory", "path")):
+            with folders[directory].open(path) as file:
+                yield from chain.from_iterable(map(partial(work, _Archive(archive_id, _Watched(file))), of_archive))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for row in results(row for batch in batches for row in batch.to_pylist()):
+            held.append(row)
+            held_bytes += 100 + len(row.get("text") or "")
+            if held_bytes >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return splits.mapInArrow(run, schema)
+
+
+def _settled(scanned: DataFrame, store: Callable[[DataFrame], DataFrame], **metrics: Column) -> Staged:
+    """Store the rows, and withdraw those of archives whose damage came to light late."""
+    staged = stage(scanned, store, late=F.count_if("is_late"), **metrics).select(*scanned.drop("is_late").columns)
+    if not staged.metrics["late"]:
+        return staged
+    report = F.min_by(F.struct(*staged.rows.columns), "damage").alias("report")
+    damaged = stage(staged.rows.dropna(subset="damage").groupBy("archive_id").agg(report).select("report.*"))
+    marked = lookup_join(staged.rows, damaged.select("archive_id", withdrawn="damage"), ["archive_id"], "left")
+    rows = marked.where("withdrawn IS NULL").drop("withdrawn").unionByName(damaged.rows)
+    measured = rows.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict() if metrics else {}
+    return replace(staged, rows=rows, metrics=measured)
+
+
+def _chunks(member: Member, with_text: bool) -> Iterator[dict]:
+    chunks = text_streams.line_chunks(member.blocks, CHUNK_BYTES, PREAMBLE_LINES)
+    first = next(chunks, None)
+    preamble = first[1].split("\n", PREAMBLE_LINES)[:PREAMBLE_LINES] if first else []
+    about = {"size_bytes": member.size_bytes, "preamble": preamble, "first_line_no": 1}
+    if not (first and with_text):
+        yield about
+        return
+    for line_no, text in chain([first], chunks):
+        yield {**about, "first_line_no": line_no, "lines": text.count("\n") + 1, "text": text}
+
+
+def _cost(entry: zipfile.ZipInfo) -> int:
+    return entry.file_size + _ENTRY_BYTES
+
+
+def _stored_name(entry: zipfile.ZipInfo) -> str:
+    """The whole name; ``filename`` ends at the first NUL."""
+    return entry.orig_filename if "\0" in entry.orig_filename else entry.filename

@@ -37,7 +37,7 @@ def test_a_member_larger_than_a_chunk_keeps_its_line_numbers(spark, tmp_path):
     content = archive(("big.txt", "\r\n".join(lines)))
     source = frame(spark, [(1, "link", at(), content)], "export_archives")
     scanned = jobs.scan_lines(source, ParquetTable(spark, str(tmp_path / "unreadable")))
-    assert zips.member_chunks(source).where("text IS NOT NULL").count() > 1
+    assert zips.stage_chunks(source).rows.where("text IS NOT NULL").count() > 1
     assert scanned.where("line_no = bigint(line)").count() == scanned.count() == len(lines)
 
 
