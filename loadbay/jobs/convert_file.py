@@ -13,7 +13,7 @@ from loadbay.functions import object_keys, plain_csv
 from loadbay.functions.values import parse_value, string_array
 from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns
 from loadbay.plans.evaluation import evaluate_once, use_all_cores, write_counted
-from loadbay.sources import files
+from loadbay.sources import csv_parts, files, text_streams
 
 log = logging.getLogger(__name__)
 
@@ -58,22 +58,23 @@ class CsvFile:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "CsvFile":
-        return cls.from_lines(files.read_file_lines(spark, path), path)
+        """One file, compressed or not."""
+        directory, _, name = storage.qualify(spark, path).rpartition("/")
+        with storage.Folder.of(spark, directory).open(name) as file:
+            codec, size = text_streams.codec_of(name, file), file.size()
+        if codec is None:
+            return cls.from_lines(files.read_file_lines(spark, path), path)
+        listing = spark.range(1).select(F.lit(name).alias("path"), F.lit(size).cast("bigint").alias("size_bytes"))
+        return cls(*csv_parts.read_table(directory, listing))
 
     @classmethod
-    def read_parts(cls, spark: SparkSession, directory: str) -> "CsvFile":
-        """A table in many files that each start with the same header line; an error if one doesn't.
+    def read_parts(cls, spark: SparkSession, directory: str, pattern: str = "") -> "CsvFile":
+        """A table in all files below ``directory``, or in those whose path has a match of ``pattern``.
 
-        ``line_no`` counts within each part. Files that the converter wouldn't accept are not parts.
+        Each has the same header; :func:`loadbay.sources.csv_parts.read_table` says what is refused.
         """
-        verdict = object_keys.object_verdict(F.col("path"), F.col("size_bytes"))
-        parts = files.list_files(spark, directory).where(verdict == "ok")
-        names = plain_csv.output_names(plain_csv.header_names(F.col("line")))
-        headers = files.read_first_lines(directory, parts, 1).select(names).distinct().take(2)
-        if len(headers) != 1:
-            raise RefusedFile(directory, "different_headers" if headers else "no_columns")
-        lines = files.read_lines(directory, parts).drop("file_id")
-        return cls(headers[0][0], lines.where((F.col("line_no") > 1) & plain_csv.is_filled(F.col("line"))))
+        listing = files.list_files(spark, directory).where(F.col("path").rlike(pattern))
+        return cls(*csv_parts.read_table(directory, listing))
 
     def position(self, column: str) -> int:
         """The place of the leftmost column with this name, whatever its case."""
