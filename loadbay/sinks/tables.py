@@ -1,16 +1,18 @@
-"""Single target tables, as a Parquet folder or an entry in Spark's catalog."""
+"""Single target tables, as a Parquet folder or an entry in Spark's catalog. Both keep their earlier versions."""
 
-import time
-import uuid
+import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import storage
+from loadbay.errors import UnknownVersion
 from loadbay.functions.values import column_named
 from loadbay.plans.evaluation import write_counted
+from loadbay.sinks.versions import MARK, Version, marked_at, new_mark
 
 
 class Table(Protocol):
@@ -47,7 +49,7 @@ class ParquetTable:
     """A folder of Parquet files, laid out for searches on ``lookup_columns`` if given.
 
     A table is replaced by writing the new one beside it and renaming both, so a failure never costs
-    the old rows. These stay as ``<path>.earlier-<time>`` until a retention rule expires them.
+    the old rows. These stay as ``<path>.earlier-<time>``, and can be restored until they are removed.
     """
 
     spark: SparkSession
@@ -56,13 +58,9 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> int:
         """``rows`` may be computed from the table itself."""
-        path, mark = self.path.rstrip("/"), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        if (current := self._location()) is None:
-            return self._write(rows, "errorifexists", path)
-        count = self._write(rows, "errorifexists", f"{path}.incoming-{mark}")
-        if current == path:
-            storage.rename(self.spark, path, f"{path}.earlier-{mark}")
-        storage.rename(self.spark, f"{path}.incoming-{mark}", path)
+        incoming = f"{self._path}.incoming-{new_mark()}"
+        count = self._write(rows, "errorifexists", incoming)
+        self._switch(incoming)
         return count
 
     def append(self, rows: DataFrame) -> int:
@@ -71,12 +69,34 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(storage.literal_path(self._location() or self.path))
 
+    def exists(self) -> bool:
+        return self._location() is not None
+
+    def versions(self) -> list[Version]:
+        current = self._location()
+        earlier = [Version(path, marked_at(path)) for path in self._beside("earlier") if path != current]
+        unfinished = [Version(path, marked_at(path), is_complete=False) for path in self._beside("incoming")]
+        return [*unfinished, *earlier, *([Version(current, None)] if current else [])]
+
+    def restore(self, version: Version) -> None:
+        """Make an earlier version current again; the current one becomes the latest earlier one."""
+        self._switch(_restorable(version, self.versions()))
+
+    @property
+    def _path(self) -> str:
+        return self.path.rstrip("/")
+
+    def _switch(self, location: str) -> None:
+        if storage.exists(self.spark, self._path):
+            storage.rename(self.spark, self._path, f"{self._path}.earlier-{new_mark()}")
+        storage.rename(self.spark, location, self._path)
+
     def _location(self) -> str | None:
         """Where the rows are. After a stop between the two renames, that is the latest earlier table."""
-        path = self.path.rstrip("/")
-        if storage.exists(self.spark, path):
-            return path
-        return max(storage.matches(self.spark, f"{storage.literal_path(path)}.earlier-*"), default=None)
+        return self._path if storage.exists(self.spark, self._path) else max(self._beside("earlier"), default=None)
+
+    def _beside(self, kind: str) -> list[str]:
+        return list(filter(marked_at, storage.matches(self.spark, f"{storage.literal_path(self._path)}.{kind}-*")))
 
     def _write(self, rows: DataFrame, mode: str, path: str) -> int:
         arranged, options = lookup_layout(rows, self.lookup_columns)
@@ -85,7 +105,13 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A Parquet table that SQL can reach by ``name``; stored at ``path`` if one is given."""
+    """Parquet rows that SQL can reach by ``name``, which may be qualified and quoted.
+
+    Each version has a folder of its own in ``path``, by default ``<table>.versions`` in its database's
+    folder, and the name is a view of the current one. A table's location and columns would have to be
+    changed one after the other, while a view takes both in one call. So wherever a load stops, the name
+    gives the old version or the new. No file is ever renamed, which suits object stores and running queries.
+    """
 
     spark: SparkSession
     name: str
@@ -93,32 +119,91 @@ class CatalogTable:
     path: str | None = None
 
     def replace(self, rows: DataFrame) -> int:
-        """An existing table gives way only once the new one is complete."""
-        if not self.spark.catalog.tableExists(self.name):
-            return self._write(rows, "overwrite")
-        if self.path:
-            count = ParquetTable(self.spark, self.path, self.lookup_columns).replace(rows)
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
-            self.spark.catalog.createTable(self.name, self.path, "parquet", rows.schema)
-            return count
-        incoming = CatalogTable(self.spark, f"{self.name}_incoming_{uuid.uuid4().hex[:8]}", self.lookup_columns)
-        count = incoming.replace(rows)
-        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
-        self.spark.sql(f"ALTER TABLE {incoming.name} RENAME TO {self.name}")
+        """``rows`` may be computed from the table itself, and have other columns."""
+        location = f"{self._home}/version-{new_mark()}"
+        count = ParquetTable(self.spark, location, self.lookup_columns).append(rows)
+        self._switch(location)
         return count
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(rows, "append")
+        """Add rows to the current version, by column name; it is an error if the columns differ."""
+        if not self.spark.catalog.tableExists(self.name):
+            return self.replace(rows)
+        present = self.read()
+        aligned = present.limit(0).unionByName(rows).to(present.schema)
+        if (current := self._current()) is None:
+            return write_counted(aligned, lambda writer: writer.insertInto(self.name))
+        count = ParquetTable(self.spark, current, self.lookup_columns).append(aligned)
+        self.spark.catalog.refreshTable(self.name)
+        return count
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def _write(self, rows: DataFrame, mode: str) -> int:
-        arranged, options = lookup_layout(rows, self.lookup_columns)
+        stopped = not self.spark.catalog.tableExists(self.name) and self.spark.catalog.tableExists(self._adopted)
+        return self.spark.table(self._adopted if stopped else self.name)
+
+    def versions(self) -> list[Version]:
+        """A folder that was never current counts as unfinished."""
+        current, folders = self._current(), f"{storage.literal_path(self._home)}/version-*"
+        markers = storage.matches(self.spark, f"{folders}/_retired-*")
+        retired = {marker.rpartition("/")[0]: marked_at(marker) for marker in markers}
+        retired[current] = None
+        found = filter(marked_at, storage.matches(self.spark, folders))
+        return [Version(path, retired.get(path, marked_at(path)), path in retired) for path in found]
+
+    def restore(self, version: Version) -> None:
+        """Make an earlier version current again, by the same single switch."""
+        self._switch(_restorable(version, self.versions()))
+
+    def _switch(self, location: str) -> None:
+        name = _identifier(*self._parts)
+        definition = f"VIEW {name} AS SELECT * FROM {_identifier('parquet', storage.literal_path(location))}"
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE {definition}")
+        elif self.spark.catalog.getTable(name).tableType == "VIEW":
+            if outgoing := self._current():
+                storage.touch(self.spark, f"{outgoing}/_retired-{new_mark()}")
+            self.spark.sql(f"ALTER {definition}")
+        else:
+            # A plain table of this name steps aside, once; no catalog turns a table into a view.
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {self._adopted}")
+            try:
+                self.spark.sql(f"CREATE {definition}")
+            except BaseException:
+                self.spark.sql(f"ALTER TABLE {self._adopted} RENAME TO {name}")
+                raise
+
+    def _current(self) -> str | None:
+        """The folder that the view reads, or None if the name isn't such a view."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        described = self.spark.sql(f"DESCRIBE EXTENDED {_identifier(*self._parts)} AS JSON").first()[0]
+        found = re.search(rf"`parquet`\.`(.*/version-{MARK})`\Z", json.loads(described).get("view_text", ""))
+        return found and re.sub(r"\\(.)|`(`)", r"\1\2", found[1])
+
+    @property
+    def _parts(self) -> list[str]:
+        parts = self.spark._jsparkSession.sessionState().sqlParser().parseMultipartIdentifier(self.name)
+        return [parts.apply(place) for place in range(parts.size())]
+
+    @property
+    def _adopted(self) -> str:
+        *database, table = self._parts
+        return _identifier(*database, f"{table}_unversioned")
+
+    @property
+    def _home(self) -> str:
         if self.path:
-            options["path"] = self.path
+            return storage.qualify(self.spark, self.path)
+        *database, table = self._parts
+        folder = self.spark.catalog.getDatabase(_identifier(*database or [self.spark.catalog.currentDatabase()]))
+        return storage.qualify(self.spark, f"{folder.locationUri}/{table.lower()}.versions")
+
+
+def _restorable(version: Version, versions: Sequence[Version]) -> str:
+    if not any(v.location == version.location and v.is_complete and v.retired_at for v in versions):
+        raise UnknownVersion(f"{version.location} is no earlier version of this table")
+    return version.location
 
-        def save(writer: DataFrameWriter) -> None:
-            writer.options(**options).saveAsTable(self.name, "parquet", mode)
 
-        return write_counted(arranged, save)
+def _identifier(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
