@@ -9,13 +9,13 @@ encodes its parts as ordinary Parquet or CSV files::
 
 Every write goes to a new folder and ends by adding its tables to the catalog, where the
 latest entry for a name counts. So readers see a table whole or not at all, and a failed or
-repeated write harms nothing. Superseded folders stay until a retention rule expires them.
+repeated write harms nothing. Superseded folders stay; :meth:`TableSet.expired_locations` lists them.
 """
 
 import time
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -27,9 +27,13 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.functions.object_keys import safe_path
 from loadbay.functions.plain_csv import format_record
-from loadbay.functions.values import table_schema
+from loadbay.functions.values import string_array, table_schema
 from loadbay.plans.evaluation import evaluate_once, task_count
-from loadbay.plans.staging import checkpoint
+from loadbay.plans.joins import lookup_join
+from loadbay.plans.staging import checkpoint, stage
+from loadbay.sinks.clustering import clustered_groups, curve_places
+from loadbay.sinks.drafts import Drafts, drafts_for
+from loadbay.sinks.versions import new_mark
 
 PART_ROWS = 100_000
 
@@ -39,7 +43,8 @@ PART_ROW_BYTES = 1024
 # Neighbouring lines of a source go to the same part in stretches of this length.
 _STRETCH_LINES = 1000
 
-_SORTED_GROUP_ROWS = 10_000
+_CLUSTERED_GROUP_ROWS = 5000
+_CLUSTERED_PAGE_ROWS = 500
 
 _CATALOG = (
     "table string, format string, names array<string>, spark_types array<string>, origin string, "
@@ -54,8 +59,8 @@ class TableSet:
     and ``origin``, a note on where its rows came from. Rows are arrays of canonical text.
     A table whose ``names`` are null has neither columns nor rows.
 
-    Parquet parts are sorted by those of ``lookup_columns`` that their table has, and get a page
-    index, so that searches skip data.
+    Parquet tables are clustered on those of ``lookup_columns`` that they have, and get a page index,
+    so that a search on any one of them skips files, row groups and pages.
     """
 
     spark: SparkSession
@@ -73,9 +78,10 @@ class TableSet:
         excess = F.octet_length(F.concat_ws(",", "cells")) / PART_ROW_BYTES
         scale = F.when(excess > 1, F.pow(4, F.ceil(F.log(4.0, excess)))).otherwise(1).cast("bigint")
         stretch = F.xxhash64("source", F.floor(F.col("line_no") * F.col("scale") / _STRETCH_LINES))
-        piece = F.pmod(stretch, F.ceil(F.col("table_lines") * F.col("scale") / PART_ROWS))
+        pieces = F.ceil(F.col("table_lines") * F.col("scale") / PART_ROWS)
+        piece = F.pmod(F.coalesce(F.floor(F.col("place") * pieces), stretch), pieces)
         filled = (
-            evaluate_once(rows, "cells", F.col("cells"))
+            self._placed(tables, evaluate_once(rows, "cells", F.col("cells")))
             .withColumn("scale", scale)
             .groupBy("table", F.pmod(piece, part_count).alias("share"), F.concat_ws("-", "scale", piece).alias("part"))
             .agg(F.collect_list("cells").alias("rows"))
@@ -88,7 +94,7 @@ class TableSet:
 
         Returns the new catalog entries. A table without parts is recorded as empty.
         """
-        written = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        written = new_mark()
         folder = F.concat(F.lit(f"data/{written}/"), safe_path(F.col("table")))
         is_csv = F.col("format") == "csv"
         lines = F.transform(F.array_prepend("rows", F.col("names")), format_record)
@@ -101,33 +107,41 @@ class TableSet:
             F.when(~is_csv, F.col("rows")).alias("rows"),
             F.when(is_csv, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).alias("text"),
         )
-        root = storage.qualify(self.spark, self.root)
-        store = partial(_store, root, tuple(self.lookup_columns))
-        stored = files.mapInArrow(store, "table string, row_count long")
-        counts = stored.groupBy("table").agg(F.sum("row_count").alias("row_count"))
-        entries = checkpoint(
-            tables.join(counts, "table", "left").select(
-                "table",
-                "format",
-                "names",
-                "spark_types",
-                "origin",
-                F.coalesce("row_count", F.lit(0)).alias("row_count"),
-                F.when(F.col("row_count").isNotNull(), folder).alias("folder"),
-                F.lit(written).alias("written"),
-            )
+        columns = (
+            *("table", "format", "names", "spark_types", "origin"),
+            F.coalesce("row_count", F.lit(0)).alias("row_count"),
+            F.when(F.col("row_count").isNotNull(), folder).alias("folder"),
+            F.lit(written).alias("written"),
         )
+        with drafts_for(self.spark, self.root, inside=True) as drafts:
+            store = partial(_store, drafts, tuple(self.lookup_columns))
+            stored = files.mapInArrow(store, "table string, row_count long")
+            counts = stored.groupBy("table").agg(F.sum("row_count").alias("row_count"))
+            entries = checkpoint(tables.join(counts, "table", "left").select(*columns))
         entries.write.parquet(f"{self.root}/catalog", "append")
         return entries
 
+    def retire(self, tables: DataFrame) -> None:
+        """Take each ``table`` out of the catalog. Its folder stays, like that of any superseded table."""
+        last_entries = stage(tables.select("table", F.lit(new_mark()).alias("written")))
+        if last_entries.count:
+            padded = self._entries().limit(0).unionByName(last_entries.rows, allowMissingColumns=True)
+            padded.write.parquet(f"{self.root}/catalog", "append")
+
+    def expired_locations(self, retention: timedelta) -> DataFrame:
+        """The ``table`` and ``location`` of each folder that was superseded or retired ``retention`` or longer ago."""
+        cutoff = f"{time.time_ns() - int(retention.total_seconds() * 1e9):020d}"
+        old = self._entries().where(F.col("written") < cutoff)
+        then_current = old.groupBy("table").agg(F.max("written").alias("then_current"))
+        superseded = lookup_join(old, then_current, ["table"], spread_by=["written"]).where("written < then_current")
+        location = F.concat(F.lit(f"{storage.qualify(self.spark, self.root)}/"), "folder").alias("location")
+        return superseded.select("table", location).dropna()
+
     def catalog(self) -> DataFrame:
         """The current entry of every table; ``folder`` is relative to the root."""
-        path = f"{self.root}/catalog"
-        if not storage.exists(self.spark, path):
-            return self.spark.createDataFrame([], _CATALOG).limit(0)
-        entries = self.spark.read.schema(_CATALOG).parquet(storage.literal_path(path))
+        entries = self._entries()
         latest = F.max_by(F.struct(*entries.columns[1:]), "written").alias("entry")
-        return entries.groupBy("table").agg(latest).select("table", "entry.*")
+        return entries.groupBy("table").agg(latest).select("table", "entry.*").dropna(subset="format")
 
     def read(self, table: str) -> DataFrame:
         entry = self.catalog().where(F.col("table") == table).first()
@@ -144,17 +158,15 @@ class TableSet:
 
         Each has its ``table`` and ``origin``, and the named columns: null where its table has no such text.
         """
-        root = storage.qualify(self.spark, self.root)
+        folder = storage.Folder.of(self.spark, self.root)
 
         def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = storage.Folder(root)
             for table in (row for batch in batches for row in batch.to_pylist()):
-                children = (child.base_name for child in folder.children(table["folder"]))
-                found = [f"{table['folder']}/{name}" for name in children if name.startswith("part-")]
-                yield pa.RecordBatch.from_pylist([{**table, "path": path} for path in found])
+                for page in filter(None, folder.pages(table["folder"])):
+                    found = (f"{table['folder']}/{part.base_name}" for part in page)
+                    yield pa.RecordBatch.from_pylist([{**table, "path": path} for path in found])
 
         def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = storage.Folder(root)
             for part in (row for batch in batches for row in batch.to_pylist()):
                 with folder.open(part["path"]) as source:
                     file = pq.ParquetFile(source)
@@ -168,11 +180,36 @@ class TableSet:
         filled = tables.where("row_count > 0").select("table", "origin", "folder").repartition(tasks)
         parts = filled.mapInArrow(list_parts, "table string, origin string, folder string, path string")
         schema = table_schema(["table", "origin", *names], ["string"] * (len(names) + 2))
-        return parts.repartition(tasks, "path").mapInArrow(read_parts, schema)
+        return parts.where("path RLIKE '/part-[^/]*$'").repartition(tasks, "path").mapInArrow(read_parts, schema)
+
+    def _placed(self, tables: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add each row's ``place`` on its table's curve; null unless that has lookup columns and several parts."""
+        unplaced = rows.withColumn("place", F.lit(None).cast("double"))
+        if not self.lookup_columns:
+            return unplaced
+        positions = F.transform(string_array(self.lookup_columns), lambda name: F.array_position("names", name) - 1)
+        is_large = F.col("table_lines") > PART_ROWS
+        large = stage(tables.where(is_large).select("table", positions.cast("array<int>").alias("positions")))
+        if not large.count:
+            return unplaced
+        keys = F.transform("positions", lambda position: F.coalesce(F.get("cells", position), F.lit("")))
+        keyed = lookup_join(rows.where(is_large), large, ["table"], spread_by=["source", "line_no"]).select(
+            *rows.columns, keys.alias("keys"), F.xxhash64("source", "line_no").alias("lot")
+        )
+        return unplaced.where(~is_large).union(curve_places(keyed, len(self.lookup_columns)).select(*unplaced.columns))
+
+    def _entries(self) -> DataFrame:
+        """All entries ever written; one without a format retires its table."""
+        path = f"{self.root}/catalog"
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], _CATALOG).limit(0)
+        return self.spark.read.schema(_CATALOG).parquet(storage.literal_path(path))
 
 
-def _store(root: str, lookup_columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = storage.Folder(root)
+def _store(
+    drafts: Drafts, lookup_columns: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each part is placed at once, since no reader knows its folder before the catalog names it."""
     for batch in batches:
         for place, part in enumerate(batch.select(["path", "names", "spark_types"]).to_pylist()):
             text = batch["text"][place]
@@ -180,7 +217,7 @@ def _store(root: str, lookup_columns: Sequence[str], batches: Iterator[pa.Record
                 content = text.as_buffer()
             else:
                 content = _parquet(batch["rows"][place].values, part["names"], part["spark_types"], lookup_columns)
-            folder.put(part["path"], [content])
+            drafts.place(*drafts.write([content]), part["path"])
         yield batch.select(["table", "row_count"])
 
 
@@ -190,12 +227,16 @@ def _parquet(rows: pa.ListArray, names: list[str], spark_types: list[str], looku
         cells.take(np.arange(place, len(cells), width)).cast(_arrow_type(spark_type))
         for place, spark_type in enumerate(spark_types)
     ]
-    table, content, layout = pa.table(columns, names), pa.BufferOutputStream(), {}
-    if order := [(name, "ascending") for name in lookup_columns if name in names]:
-        table = table.sort_by(order)
-        sorting = pq.SortingColumn.from_ordering(table.schema, order)
-        layout = {"sorting_columns": sorting, "write_page_index": True, "row_group_size": _SORTED_GROUP_ROWS}
-    pq.write_table(table, content, store_schema=False, **layout)
+    table, content = pa.table(columns, names), pa.BufferOutputStream()
+    groups, layout = [table], {}
+    if keys := [name for name in lookup_columns if name in names]:
+        groups = clustered_groups(table, keys, _CLUSTERED_GROUP_ROWS)
+        layout = {"write_page_index": True, "max_rows_per_page": _CLUSTERED_PAGE_ROWS}
+    if len(keys) == 1:
+        layout["sorting_columns"] = [pq.SortingColumn(names.index(keys[0]))]
+    with pq.ParquetWriter(content, table.schema, store_schema=False, **layout) as writer:
+        for group in groups:
+            writer.write_table(group)
     return content.getvalue()
 
 
