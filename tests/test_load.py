@@ -3,6 +3,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadbay import storage
@@ -11,7 +12,7 @@ from loadbay.functions.values import DECLARED_TYPES
 from loadbay.jobs import load, merge
 from loadbay.operators import lookups, rows
 from loadbay.operators.headers import schema_of, stage_headers
-from loadbay.sinks import database
+from loadbay.sinks import database, jdbc_batches
 from loadbay.sinks.database import DatabaseTable, embedded_database
 from loadbay.sinks.tables import CatalogTable, ParquetTable
 from loadbay.sources.exports import Exports
@@ -218,21 +219,49 @@ def test_the_database_table_is_read_in_ranges(spark, derby):
     assert derby.read().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 50
 
 
-def test_rows_that_a_retried_task_commits_twice_never_reach_the_database_table(spark, derby, monkeypatch):
-    original, doubled = database.write_counted, iter([True, False, True, True, True])
+@pytest.mark.parametrize("isolation", ["READ_COMMITTED", "NONE"], ids=["transactions", "none"])
+def test_a_retried_task_sends_only_its_own_rows_again(spark, derby, tmp_path, monkeypatch, caplog, isolation):
+    tagged, log = jdbc_batches.tagged, tmp_path / "sent"
 
-    def write_with_retry(*arguments):
-        if next(doubled):
-            original(*arguments)
-        return original(*arguments)
+    def lose_one_attempt(batches):
+        context = TaskContext.get()
+        with open(log, "a") as lines:
+            lines.write(f"{context.partitionId()}\n")
+        for batch in batches:
+            if (context.partitionId(), context.attemptNumber()) == (2, 0):
+                yield batch[:50]
+                raise SystemError("executor lost")
+            yield batch
 
-    monkeypatch.setattr(database, "write_counted", write_with_retry)
+    def unreliable(untagged):
+        return tagged(untagged).mapInArrow(lose_one_attempt, tagged(untagged).schema)
+
+    monkeypatch.setattr(jdbc_batches, "tagged", unreliable)
+    table = replace(derby, connections=4, properties={"isolationLevel": isolation, "batchsize": "10"})
+    with caplog.at_level("INFO", "loadbay"):
+        assert table.replace(spark.range(400).selectExpr("id % 200 AS id")) == 400
+    assert sorted(row.id for row in table.read().collect()) == sorted([*range(200)] * 2)
+    assert sorted(log.read_text().split()) == list("01223")
+    assert ("passed over 1 repeated or unfinished" in caplog.text) == (isolation == "NONE")
+
+
+def test_batches_that_commit_twice_count_once_and_lost_rows_are_an_error(spark, derby, monkeypatch):
+    original = database.write_counted
+    monkeypatch.setattr(database, "write_counted", lambda *arguments: max(original(*arguments) for _ in range(2)))
     assert derby.replace(spark.range(5)) == 5
+    monkeypatch.setattr(database, "write_counted", lambda rows, write: original(rows.where("NOT c0 <=> 3"), write) + 1)
     with pytest.raises(CountMismatch):
         derby.replace(spark.range(9))
     assert derby.read().count() == 5
 
 
+def test_a_named_load_is_appended_once(spark, derby):
+    for _ in range(2):
+        assert derby.replace(spark.range(0)) == 0
+        assert [derby.append(spark.range(3), load_id) for load_id in ("day's 1", "day's 1", "2")] == [3, 0, 3]
+        assert derby.read().count() == 6
+
+
 def test_merge_is_repeatable_and_a_failure_leaves_the_table(spark, parquet, quarantine):
     columns = "model string, attrgroup string, partnumber string, qty int, label string"
     parquet.replace(frame(spark, [("M3", "fan", "P6", 9, "kept")] * 2 + [("M1", "power", "P1", 9, "old")], columns))
