@@ -6,15 +6,20 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from loadbay.errors import LoadbayError
+from loadbay.errors import LoadbayError, UnknownVersion
 from loadbay.functions.export_format import BACKSLASH
 from loadbay.jobs import archives, convert_file, extract, load, runs
+from loadbay.jobs.extract_downloads import NOT_SET, Items, extract_downloads
+from loadbay.jobs.table_versions import VersionedTables
 from loadbay.session import build_session
+from loadbay.sinks import versions
 from loadbay.sinks.database import DatabaseTable
 from loadbay.sinks.tables import CatalogTable, ParquetTable, Table
+from loadbay.sources.downloads import read_index
 from loadbay.sources.exports import Exports
 from loadbay.sources.replies import read_replies
 from loadbay.sources.tables import LOOKUP_COLUMNS, read_table
@@ -44,6 +49,13 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{conversion.row_count} records written to {conversion.output}")
 
 
+def _convert_parts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """infer the types of a CSV table in many files, compressed or not, and write it as Parquet or CSV"""
+    table = convert_file.CsvFile.read_parts(spark, options.directory, options.pattern)
+    conversion = convert_file.convert_records(table, options.output, options.filetype, options.column)
+    print(f"{conversion.row_count} records written to {conversion.output}")
+
+
 def _load_directory(spark: SparkSession, options: argparse.Namespace) -> None:
     """rebuild a table from a directory of export files, under the widest header"""
     quarantine = ParquetTable(spark, f"{options.work_root}/rejected")
@@ -77,6 +89,42 @@ def _extract_archives(spark: SparkSession, options: argparse.Namespace) -> None:
     written.select("table", "origin", "row_count").show()
 
 
+def _extract_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """rebuild one table from the latest members of the ZIP files that the ready runs downloaded"""
+    replies, index = read_replies(spark, options.replies), read_index(spark, options.index)
+    target, items = _target(spark, options, LOOKUP_COLUMNS), Items(options.limit, options.offset)
+    print(extract_downloads(replies, options.directory, index, target, options.work_root, items, options.clean))
+
+
+def _keep_versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """add a directory's new exports as versions of their source tables; print the folders of expired ones"""
+    tables = VersionedTables(spark, options.root)
+    tables.load_directory(options.directory, timedelta(options.days))
+    for row in tables.expired_locations().toLocalIterator():
+        print(row.location)
+
+
+def _restore_version(spark: SparkSession, options: argparse.Namespace) -> None:
+    """make a retained version of a source table current again"""
+    number = VersionedTables(spark, options.root).restore(options.source_table, options.version_no)
+    print(f"{options.source_table} is now at version {number}")
+
+
+def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
+    """bring back the version of a target that its last load replaced"""
+    table = (CatalogTable if options.catalog else ParquetTable)(spark, options.target)
+    if not (version := versions.previous(table.versions())):
+        raise UnknownVersion(f"{options.target} has no earlier version")
+    table.restore(version)
+
+
+def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """print the folders of a target's earlier and unfinished versions that nothing needs any more"""
+    table = (CatalogTable if options.catalog else ParquetTable)(spark, options.target)
+    for version in versions.expired(table.versions(), timedelta(options.days)):
+        print(version.location)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a function of loadbay.queries, such as exports.width_drift, on landing tables"""
     module, _, name = options.name.rpartition(".")
@@ -123,9 +171,19 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--connections", type=int, default=DatabaseTable.connections, help="to the database at once")
         return added
 
-    convert = command("convert", _convert, "bucket", "key", "output_root")
-    convert.add_argument("--column", help="keep only this column")
-    convert.add_argument("--filetype", type=str.lower, choices=["csv", "parquet"], default="csv")
+    def converting(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--column", help="keep only this column")
+        added.add_argument("--filetype", type=str.lower, choices=["csv", "parquet"], default="csv")
+        return added
+
+    def retaining(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--days", type=float, default=7, help="for which a superseded version is kept")
+        return added
+
+    converting(command("convert", _convert, "bucket", "key", "output_root"))
+    converting(command("convert-parts", _convert_parts, "directory", "output")).add_argument(
+        "--pattern", default="", help="take only the files whose path has a match of this regular expression"
+    )
     loader("load-directory", _load_directory).add_argument(
         "--strict", action="store_true", help="keep the old table if any line is rejected"
     )
@@ -133,5 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     command("extract-and-load", _extract_and_load, "replies", "directory", "output_root")
     loader("extract-into", _extract_into, "replies")
     cleaning(command("extract-archives", _extract_archives, "data_dir", "output_root"))
+    downloads = loader("extract-downloads", _extract_downloads, "replies", "index")
+    downloads.add_argument("--limit", type=int, default=NOT_SET, help="extract only so many members, in name order")
+    downloads.add_argument("--offset", type=int, default=NOT_SET, help="skip so many members first")
+    retaining(command("keep-versions", _keep_versions, "directory", "root"))
+    command("restore-version", _restore_version, "root", "source_table").add_argument("version_no", type=int)
+    for added in (command("undo", _undo, "target"), retaining(command("expired", _expired, "target"))):
+        added.add_argument("--catalog", action="store_true", help="the target is in Spark's catalog")
     command("query", _query, "name", "data_dir").add_argument("--output", help="save as Parquet here")
     return parser

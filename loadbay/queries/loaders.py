@@ -1,10 +1,13 @@
 """The directory loader in all its modes. Tables that a job changes are copied first."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadbay.functions.values import columns_of_type, conform
 from loadbay.jobs import clean_text, extract, load, merge, publish, runs
+from loadbay.jobs.table_versions import VersionedTables
 from loadbay.operators import table_checks
 from loadbay.plans.staging import new_folder
 from loadbay.sinks.database import DatabaseTable, embedded_database
@@ -16,6 +19,8 @@ from loadbay.sources.tables import ATTRIBUTE_COLUMNS, LOOKUP_COLUMNS, read_table
 # A session setting with the JDBC URL for load_exports_to_database.
 DATABASE_URL_SETTING = "spark.loadbay.database.url"
 
+VERSION_RETENTION = timedelta(days=7)
+
 
 def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the attribute table from all export files, and read it back."""
@@ -94,6 +99,14 @@ def publish_last_good_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_last_good(Exports.from_tables(spark, data_dir), tables)
 
 
+def keep_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every nightly export as a version of its source table for a week, and count each one's stored rows."""
+    tables = VersionedTables(spark, new_folder(spark, "versions"))
+    tables.load(Exports.from_nightly_tables(spark, data_dir), VERSION_RETENTION)
+    counted = tables.row_counts()
+    return counted.select("source_table", "version_no", "file_id", "valid_from", "valid_to", "state", "row_count")
+
+
 def cleaned_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a cleaned text copy of every export file, and read the copies back."""
     root = new_folder(spark, "cleaned")

@@ -132,3 +132,19 @@ SELECT path, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS line_i
        replace(line, '\', '_') AS line
 FROM export_lines JOIN export_files USING (file_id)
 """
+
+_NIGHTLY = EXPORTS.replace("FROM export_", "FROM nightly_") + checked_against(
+    "SELECT *, names AS target_names, spark_types AS target_types FROM body"
+)
+
+TABLE_VERSIONS = f"""{_NIGHTLY}
+SELECT source_table, row_number() OVER history AS version_no, file_id, modified_at AS valid_from,
+       lead(modified_at) OVER history AS valid_to,
+       CASE WHEN valid_to IS NULL THEN 'current'
+            WHEN valid_to <= (SELECT max(modified_at) FROM headers) - INTERVAL 7 DAY THEN 'expired'
+            ELSE 'retained' END AS state,
+       CASE WHEN valid_to IS NULL OR valid_to > (SELECT max(modified_at) FROM headers) - INTERVAL 7 DAY
+            THEN coalesce(loaded, 0) END AS row_count
+FROM sound LEFT JOIN (SELECT file_id, count(*) AS loaded FROM checked WHERE reason IS NULL GROUP BY ALL) USING (file_id)
+WINDOW history AS (PARTITION BY source_table ORDER BY modified_at, path)
+"""

@@ -19,6 +19,8 @@ LOOKUP_COLUMNS = ("model", "attrgroup", "partnumber")
 SCHEMAS = {
     "export_files": "file_id bigint, run_id bigint, path string, modified_at timestamp_ntz",
     "export_lines": "file_id bigint, line_no bigint, line string",
+    "nightly_files": "file_id bigint, path string, modified_at timestamp_ntz",
+    "nightly_lines": "file_id bigint, line_no bigint, line string",
     "export_archives": "archive_id bigint, href string, downloaded_at timestamp_ntz, content binary",
     "api_responses": (
         "response_id bigint, run_id bigint, kind string, status_code int, task_status string, "

@@ -298,5 +298,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     tables["bucket_objects"], tables["convert_requests"] = _bucket(rng)
     tables["attr_stage"], tables["attr_lookups"] = _attributes(rng)
     tables["feed_lines"], tables["quote_lists"] = _feed(), _quotes(rng)
+    nights = ((file_id, path, at(rng.randrange(12) * 1440)) for file_id, _, path, _ in tables["export_files"])
+    tables["nightly_files"], tables["nightly_lines"] = list(nights), tables["export_lines"]
     for name, rows in tables.items():
         write_table(folder, name, rows)

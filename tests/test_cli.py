@@ -1,8 +1,11 @@
+import gzip
 import json
 
 from loadbay.cli import main
+from loadbay.jobs.table_versions import VersionedTables
 from loadbay.sinks.database import DatabaseTable, embedded_database
 from loadbay.sinks.table_set import TableSet
+from loadbay.sinks.tables import ParquetTable
 from tests.build import archive, export, write_files
 
 PARTS = "\n".join(export("Model,Qty", "String,Int", "m1,1", "m2,x"))
@@ -46,6 +49,35 @@ def test_extract_and_load(spark, tmp_path):
     assert main([*command, "--jdbc-url", url, "--jdbc-option", "user=loader", "--clean", "m"], spark) == 0
     assert DatabaseTable(spark, url, "parts", properties={"user": "loader"}).read().collect() == [("1", 1)]
 
+    index = json.dumps({"archive_id": 1, "path": "1.zip", "href": "x", "downloaded_at": "2024-03-01T00:05:00"})
+    write_files(tmp_path, {"index.jsonl": index, "zips/1.zip": archive(*((n, PARTS.replace("m1", n)) for n in "abc"))})
+    paths = (f"{tmp_path}/{name}" for name in ("replies.jsonl", "index.jsonl", "zips", "table", "work"))
+    assert main(["extract-downloads", *paths, "--limit", "1", "--offset", "1"], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/table").collect() == [("b", 1)]
+
+
+def test_convert_parts_names_what_it_refuses(spark, tmp_path, capsys):
+    directory = write_files(tmp_path / "in", {"1.gz": gzip.compress(b"n\n1"), "2": "n\n2", "notes": "text"})
+    command = ["convert-parts", directory, f"{tmp_path}/out", "--filetype", "parquet"]
+    assert main(command, spark) == 1
+    assert "notes (different_headers)" in capsys.readouterr().err
+    assert main([*command, "--pattern", "^[0-9]"], spark) == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == [(1,), (2,)]
+
+
+def test_versions_are_kept_restored_and_listed_when_expired(spark, tmp_path, capsys):
+    table = ParquetTable(spark, f"{tmp_path}/table")
+    table.replace(spark.range(1))
+    assert main(["undo", table.path], spark) == 1
+    table.replace(spark.range(2))
+    assert main(["undo", table.path], spark) == main(["expired", table.path, "--days", "0"], spark) == 0
+    assert (table.read().count(), spark.read.parquet(capsys.readouterr().out.strip()).count()) == (1, 2)
+
+    directory = write_files(tmp_path / "in", {"1/a.csv": PARTS, "2/a.csv": PARTS.replace("m1", "bad")})
+    assert main(["keep-versions", directory, f"{tmp_path}/kept"], spark) == 0
+    assert main(["restore-version", f"{tmp_path}/kept", "a", "1"], spark) == 0
+    assert VersionedTables(spark, f"{tmp_path}/kept").read("a").collect() == [("m1", 1)]
+
 
 def test_query(spark, sample_dir, tmp_path):
     assert main(["query", "exports.column_ddl", sample_dir, "--output", f"{tmp_path}/ddl"], spark) == 0

@@ -8,12 +8,15 @@ import pytest
 
 from loadbay.errors import NoSoundHeader
 from loadbay.jobs import extract, runs
+from loadbay.jobs.extract_downloads import Items, extract_downloads
 from loadbay.queries import archives, service_sql
+from loadbay.sinks.database import DatabaseTable, embedded_database
 from loadbay.sinks.table_set import TableSet
-from loadbay.sinks.tables import ParquetTable
-from loadbay.sources.tables import LOOKUP_COLUMNS
+from loadbay.sinks.tables import CatalogTable, ParquetTable
+from loadbay.sources.downloads import INDEX_COLUMNS
+from loadbay.sources.tables import LOOKUP_COLUMNS, read_table
 from tests.brute_force import member_file, members_of
-from tests.build import archive, at, export, exports, frame, read_rows
+from tests.build import archive, at, export, exports, frame, read_files, read_rows, write_files
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -105,3 +108,62 @@ def test_a_rerun_without_a_sound_header_or_without_files_leaves_no_rows(spark, t
     assert [tables.read(f"run_{n}").count() for n in (1, 2)] == [1, 1]
     runs.extract_and_load(ready, exports(spark, {"run_1/a": export("n", "Broken", "1")}), str(tmp_path))
     assert [tables.read(f"run_{n}").count() for n in (1, 2)] == [0, 0]
+
+
+def download_folder(spark, folder, downloads):
+    """Writes (archive_id, href, downloaded_at, content) as files, unless the content is None, and gives the index."""
+    directory = write_files(folder, {f"{row[0]}.zip": row[3] for row in downloads if row[3] is not None})
+    index = [(number, f"{number}.zip", *about) for number, *about, _ in downloads]
+    return directory, frame(spark, index, INDEX_COLUMNS)
+
+
+def member(name, *lines):
+    return name, "\n".join(export(*lines))
+
+
+def test_the_latest_members_of_the_ready_runs_downloads_fill_one_table(spark, data_dir, tmp_path):
+    links, latest = {run["href"] for run in run_sql(service_sql.RUN_VERDICTS, data_dir).to_pylist()}, {}
+    downloads = sorted(read_rows(data_dir, "export_archives"), key=itemgetter("downloaded_at", "archive_id"))
+    for row in downloads:
+        if row["href"] in links:
+            latest |= {name: member_file(data) for name, data in (members_of(row["content"]) or {}).items()}
+    _, _, widest = max((len(file.names), file.names, name) for name, file in latest.items() if file.names)
+    folder = download_folder(spark, tmp_path / "zips", [tuple(row.values()) for row in downloads])
+    target = ParquetTable(spark, str(tmp_path / "table"), LOOKUP_COLUMNS)
+    extract_downloads(read_table(spark, data_dir, "api_responses"), *folder, target, str(tmp_path))
+    assert_same_rows(target.read(), [row for file in latest.values() for row in file.load_into(latest[widest])])
+
+
+@pytest.mark.parametrize("kind", ["catalog", "database"])
+def test_downloads_reach_any_target_and_everything_else_is_set_aside(spark, tmp_path, kind):
+    downloads = [
+        (1, "x", at(1), archive(member("a", "model", "Text", "old"), member("b", "model", "Text", "old"))),
+        (2, "y", at(2), archive(member("a", "Model,Qty", "Text,Int", "m\\1,1", "m2,x"), member("b", "n", "?", "1"))),
+        (3, "y", at(0), archive(member("c", "model", "Text", "m3"))),
+        (4, "y", at(3), b"an error page"),
+        (5, "y", at(4), None),
+        (6, "unasked", at(5), archive(member("a", "model", "Text", "stray"))),
+    ]
+    folder, ready = download_folder(spark, tmp_path / "zips", downloads), replies(spark, {1: "x", 2: "y", 3: None})
+    before, work = read_files(tmp_path / "zips"), tmp_path / "work"
+    if kind == "catalog":
+        target = CatalogTable(spark, "downloaded_parts", LOOKUP_COLUMNS)
+    else:
+        target = DatabaseTable(spark, embedded_database(spark, str(tmp_path / "db")), "parts", LOOKUP_COLUMNS)
+    report = extract_downloads(ready, *folder, target, str(work))
+    assert (report.members, report.unreadable_archives, report.rows_loaded, report.rows_rejected) == (3, 2, 2, 2)
+    assert stored(spark, work / "unreadable", "archive_id") == [(4,), (5,)]
+    assert stored(spark, work / "rejected", "member_name", "reason") == [("a", "bad_value"), ("b", "bad_header")]
+    assert stored(spark, work / "left_out", "archive_id", "reason") == [(1, "superseded")] * 2
+    with pytest.raises(NoSoundHeader):
+        extract_downloads(replies(spark, {1: "elsewhere"}), *folder, target, str(work))
+    assert sorted(target.read().collect()) == [("m1", 1), ("m3", None)]
+    assert read_files(tmp_path / "zips") == before
+
+
+def test_limit_and_offset_choose_members_in_the_order_of_their_names(spark):
+    members = frame(spark, [(name,) for name in "dcba"], "member_name string")
+    pages = {Items(): "abcd", Items(2): "ab", Items(offset=1): "bcd", Items(2, 1): "bc", Items(0): "", Items(9, 3): "d"}
+    assert {items: "".join(sorted(row[0] for row in items.of(members).collect())) for items in pages} == pages
+    with pytest.raises(ValueError):
+        Items(offset=-2)

@@ -50,6 +50,7 @@ STATEMENTS = [
     (loaders.extract_into_target, loaders_sql.TABLE_OF_NEWEST_EXPORTS),
     (loaders.load_exports_file_commits, loaders_sql.FILE_COMMITS),
     (loaders.publish_last_good_exports, loaders_sql.PUBLISHED_FILES),
+    (loaders.keep_table_versions, loaders_sql.TABLE_VERSIONS),
     (loaders.cleaned_text_sink, loaders_sql.CLEANED_TEXT),
     (exports.export_header_scan, exports_sql.FILE_HEADERS),
     (exports.column_ddl, exports_sql.DISTINCT_DDL),
