@@ -6,8 +6,10 @@ share their anchor, a q-gram chosen by content alone. Equal windows have equal a
 1. Stretches are put into initial buckets by their anchor. Only positions are shuffled, and a
    stretch that is alone in its bucket, as most are, holds no repeat.
 2. The others are cut from their documents, and tasks sort the suffixes of whole buckets.
-3. A bucket that is too crowded for that loses its copies, and is refined across the cluster by
-   the bytes at further offsets from the anchor. Steps 2 and 3 repeat on the smaller buckets.
+3. A bucket that is too crowded for that is first refined across the cluster, as in a ternary
+   quicksort. Wherever its stretches lie, each is compared with the bucket's commonest one, the
+   pivot. Windows that agree with it are settled. The others, one run on either side at most, get
+   a new bucket from the offset and the byte at which they depart. This repeats while any is crowded.
 
 Hashes only route stretches; whether two windows are equal is always decided on their bytes.
 """
@@ -21,20 +23,24 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay.llm.batches import bytes_of, expand, slices
 from loadbay.llm.columns import document_key, let, total, unused_name, whole_text, with_text
-from loadbay.llm.scratch import store, store_counted
-from loadbay.llm.suffix_sorting import anchors, bucket_pointers
-from loadbay.plans.evaluation import task_count, use_all_cores
+from loadbay.llm.scratch import partitions_for, store
+from loadbay.llm.suffix_sorting import agreement, anchors, bucket_pointers
+from loadbay.plans.evaluation import use_all_cores
+from loadbay.plans.joins import lookup_join
+from loadbay.plans.staging import Staged, stage
 
 _KEY = "key struct<doc_id:long,text_hash:long>"
 _ANCHORED = f"{_KEY}, bucket long, start int, windows int, lead int"
 _SPANS = f"{_KEY}, start int, end int"
+_STRETCH = ("key", "bucket", "start", "lead", "data")
 
 _SCAN_BYTES = 2 << 20
 _SORT_BYTES = 256 << 10
-_REFINEMENT = 12
+_STORED_BYTES_PER_SORT_TASK = 16 << 20
 
 
 def mark_repeats(docs: DataFrame, length: int = 200, max_bucket: int = 1000) -> DataFrame:
@@ -43,6 +49,7 @@ def mark_repeats(docs: DataFrame, length: int = 200, max_bucket: int = 1000) ->
     A byte goes if a string of ``length`` UTF-8 bytes covers it that also starts anywhere else in
     the corpus, its own document included. Every occurrence goes, so a repeated row loses everything
     that is long enough. Matches never cross documents; null and short texts have no spans.
+    A very long text is scanned whole by one task, and its stretches are sorted by many.
     ``max_bucket`` is the most stretches that are sorted together, and doesn't affect the result.
     """
     marked, spans = _with_spans(docs, length, max_bucket)
@@ -82,20 +89,19 @@ def _with_spans(docs: DataFrame, length: int, max_bucket: int) -> tuple[DataFram
 
 def _covered(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
     """Byte ranges, which may overlap, that together cover all repeated windows."""
-    gram = max(1, length // 3)
-    stretches = _shared_stretches(texts, length, gram)
-    found, most_windows = [], length - gram + 1
-    while True:
-        found.append(_sort_buckets(stretches.where(F.col("size") <= max_bucket), length))
-        crowded = stretches.where(F.col("size") > max_bucket)
-        one = F.min(F.struct("key", "start", "lead")).alias("one")
-        variants, count = store_counted(crowded.groupBy("data").agg(F.count("*").alias("copies"), one))
-        if not count:
-            return reduce(DataFrame.union, found)
-        copied = crowded.join(variants.where("copies > 1"), "data", "left_semi")
-        found.append(copied.select("key", "start", (F.col("start") + F.length("data")).alias("end")))
-        most_windows = max(1, most_windows // _REFINEMENT)
-        stretches = store(_not_alone(_refined(variants.select("one.*", "data"), length, most_windows)))
+    stretches = _shared_stretches(texts, length, max(1, length // 3))
+    is_crowded = F.col("size") > max_bucket
+    found, sortable = [], [stretches.where(~is_crowded)]
+    pending = stretches.where(is_crowded).select(*_STRETCH)
+    while (pivots := _pivots(pending, max_bucket)).count:
+        placed = lookup_join(pending, pivots, ["bucket"], "left", ["key", "start"])
+        compared = store(_compared(placed))
+        sortable.append(compared.where("pivot IS NULL"))
+        found.append(_agreeing(compared.dropna(subset="pivot"), length))
+        pending = store(_departing(compared.dropna(subset="pivot"), length))
+    settled_by_sorting = reduce(DataFrame.union, (rows.select(*_STRETCH) for rows in [*sortable, pending]))
+    tasks = partitions_for(stretches, _STORED_BYTES_PER_SORT_TASK)
+    return reduce(DataFrame.union, found, _sort_buckets(settled_by_sorting, length, tasks))
 
 
 def _shared_stretches(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -117,31 +123,71 @@ def _not_alone(stretches: DataFrame) -> DataFrame:
     return stretches.join(sizes, "bucket")
 
 
-def _refined(stretches: DataFrame, length: int, windows: int) -> DataFrame:
-    """Stretches cut at every ``windows``-th distance from the anchor.
+def _pivots(stretches: DataFrame, max_bucket: int) -> Staged:
+    """For each crowded bucket its commonest stretch: one place where it occurs, and its number of ``copies``."""
+    variants = stretches.groupBy("bucket", "lead", "data").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+    )
+    pivot = F.struct("copies", F.xxhash64("data").alias("lot"), "place.key", "place.start", "lead", "data")
+    buckets = variants.groupBy("bucket").agg(F.sum("copies").alias("size"), F.max(pivot).alias("pivot"))
+    return stage(buckets.where(F.col("size") > max_bucket).drop("size"), store)
+
+
+def _compared(placed: DataFrame) -> DataFrame:
+    """Add how many bytes agree with the pivot ``before`` the anchor, and ``after`` its start."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "data", _SORT_BYTES):
+            before, after = agreement(part["data"], part["lead"], part["pivot_data"], part["pivot_lead"])
+            measured = part.drop_columns(["pivot_data", "pivot_lead"])
+            yield measured.append_column("before", pa.array(before)).append_column("after", pa.array(after))
+
+    kept = [*_STRETCH, F.col("pivot").dropFields("data", "lot").alias("pivot")]
+    schema = StructType([*placed.select(*kept).schema, *StructType.fromDDL("before int, after int")])
+    pivot = F.col("pivot.data").alias("pivot_data"), F.coalesce("pivot.lead", F.lit(0)).alias("pivot_lead")
+    return placed.select(*kept, *pivot).mapInArrow(compare, schema)
+
+
+def _agreeing(compared: DataFrame, length: int) -> DataFrame:
+    """The spans in which stretches agree with their pivot. A pivot without copies gets its own from theirs."""
+    pivot, before, after = F.col("pivot"), F.col("before"), F.col("after")
 
-    A piece's bucket is given by the bytes that all windows at its distances have in common.
+    def span(key: Column, anchor: Column) -> Column:
+        return F.struct(key.alias("key"), (anchor - before).alias("start"), (anchor + after).alias("end"))
+
+    own = span(F.col("key"), F.col("start") + F.col("lead"))
+    of_pivot = span(pivot["key"], pivot["start"] + pivot["lead"])
+    spans = F.when(pivot["copies"] > 1, F.array(own)).when(own != of_pivot, F.array(own, of_pivot))
+    return compared.where(before + after >= length).select(F.inline(spans))
+
+
+def _departing(compared: DataFrame, length: int) -> DataFrame:
+    """The windows that hold the nearest differing byte before the anchor, and the rest of those with the one after.
+
+    Equal windows depart from a pivot at the same offset with the same byte, so they stay together.
     """
-    lead, cell = F.col("lead"), F.col("cell")
-    nearest = lead - (F.length("data") - length)
-    cells = F.sequence(F.floor(nearest / windows).cast("int"), F.floor(lead / windows).cast("int"))
-    new_lead = F.least(lead, (cell + 1) * windows - 1)
-    skipped = lead - new_lead
-    common = F.substring("data", lead - cell * windows + 1, length - windows + 1)
-    return stretches.withColumn("cell", F.explode(cells)).select(
-        "key",
-        F.xxhash64(cell, common).alias("bucket"),
-        (F.col("start") + skipped).alias("start"),
-        new_lead.alias("lead"),
-        F.substring("data", skipped + 1, new_lead - F.greatest(nearest, cell * windows) + length).alias("data"),
-    )
+    lead, last = F.col("lead"), F.length("data") - length
+
+    def piece(differing: Column, first: Column, final: Column) -> Column:
+        stretch = F.struct(
+            "key",
+            F.xxhash64("bucket", differing - lead, F.substring("data", differing + 1, F.lit(1))).alias("bucket"),
+            (F.col("start") + first).alias("start"),
+            (lead - first).alias("lead"),
+            F.substring("data", first + 1, final - first + length).alias("data"),
+        )
+        return F.when(first <= final, stretch)
+
+    left, right = lead - F.col("before") - 1, lead + F.col("after")
+    sides = piece(left, F.lit(0), F.least(left, last)), piece(right, F.greatest(left, right - length) + 1, last)
+    return compared.select(F.inline(F.array_compact(F.array(*sides))))
 
 
-def _sort_buckets(stretches: DataFrame, length: int) -> DataFrame:
+def _sort_buckets(stretches: DataFrame, length: int, tasks: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeated_spans(part, length) for part in _whole_buckets(batches))
 
-    dealt = stretches.select("key", "bucket", "start", "data").repartition(task_count(stretches.sparkSession), "bucket")
+    dealt = stretches.select("key", "bucket", "start", "data").repartition(tasks, "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(sort, _SPANS)
 
 

@@ -1,6 +1,9 @@
 """Choosing and sorting the suffixes of bytes that one task holds."""
 
 import numpy as np
+import pyarrow as pa
+
+from loadbay.llm.batches import bytes_of, expand, offsets_of
 
 _GRAM_BYTES = 8
 _CACHED_POSITIONS = 1 << 15
@@ -59,6 +62,20 @@ def anchors(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     return chosen
 
 
+def agreement(texts: pa.Array, places: pa.Array, others: pa.Array, other_places: pa.Array) -> tuple[np.ndarray, ...]:
+    """For pairs of byte strings aligned at their places: the equal bytes just before those, and from them on."""
+    (data, offsets), (other_data, other_offsets) = bytes_of(texts), bytes_of(others)
+    at, other_at = offsets[:-1] + places.to_numpy(), other_offsets[:-1] + other_places.to_numpy()
+    before = np.minimum(at - offsets[:-1], other_at - other_offsets[:-1])
+    after = np.minimum(offsets[1:] - at, other_offsets[1:] - other_at)
+    differs = data[expand(at - before, before + after)] != other_data[expand(other_at - before, before + after)]
+    differing = np.concatenate([[-1], np.flatnonzero(differs), [len(differs)]])
+    centres = offsets_of(before + after)[:-1] + before
+    following = np.searchsorted(differing, centres)
+    to_previous, to_next = centres - differing[following - 1] - 1, differing[following] - centres
+    return np.minimum(before, to_previous).astype(np.int32), np.minimum(after, to_next).astype(np.int32)
+
+
 def _grams(data: np.ndarray, size: int) -> np.ndarray:
     """The ``size`` bytes at every position as a number that sorts as they do; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(_GRAM_BYTES, np.uint8)])

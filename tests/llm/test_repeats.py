@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadbay.llm import queries
+from loadbay.llm import queries, repeats
 from loadbay.llm.repeats import mark_repeats, remove_repeats
 from loadbay.llm.suffix_sorting import anchors, bucket_pointers
-from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows
+from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows, very_long_text, with_words_replaced
 
 
 def brute_force(rows, length):
@@ -70,6 +70,27 @@ def test_a_passage_in_every_document_overflows_its_buckets(documents, no_broadca
     assert found(mark_repeats(documents(rows), max_bucket=8)) == Counter(brute_force(rows, 200))
 
 
+def test_thousands_of_near_copies_leave_few_pieces_to_refine(documents, monkeypatch):
+    original, departing, pieces = prose("original", 90), repeats._departing, []
+
+    def counted(compared, length):
+        pieces.append((refined := departing(compared, length)).count())
+        return refined
+
+    monkeypatch.setattr(repeats, "_departing", counted)
+    rows = [(n, with_words_replaced(original, 1, n % 5900)) for n in range(6000)]
+    assert found(mark_repeats(documents(rows))) == Counter(brute_force(rows, 200))
+    assert 0 < sum(pieces) < 5 * len(rows)
+
+
+def test_a_very_long_text(documents):
+    text = very_long_text()
+    passage = text[2_000_000:2_000_500]
+    start, size = len(text[:2_000_000].encode()), len(passage.encode())
+    spans = dict(mark_repeats(documents([(1, text), (2, passage)])).select("doc_id", "spans").collect())
+    assert spans == {1: [(start, start + size)], 2: [(0, size)]}
+
+
 def test_removal_keeps_whole_characters_and_all_rows(documents):
     passage = "x" + prose("cut", 80) + "x"
     docs = documents([(1, f"Aä{passage}äB"), (2, f"CĤ{passage}öD"), (3, None), (4, passage), (5, "short")])
