@@ -1,7 +1,7 @@
 """Token ids in bit-packed files with random access.
 
 A token store is a folder of ``.tokens`` files and a Parquet ``manifest`` that lists them in
-order. Only listed files count, so the leftovers of a lost task do no harm. A file holds:
+order. Files are drafts until all are written, so a lost task leaves nothing behind. A file holds:
 
 =========  ====================================================================================
 blocks     ids of whole documents, ``width`` bits each, lowest bit first; padded to a full byte
@@ -15,8 +15,8 @@ All numbers are little-endian.
 
 import os
 import struct
-import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -30,7 +30,8 @@ from tokenizers import Tokenizer
 from loadbay import storage
 from loadbay.llm.batches import Words, offsets_of, ranges_within, slices
 from loadbay.llm.columns import whole_text
-from loadbay.llm.scratch import lean_settings, stored_bytes
+from loadbay.llm.scratch import store, stored_bytes
+from loadbay.sinks.drafts import Drafts, drafts_for
 
 _MAGIC = b"LBTOKEN1"
 _TRAILER = "<qqqq8s"
@@ -110,35 +111,38 @@ def write_token_files(
     gives a store without files. An existing store at ``path`` is an error.
     """
     spark = docs.sparkSession
-    root = storage.qualify(spark, path)
+    manifest = f"{path}/manifest"
+    if storage.exists(spark, manifest):
+        raise FileExistsError(f"a token store already exists at {path}")
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = source.read()
     width = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     shipped = spark.sparkContext.broadcast(definition)
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_file(drafts: Drafts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = slices(batches, "text", _SLICE_BYTES)
         if (first := next(parts, None)) is None:
             return
         encoder = _Encoder(Tokenizer.from_str(shipped.value), end_id, by_word)
         writer = _FileWriter(width)
         number = TaskContext.get().partitionId()
-        name = f"part-{number:06d}-{uuid.uuid4().hex}.tokens"
         encoded = ((part["doc_id"], *encoder.encode(part["text"])) for part in chain([first], parts))
-        storage.Folder(root).put(name, writer.pieces(encoded))
-        yield writer.manifest_row(name, number)
+        draft, size = drafts.write(writer.pieces(encoded))
+        listed = writer.manifest_row(f"part-{number:06d}.tokens", number)
+        yield listed.append_column("draft", pa.array([draft])).append_column("size_bytes", pa.array([size]))
 
     order = ["doc_id", F.xxhash64("text")]
     # Few large files also let each task reuse more of the words that it has encoded.
     count = max(spark.sparkContext.defaultParallelism, stored_bytes(docs) // _FILE_INPUT_BYTES)
-    files = (
+    ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
         .repartitionByRange(count, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(write_file, _MANIFEST)
     )
-    with lean_settings(spark):
-        files.write.parquet(f"{root}/manifest")
+    with drafts_for(spark, path) as drafts:
+        files = store(ordered.mapInArrow(partial(write_file, drafts), f"{_MANIFEST}, draft string, size_bytes long"))
+        drafts.commit(files.withColumnRenamed("file", "name"))
+    files.drop("draft", "size_bytes").write.parquet(manifest)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -152,11 +156,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` is binary, four little-endian bytes for each id, ready for ``numpy.frombuffer``.
     """
-    root = storage.qualify(spark, path)
+    folder = storage.Folder.of(spark, path)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            with storage.Folder(root).open(listed["file"]) as source:
+            with folder.open(listed["file"]) as source:
                 file = TokenFile(source)
                 for first, last in ranges_within(np.diff(file.document_tokens), _BLOCK_TOKENS):
                     bounds = file.document_tokens[first : last + 1]
@@ -171,7 +175,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         }
                     )
 
-    files = read_manifest(spark, root)
+    files = read_manifest(spark, path)
     tasks = max(1, files.count())
     return files.repartition(tasks).mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
 
