@@ -43,8 +43,11 @@ LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 _SYMBOL = "[#*$%&|<>]"
 _NOISE = "[#*$%&|<>!]"
-_MENU_SEPARATOR = "[|>»·•]"
-_SENTENCE_END = rf"[.!?…][\"'”’»)\]]*+(?![^{WHITE_SPACE}])|[。！？؟।]"
+_MENU_SEPARATOR = "[|»·•]"
+# Sentence marks: those that need a space after them, then those of Asian and African scripts.
+_SENTENCE_END = rf"[.!?…][\"'”’»)\]]*+(?![^{WHITE_SPACE}])|[。！？؟۔।॥։።។။།]"
+# Thai and Lao have no such mark, so a long run of their letters stands for a sentence.
+_UNMARKED_SENTENCE = r"[\u0E00-\u0EFF]{20}"
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     A document is kept unless it fails the base or loses more than ``max_lost_percent``.
 
     Blank lines stay, so a document without a failing line is unchanged. A null or empty text has
-    no words and is rejected. Rows are judged one by one, so ids and repeats don't matter.
+    no words and is rejected. Rows are judged one by one, so ids and repeats don't matter, and a very
+    long text is judged whole by one task.
     """
     found = unused_name(docs, "found")
     measures = let(whole_text(), lambda text: _measure(text, rules))
@@ -99,16 +103,19 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of ``LINE_RULES`` that a line fails, or null.
 
-    * navigation: a lone link label, or short items between two or more menu separators;
+    * navigation: a lone link label, or short items between two or more menu separators, of which
+      ``>`` is one only outside a sentence;
     * boilerplate: a short line with one of the phrases;
     * punctuation: no sentence ends anywhere in the line, or it is crowded with symbols.
     """
     length = F.length(line).cast("long")
+    is_prose = line.rlike(_SENTENCE_END) | line.rlike(_UNMARKED_SENTENCE)
+    arrows = F.when(line.contains(">") & ~is_prose, F.regexp_count(line, F.lit(">"))).otherwise(0)
     is_menu = let(
-        F.regexp_count(line, F.lit(_MENU_SEPARATOR)).cast("long"),
+        (F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + arrows).cast("long"),
         lambda separators: (separators >= 2) & (length <= separators * rules.max_menu_item_chars),
     )
-    is_label = line.rlike(rf"(?iu)^\W*+{_any_of(rules.navigation_labels)}\W*+$")
+    is_label = line.rlike(rf"(?iU)^\W*+{_any_of(rules.navigation_labels)}\W*+$")
     is_boilerplate = (length <= rules.max_boilerplate_chars) & F.lower(line).rlike(
         _any_of([phrase.lower() for phrase in rules.boilerplate_phrases])
     )
@@ -117,7 +124,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         F.when(~_has_word(line), F.lit(None))
         .when(is_label | is_menu, "navigation")
         .when(is_boilerplate, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+        .when(~is_prose | is_noisy, "punctuation")
     )
 
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.llm import queries, queries_sql
-from loadbay.llm.quality import QualityRules, clean_documents, failed_rule, judge_documents
-from tests.llm.corpus import assert_matches_sql, awkward_rows, prose, rows_of, sample_rows, words
+from loadbay.llm.quality import LINE_RULES, QualityRules, clean_documents, failed_rule, judge_documents
+from tests.llm.corpus import assert_matches_sql, awkward_rows, prose, rows_of, sample_rows, very_long_text, words
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -16,6 +16,11 @@ LINES = {
     'She said: "It works!"': None,
     "It ends here. Then a stray tail": None,
     "これは文です。次": None,
+    "Нажмите кнопку Home, чтобы вернуться на главный экран телефона.": None,
+    "请按下 Home 键返回主屏幕，然后重新打开应用程序。": None,
+    "วันนี้อากาศดีมากและเราจะไปเที่ยวทะเลด้วยกัน": None,
+    "ሰላም ለዓለም።": None,
+    "If a > b and b > c then a wins.": None,
     "  ": None,
     "Home | About us | Products | Contact.": "navigation",
     "Shop > Garden > Tools": "navigation",
@@ -39,6 +44,32 @@ def base_statistics(text):
     return *counts, len(split) < 50 or 100 * repeated > 50 * len(split)
 
 
+def fault_of(line, rules=QualityRules()):
+    is_prose = re.search(r"[.!?…][\"'”’»)\]]*(?:[ \t-\r]|\Z)|[。！？؟۔।॥։።។။།]|[\u0E00-\u0EFF]{20}", line)
+    separators = sum(map(line.count, "|»·•" if is_prose else "|»·•>"))
+    if re.sub(r"\A\W+|\W+\Z", "", line.lower()) in rules.navigation_labels or 30 * separators >= max(len(line), 60):
+        return "navigation"
+    if len(line) <= 200 and any(phrase in line.lower() for phrase in rules.boilerplate_phrases):
+        return "boilerplate"
+    if words(line) and (not is_prose or 100 * sum(map(line.count, "#*$%&|<>!")) > 12 * len(line)):
+        return "punctuation"
+    return None
+
+
+def verdict(text):
+    faults = [(fault_of(line), line) for line in (text or "").split("\n")]
+    lost = sum(len(line) for fault, line in faults if fault)
+    counts = (sum(fault == rule for fault, _ in faults) for rule in LINE_RULES)
+    return *counts, lost, not base_statistics(text)[-1] and 100 * lost <= 40 * len(text)
+
+
+def test_verdicts_equal_a_plain_loop_over_the_lines(documents, sample_dir):
+    rows = [*sample_rows(sample_dir), *awkward_rows(), (-1, very_long_text()), (-2, "\n".join([*LINES, prose(0, 99)]))]
+    removed = (f"n_{rule}_lines" for rule in LINE_RULES)
+    judged = rows_of(judge_documents(documents(rows)), "doc_id", *removed, "lost_chars", "kept")
+    assert judged == Counter((doc_id, *verdict(text)) for doc_id, text in rows)
+
+
 def test_line_rules(documents):
     lines = documents(list(enumerate(LINES))).withColumn("rule", failed_rule(F.col("text")))
     assert dict(rows_of(lines, "text", "rule").elements()) == LINES
