@@ -17,7 +17,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.batches import expand, list_array, offsets_of, ranges_within, slices
 from loadbay.llm.columns import whole_text
 from loadbay.llm.scratch import partitions_for, store_bucketed
+from loadbay.llm.split_classes import Splitter, splitter_for
 
 # The pre-tokenization that the byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,14 +53,15 @@ def encode_documents(
     """``doc_id`` and ``ids`` for every row; no token is special.
 
     A null or empty text has no ids. Null and repeated ids come back as they are, one row for each.
+    A very long text is split whole by one task, and its words are merged by many.
     """
     partitions = partitions_for(docs, _PARTITION_INPUT_BYTES)
-    shipped = docs.sparkSession.sparkContext.broadcast(ranks)
+    shipped, splitter = docs.sparkSession.sparkContext.broadcast(ranks), splitter_for(pattern)
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for part in slices(batches, "text", min(_SLICE_BYTES, block_bytes)):
-            parts.append(_pre_tokenize(part, pattern))
+            parts.append(_pre_tokenize(part, splitter))
             size += part.nbytes
             if size >= block_bytes:
                 yield _block(parts, partitions)
@@ -100,9 +101,8 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", F.concat_ws("", tokens).cast("binary"))
 
 
-def _pre_tokenize(part: pa.RecordBatch, pattern: str) -> tuple[pa.Array, list[int], pa.DictionaryArray]:
-    split = regex.compile(pattern).findall
-    found = [split(text) for text in part["text"].to_pylist()]
+def _pre_tokenize(part: pa.RecordBatch, splitter: Splitter) -> tuple[pa.Array, list[int], pa.DictionaryArray]:
+    found = splitter.split(part["text"])
     words = pa.array(list(chain.from_iterable(found)), pa.string())
     return pa.concat_arrays([part["doc_id"]]), list(map(len, found)), words.dictionary_encode()
 

@@ -1,13 +1,16 @@
 import hashlib
 from collections import Counter
+from itertools import batched, chain
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from loadbay.llm import queries
 from loadbay.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
+from loadbay.llm.split_classes import splitter_for
 from loadbay.llm.tables import tokenizer_file
-from tests.llm.corpus import awkward_rows, rows_of, sample_rows
+from tests.llm.corpus import awkward_rows, rows_of, sample_rows, very_long_text
 
 RANKS = read_ranks(tokenizer_file(queries.BYTE_RANKS))
 ENCODE = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}).encode_ordinary
@@ -20,6 +23,21 @@ def test_awkward_rows_encode_as_whole_texts_do_and_decode_again(awkward_docs):
     assert found == Counter((doc_id, tuple(ENCODE(text or "")), (text or "").encode()) for doc_id, text in awkward_rows())
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    merge = tiktoken.Encoding("word", pat_str="(?s).+", mergeable_ranks=RANKS, special_tokens={}).encode_ordinary
+    codes = chain(range(0xD800), range(0xE000, 0x110000))
+    # The contraction is a word of its own only after a letter, a number or white space.
+    texts = ["".join(f"{chr(code)}'s" for code in some) for some in batched(codes, 512)]
+    for text, words in zip(texts, splitter_for(SPLIT_PATTERN).split(pa.array(texts))):
+        assert list(chain.from_iterable(map(merge, words))) == ENCODE(text)
+
+
+def test_a_very_long_text_and_a_newly_assigned_letter(documents):
+    rows = [(1, very_long_text()), (2, "a\u088f's")]
+    encoded = encode_documents(documents(rows), RANKS).toArrow().sort_by("doc_id")
+    assert encoded["ids"].to_pylist() == [ENCODE(text) for _, text in rows]
+
+
 def test_tables_without_words(documents):
     assert encode_documents(documents([]), RANKS).count() == 0
     assert [tuple(row) for row in encode_documents(documents([(1, None)]), RANKS).collect()] == [(1, [])]
