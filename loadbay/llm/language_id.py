@@ -26,7 +26,6 @@ UNDETERMINED = "und"
 _HASHED_FEATURES = 1 << 16
 _NGRAM_SIZES = (1, 2, 3)
 _AFFIX_SIZES = (2, 3, 4)
-_LEXICON_WORDS = 20_000
 
 _PASSAGE_WORDS = 16
 _PASSAGE_CHARS = 1024
@@ -61,15 +60,14 @@ def fit_language_model(
     """Fit on the ``text`` and ``lang`` of a bounded sample, by Adagrad on the conditional likelihood.
 
     For each language, at most ``passages_per_language`` passages of 16 words are drawn by hash
-    from anywhere in the texts; only these are collected. Rows with a null ``lang`` or without a
-    letter are ignored. With no usable row, the model knows no language.
+    from anywhere in the texts; only these are collected, and the lexicon is every word that they hold
+    twice. Rows with a null ``lang`` or without a letter are ignored. With no usable row, the model
+    knows no language.
     """
     sample = _sample_passages(labelled, passages_per_language)
     languages = sorted(set(sample["lang"].to_pylist()))
     words = _lettered_words(sample["passage"].combine_chunks())
-    counts = np.bincount(words.codes)
-    common = np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]
-    lexicon = words.distinct.take(common[counts[common] > 1])
+    lexicon = words.distinct.filter(pa.array(np.bincount(words.codes, minlength=len(words.distinct)) > 1))
     weights = np.zeros((len(languages), _HASHED_FEATURES + len(lexicon)))
     model = LanguageModel(languages, lexicon, weights, np.zeros((len(languages),) * 2))
 
@@ -98,7 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the first in order if tied. ``segments`` are the runs of words that share their likeliest language.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows
-    no language. Null and repeated ids come back as they are.
+    no language. Null and repeated ids come back as they are. A very long text is one chain, which
+    one task labels whole, in time that grows with its words.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
     slice_bytes = _SLICE_CELLS // max(4, len(model.languages))

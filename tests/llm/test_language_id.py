@@ -1,13 +1,17 @@
+import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loadbay.llm import queries
 from loadbay.llm.chain_crf import marginals
 from loadbay.llm.language_id import fit_language_model, identify_languages
-from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows
+from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows, very_long_text, words
 
 # Two made-up languages that have the word "da" in common.
 LANGUAGES = {"ka": "ka lo mi nu pe ra so da".split(), "zh": "zhi shu chy wex yoq da".split()}
@@ -57,6 +61,28 @@ def test_a_model_without_examples_knows_no_language(spark, documents):
     assert rows_of(identify_languages(documents([(1, "text")]), model), "lang_pred", "score") == Counter([("und", 0)])
 
 
+def test_a_very_long_text_is_labelled_whole(documents, model):
+    row = identify_languages(documents([(1, very_long_text())]), model).drop("segments").first()
+    assert (row.lang_pred, row.n_words) == ("ka", len(words(very_long_text())))
+
+
+def test_a_tie_goes_to_the_first_language(documents, model):
+    undecided = replace(model, weights=model.weights * 0, transitions=model.transitions * 0)
+    row = identify_languages(documents([(1, "zhi shu")]), undecided).first()
+    assert (row.lang_pred, row.score) == ("ka", 0.5)
+
+
+def test_the_labels_of_held_out_documents_teach_nothing(spark, sample_dir, tmp_path):
+    table = pq.read_table(f"{sample_dir}/documents.parquet")
+    held_out = {doc_id for doc_id in table["doc_id"].to_pylist() if zlib.crc32(str(doc_id).encode()) % 4 == 2}
+    relabelled = [row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in table.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(relabelled, table.schema), tmp_path / "documents.parquet")
+    honest, misled = (sorted(queries.document_languages(spark, str(at)).collect()) for at in (sample_dir, tmp_path))
+    assert {row.doc_id for row in honest if row.held_out} == held_out
+    assert [row.lang_pred for row in misled] == [row.lang_pred for row in honest]
+    assert [row.score for row in misled] == pytest.approx([row.score for row in honest])
+
+
 def test_held_out_accuracy(spark, larger_sample_dir):
     truth = dict(sample_rows(larger_sample_dir, columns=("doc_id", "lang")))
     rows = queries.document_languages(spark, larger_sample_dir).collect()
