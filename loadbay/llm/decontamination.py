@@ -25,7 +25,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 10,
-    min_item_chars: int = 20,
+    min_item_chars: int = 0,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``distance`` and ``item_chars`` for each item that a document holds.
@@ -34,9 +34,11 @@ def find_contamination(
     matches if some passage differs from it by at most ``error_percent`` of its length in inserted,
     deleted or replaced characters; ``distance`` is the least such number.
 
-    An item under ``min_item_chars`` would match by chance that way, so it must occur without any
-    edit and as whole words. Null and blank items and texts match nothing, and a repeat of an item
-    is ignored. Repeated documents are reported once for each row.
+    That one rule holds for items of every length. Where short items would match by chance, set
+    ``min_item_chars``: shorter ones must then occur without any edit and as whole words.
+
+    Null and blank items and texts match nothing, and a repeat of an item is ignored. Repeated
+    documents are reported once for each row. A very long text is searched whole by one task.
     """
     matches = _matches(docs, benchmark, error_percent, min_item_chars, block_chars)
     return matches.select("key.doc_id", "item_id", "distance", "item_chars")
@@ -46,7 +48,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 10,
-    min_item_chars: int = 20,
+    min_item_chars: int = 0,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` finds nothing; same columns."""

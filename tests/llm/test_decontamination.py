@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from loadbay.llm import queries
 from loadbay.llm.decontamination import drop_contaminated, find_contamination, normalize
 from loadbay.llm.edit_matching import PigeonholeMatcher, least_distance
-from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows
+from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows, very_long_text
 
 ITEMS = "item_id long, text string"
 
@@ -74,16 +74,32 @@ def test_awkward_rows_and_items_in_several_blocks(spark, awkward_docs):
 
 
 @pytest.mark.parametrize("block_chars", [20, 1000])
-def test_short_items_match_exactly_and_as_whole_words(spark, documents, block_chars):
+def test_on_request_short_items_match_exactly_and_as_whole_words(spark, documents, block_chars):
     # Made-up items and texts, some misspelled on purpose.
     items = [(1, "Red  Fox"), (2, "red fox"), (3, "what is 12+2?"), (4, "日本語"), (5, " "), (6, "twenty chars exactly")]
     texts = ["A RED\nfox, a red fox.", "tired fox, red foxé", "red foxes (red fox)", "what is 12+2?14", "what is 12+3?"]
     texts += ["これは日本語です", None, "twenty chars exectly"]
     docs, benchmark = documents(list(enumerate(texts))), spark.createDataFrame(items, ITEMS)
-    found = find_contamination(docs, benchmark, block_chars=block_chars)
+    found = find_contamination(docs, benchmark, min_item_chars=20, block_chars=block_chars)
     expected = [(0, 1, 0), (0, 2, 0), (2, 1, 0), (2, 2, 0), (3, 3, 0), (5, 4, 0), (7, 6, 1)]
     assert rows_of(found, "doc_id", "item_id", "distance") == Counter(expected)
-    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [1, 4, 6]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark, min_item_chars=20).collect()) == [1, 4, 6]
+
+
+def test_items_of_every_length_are_found_as_the_full_table_finds_them(spark, documents):
+    chance = random.Random(0)
+    items = [(size, normalize(prose(size, 40))[:size].strip()) for size in (3, 9, 10, 19, 20, 21, 64, 150)]
+    rows = [(n, f"{prose(-n, 6)}{damaged(item, n % 4, chance)} end") for n, (_, item) in enumerate(items[1:] * 8)]
+    distances = ((doc, number, item, by_table(item, normalize(text))) for doc, text in rows for number, item in items)
+    expected = [(doc, number, distance) for doc, number, item, distance in distances if distance <= len(item) // 10]
+    found = find_contamination(documents(rows), spark.createDataFrame(items, ITEMS))
+    assert rows_of(found, "doc_id", "item_id", "distance") == Counter(expected)
+    assert (19, 1) in {match[1:] for match in expected}
+
+
+def test_an_item_at_the_end_of_a_very_long_text(spark, documents):
+    benchmark = spark.createDataFrame([(1, very_long_text()[-300:-200] + "??" + very_long_text()[-200:])], ITEMS)
+    assert find_contamination(documents([(1, very_long_text())]), benchmark).first().distance == 2
 
 
 def test_empty_tables(spark, documents):
