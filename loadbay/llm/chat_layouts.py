@@ -178,7 +178,8 @@ def _recognised(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     parsed = evaluate_once(records.select("conv_id", "position", "record"), "tree", F.try_parse_json("record"))
     walked = evaluate_once(parsed.drop("record"), "paths", field_paths(F.col("tree"), depth))
     digest = F.sha2(F.concat_ws(",", F.filter("paths", lambda path: path.isin(known))), 256)
-    return evaluate_once(evaluate_once(walked, "fingerprint", digest), "layout", _looked_up(names, F.col("fingerprint")))
+    hashed = evaluate_once(walked, "fingerprint", digest)
+    return evaluate_once(hashed, "layout", _looked_up(names, F.col("fingerprint")))
 
 
 def _shapes(steps: Sequence[Turn | Each]) -> list[Shape]:

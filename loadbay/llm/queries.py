@@ -21,6 +21,7 @@ from loadbay.llm.columns import whole_text
 from loadbay.llm.scratch import store
 from loadbay.llm.tables import read_table, tokenizer_file
 from loadbay.llm.url_filter import UrlRule
+from loadbay.llm.url_labels import starter_labels
 from loadbay.plans.staging import new_folder
 
 SHARDS = 8
@@ -132,10 +133,11 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store(decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str, labelled: DataFrame) -> DataFrame:
-    """Allow or block each page, by ``URL_RULES`` or else by a model fitted on ``labelled``."""
+def url_verdicts(spark: SparkSession, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page, by ``URL_RULES`` or else by a model fitted on ``labelled`` or the starter labels."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, url_filter.fit_url_model(labelled), URL_RULES).select(
+    model = url_filter.fit_url_model(starter_labels(spark) if labelled is None else labelled)
+    return url_filter.judge_urls(pages, model, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "block_probability"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.columns import let
 
 _NGRAM_SIZES = (3, 4, 5)
+_SEPARATORS = "[/._+-]+"
 _PARTS = r"(?s)://([^/?#]*+)([^?#]*+)"
 
 
@@ -62,7 +63,10 @@ def path_of(url: Column) -> Column:
 
 
 def url_features(host: Column, path: Column, buckets: int) -> Column:
-    """The distinct hash buckets of the character n-grams; host and path are hashed apart."""
+    """The distinct hash buckets of the character n-grams; host and path are hashed apart.
+
+    All separators and both ends read alike, so a word has the same features wherever it stands.
+    """
 
     def ngrams(part: str, characters: Column, size: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - size + 1, F.lit(1)))
@@ -71,7 +75,7 @@ def url_features(host: Column, path: Column, buckets: int) -> Column:
 
     def of(part: str, text: Column) -> Column:
         # Slicing an array takes constant time; a substring is found by walking from the start.
-        characters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
+        characters = F.split(F.regexp_replace(F.concat(F.lit("/"), text, F.lit("/")), _SEPARATORS, "/"), "")
         return let(characters, lambda chars: F.concat(*(ngrams(part, chars, n) for n in _NGRAM_SIZES)))
 
     return F.array_distinct(F.concat(of("host", host), of("path", F.lower(path))))
@@ -128,7 +132,8 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones, the first given. Without one the verdict
     is ``block`` above ``threshold``, else ``allow``. A null URL, or one without ``://``, has an empty
-    host and path and is scored as such. Rows are judged one by one, so repeats don't matter.
+    host and path and is scored as such. Rows are judged one by one, so repeats don't matter,
+    and a very long URL is scored whole.
     """
     host, path, probability = F.col("host"), F.col("path"), F.col("block_probability")
     ordered = sorted(rules, key=lambda rule: -len(rule.name))

@@ -1,10 +1,13 @@
+import math
+import re
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.llm import queries, queries_sql
-from loadbay.llm.url_filter import fit_url_model, judge_urls
+from loadbay.llm import queries, queries_sql, url_labels
+from loadbay.llm.url_filter import UrlRule, fit_url_model, host_of, judge_urls, path_of, url_features
 from tests.llm.corpus import assert_matches_sql, prose, rows_of, words
 
 LABELLED = "url string, blocked boolean"
@@ -52,8 +55,47 @@ def test_parts_and_rules_of_awkward_urls(spark):
     assert judge_urls(pages.limit(0), fit_url_model(spark.createDataFrame([], LABELLED))).count() == 0
 
 
-def test_query(spark, sample_dir, labelled):
-    result = queries.url_verdicts(spark, sample_dir, labelled)
-    assert_matches_sql(result, queries_sql.URL_PARTS_AND_RULES, sample_dir)
+def test_the_fit_reaches_the_optimum_and_the_scores_are_its_logistic_function(spark):
+    table = spark.createDataFrame(sorted(set(url_labels.made_up_urls(150))), LABELLED)
+    model, url = fit_url_model(table, buckets=64, penalty=1e-2), F.col("url")
+    rows = judge_urls(table, model).withColumn("features", url_features(host_of(url), path_of(url), 64)).collect()
+    gradient = 1e-2 * np.array(model.weights)
+    for row in rows:
+        margin = model.bias + sum(model.weights[bucket] for bucket in row.features) / math.sqrt(len(row.features))
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+        gradient[row.features] += (row.block_probability - row.blocked) / math.sqrt(len(row.features)) / len(rows)
+    assert abs(gradient).max() < 1e-5
+
+
+def test_the_starter_labels_carry_over_to_unseen_hosts_paths_and_look_alikes(spark):
+    model = fit_url_model(url_labels.starter_labels(spark))
+    seen = {url.split("/")[2] for url, _ in url_labels.made_up_urls(9000)}
+    unseen = [row for row in url_labels.made_up_urls(3000, seed=1) if row[0].split("/")[2] not in seen]
+    counts = rows_of(judge_urls(spark.createDataFrame(unseen, LABELLED), model), "blocked", "verdict")
+    caught = counts[True, "block"]
+    assert caught / (caught + counts[False, "block"]) > 0.95 and caught / (caught + counts[True, "allow"]) > 0.9
+    cases = [
+        ("http://www.example.com/casino/poker/viagra-pills-xxx", True),
+        ("http://megajackpot24.example.org/", True),
+        ("http://downloads.example.com/", False),
+        ("http://alphabets.example.org/", False),
+        ("http://middlesex.example.org/salads/caterpillars", False),
+    ]
+    judged = judge_urls(spark.createDataFrame(cases, LABELLED), model)
+    assert [(row.url, row.verdict == "block") for row in judged.collect()] == cases
+
+
+def test_of_equally_long_rules_the_first_decides(spark, labelled):
+    page = spark.createDataFrame([("http://a.example.org/xy",)], "url string")
+    model, rules = fit_url_model(labelled), [UrlRule("block", "a.example.org"), UrlRule("allow", "example.org", "/xy")]
+    assert [judge_urls(page, model, given).first().verdict for given in (rules, rules[::-1])] == ["block", "allow"]
+
+
+def test_query(spark, larger_sample_dir):
+    result = queries.url_verdicts(spark, larger_sample_dir)
+    assert_matches_sql(result, queries_sql.URL_PARTS_AND_RULES, larger_sample_dir)
+    judged = result.where("rule IS NULL").collect()
+    assert {row.verdict for row in judged if re.search("casino|pills|bets", row.host)} == {"block"}
+    assert {row.verdict for row in judged if "-" not in row.host} == {"allow"}
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Arrow" not in plan
