@@ -12,7 +12,6 @@ that the corpus never held is spelled out byte by byte, so every word has a scor
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,32 +20,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import Words, bytes_of, expand, list_array, mix, offsets_of, slices
+from loadbay.llm.batches import Words, bytes_of, list_array, mix, offsets_of, slices
 from loadbay.llm.columns import whole_text
+from loadbay.llm.replica_training import TOKEN, train_network
 from loadbay.llm.scratch import store
-from loadbay.llm.window_network import Adam, WindowNetwork
+from loadbay.llm.window_network import BATCH_TOKENS, WindowNetwork
 from loadbay.plans.evaluation import use_all_cores
 
 _SLICE_BYTES = 4 << 20
 _COUNTED_WORDS = 1_000_000
-_BATCH_TOKENS = 1024
 _LONGEST_ENTRY_BYTES = 64
 _PARTLY_SCORED = "doc_id long, n_tokens long, score double, unlisted array<struct<word:string,times:int,spelled:float>>"
 
 # The commonest words have a class, and more of them an input symbol, of their own. The others
 # share classes and symbols by their last bytes. Symbol 0 stands beyond the ends of a text.
 _OWN_CLASSES, _SHARED_CLASSES = 32, 32
-_OWN_SYMBOLS, _SHARED_SYMBOLS = 511, 512
+_SHARED_SYMBOLS = 512
 
 # A shared class is divided into groups by a hash of the whole word. A cell is one group of one class.
 _GROUPS = 32
-_NETWORK = WindowNetwork(1 + _OWN_SYMBOLS + _SHARED_SYMBOLS, _OWN_CLASSES + _SHARED_CLASSES, groups=_GROUPS)
-_CELLS = _NETWORK.classes * _GROUPS
-
-# An epoch deals the documents into phases that end at these 64ths. Replicas that start from a
-# trained model average well, so the first phases are short.
-_PHASE_ENDS = (1, 4, 16, 64)
-_RATES = (0.02, 0.01, 0.005, 0.002)
+_CELLS = (_OWN_CLASSES + _SHARED_CLASSES) * _GROUPS
 
 
 @dataclass(frozen=True)
@@ -61,8 +54,13 @@ class MaskedModel:
     counts: np.ndarray
     unlisted: np.ndarray
     byte_log_probabilities: np.ndarray
+    context_words: int
     parameters: np.ndarray | None = None
 
+    @property
+    def network(self) -> WindowNetwork:
+        return WindowNetwork(1 + self.context_words + _SHARED_SYMBOLS, _CELLS // _GROUPS, groups=_GROUPS)
+
     @cached_property
     def cell_totals(self) -> np.ndarray:
         """Tokens by cell. A shared one has a count to spare, which unseen words divide by their spelling."""
@@ -82,7 +80,7 @@ class MaskedModel:
     def describe(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's cell, its input symbol, and its place in the vocabulary or -1."""
         ranks = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-        return *_cells_and_symbols(words, ranks), ranks
+        return *_cells_and_symbols(words, ranks, self.context_words), ranks
 
     def spell(self, words: pa.Array) -> np.ndarray:
         """The log-probability of each word's bytes and of its end."""
@@ -95,23 +93,27 @@ class MaskedModel:
         return self.word_counts.sparkSession.sparkContext.broadcast(replace(self, word_counts=None))
 
 
-def train_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, epochs: int = 1) -> MaskedModel:
+def train_masked_model(
+    docs: DataFrame, vocabulary_size: int = 65_536, epochs: int = 1, context_words: int = 511
+) -> MaskedModel:
     """Count all words, then train on every token of every document once per epoch.
 
-    In each phase, every task trains a replica on its documents, and Spark averages the replicas by
-    the tokens that they saw. Only the averaged parameters and the ``vocabulary_size`` commonest words
-    are collected. That size decides how many words need no join when scoring; it changes no score.
+    The model depends on the rows alone, not on how they are partitioned; see :mod:`~loadbay.llm.replica_training`.
+    Only its parameters and the ``vocabulary_size`` commonest words are collected. That size decides how
+    many words need no join when scoring; it changes no score. As a neighbour, each of the commonest
+    ``context_words`` is told apart, at the cost of eight parameters; other words are known by their endings.
+
     Null and blank texts add nothing, repeated rows count again, and an empty table gives a uniform model.
+    A very long text is trained on whole, by one replica.
     """
-    texts = use_all_cores(docs.select(whole_text().alias("text")))
-    model = _count_words(texts, vocabulary_size)
-    shares = (model.class_counts + 1) / (model.class_counts + 1).sum()
-    model = replace(model, parameters=_NETWORK.initial(shares))
-    lot = F.pmod(F.xxhash64("text"), F.lit(_PHASE_ENDS[-1]))
-    for epoch in range(epochs):
-        for (start, end), rate in zip(pairwise((0, *_PHASE_ENDS)), _RATES):
-            model = _train_phase(texts.where((lot >= start) & (lot < end)), model, rate / (1 + epoch))
-    return model
+    if not _OWN_CLASSES <= context_words < np.iinfo(TOKEN["symbol"]).max - _SHARED_SYMBOLS:
+        raise ValueError(f"context_words can't be {context_words}")
+    texts = use_all_cores(docs.select("doc_id", whole_text().alias("text")))
+    model = _count_words(texts.select("text"), vocabulary_size, context_words)
+    initial = model.network.initial((model.class_counts + 1) / (model.class_counts + 1).sum())
+    tokens = int(model.counts.sum() + model.unlisted.sum())
+    trained = train_network(_encoded(texts, model), tokens, model.network, initial, model.priors, epochs)
+    return replace(model, parameters=trained)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -119,7 +121,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Tokens are lower-cased words. The score is the sum of their conditional log-probabilities, and
     the perplexity the exponential of minus their mean. A null or blank text scores 0 and has a null
-    perplexity. Null and repeated ids come back as they are.
+    perplexity. Null and repeated ids come back as they are, and a very long text is scored whole by one task.
     """
     shipped = model.ship()
 
@@ -149,12 +151,13 @@ def _score_partly(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray |
     """Each text's score but for the log-counts of its words outside the vocabulary, and those words."""
     words = _tokens(texts)
     cells, symbols, ranks = model.describe(words.distinct)
-    padded, places = _laid_out(words, symbols)
+    network = model.network
+    padded, places = network.laid_out(symbols[words.codes], words.sizes)
     scores = np.log(np.append(model.counts, 1)[ranks] / model.cell_totals[cells])[words.codes]
-    for start in range(0, len(places), _BATCH_TOKENS):
-        batch = slice(start, start + _BATCH_TOKENS)
-        contexts = _NETWORK.contexts(padded, places[batch])
-        scores[batch] += _NETWORK.log_probabilities(model.parameters, contexts, cells[words.codes[batch]], model.priors)
+    for start in range(0, len(places), BATCH_TOKENS):
+        batch = slice(start, start + BATCH_TOKENS)
+        contexts = network.contexts(padded, places[batch])
+        scores[batch] += network.log_probabilities(model.parameters, contexts, cells[words.codes[batch]], model.priors)
 
     owners, unlisted = words.owners, (ranks < 0)[words.codes]
     pairs, times = np.unique(owners[unlisted] << 32 | words.codes[unlisted], return_counts=True)
@@ -169,7 +172,7 @@ def _score_partly(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray |
     }
 
 
-def _count_words(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
+def _count_words(texts: DataFrame, vocabulary_size: int, context_words: int) -> MaskedModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for part in slices(batches, "text", _SLICE_BYTES):
@@ -183,13 +186,14 @@ def _count_words(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
     partial = texts.mapInArrow(count, "word string, shared_cell int, count long")
     counts = store(partial.groupBy("word", "shared_cell").agg(F.sum("count").alias("count")))
     listable = counts.where(F.octet_length("word") <= _LONGEST_ENTRY_BYTES)
-    listed = listable.orderBy(F.desc("count"), "word").limit(max(vocabulary_size, _OWN_SYMBOLS)).toArrow()
+    listed = listable.orderBy(F.desc("count"), "word").limit(max(vocabulary_size, context_words)).toArrow()
     vocabulary, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
 
     unlisted = -np.bincount(listed["shared_cell"].to_numpy(), frequencies, _CELLS).astype(float)
     for shared_cell, total in counts.groupBy("shared_cell").sum("count").collect():
         unlisted[shared_cell] += total
-    return MaskedModel(counts.select("word", "count"), vocabulary, frequencies, unlisted, _spelling(counts))
+    word_counts = counts.select("word", "count")
+    return MaskedModel(word_counts, vocabulary, frequencies, unlisted, _spelling(counts), context_words)
 
 
 def _spelling(counts: DataFrame) -> np.ndarray:
@@ -216,30 +220,20 @@ def _summed(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": part["word"], "shared_cell": cells.astype(np.int32), "count": part["count_sum"]})
 
 
-def _train_phase(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
+def _encoded(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """The rows that training takes. Their lot includes the id, so that copies of a text go to many replicas."""
     shipped = model.ship()
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, seen = shipped.value.parameters.copy(), 0
-        optimizer, random = Adam(parameters, rate), np.random.default_rng(0)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", _SLICE_BYTES):
             words = _tokens(part["text"])
-            cells, symbols, _ = shipped.value.describe(words.distinct)
-            padded, places = _laid_out(words, symbols)
-            order = random.permutation(len(places))
-            for start in range(0, len(order), _BATCH_TOKENS):
-                batch = order[start : start + _BATCH_TOKENS]
-                contexts = _NETWORK.contexts(padded, places[batch])
-                optimizer.step(_NETWORK.gradient(parameters, contexts, cells[words.codes[batch]], shipped.value.priors))
-            seen += len(places)
-        if seen:
-            yield pa.record_batch({"seen": [seen], "replica": list_array(np.array([0, len(parameters)]), parameters)})
-
-    replicas = texts.mapInArrow(train, "seen long, replica array<float>").select("seen", F.posexplode("replica"))
-    mean = F.sum(F.col("col").cast("double") * F.col("seen")) / F.sum("seen")
-    averaged = store(replicas.groupBy("pos").agg(mean.alias("mean"))).toArrow().sort_by("pos")
-    shipped.unpersist()
-    return replace(model, parameters=averaged["mean"].to_numpy().astype(np.float32)) if len(averaged) else model
+            described = np.empty(len(words.distinct), TOKEN)
+            described["target"], described["symbol"], _ = shipped.value.describe(words.distinct)
+            ends = (words.offsets * TOKEN.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(ends), pa.py_buffer(described.view("<u4")[words.codes])]
+            yield pa.record_batch({"lot": part["lot"], "data": pa.Array.from_buffers(pa.binary(), len(part), buffers)})
+
+    return texts.select(F.xxhash64("doc_id", "text").alias("lot"), "text").mapInArrow(encode, "lot long, data binary")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -248,7 +242,7 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(lowered.dictionary, lowered.indices.to_numpy()[words.codes], words.offsets)
 
 
-def _cells_and_symbols(words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells_and_symbols(words: pa.Array, ranks: np.ndarray, context_words: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """``ranks`` are the words' places in the vocabulary, or -1."""
     data, offsets = bytes_of(words)
 
@@ -263,14 +257,5 @@ def _cells_and_symbols(words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray,
     groups = (mix(np.diff(sums[offsets])) % np.uint64(_GROUPS)).astype(np.int64)
     shared_cells = (_OWN_CLASSES + ending(2, _SHARED_CLASSES)) * _GROUPS + groups
     cells = np.where((0 <= ranks) & (ranks < _OWN_CLASSES), ranks * _GROUPS, shared_cells)
-    symbols = np.where((0 <= ranks) & (ranks < _OWN_SYMBOLS), ranks, _OWN_SYMBOLS + ending(3, _SHARED_SYMBOLS))
+    symbols = np.where((0 <= ranks) & (ranks < context_words), ranks, context_words + ending(3, _SHARED_SYMBOLS))
     return cells.astype(np.int16), (symbols + 1).astype(np.int16)
-
-
-def _laid_out(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' symbols in one row with zeros around each text, and where every token stands in it."""
-    spaced = offsets_of(words.sizes + _NETWORK.reach) + _NETWORK.reach
-    places = expand(spaced[:-1], words.sizes)
-    padded = np.zeros(spaced[-1], np.int16)
-    padded[places] = symbols[words.codes]
-    return padded, places

@@ -19,11 +19,11 @@ _LEAN_SETTINGS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` now and continue from a compressed Parquet copy."""
     path = new_folder(rows.sparkSession, "corpus")
     with lean_settings(rows.sparkSession):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_path(path))
 
 

@@ -5,6 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from loadbay.llm.batches import expand, offsets_of
+
+BATCH_TOKENS = 1024
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -35,6 +39,14 @@ class WindowNetwork:
         outer[: self.classes, 0] = np.log(class_shares)
         return parameters
 
+    def laid_out(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of texts of the given sizes with zeros around each text, and where every one stands."""
+        spaced = offsets_of(sizes + self.reach) + self.reach
+        places = expand(spaced[:-1], sizes)
+        padded = np.zeros(spaced[-1], np.int16)
+        padded[places] = symbols
+        return padded, places
+
     def contexts(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The symbols around each place. That at the place itself is masked by leaving it out."""
         around = np.concatenate([np.arange(-self.reach, 0), np.arange(1, self.reach + 1)])

@@ -1,15 +1,17 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from loadbay.llm import queries
+from loadbay.llm import pseudo_likelihood, queries
 from loadbay.llm.pseudo_likelihood import score_documents, score_texts, train_masked_model
+from loadbay.llm.tables import read_table
 from loadbay.llm.window_network import WindowNetwork
-from tests.llm.corpus import awkward_rows, sample_rows, words
+from tests.llm.corpus import awkward_rows, prose, sample_rows, very_long_text, words
 
 
 def made_up_sentences(seed, count):
@@ -110,6 +112,52 @@ def test_the_size_of_the_vocabulary_changes_no_score(awkward_docs):
     assert joined == pytest.approx(broadcast, rel=1e-6)
 
 
+def test_the_model_does_not_depend_on_partitions_or_batches(documents, larger_sample_dir, settings, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "use_all_cores", lambda scan: scan)
+    docs = documents(sample_rows(larger_sample_dir))
+    model = train_masked_model(docs.repartition(4))
+    with settings({"spark.sql.shuffle.partitions": "32", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert np.array_equal(train_masked_model(docs.repartition(32)).parameters, model.parameters)
+
+
+def test_context_beats_word_counts_alone_on_held_out_documents(spark, largest_sample_dir):
+    docs = read_table(spark, largest_sample_dir, "documents")
+    model = train_masked_model(docs.where("doc_id % 20 > 0"))
+    counts_alone = replace(model, parameters=model.network.initial(model.class_counts / model.class_counts.sum()))
+
+    def loss(scorer):
+        scored = score_documents(docs.where("doc_id % 20 = 0"), scorer)
+        total, tokens = scored.groupBy().sum("log_pseudo_likelihood", "n_tokens").first()
+        return -total / tokens
+
+    assert loss(model) < loss(counts_alone) - 0.1
+
+
+def test_a_plain_loop_over_the_tokens_gives_the_same_score(documents):
+    rows = [(seed, prose(seed, 2000)) for seed in range(20)]
+    model = train_masked_model(documents(rows), vocabulary_size=600, context_words=100)
+    counts = Counter(word for _, text in rows for word in words(text.lower()))
+    cell, symbol = (dict(zip(counts, found)) for found in model.describe(pa.array(counts))[:2])
+    in_cell = np.bincount(list(cell.values()), list(counts.values()), 64 * 32).reshape(64, 32)
+    in_cell[32:] += 1
+    embeddings, inner, outer = model.network._layers(model.parameters)
+    tokens, expected = words(rows[0][1].lower()), 0
+    around = [0, 0, *map(symbol.get, tokens), 0, 0]
+    for place, token in enumerate(tokens):
+        hidden = np.maximum(inner @ embeddings[around[place : place + 2] + around[place + 3 : place + 5]].ravel(), 0)
+        weights, (of_class, of_group) = np.exp(outer @ np.append(1, hidden[1:])), divmod(cell[token], 32)
+        classes, groups = weights[:64], weights[64:] * in_cell[of_class]
+        in_group = counts[token] / in_cell[of_class, of_group]
+        expected += math.log(classes[of_class] / classes.sum() * groups[of_group] / groups.sum() * in_group)
+    (scored,) = score_documents(documents(rows[:1]), model).collect()
+    assert scored.log_pseudo_likelihood == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_very_long_text_is_trained_on_and_scored_whole(documents):
+    docs = documents([(1, very_long_text())])
+    assert score_documents(docs, train_masked_model(docs)).first().n_tokens == len(words(very_long_text()))
+
+
 def test_empty_table(documents):
     model = train_masked_model(documents([]))
     assert score_documents(documents([]), model).count() == 0
