@@ -22,6 +22,9 @@ Shape = frozenset[str]
 _TURNS = "array<struct<role:string,text:string>>"
 _TEXT_SEPARATOR = "\n\n"
 
+# The parser would otherwise refuse a text of more than 20 million characters.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -128,8 +131,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     A conversation may be one record, or many that ``position`` puts in order. Fields that no layout
     knows don't count, and neither do key order and values. Where layouts share a fingerprint, the
     first wins. A null role is empty. A record that is null, no JSON object or of no known shape has a
-    null layout and null turns; :func:`layout_report` finds these. Records of any length are converted
-    whole and one by one, so repeats stay, and an empty table gives no rows.
+    null layout and null turns; :func:`layout_report` finds these. So has one beyond the 128 MB
+    of Spark's variants. Records are converted whole and one by one, so repeats stay, and an empty table
+    gives no rows.
     """
     turns = F.lit(None).cast(_TURNS)
     for layout in layouts:
@@ -175,7 +179,8 @@ def _recognised(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     names = {fingerprint(shape): name for shape, name in reversed(shapes)}
     known = sorted({path for shape, _ in shapes for path in shape})
     depth = max(path.count(".") + path.count("[]") + 1 for path in known)
-    parsed = evaluate_once(records.select("conv_id", "position", "record"), "tree", F.try_parse_json("record"))
+    tree = F.from_json("record", "variant", _JSON_OPTIONS)
+    parsed = evaluate_once(records.select("conv_id", "position", "record"), "tree", tree)
     walked = evaluate_once(parsed.drop("record"), "paths", field_paths(F.col("tree"), depth))
     digest = F.sha2(F.concat_ws(",", F.filter("paths", lambda path: path.isin(known))), 256)
     hashed = evaluate_once(walked, "fingerprint", digest)

@@ -120,7 +120,7 @@ def test_no_text_can_forge_a_turn(spark, template):
 
 def test_nulls_ties_repeats_long_texts_and_clashing_names(spark):
     rows = [
-        (1, 1, "assistant", very_long_text()),
+        (1, 1, "assistant", very_long_text() * 8),
         (1, 0, "user", None),
         (2, 0, "user", "b"),
         (2, 0, "user", "a"),
