@@ -1,8 +1,10 @@
 """Operators that turn a crawled corpus into training data for language models.
 
-Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
+Documents are rows with a ``doc_id``, which must be a whole number, and a ``text``. Unless an
+operator says otherwise:
 
 * a null text counts as empty, and an empty table gives an empty result;
+* no text is ever cut short: a very long one is handled whole, and must fit one task's memory;
 * ids need not be unique or filled, and a repeated row counts as one more document;
 * other columns are never read, whatever their names. Where an operator returns its input
   columns, those that it adds replace any of the same name.

@@ -54,6 +54,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicates = NearDupli
     Words are compared as written. A text shorter than a shingle is one shingle; a text without
     words matches only its exact copies, null being empty. A repeated row is one more member of its
     class. Null ids count for the size, but ``class_id`` is null only if the class has no other.
+    A very long text is sketched and verified whole; its signature is as small as any other.
     """
     members = _members(docs, settings)
     classes = store(members.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")))

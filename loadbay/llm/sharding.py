@@ -62,7 +62,8 @@ def assign_shards(
     hold many rows, name columns that tell them apart, and they are numbered by many tasks.
 
     No task sees a whole shard: the hash range is cut into cells, each cell is numbered alone, and
-    the cells' sizes give their offsets. Null keys are one key; an empty table stays empty.
+    the cells' sizes give their offsets. Null keys are one key; an empty table stays empty. Texts are
+    only carried along, so null, empty and very long ones are placed like any other.
     """
     order = [key, *order_by]
     cell, first, place = (unused_name(rows, name) for name in ("cell", "first_slot", "place"))

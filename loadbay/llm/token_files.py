@@ -108,7 +108,8 @@ def write_token_files(
 
     A null or empty text is stored as ``end_id`` alone. Null ids come first, rows with equal ids
     stand in the order of their texts' hashes, and every repeated row is stored. An empty table
-    gives a store without files. An existing store at ``path`` is an error.
+    gives a store without files. A very long text is encoded whole, into a block of its own. An existing
+    store at ``path`` is an error.
     """
     spark = docs.sparkSession
     manifest = f"{path}/manifest"

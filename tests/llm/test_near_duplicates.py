@@ -10,7 +10,7 @@ from loadbay.llm import queries
 from loadbay.llm.bag_minhash import Bags, signatures
 from loadbay.llm.components import least_connected
 from loadbay.llm.near_duplicates import NearDuplicates, drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows, with_words_replaced, words
+from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows, very_long_text, with_words_replaced, words
 
 
 def shingles(text):
@@ -94,9 +94,23 @@ def test_links_that_bypass_the_pivots_are_found_in_tiles(documents):
     assert classes(near_duplicate_classes(documents(rows), settings)) == Counter(brute_force(rows))
 
 
+def test_very_long_texts_are_compared_whole(documents):
+    text = very_long_text()
+    rows = [(1, text), (2, with_words_replaced(text, 1000)), (3, text[: len(text) * 3 // 4])]
+    assert classes(near_duplicate_classes(documents(rows))) == Counter([(1, 1, 2), (2, 1, 2), (3, 3, 1)])
+
+
+def test_a_lower_threshold_finds_looser_copies(documents):
+    rows = [(1, prose(1, 300)), (2, with_words_replaced(prose(1, 300), 15)), (3, prose(3, 300))]
+    loose = NearDuplicates(threshold=0.5, bands=64, band_rows=3)
+    assert classes(near_duplicate_classes(documents(rows), loose)) == Counter([(1, 1, 2), (2, 1, 2), (3, 3, 1)])
+    assert {size for *_, size in brute_force(rows)} == {1}
+
+
 def test_empty_table(documents):
     assert drop_near_duplicates(documents([])).count() == 0
 
 
-def test_query(spark, sample_dir):
-    assert classes(queries.near_duplicate_classes(spark, sample_dir)) == Counter(brute_force(sample_rows(sample_dir)))
+def test_query(spark, larger_sample_dir):
+    expected = Counter(brute_force(sample_rows(larger_sample_dir)))
+    assert classes(queries.near_duplicate_classes(spark, larger_sample_dir)) == expected

@@ -1,12 +1,15 @@
 import random
+import struct
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from loadbay.llm import queries, queries_sql
 from loadbay.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
-from tests.llm.corpus import assert_matches_sql, awkward_rows, rows_of
+from tests.llm.corpus import assert_matches_sql, awkward_rows, rows_of, sample_rows, very_long_text
 
 
 def published_jump_hash(key, shards):
@@ -48,6 +51,10 @@ def test_awkward_rows(awkward_docs, no_broadcasts):
     assert rows_of(again, "doc_id", "text", "slot") == rows_of(assigned, "doc_id", "text", "slot")
 
 
+def test_a_very_long_text_is_carried_whole(documents):
+    assert assign_shards(documents([(1, very_long_text())]), 8, order_by=["text"]).first().text == very_long_text()
+
+
 def test_empty_table(documents):
     assert assign_shards(documents([]), 8).count() == 0
 
@@ -66,3 +73,16 @@ def test_query(spark, sample_dir):
     moves = rows_of(result, "shard", "grown_shard")
     assert {shard for shard, _ in moves} == set(range(8))
     assert all(grown in (shard, 8) for shard, grown in moves)
+
+
+def test_query_places_every_document_as_a_plain_loop_does(spark, sample_dir):
+    def spark_hash(data):
+        return int.from_bytes(xxhash.xxh64_digest(data, 42), signed=True)
+
+    filled, expected = Counter(), Counter()
+    for doc_id, text in sorted(sample_rows(sample_dir), key=lambda row: spark_hash(struct.pack("<q", row[0]))):
+        shard, grown = (published_jump_hash(spark_hash(str(doc_id).encode()), shards) for shards in (8, 9))
+        expected[doc_id, zlib.crc32(text.encode()), shard, filled[shard], grown] += 1
+        filled[shard] += 1
+    columns = ("doc_id", "text_crc32", "shard", "slot", "grown_shard")
+    assert rows_of(queries.document_shards(spark, sample_dir), *columns) == expected

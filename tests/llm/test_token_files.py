@@ -20,7 +20,7 @@ from loadbay.llm.token_files import (
     unpack,
     write_token_files,
 )
-from tests.llm.corpus import awkward_rows, rows_of, sample_rows
+from tests.llm.corpus import awkward_rows, rows_of, sample_rows, very_long_text
 
 WORDS, BYTES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
 
@@ -71,6 +71,13 @@ def test_awkward_rows(spark, awkward_docs, tmp_path, monkeypatch, path, by_word,
             assert file.document(0)[-1] == end_id
 
 
+def test_a_very_long_text(spark, documents, tmp_path):
+    rows = [(1, very_long_text())]
+    write_token_files(documents(rows), str(tmp_path / "store"), WORDS, 1, by_word=True)
+    assert stored(spark, str(tmp_path / "store")) == encoded(rows, WORDS)
+    assert [path.name for path in tmp_path.iterdir()] == ["store"]
+
+
 def test_empty_table_and_existing_store(spark, documents, tmp_path):
     write_token_files(documents([]), str(tmp_path), WORDS, 1)
     assert stored(spark, str(tmp_path)) == []
