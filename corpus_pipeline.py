@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept.
 All but the last return the columns of ``docs``. :func:`run` writes every stage's result as Parquet
 to the shared folder and reads it back, so losing an executor costs part of one stage at most.
+
+Every stage takes very long texts whole, turns an empty table into an empty one, and passes extra
+columns on untouched, even those named like its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +18,26 @@ from loadbay.llm.tables import read_table, tokenizer_file
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that the rules reject; null and empty texts are among them."""
+    """Remove failing lines, and the documents that the rules reject; null and empty texts are among them.
+
+    Rows are judged one by one, so nulls in other columns and repeated rows pass as they are.
+    """
     return quality.clean_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the least id of each group of repeated rows, exact and near copies."""
+    """Keep the one row with the least id of each group of repeated rows, exact and near copies.
+
+    Null and empty texts are one group. A null id counts as the greatest, and a tie goes by the text's digest.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of a string of 200 bytes that occurs twice; all rows stay, even if emptied."""
+    """Cut out every occurrence of a string of 200 bytes that occurs twice; all rows stay, even if emptied.
+
+    A null text stays null. A repeated row is a second occurrence, whatever its id.
+    """
     return repeats.remove_repeats(docs)
 
 
