@@ -14,6 +14,7 @@ from loadbay.functions.values import parse_value, string_array
 from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns
 from loadbay.plans.evaluation import evaluate_once, use_all_cores, write_counted
 from loadbay.sources import csv_parts, files, text_streams
+from loadbay.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ class CsvFile:
 
         Each has the same header; :func:`loadbay.sources.csv_parts.read_table` says what is refused.
         """
-        listing = files.list_files(spark, directory).where(F.col("path").rlike(pattern))
+        listing = list_files(spark, directory).where(F.col("path").rlike(pattern))
         return cls(*csv_parts.read_table(directory, listing))
 
     def position(self, column: str) -> int:

@@ -3,9 +3,9 @@
 The rows of the versions are tables of a :class:`~loadbay.sinks.table_set.TableSet`, and never change.
 One small table, the history, says which version was current when. A run stores its new rows first
 and then replaces the history in one step, so a stop at any point leaves every source table readable,
-as its old version or its new one.
+as its old version or its new one. One job at a time may write to a root.
 
-Time is that of the deliveries, not of the clock: "now" is the latest ``modified_at`` seen. So a
+Time is that of the deliveries, not of the clock: "now" is the latest ``modified_at`` listed. So a
 paused feed expires nothing, and a rerun gives the same history.
 """
 
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 # A file that is delivered again under its old path is a new export.
 _EXPORT = ["path", "modified_at"]
+_VERSION = ["source_table", "version_no"]
 
 # ``restore_no`` is 0 for a delivery, and orders the restorations that follow it.
 _ENTRY = ("source_table", "file_id", *_EXPORT, "valid_from", "restore_no")
@@ -85,21 +86,46 @@ class VersionedTables:
         return self._tables.read(self._version(table, version_no, as_of).table)
 
     def restore(self, table: str, version_no: int, at: datetime | None = None) -> int:
-        """Make a retained version current again, as a new version whose number is returned. No row is copied.
+        """:meth:`restore_all` for one source table; returns the number of its current version."""
+        self.restore_all(self.spark.range(1).select(F.lit(table), F.lit(version_no)).toDF(*_VERSION), at)
+        return self._version(table).version_no
 
-        It counts from ``at``, by default the latest time in the history, until the next export.
+    def restore_all(self, wanted: DataFrame, at: datetime | None = None) -> int:
+        """Make each source_table's retained ``version_no`` current again, all in one step. No row is copied.
+
+        A restoration is a new version, so reads as of earlier times don't change. It counts from ``at``,
+        by default the latest time in the history, but never from before the version that it replaces.
+        Rows that are current already get no new version. Returns the number of tables changed.
         """
-        chosen, current = self._version(table, version_no), self._version(table)
-        if chosen.table == current.table:
-            return current.version_no
         history = checkpoint(self.history())
-        latest = history.agg(F.max("valid_from"), F.max("restore_no")).first()
-        if (at := at or latest[0]) < current.valid_from:
-            raise ValueError(f"{table} can't be restored at {at}, before its current version began")
-        again = history.where((F.col("source_table") == table) & (F.col("version_no") == version_no))
-        entry = again.withColumns({"valid_from": _moment(at), "restore_no": F.lit(latest[1] + 1)})
-        self._history.replace(_numbered(history.union(entry).select(*_ENTRY, "state"), _moment(None)))
-        return current.version_no + 1
+        current = history.where("state = 'current'").select(
+            "source_table", _table_name().alias("current_table"), F.col("valid_from").alias("current_from")
+        )
+        chosen = stage(
+            wanted.select(*_VERSION).distinct().join(history, _VERSION, "left").join(current, "source_table", "left"),
+            tables=F.count_if(_table_name() != F.col("current_table")),
+            unknown=F.min(F.when(F.isnull("state") | (F.col("state") == "expired"), F.struct(*_VERSION))),
+        )
+        if unknown := chosen.metrics["unknown"]:
+            raise UnknownVersion(f"version {unknown.version_no} of {unknown.source_table} is unknown or has expired")
+        if twice := chosen.rows.groupBy("source_table").count().where("count > 1").first():
+            raise ValueError(f"several versions of {twice.source_table} can't all be restored")
+        if chosen.metrics["tables"]:
+            now, restored = history.agg(F.max("valid_from"), F.max("restore_no")).first()
+            again = {"valid_from": F.greatest("current_from", _moment(at or now)), "restore_no": F.lit(restored + 1)}
+            entries = chosen.rows.where(_table_name() != F.col("current_table")).withColumns(again)
+            self._history.replace(_numbered(history.union(entries.select(*history.columns)), _moment(None)))
+        return chosen.metrics["tables"]
+
+    def shrunken(self, percent: int) -> DataFrame:
+        """Each retained version whose successor is current and has less than ``percent`` of its rows."""
+        stored = self._tables.catalog().select("table", "row_count")
+        sizes = self.history().withColumn("table", _table_name()).join(stored, "table")
+        successors = sizes.where("state = 'current'").select(
+            "source_table", (F.col("version_no") - 1).alias("version_no"), F.col("row_count").alias("rows_now")
+        )
+        compared = sizes.where("state = 'retained'").join(successors, _VERSION)
+        return compared.where(100 * F.col("rows_now") < percent * F.col("row_count")).select(*_VERSION)
 
     def row_counts(self) -> DataFrame:
         """The history with each version's ``row_count``, read back from its files; null if it has expired."""
@@ -167,7 +193,8 @@ class VersionedTables:
 
 def _numbered(entries: DataFrame, cutoff: Column) -> DataFrame:
     """The history of the entries. What has expired stays so, since its rows may be gone."""
-    ordered = number_rows(entries, ["source_table", "valid_from", "restore_no", "path"], "position")
+    order = ["source_table", "valid_from", "restore_no", "path"]
+    ordered = number_rows(entries.select(*_ENTRY, "state"), order, "position")
     firsts = ordered.groupBy("source_table").agg(F.min("position").alias("first"))
     followed = with_neighbour(ordered, "position", 1, ["source_table"], valid_to="valid_from")
     state = (

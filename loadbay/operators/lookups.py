@@ -35,6 +35,12 @@ def search(table: DataFrame, **conditions: str | None) -> DataFrame:
     return table
 
 
+def most_asked(lookups: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each column that any lookup sets, the value that most do; ties go to the greatest."""
+    counts = lookups.unpivot([], list(columns), "column", "value").dropna().groupBy("column", "value").count()
+    return dict(counts.groupBy("column").agg(F.max(F.struct("count", "value"))["value"]).collect())
+
+
 def answer_lookups(table: DataFrame, lookups: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per lookup_id, the number, total qty and least price of the rows that it matches.
 

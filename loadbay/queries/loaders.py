@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.values import columns_of_type, conform
@@ -21,6 +22,9 @@ DATABASE_URL_SETTING = "spark.loadbay.database.url"
 
 VERSION_RETENTION = timedelta(days=7)
 
+# A rebuild that keeps less than this share of its table's rows is undone.
+LEAST_KEPT_PERCENT = 90
+
 
 def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the attribute table from all export files, and read it back."""
@@ -107,6 +111,15 @@ def keep_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("source_table", "version_no", "file_id", "valid_from", "valid_to", "state", "row_count")
 
 
+def undo_shrunken_rebuilds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore every source table whose last export lost too many rows, and count the rows that are then current."""
+    tables = VersionedTables(spark, new_folder(spark, "versions"))
+    tables.load(Exports.from_nightly_tables(spark, data_dir), VERSION_RETENTION)
+    tables.restore_all(tables.shrunken(LEAST_KEPT_PERCENT))
+    current, restored = tables.row_counts().where("state = 'current'"), F.col("restore_no") > 0
+    return current.select("source_table", "version_no", "file_id", restored.alias("restored"), "row_count")
+
+
 def cleaned_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a cleaned text copy of every export file, and read the copies back."""
     root = new_folder(spark, "cleaned")

@@ -148,3 +148,11 @@ SELECT source_table, row_number() OVER history AS version_no, file_id, modified_
 FROM sound LEFT JOIN (SELECT file_id, count(*) AS loaded FROM checked WHERE reason IS NULL GROUP BY ALL) USING (file_id)
 WINDOW history AS (PARTITION BY source_table ORDER BY modified_at, path)
 """
+
+CURRENT_AFTER_UNDO = f"""
+SELECT source_table, version_no + restored::INT AS version_no, if(restored, earlier.file_id, file_id) AS file_id,
+       restored, if(restored, earlier.row_count, row_count) AS row_count
+FROM (SELECT *, lag(v) OVER (PARTITION BY source_table ORDER BY version_no) AS earlier FROM ({TABLE_VERSIONS}) v),
+     LATERAL (SELECT coalesce(100 * row_count < 90 * earlier.row_count, false) AS restored)
+WHERE state = 'current'
+"""

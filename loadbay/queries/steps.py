@@ -19,6 +19,7 @@ from loadbay.operators import csv_records, headers, lookups, replies, rows
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import Staged, new_folder
 from loadbay.queries.converter import read_feed
+from loadbay.sinks.table_set import TableSet
 from loadbay.sinks.tables import CatalogTable, ParquetTable
 from loadbay.sources.bucket import bucket_from_table
 from loadbay.sources.exports import Exports
@@ -205,6 +206,17 @@ def lookup_layout(spark: SparkSession, data_dir: str, attrgroup: str = "fan") ->
     return lookups.search(table.read(), attrgroup=attrgroup)
 
 
+def clustered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the attribute table in Z-order, and search it by each lookup column for the value most asked for."""
+    tables = TableSet(spark, new_folder(spark, "clustered"), LOOKUP_COLUMNS)
+    tables.write_table("attr_stage", read_table(spark, data_dir, "attr_stage"))
+    table = tables.read("attr_stage")
+    found = table.limit(0).withColumn("searched", F.lit(""))
+    for column, value in lookups.most_asked(read_table(spark, data_dir, "attr_lookups"), LOOKUP_COLUMNS).items():
+        found = found.union(lookups.search(table, **{column: value}).withColumn("searched", F.lit(column)))
+    return found
+
+
 def _replies(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     saved = read_table(spark, data_dir, "api_responses")
     return saved.where(F.col("kind") == kind).dropDuplicates(["response_id"])

@@ -59,3 +59,11 @@ FROM well_formed b, widest w
 RECREATED_TABLE = f"{EXPORTS} SELECT 0::BIGINT AS row_count, names AS column_names FROM widest"
 APPENDED_TABLE = f"FROM attr_stage UNION ALL SELECT * EXCLUDE (file_id, line_no) FROM ({LOADED_LINES})"
 FAN_ROWS = "FROM attr_stage WHERE attrgroup = 'fan'"
+MOST_ASKED_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT *, '{column}' AS searched FROM attr_stage
+    WHERE {column} = (SELECT {column} FROM attr_lookups WHERE {column} NOTNULL
+                      GROUP BY ALL ORDER BY count(*) DESC, {column} DESC LIMIT 1)
+    """
+    for column in ("model", "attrgroup", "partnumber")
+)

@@ -9,6 +9,7 @@ If the whole job is killed, the folder stays. Its name keeps it out of every lis
 its underscore, and this library's by :data:`DRAFT_FOLDER`.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -74,10 +75,18 @@ def drafts_for(spark: SparkSession, root: str, inside: bool = False) -> Iterator
     """Drafts for files below ``root``; those that the block doesn't commit are discarded.
 
     Their folder lies beside ``root``. It lies ``inside`` where the data is in subfolders of the root
-    anyway, and where the root is the top of a bucket or disk.
+    anyway, and where nothing could be moved into the root from beside it.
     """
     output = Folder.of(spark, root)
-    is_top = not split_uri(output.uri)[2].strip("/")
-    parent = output.uri if inside or is_top else output.uri.rstrip("/").rpartition("/")[0]
+    parent = output.uri if inside or _is_top(output.uri) else output.uri.rstrip("/").rpartition("/")[0]
     with temporary_folder(spark, parent, _PREFIX) as made:
         yield Drafts(output, replace(output, uri=made))
+
+
+def _is_top(uri: str) -> bool:
+    """Whether a folder is the top of its bucket, of its disk, or of what this user may write."""
+    scheme, _, path = split_uri(uri)
+    parent = posixpath.dirname(path)
+    if scheme == "file" and os.path.exists(path):
+        return os.stat(path).st_dev != os.stat(parent).st_dev or not os.access(parent, os.W_OK)
+    return not path.strip("/")

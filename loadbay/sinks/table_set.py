@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.functions.object_keys import safe_path
 from loadbay.functions.plain_csv import format_record
-from loadbay.functions.values import string_array, table_schema
+from loadbay.functions.values import column_named, string_array, table_schema
 from loadbay.plans.evaluation import evaluate_once, task_count
 from loadbay.plans.joins import lookup_join
-from loadbay.plans.staging import checkpoint, stage
+from loadbay.plans.staging import checkpoint, materialize, stage
 from loadbay.sinks.clustering import clustered_groups, curve_places
 from loadbay.sinks.drafts import Drafts, drafts_for
 from loadbay.sinks.versions import new_mark
@@ -67,6 +67,16 @@ class TableSet:
     root: str
     lookup_columns: Sequence[str] = ()
 
+    def write_table(self, name: str, rows: DataFrame, origin: str = "") -> DataFrame:
+        """Write one Parquet table from typed rows, whose types must be among those that exports declare."""
+        cells = F.array(*(column_named(column).cast("string") for column in rows.columns)).alias("cells")
+        lines = stage(rows.select(cells, F.monotonically_increasing_id().alias("line_no")), materialize)
+        size = {"table": F.lit(name), "table_lines": F.lit(lines.count).cast("bigint")}
+        names, spark_types = map(string_array, zip(*rows.dtypes))
+        description = {"format": F.lit("parquet"), "names": names, "spark_types": spark_types, "origin": F.lit(origin)}
+        table = self.spark.range(1).withColumns(size | description)
+        return self.write_rows(table, lines.rows.withColumns(size | {"source": F.lit(origin)}))
+
     def write_rows(self, tables: DataFrame, rows: DataFrame) -> DataFrame:
         """Write ``tables`` from ``rows``, which has table, source, line_no and cells.
 

@@ -32,16 +32,17 @@ from loadbay.plans.evaluation import task_count, use_all_cores
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.ordering import number_rows
 from loadbay.plans.staging import Staged, checkpoint, materialize, stage
-from loadbay.sources import files, text_streams
+from loadbay.sources import text_streams
+from loadbay.sources.listing import list_files
 
 CHUNK_BYTES = text_streams.BLOCK_BYTES
 
 # The unpacked bytes of one split. A larger entry can't be cut, and is a split of its own.
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 8 << 20
 
 # What an entry costs beyond its content, so that very many small ones are split too.
 _ENTRY_BYTES = 2048
-_SPLITS_PER_TASK = 4
+_SPLITS_PER_TASK = 16
 
 # What the zipfile module and its decompressors raise for damaged or unsupported content.
 _DAMAGE = (*text_streams.DAMAGE, zipfile.BadZipFile, struct.error, OverflowError, RuntimeError, ValueError)
@@ -69,7 +70,7 @@ def archives_from_directory(spark: SparkSession, directory: str) -> DataFrame:
 
     Their ids follow the order of their paths.
     """
-    found = files.list_files(spark, directory).where(F.col("path").rlike(r"\.(?i:zip)\z"))
+    found = list_files(spark, directory).where(F.col("path").rlike(r"\.(?i:zip)\z"))
     return number_rows(found, ["path"], "archive_id").select(
         "archive_id", "path", F.lit(storage.qualify(spark, directory)).alias("directory")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.object_keys import object_verdict
 from loadbay.plans.staging import checkpoint
-from loadbay.sources import files
+from loadbay.sources.listing import list_files
 from loadbay.sources.tables import read_table
 
 
@@ -21,5 +21,5 @@ def bucket_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_files(spark: SparkSession, directory: str, requests: DataFrame) -> DataFrame:
     """The requested objects of a real bucket or directory, unread: ``path``, ``size_bytes`` and ``verdict``."""
     keys = requests.select(F.col("object_key").alias("path")).distinct()
-    listing = files.list_files(spark, directory).join(keys, "path", "left_semi")
+    listing = list_files(spark, directory).join(keys, "path", "left_semi")
     return checkpoint(listing.withColumn("verdict", object_verdict(F.col("path"), F.col("size_bytes"))))

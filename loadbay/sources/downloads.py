@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.sources import files
+from loadbay.sources.listing import list_files
 
 # ``path`` is relative to the folder.
 INDEX_COLUMNS = "archive_id bigint, path string, href string, downloaded_at timestamp_ntz"
@@ -21,5 +21,5 @@ def downloads_in(directory: str, index: DataFrame) -> DataFrame:
     Only files that the folder's listing holds are ever opened, so no path in the index leads out of it.
     """
     uri = storage.qualify(index.sparkSession, directory)
-    present = files.list_files(index.sparkSession, uri).select("path", F.lit(uri).alias("directory"))
+    present = list_files(index.sparkSession, uri).select("path", F.lit(uri).alias("directory"))
     return index.select("archive_id", "path", "href", "downloaded_at").distinct().join(present, "path", "left")

@@ -13,6 +13,7 @@ from loadbay.plans.evaluation import use_all_cores
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import Staged, stage
 from loadbay.sources import files
+from loadbay.sources.listing import list_files
 from loadbay.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ class Exports:
         Only ``_SUCCESS`` and ``.<name>.crc`` files are passed over, and their number is logged.
         """
         is_marker = files.is_marker(F.col("path"))
-        found = stage(files.list_files(spark, directory), markers=F.count_if(is_marker))
+        found = stage(list_files(spark, directory), markers=F.count_if(is_marker))
         if found.metrics["markers"]:
             log.info("passed over %d marker and checksum files in %s", found.metrics["markers"], directory)
         listed = files.with_file_ids(found.rows.where(~is_marker))

@@ -1,27 +1,21 @@
-"""Real files: their listing, and their lines, which tasks read by byte ranges.
+"""The lines of real files, which tasks read by byte ranges.
 
-Spark's own text reader skips or decompresses files by their names, and lists them in one process.
-Here every listed file is read as it is, whatever its name or size.
+Spark's own text reader skips or decompresses files by their names. Here every listed file is read
+as it is, whatever its name or size.
 """
 
-import posixpath
 import re
-from collections.abc import Iterable, Iterator
-from datetime import UTC
-from functools import reduce
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.plans.evaluation import task_count
 from loadbay.plans.staging import Staged, checkpoint, stage
-from loadbay.sinks.drafts import DRAFT_FOLDER
 
 RANGE_BYTES = 8 << 20
-PAGE_ENTRIES = 1000
 
 # The success markers and checksum files that Hadoop's writers leave beside the data.
 MARKER_NAME = r"_SUCCESS|\.[^/]*\.crc"
@@ -31,51 +25,6 @@ _PROBE_BYTES = 16 << 10
 _LINE_END = rb"\r\n?|\n"
 _CHUNK = pa.schema({"path": pa.string(), "start": pa.int64(), "first_line_no": pa.int64(), "text": pa.string()})
 
-_ENTRY = pa.schema(
-    {
-        "path": pa.string(),
-        "is_folder": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us"),
-    }
-)
-
-
-def list_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Every file below ``directory``: its relative ``path``, ``size_bytes`` and ``modified_at``.
-
-    Executors list the tree one level at a time, and each folder in pages of ``PAGE_ENTRIES``. Where
-    a size takes a call of its own, the files are dealt out again, so that all tasks share those calls
-    for one flat folder. Unlike Spark's own listing this includes empty files and names that start
-    with an underscore or a dot. Only the drafts of a running or killed job are left out.
-    """
-    if not storage.exists(spark, directory):
-        raise FileNotFoundError(f"there is no directory {storage.qualify(spark, directory)}")
-    folder = storage.Folder.of(spark, directory)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            for page in folder.pages(parent, PAGE_ENTRIES):
-                wanted = (child for child in page if child.is_file or not re.fullmatch(DRAFT_FOLDER, child.base_name))
-                yield _entries((posixpath.join(parent, child.base_name), child) for child in wanted)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for paths in (batch["path"].to_pylist() for batch in batches):
-            yield _entries((path, info) for path, info in zip(paths, folder.describe(paths)) if info.is_file)
-
-    schema = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-    counts = {"folders": F.count_if("is_folder"), "bare": F.count_if(~F.col("is_folder") & F.isnull("size_bytes"))}
-    levels = [stage(spark.sql("SELECT '' AS path").mapInArrow(list_folders, schema), **counts)]
-    while below := levels[-1].metrics["folders"]:
-        tasks = min(below, 4 * spark.sparkContext.defaultParallelism)
-        folders = levels[-1].rows.where("is_folder").select("path").repartition(tasks)
-        levels.append(stage(folders.mapInArrow(list_folders, schema), **counts))
-    found = reduce(DataFrame.union, (level.rows for level in levels)).where(~F.col("is_folder"))
-    if bare := sum(level.metrics["bare"] for level in levels):
-        tasks = min(bare // PAGE_ENTRIES + 1, task_count(spark))
-        found = checkpoint(found.select("path").repartition(tasks).mapInArrow(describe, schema))
-    return found.drop("is_folder")
-
 
 def is_marker(path: Column) -> Column:
     return path.rlike(rf"(?:\A|/)(?:{MARKER_NAME})\z")
@@ -145,11 +94,6 @@ def lines_of(chunks: DataFrame) -> DataFrame:
     return lines.select("file_id", (F.col("first_line_no") + F.col("place")).alias("line_no"), "line")
 
 
-def _entries(found: Iterable[tuple[str, FileInfo]]) -> pa.RecordBatch:
-    rows = [(path, not info.is_file, info.size, info.mtime and info.mtime.astimezone(UTC)) for path, info in found]
-    return pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, row)) for row in rows], _ENTRY)
-
-
 def _line_one() -> Column:
     return F.lit(1).cast("bigint").alias("first_line_no")
 

@@ -52,18 +52,25 @@ class Folder:
     def describe(self, names: Iterable[str]) -> list[FileInfo]:
         return self.filesystem.get_file_info(list(map(self.path, names)))
 
-    def pages(self, name: str, size: int = 1000) -> Iterator[Sequence[FileInfo]]:
+    @property
+    def lists_in_order(self) -> bool:
+        return self.filesystem.type_name == "s3" and s3_listing.can_page(self.options)
+
+    def pages(
+        self, name: str, size: int = 1000, after: str | None = None, through: str | None = None
+    ) -> Iterator[Sequence[FileInfo]]:
         """The entries of the folder ``name``, at most ``size`` at a time.
 
+        A store that :attr:`lists_in_order` can give just the names ``after`` one and ``through`` another.
         A mounted disk gives names alone; :meth:`describe` adds sizes and times, at one call per file.
-        Disks and S3 are read page by page, while other stores hand over a whole folder to be cut up.
+        Both are read page by page, while other stores hand over a whole folder to be cut up.
         """
-        kind, path = self.filesystem.type_name, self.path(name)
-        if kind == "local":
+        path = self.path(name)
+        if self.lists_in_order:
+            yield from s3_listing.list_pages(path, self.filesystem.region, self.options, size, after or "", through)
+        elif self.filesystem.type_name == "local":
             with os.scandir(path) as entries:
                 for page in batched(entries, size):
                     yield [FileInfo(e.path, FileType.Directory if e.is_dir() else FileType.File) for e in page]
-        elif kind == "s3" and s3_listing.can_page(self.options):
-            yield from s3_listing.list_pages(path, self.filesystem.region, self.options, size)
         else:
             yield from batched(self.filesystem.get_file_info(FileSelector(path)), size)

@@ -23,29 +23,38 @@ def can_page(options: Mapping[str, Any]) -> bool:
     return ("secret_key" in options or "anonymous" in options) and "proxy_options" not in options
 
 
-def list_pages(folder: str, region: str, options: Mapping[str, Any], size: int) -> Iterator[list[FileInfo]]:
-    """The entries of ``<bucket>/<prefix>``. A page is fetched only when the one before has been used."""
+def list_pages(
+    folder: str, region: str, options: Mapping[str, Any], size: int, after: str = "", through: str | None = None
+) -> Iterator[list[FileInfo]]:
+    """The entries of ``<bucket>/<prefix>`` between two names, where a subfolder's name ends in a slash.
+
+    A page is fetched only when the one before has been used.
+    """
     bucket, _, prefix = f"{folder.rstrip('/')}/".partition("/")
     endpoint = options.get("endpoint_override", f"s3.{region}.amazonaws.com")
     virtual = options.get("force_virtual_addressing", "." not in bucket)
     host, path = (f"{bucket}.{endpoint}", "/") if virtual else (endpoint, f"/{bucket}")
     query = {"list-type": 2, "prefix": prefix, "delimiter": "/", "encoding-type": "url", "max-keys": size}
+    if after:
+        query["start-after"] = prefix + after
 
-    def key_of(entry: ElementTree.Element, tag: str) -> str:
-        return f"{bucket}/{unquote_plus(entry.findtext('{*}' + tag))}"
+    def name_of(entry: ElementTree.Element) -> str:
+        return unquote_plus(entry.findtext("{*}Key") or entry.findtext("{*}Prefix")).removeprefix(prefix)
 
-    def file_of(entry: ElementTree.Element) -> FileInfo:
+    def described(name: str, entry: ElementTree.Element) -> FileInfo:
+        if name.endswith("/"):
+            return FileInfo(f"{bucket}/{prefix}{name[:-1]}", FileType.Directory)
         modified = datetime.fromisoformat(entry.findtext("{*}LastModified"))
-        return FileInfo(key_of(entry, "Key"), FileType.File, size=int(entry.findtext("{*}Size")), mtime=modified)
+        return FileInfo(f"{bucket}/{prefix}{name}", FileType.File, size=int(entry.findtext("{*}Size")), mtime=modified)
 
     while True:
         asked = urlencode(sorted(query.items()), quote_via=quote)
         headers = signed_headers(host, path, asked, region, options, datetime.now(UTC))
         page = _fetch(urllib.request.Request(f"{options['scheme']}://{host}{path}?{asked}", headers=headers))
-        folders = (key_of(entry, "Prefix")[:-1] for entry in page.iterfind("{*}CommonPrefixes"))
-        files = (file for file in map(file_of, page.iterfind("{*}Contents")) if not file.path.endswith("/"))
-        yield [*(FileInfo(key, FileType.Directory) for key in folders if not key.endswith("/")), *files]
-        if not (token := page.findtext("{*}NextContinuationToken")):
+        entries = {name_of(entry): entry for tag in ("{*}Contents", "{*}CommonPrefixes") for entry in page.findall(tag)}
+        within = [name for name in entries if through is None or name <= through]
+        yield [described(name, entries[name]) for name in within if name > after and name != "/"]
+        if len(within) < len(entries) or not (token := page.findtext("{*}NextContinuationToken")):
             return
         query["continuation-token"] = token
 

@@ -14,13 +14,8 @@ from tests.compare import assert_same_rows
 
 
 def stored(rows, folder):
-    """The text columns of ``rows`` as the one table of a new set."""
-    about = {"table": F.lit("parts"), "table_lines": F.lit(rows.count()).cast("bigint")}
-    columns = {"names": F.lit(rows.columns), "spark_types": F.lit(["string"] * len(rows.columns))}
-    described = rows.sparkSession.range(1).withColumns({**about, **columns, "format": F.lit("parquet")})
-    lines = rows.select(F.array(*rows.columns).alias("cells"), F.monotonically_increasing_id().alias("line_no"))
     tables = TableSet(rows.sparkSession, str(folder), LOOKUP_COLUMNS)
-    tables.write_rows(described.withColumn("origin", F.lit("")), lines.withColumns({**about, "source": F.lit(1)}))
+    tables.write_table("parts", rows)
     return tables.read("parts")
 
 
@@ -49,9 +44,9 @@ def test_a_search_on_any_lookup_column_skips_files_row_groups_and_pages(spark, t
 
 
 def test_each_column_of_the_sample_table_skips_row_groups(spark, largest_sample_dir, tmp_path):
-    rows = read_table(spark, largest_sample_dir, "attr_stage").select(*LOOKUP_COLUMNS, "label")
+    rows = read_table(spark, largest_sample_dir, "attr_stage")
     assert_same_rows(stored(rows, tmp_path), rows)
-    searched = rows.dropna().sample(0.001, seed=0).collect()
+    searched = rows.dropna(subset=LOOKUP_COLUMNS).sample(0.001, seed=0).collect()
     for column in LOOKUP_COLUMNS:
         admitted = [np.concatenate(list(groups_that_may_hold(tmp_path, column, row[column]))) for row in searched]
         assert np.mean(admitted) < 0.55

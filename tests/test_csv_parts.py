@@ -12,6 +12,7 @@ import pytest
 from loadbay.errors import RefusedFile, RefusedParts
 from loadbay.jobs.convert_file import CsvFile
 from loadbay.sources import csv_parts, files, text_streams
+from loadbay.sources.listing import list_files
 from tests.brute_force import lines_of
 from tests.build import archive, write_files
 
@@ -49,7 +50,7 @@ def test_the_header_is_each_parts_first_filled_line(spark, tmp_path, monkeypatch
     directory = write_files(tmp_path, content)
     table = CsvFile.read_parts(spark, directory)
     assert (table.names, rows_of(table)) == (["a", "b"], [("1", "2"), ("3", "4"), ("5", "6"), ("a", "b")])
-    described = csv_parts.describe_parts(directory, files.list_files(spark, directory)).orderBy("path").collect()
+    described = csv_parts.describe_parts(directory, list_files(spark, directory)).orderBy("path").collect()
     assert [(row.codec, row.header_line_no) for row in described] == [(None, 2), (None, 20_002), ("gzip", 3)]
     assert rows_of(CsvFile.read(spark, f"{directory}/3")) == [(5, 6)]
 

@@ -11,6 +11,7 @@ from loadbay.sinks import text_files
 from loadbay.sinks.tables import ParquetTable
 from loadbay.sources import files
 from loadbay.sources.exports import Exports
+from loadbay.sources.listing import list_files
 from loadbay.storage import Folder
 from tests.build import export, exports, frame, read_files, read_rows, write_files
 from tests.compare import assert_same_rows, run_sql
@@ -19,7 +20,7 @@ from tests.compare import assert_same_rows, run_sql
 def test_the_listing_has_empty_hidden_and_oddly_named_files(spark, tmp_path):
     content = {"zero.csv": "", "_hidden.csv": "a", "sub/.dot": "é", "sub/deep/x y+100%.txt": "abc", "[a]*.csv": "1"}
     directory = write_files(tmp_path / "a [b] 5%", content)
-    listing = files.list_files(spark, directory)
+    listing = list_files(spark, directory)
     assert {row.path: row.size_bytes for row in listing.collect()} == {k: len(v.encode()) for k, v in content.items()}
     assert {row.path: row.text for row in files.read_chunks(directory, listing).collect()} == {
         path: text for path, text in content.items() if text
@@ -30,12 +31,18 @@ def test_a_flat_folder_is_listed_in_bounded_pages(spark, tmp_path, monkeypatch):
     directory = write_files(tmp_path, {f"{n}.csv": "x" * (n % 9) for n in range(250)})
     (tmp_path / "dangling").symlink_to("nowhere")
     assert list(map(len, Folder.of(spark, directory).pages("", 100))) == [100, 100, 51]
-    monkeypatch.setattr(files, "PAGE_ENTRIES", 100)
-    listing = files.list_files(spark, directory)
+    monkeypatch.setattr("loadbay.sources.listing.PAGE_ENTRIES", 100)
+    listing = list_files(spark, directory)
     assert {row.path: row.size_bytes for row in listing.collect()} == {f"{n}.csv": n % 9 for n in range(250)}
     assert listing.select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_what_a_killed_spark_writer_left_behind_is_passed_over_with_a_warning(spark, tmp_path, caplog):
+    directory = write_files(tmp_path, {"a/part-0": "1", "a/_temporary/0/attempt_1/part-0": "1", "_temporary.csv": "2"})
+    assert {row.path for row in list_files(spark, directory).collect()} == {"a/part-0", "_temporary.csv"}
+    assert "a/_temporary" in caplog.text
+
+
 def test_line_numbers_do_not_depend_on_ranges(spark, tmp_path, monkeypatch):
     rng = random.Random(3)
     lines = {
@@ -93,7 +100,7 @@ def test_the_sample_exports_load_from_real_files_as_from_their_tables(spark, sam
         lines.get(row["file_id"], []).append(row["line"] + "\n")
     content = {row["path"]: "".join(lines[row["file_id"]]) for row in read_rows(sample_dir, "export_files")}
     directory = write_files(tmp_path / "downloads", content)
-    sizes = {row.path: row.size_bytes for row in files.list_files(spark, directory).collect()}
+    sizes = {row.path: row.size_bytes for row in list_files(spark, directory).collect()}
     assert sizes == {path: len(text.encode()) for path, text in content.items()}
     target = ParquetTable(spark, str(tmp_path / "table"))
     load.load_directory(spark, directory, target, ParquetTable(spark, str(tmp_path / "rejected")))

@@ -129,7 +129,7 @@ def test_lines_are_typed_in_the_jvm_and_not_shuffled_by_file(spark, sample_dir):
     plan = rows.accepted(checked).select("row.*")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(line_no,5)" in plan
     assert plan.count("split(") == 1
-    assert not any(step in plan for step in ("Python", "Arrow", "hashpartitioning"))
+    assert not any(step in plan for step in ("BatchEval", "Arrow", "Pandas", "hashpartitioning"))
 
 
 def test_without_broadcasts_the_lines_are_shuffled_and_checked_once(spark, parquet, quarantine, no_broadcasts):

@@ -12,7 +12,7 @@ from loadbay.sinks.drafts import Drafts, drafts_for
 from loadbay.sinks.table_set import TableSet
 from loadbay.sinks.tables import ParquetTable
 from loadbay.sinks.text_files import write_text_files
-from loadbay.sources import files
+from loadbay.sources.listing import list_files
 from tests.build import archive, at, export, exports, frame, read_files, write_files
 
 FILES = {f"run_{n % 3}/{n}.csv": export("n", "Int", str(n), str(n)) for n in range(12)}
@@ -81,7 +81,7 @@ def test_the_drafts_of_an_unfinished_job_are_in_no_listing(spark, tmp_path, insi
     with drafts_for(spark, str(tmp_path / "out"), inside) as unfinished:
         unfinished.write([NUMBERS[:-2]])
         assert len(read_files(tmp_path)) == 2 and len(read_files(tmp_path / "out")) == 1 + inside
-        assert [row.path for row in files.list_files(spark, str(tmp_path)).collect()] == ["out/a.csv"]
+        assert [row.path for row in list_files(spark, str(tmp_path)).collect()] == ["out/a.csv"]
         assert len(spark.read.text(str(tmp_path), recursiveFileLookup=True).inputFiles()) == 1
     assert read_files(tmp_path) == {"out/a.csv": NUMBERS}
 

@@ -51,6 +51,7 @@ STATEMENTS = [
     (loaders.load_exports_file_commits, loaders_sql.FILE_COMMITS),
     (loaders.publish_last_good_exports, loaders_sql.PUBLISHED_FILES),
     (loaders.keep_table_versions, loaders_sql.TABLE_VERSIONS),
+    (loaders.undo_shrunken_rebuilds, loaders_sql.CURRENT_AFTER_UNDO),
     (loaders.cleaned_text_sink, loaders_sql.CLEANED_TEXT),
     (exports.export_header_scan, exports_sql.FILE_HEADERS),
     (exports.column_ddl, exports_sql.DISTINCT_DDL),
@@ -119,6 +120,7 @@ STATEMENTS = [
     (steps.table_replace, steps_sql.RECREATED_TABLE),
     (steps.bulk_append, steps_sql.APPENDED_TABLE),
     (steps.lookup_layout, steps_sql.FAN_ROWS),
+    (steps.clustered_lookups, steps_sql.MOST_ASKED_ROWS),
 ]
 
 # Nothing may depend on broadcasts, or on a session zone that skips an hour in the awkward rows.
