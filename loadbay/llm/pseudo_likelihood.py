@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.batches import Words, bytes_of, list_array, mix, offsets_of, slices
 from loadbay.llm.columns import whole_text
-from loadbay.llm.replica_training import TOKEN, train_network
+from loadbay.llm.replica_training import TOKEN, store_by_phase, train_network
 from loadbay.llm.scratch import store
 from loadbay.llm.window_network import BATCH_TOKENS, WindowNetwork
 from loadbay.plans.evaluation import use_all_cores
@@ -30,7 +30,10 @@ from loadbay.plans.evaluation import use_all_cores
 _SLICE_BYTES = 4 << 20
 _COUNTED_WORDS = 1_000_000
 _LONGEST_ENTRY_BYTES = 64
-_PARTLY_SCORED = "doc_id long, n_tokens long, score double, unlisted array<struct<word:string,times:int,spelled:float>>"
+_ENCODED = (
+    "doc_id long, lot long, data binary, n_tokens long, score double, "
+    "unlisted array<struct<word:string,times:int,spelled:float>>"
+)
 
 # The commonest words have a class, and more of them an input symbol, of their own. The others
 # share classes and symbols by their last bytes. Symbol 0 stands beyond the ends of a text.
@@ -74,8 +77,9 @@ class MaskedModel:
     @cached_property
     def priors(self) -> np.ndarray:
         """With these the network starts out predicting each group by its share of its class."""
-        with np.errstate(divide="ignore"):
-            return np.log(self.cell_totals.reshape(-1, _GROUPS).T).astype(np.float32, order="C")
+        shares = self.cell_totals.reshape(-1, _GROUPS).T / np.maximum(self.class_counts, 1)
+        # An empty group gets a share too small to count, since infinities take the exponential's slow path.
+        return np.log(np.maximum(shares, 1e-18)).astype(np.float32, order="C")
 
     def describe(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's cell, its input symbol, and its place in the vocabulary or -1."""
@@ -106,14 +110,14 @@ def train_masked_model(
     Null and blank texts add nothing, repeated rows count again, and an empty table gives a uniform model.
     A very long text is trained on whole, by one replica.
     """
-    if not _OWN_CLASSES <= context_words < np.iinfo(TOKEN["symbol"]).max - _SHARED_SYMBOLS:
-        raise ValueError(f"context_words can't be {context_words}")
-    texts = use_all_cores(docs.select("doc_id", whole_text().alias("text")))
-    model = _count_words(texts.select("text"), vocabulary_size, context_words)
-    initial = model.network.initial((model.class_counts + 1) / (model.class_counts + 1).sum())
-    tokens = int(model.counts.sum() + model.unlisted.sum())
-    trained = train_network(_encoded(texts, model), tokens, model.network, initial, model.priors, epochs)
-    return replace(model, parameters=trained)
+    return _trained(docs, vocabulary_size, epochs, context_words)[0]
+
+
+def train_and_score(
+    docs: DataFrame, vocabulary_size: int = 65_536, epochs: int = 1, context_words: int = 511
+) -> DataFrame:
+    """:func:`score_documents` under the :func:`train_masked_model` of the same documents, which are encoded once."""
+    return _scored(*_trained(docs, vocabulary_size, epochs, context_words))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -123,41 +127,76 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     the perplexity the exponential of minus their mean. A null or blank text scores 0 and has a null
     perplexity. Null and repeated ids come back as they are, and a very long text is scored whole by one task.
     """
+    return _scored(model, store(_encoded(docs, model)))
+
+
+def score_texts(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens of each text, and the sum of their log-probabilities."""
+    docs = model.word_counts.sparkSession.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts}))
+    scored = score_documents(docs, model).toArrow().sort_by("doc_id")
+    return scored["n_tokens"].to_numpy(), scored["log_pseudo_likelihood"].to_numpy()
+
+
+def _trained(docs: DataFrame, vocabulary_size: int, epochs: int, context_words: int) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the stored encoding of the documents."""
+    if not _OWN_CLASSES <= context_words < np.iinfo(TOKEN["symbol"]).max - _SHARED_SYMBOLS:
+        raise ValueError(f"context_words can't be {context_words}")
+    model = _count_words(use_all_cores(docs.select(whole_text().alias("text"))), vocabulary_size, context_words)
+    initial = model.network.initial((model.class_counts + 1) / (model.class_counts + 1).sum())
+    tokens = int(model.counts.sum() + model.unlisted.sum())
+    encoded = store_by_phase(_encoded(docs, model), tokens)
+    trained = train_network(encoded, tokens, model.network, initial, model.priors, epochs)
+    return replace(model, parameters=trained), encoded
+
+
+def _encoded(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """All that training and scoring need of each text. Its ``lot`` includes the id, which scatters copies."""
     shipped = model.ship()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", _SLICE_BYTES):
-            yield pa.record_batch({"doc_id": part["doc_id"], **_score_partly(part["text"], shipped.value)})
+            columns = _encode(part["text"], shipped.value)
+            yield pa.record_batch({"doc_id": part["doc_id"], "lot": part["lot"], **columns})
 
     texts = use_all_cores(docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")))
+    encoded = texts.withColumn("lot", F.xxhash64("doc_id", "text")).mapInArrow(encode, _ENCODED)
     # Ids may be null or repeated, so rows are numbered; storing them fixes the numbers.
-    partly = store(texts.mapInArrow(score, _PARTLY_SCORED).withColumn("row", F.monotonically_increasing_id()))
-    counted = partly.select("row", F.inline("unlisted")).join(model.word_counts, "word", "left")
+    return encoded.withColumn("row", F.monotonically_increasing_id())
+
+
+def _scored(model: MaskedModel, encoded: DataFrame) -> DataFrame:
+    network, parameters, priors = model.network, model.parameters, model.priors
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "data", _SLICE_BYTES):
+            tokens, sizes = bytes_of(part["data"])[0].view(TOKEN), part["n_tokens"].to_numpy()
+            padded, places = network.laid_out(tokens["symbol"], sizes)
+            scores = np.empty(len(tokens))
+            for batch in (slice(start, start + BATCH_TOKENS) for start in range(0, len(tokens), BATCH_TOKENS)):
+                contexts = network.contexts(padded, places[batch])
+                scores[batch] = network.log_probabilities(parameters, contexts, tokens["target"][batch], priors)
+            sums = np.bincount(np.repeat(np.arange(len(part)), sizes), scores, len(part)).astype(float)
+            yield part.drop_columns("data").append_column("predicted", pa.array(sums))
+
+    predicted = encoded.select("row", "doc_id", "n_tokens", "score", "data").mapInArrow(
+        predict, "row long, doc_id long, n_tokens long, score double, predicted double"
+    )
+    counted = encoded.select("row", F.inline("unlisted")).join(model.word_counts, "word", "left")
     rest = counted.select("row", (F.col("times") * F.coalesce(F.log("count"), "spelled")).alias("score"))
     rest = rest.groupBy("row").agg(F.sum("score").alias("rest"))
-    whole = (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("log_pseudo_likelihood")
-    scored = partly.join(rest, "row", "left").select("doc_id", "n_tokens", whole)
+    whole = (F.col("score") + F.col("predicted") + F.coalesce("rest", F.lit(0.0))).alias("log_pseudo_likelihood")
+    scored = predicted.join(rest, "row", "left").select("doc_id", "n_tokens", whole)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_pseudo_likelihood", "n_tokens")))
 
 
-def score_texts(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
-    """The number of tokens of each text, and the sum of their log-probabilities."""
-    docs = model.word_counts.sparkSession.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts}))
-    scored = score_documents(docs, model).toArrow().sort_by("doc_id")
-    return scored["n_tokens"].to_numpy(), scored["log_pseudo_likelihood"].to_numpy()
-
-
-def _score_partly(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's score but for the log-counts of its words outside the vocabulary, and those words."""
+def _encode(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's tokens, its words outside the vocabulary, and its score from counts but for the counts of those."""
     words = _tokens(texts)
-    cells, symbols, ranks = model.describe(words.distinct)
-    network = model.network
-    padded, places = network.laid_out(symbols[words.codes], words.sizes)
-    scores = np.log(np.append(model.counts, 1)[ranks] / model.cell_totals[cells])[words.codes]
-    for start in range(0, len(places), BATCH_TOKENS):
-        batch = slice(start, start + BATCH_TOKENS)
-        contexts = network.contexts(padded, places[batch])
-        scores[batch] += network.log_probabilities(model.parameters, contexts, cells[words.codes[batch]], model.priors)
+    described = np.empty(len(words.distinct), TOKEN)
+    described["target"], described["symbol"], ranks = model.describe(words.distinct)
+    ends = (words.offsets * TOKEN.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(described.view("<u4")[words.codes])]
+    scores = np.log(np.append(model.counts, 1)[ranks] / model.cell_totals[described["target"]])[words.codes]
 
     owners, unlisted = words.owners, (ranks < 0)[words.codes]
     pairs, times = np.unique(owners[unlisted] << 32 | words.codes[unlisted], return_counts=True)
@@ -166,6 +205,7 @@ def _score_partly(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray |
         [words.distinct.take(codes), times.astype(np.int32), spelled[codes]], ["word", "times", "spelled"]
     )
     return {
+        "data": pa.Array.from_buffers(pa.binary(), len(texts), buffers),
         "n_tokens": words.sizes,
         "score": np.bincount(owners, scores, len(texts)).astype(float),
         "unlisted": list_array(offsets_of(np.bincount(pairs >> 32, minlength=len(texts))), entries),
@@ -220,26 +260,8 @@ def _summed(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": part["word"], "shared_cell": cells.astype(np.int32), "count": part["count_sum"]})
 
 
-def _encoded(texts: DataFrame, model: MaskedModel) -> DataFrame:
-    """The rows that training takes. Their lot includes the id, so that copies of a text go to many replicas."""
-    shipped = model.ship()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", _SLICE_BYTES):
-            words = _tokens(part["text"])
-            described = np.empty(len(words.distinct), TOKEN)
-            described["target"], described["symbol"], _ = shipped.value.describe(words.distinct)
-            ends = (words.offsets * TOKEN.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(ends), pa.py_buffer(described.view("<u4")[words.codes])]
-            yield pa.record_batch({"lot": part["lot"], "data": pa.Array.from_buffers(pa.binary(), len(part), buffers)})
-
-    return texts.select(F.xxhash64("doc_id", "text").alias("lot"), "text").mapInArrow(encode, "lot long, data binary")
-
-
 def _tokens(texts: pa.Array) -> Words:
-    words = Words.of(texts)
-    lowered = pc.utf8_lower(words.distinct).dictionary_encode()
-    return Words(lowered.dictionary, lowered.indices.to_numpy()[words.codes], words.offsets)
+    return Words.of(pc.utf8_lower(texts))
 
 
 def _cells_and_symbols(words: pa.Array, ranks: np.ndarray, context_words: int = 0) -> tuple[np.ndarray, np.ndarray]:

@@ -67,8 +67,7 @@ def packed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the masked model on all documents and score each of them."""
-    docs = read_table(spark, sf_dir, "documents")
-    return store(pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs)))
+    return store(pseudo_likelihood.train_and_score(read_table(spark, sf_dir, "documents")))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,24 +35,25 @@ _SHUFFLED_TOKENS = 1 << 20
 _STEP = 2.0**-40
 
 
+def store_by_phase(encoded: DataFrame, tokens: int) -> DataFrame:
+    """Store documents that have a hash ``lot``, and ``tokens`` in all, so that each phase reads only its own."""
+    ends = _phase_ends(tokens)
+    unit = F.pmod("lot", F.lit(ends[-1]))
+    return store(encoded.withColumn("phase", F.size(F.filter(F.lit(ends), lambda end: end <= unit))), "phase")
+
+
 def train_network(
-    encoded: DataFrame, tokens: int, network: WindowNetwork, parameters: np.ndarray, priors: np.ndarray, epochs: int
+    dealt: DataFrame, tokens: int, network: WindowNetwork, parameters: np.ndarray, priors: np.ndarray, epochs: int
 ) -> np.ndarray:
-    """The parameters after ``epochs`` over ``encoded``: per document a hash ``lot`` and its ``TOKEN``s as ``data``.
+    """The parameters after ``epochs`` over the rows of :func:`store_by_phase`, whose ``data`` holds their ``TOKEN``s.
 
-    The documents are stored by phase once, so that each phase reads only its own. Only the averages reach the driver.
+    Only each phase's average reaches the driver.
     """
-    if not tokens:
-        return parameters
-    rates = _RATES
-    while tokens > _FIRST_PHASE_TOKENS * (units := 4 ** (len(rates) - 1)):
-        rates = (rates[0], *rates)
-    ends = [4**phase for phase in range(len(rates))]
-    unit = F.pmod("lot", F.lit(units))
-    dealt = store(encoded.withColumn("phase", F.size(F.filter(F.lit(ends), lambda end: end <= unit))), "phase")
-    for epoch in range(epochs):
+    ends = _phase_ends(tokens)
+    rates = _RATES[:1] * (len(ends) - len(_RATES)) + _RATES
+    for epoch in range(epochs if tokens else 0):
         for phase, (start, end) in enumerate(pairwise([0, *ends])):
-            expected = tokens * (end - start) / units
+            expected = tokens * (end - start) / ends[-1]
             replicas = max(_LEAST_REPLICAS, math.ceil(expected / _REPLICA_TOKENS))
             rows = dealt.where(F.col("phase") == phase).withColumn("replica", F.pmod(F.hash("lot"), F.lit(replicas)))
             in_turn = rows.repartitionById(replicas, "replica").sortWithinPartitions("replica", "lot")
@@ -60,6 +61,13 @@ def train_network(
     return parameters
 
 
+def _phase_ends(tokens: int) -> list[int]:
+    ends = [1]
+    while len(ends) < len(_RATES) or tokens > _FIRST_PHASE_TOKENS * ends[-1]:
+        ends.append(4 * ends[-1])
+    return ends
+
+
 def _train_phase(
     rows: DataFrame, expected: float, network: WindowNetwork, start: np.ndarray, priors: np.ndarray, rate: float
 ) -> np.ndarray:
