@@ -143,7 +143,10 @@ class CatalogTable:
 
     def versions(self) -> list[Version]:
         """A folder that was never current counts as unfinished."""
-        current, folders = self._current(), f"{storage.literal_path(self._home)}/version-*"
+        if (current := self._current()) is None:
+            # Under another catalog, one of the folders may well be current.
+            raise UnknownVersion(f"this session's catalog has no versioned table {self.name}")
+        folders = f"{storage.literal_path(current.rpartition('/')[0])}/version-*"
         markers = storage.matches(self.spark, f"{folders}/_retired-*")
         retired = {marker.rpartition("/")[0]: marked_at(marker) for marker in markers}
         retired[current] = None

@@ -82,6 +82,12 @@ def test_only_retired_versions_expire_and_the_table_does_not_need_them(spark, ta
     assert read_files(tmp_path) == before
 
 
+def test_nothing_expires_under_a_catalog_that_does_not_know_the_table(spark, tmp_path):
+    CatalogTable(spark, next(NAMES), path=str(tmp_path)).replace(spark.range(1))
+    with pytest.raises(UnknownVersion):
+        CatalogTable(spark, next(NAMES), path=str(tmp_path)).versions()
+
+
 def test_a_running_query_keeps_its_version_of_a_catalog_table(spark):
     table = CatalogTable(spark, next(NAMES))
     table.append(spark.range(2))
