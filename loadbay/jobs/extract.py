@@ -94,15 +94,12 @@ def extract_archives(
     members = chunks.dropna(subset="text").drop("names", "spark_types")
     dealt = salted_join(per_run, members, ["archive_id"], spread_by=["run_id"], tasks=task_count(spark, targets.count))
     lines = archives.member_bodies(dealt, *per_run.drop("archive_id").columns)
-    good, bad = rows.divide(
-        rows.check_against_own_target(lines, characters=characters),
-        ["table", "table_lines", "target_types", "member_name", "line_no", "fields"],
-        ["run_id", *archives.MEMBER],
-    )
+    checked = rows.check_against_own_target(lines, characters=characters)
+    good, bad = rows.divide(checked, rows.table_set_columns("member_name"), ["run_id", *archives.MEMBER])
     reason = F.when(F.isnull("archive_id"), "no_readable_archive").otherwise("no_sound_header").alias("reason")
     written, not_loaded, *_ = run_together(
         spark,
-        lambda: TableSet(spark, root, lookup_columns).write_rows(targets.rows, rows.table_cells(good, "member_name")),
+        lambda: TableSet(spark, root, lookup_columns).write_rows(targets.rows, good),
         lambda: ParquetTable(spark, f"{root}/not_loaded").replace(
             targets.rows.where("names IS NULL").select("run_id", "href", "archive_id", reason)
         ),

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,21 +42,19 @@ def merge_exports(
         .agg(F.max_by(F.struct("row", "positions"), "age").alias("line"))
         .select(*key, F.col("line.row").alias("__row"), F.col("line.positions").alias("__positions"))
     )
-    changes, _ = run_together(exports.spark, lambda: stage(latest, materialize), lambda: quarantine.replace(bad))
+    present = old.select(*key).distinct().withColumn("__action", F.lit("updated"))
+    acting = latest.join(present, list(key), "left").fillna("inserted", ["__action"])
+    changes, _ = run_together(exports.spark, lambda: stage(acting, materialize), lambda: quarantine.replace(bad))
 
     def merged_value(place: int, name: str) -> Column:
         is_named = F.get("__positions", place) >= 0
         return F.when(is_named, F.col("__row")[name]).otherwise(column_named(name)).alias(name)
 
-    kept = lookup_join(old, changes, key, "left").select(
-        *(merged_value(place, name) for place, name in enumerate(old.columns)),
-        F.when(F.isnull("__positions"), "untouched").otherwise("updated").alias("merge_action"),
-    )
-    new_keys = changes.rows.join(old.select(*key).distinct(), list(key), "left_anti")
-    merged = materialize(kept.union(new_keys.select("__row.*", F.lit("inserted"))))
-    target.replace(merged.drop("merge_action"))
+    kept = lookup_join(old, changes, key, "left").select(*starmap(merged_value, enumerate(old.columns)))
+    target.replace(kept.union(changes.rows.where("__action = 'inserted'").select("__row.*")))
     log.info("merged %d keys into %s", changes.count, target.path)
-    return merged
+    merged = lookup_join(target.read(), changes.select(*key, "__action"), key, "left")
+    return merged.select(*map(column_named, old.columns), F.expr("coalesce(__action, 'untouched') AS merge_action"))
 
 
 def _keyed_lines(exports: Exports, files: Staged, schema: StructType, key: Sequence[str]) -> DataFrame:

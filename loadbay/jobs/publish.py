@@ -72,5 +72,5 @@ def _write_new(exports: Exports, last_good: DataFrame, tables: TableSet) -> None
     )
     new = stage(described.join(tables.catalog(), ["table", "origin"], "left_anti"))
     if new.count:
-        lines = exports.body(new.select("file_id", "table", "table_lines", target_types="spark_types"))
-        tables.write_rows(new.rows, rows.table_cells(rows.with_fields(lines), "file_id"))
+        lines = exports.body(new.select("file_id", "table", "table_lines"))
+        tables.write_rows(new.rows, rows.with_fields(lines).select(rows.table_set_columns("file_id")))

@@ -23,7 +23,6 @@ from loadbay.sources.exports import Exports
 log = logging.getLogger(__name__)
 
 _FOR_CHECKS = (*rows.FILE_CONTEXT, "run_id", "table_lines", "target_names", "target_types")
-_FOR_WRITING = ("run_id", "file_id", "line_no", "table_lines", "target_types", "fields")
 
 
 def run_table() -> Column:
@@ -54,11 +53,11 @@ def extract_and_load(replies: DataFrame, exports: Exports, root: str) -> DataFra
     runs = runs.select("run_id", (F.col("verdict") == "ready").alias("ready"))
     targets = _run_targets(headers, runs.where("ready").select("run_id"))
     checked = rows.check_against_own_target(exports.body(_with_targets(headers, targets)))
-    good, bad = rows.divide(checked, _FOR_WRITING, ["run_id", "file_id"])
+    good, bad = rows.divide(checked, rows.table_set_columns("file_id", run_table()), ["run_id", "file_id"])
     quarantine = ParquetTable(spark, f"{root}/rejected")
     written, _ = run_together(
         spark,
-        lambda: _write_runs(TableSet(spark, root), targets, good),
+        lambda: TableSet(spark, root).write_rows(targets.rows, good),
         lambda: quarantine.replace(rows.with_paths(bad, headers)),
     )
     log.info("extracted and loaded in %.1f s", time.monotonic() - started)
@@ -100,10 +99,11 @@ def commit_files(exports: Exports, root: str) -> DataFrame:
     )
     with_stop = lookup_join(judged, stops.select("run_id", stop_path="path"), ["run_id"], "left", ["file_id"])
     states = stage(with_stop.withColumn("state", state))
-    committed = states.where("state = 'committed'").select("file_id", "run_id", "table_lines", "target_types")
+    committed = states.where("state = 'committed'").select("file_id", "run_id", "table_lines")
+    good = rows.with_fields(exports.body(committed)).select(rows.table_set_columns("file_id", run_table()))
     run_together(
         spark,
-        lambda: _write_runs(TableSet(spark, root), targets, rows.with_fields(exports.body(committed))),
+        lambda: TableSet(spark, root).write_rows(targets.rows, good),
         lambda: ParquetTable(spark, f"{root}/stopped").replace(stops.rows),
     )
     if stops.count:
@@ -133,8 +133,3 @@ def _run_targets(headers: Staged, runs: DataFrame | None = None) -> Staged:
 def _with_targets(headers: Staged, targets: Staged, *kept: str) -> DataFrame:
     of_run = targets.select("run_id", "table_lines", target_names="names", target_types="spark_types")
     return lookup_join(headers.rows, of_run, ["run_id"], spread_by=["file_id"]).select(*_FOR_CHECKS, *kept)
-
-
-def _write_runs(tables: TableSet, targets: Staged, good_lines: DataFrame) -> DataFrame:
-    cells = rows.table_cells(good_lines.withColumn("table", run_table()), "file_id")
-    return tables.write_rows(targets.rows, cells)

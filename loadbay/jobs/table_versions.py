@@ -153,8 +153,7 @@ class VersionedTables:
             *rows.FILE_CONTEXT, "table", "table_lines", "is_wanted", target_names="names", target_types="spark_types"
         )
         checked = rows.check_against_own_target(exports.body(context)).where("is_wanted OR reason IS NOT NULL")
-        kept = ["table", "table_lines", "target_types", "file_id", "line_no", "fields"]
-        good, bad = rows.divide(checked, kept, ["file_id"])
+        good, bad = rows.divide(checked, rows.table_set_columns("file_id"), ["file_id"])
 
         def set_aside() -> None:
             refused = lookup_join(bad, files.select("file_id", *_EXPORT), ["file_id"], spread_by=["line_no"])
@@ -162,8 +161,7 @@ class VersionedTables:
                 refused = refused.unionByName(self.rejected().join(files.rows, _EXPORT, "left_anti"))
             log.info("%d lines are set aside in %s", self._rejected.replace(refused), self._rejected.path)
 
-        new_tables, cells = files.rows.where("is_wanted"), rows.table_cells(good, "file_id")
-        run_together(self.spark, lambda: self._tables.write_rows(new_tables, cells), set_aside)
+        run_together(self.spark, lambda: self._tables.write_rows(files.rows.where("is_wanted"), good), set_aside)
 
     def _version(self, table: str, version_no: int | None = None, as_of: datetime | None = None) -> Row:
         versions = self.history().where(F.col("source_table") == table).withColumn("table", _table_name())

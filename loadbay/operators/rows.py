@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from loadbay.functions import export_format
 from loadbay.functions.export_format import BACKSLASH, DELETE_BACKSLASH, NULL_TOKEN, null_if_token
 from loadbay.functions.forms import valid_pattern
-from loadbay.functions.values import canonical_text, is_valid, string_array
+from loadbay.functions.values import is_valid, string_array
 from loadbay.operators.headers import is_sound
 from loadbay.plans.evaluation import evaluate_once
 from loadbay.plans.joins import lookup_join
@@ -108,17 +108,13 @@ def check_against_own_target(
     return _with_reason(checked, F.col("width") > F.array_size("target_types"))
 
 
-def table_cells(good_lines: DataFrame, source: str) -> DataFrame:
-    """Lines with table, table_lines, fields and target_types as the rows that a table set takes.
+def table_set_columns(source: str, table: Column | None = None) -> list[Column | str]:
+    """What a table set takes of good lines with table_lines, fields and, unless it is given, a ``table``.
 
     The column ``source`` tells apart the files that feed one table.
     """
-
-    def cell(field: Column, spark_type: Column) -> Column:
-        return canonical_text(null_if_token(export_format.pad_field(field, spark_type)), spark_type)
-
-    cells = F.zip_with("fields", "target_types", cell).alias("cells")
-    return good_lines.select("table", "table_lines", F.col(source).alias("source"), "line_no", cells)
+    named = "table" if table is None else table.alias("table")
+    return [named, "table_lines", F.col(source).alias("source"), "line_no", F.concat_ws(",", "fields").alias("row")]
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -137,11 +133,16 @@ def with_paths(refused: DataFrame, files: DataFrame | Staged) -> DataFrame:
     return named.select("file_id", "path", *refused.drop("file_id").columns)
 
 
-def divide(checked: DataFrame, good: Sequence[Column | str], source: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Check every line once, and store both outcomes in that one pass.
+def divide(
+    checked: DataFrame, good: Sequence[Column | str], source: Sequence[str], once: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The ``good`` columns of the accepted lines, and the others as :func:`rejected` gives them.
 
-    Returns the ``good`` columns of the accepted lines, and the others as :func:`rejected` gives them.
+    Every line is checked ``once``, and both outcomes are stored in that pass. Lines that come straight
+    from a scan are better checked again for each outcome, which needs no copy of the whole table.
     """
+    if not once:
+        return accepted(checked).select(*good), rejected(checked, *source)
     # The generator keeps Catalyst from repeating the checks wherever the reason is mentioned.
     judged = evaluate_once(checked, "outcome", F.struct("reason", "bad_column"))
     is_good = F.isnull("outcome.reason")

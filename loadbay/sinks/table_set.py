@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,7 @@ from loadbay.functions.values import column_named, string_array, table_schema
 from loadbay.plans.evaluation import evaluate_once, task_count
 from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import checkpoint, materialize, stage
+from loadbay.sinks.arrow_columns import from_cells, from_lines
 from loadbay.sinks.clustering import clustered_groups, curve_places
 from loadbay.sinks.drafts import Drafts, drafts_for
 from loadbay.sinks.versions import new_mark
@@ -50,14 +50,14 @@ _CATALOG = (
     "table string, format string, names array<string>, spark_types array<string>, origin string, "
     "row_count bigint, folder string, written string"
 )
-_ARROW_TYPES = {"int": "int32", "bigint": "int64", "date": "date32", "timestamp_ntz": "timestamp[us]"}
 
 
 @dataclass(frozen=True)
 class TableSet:
     """A table is described by ``table`` (its name), ``format``, ``names``, ``spark_types``
-    and ``origin``, a note on where its rows came from. Rows are arrays of canonical text.
-    A table whose ``names`` are null has neither columns nor rows.
+    and ``origin``, a note on where its rows came from. A table whose ``names`` are null has neither
+    columns nor rows. A row is an array of canonical texts or, for Parquet, the cleaned and checked body
+    line of an export, which is smaller to shuffle and is typed only once.
 
     Parquet tables are clustered on those of ``lookup_columns`` that they have, and get a page index,
     so that a search on any one of them skips files, row groups and pages.
@@ -69,7 +69,7 @@ class TableSet:
 
     def write_table(self, name: str, rows: DataFrame, origin: str = "") -> DataFrame:
         """Write one Parquet table from typed rows, whose types must be among those that exports declare."""
-        cells = F.array(*(column_named(column).cast("string") for column in rows.columns)).alias("cells")
+        cells = F.array(*(column_named(column).cast("string") for column in rows.columns)).alias("row")
         lines = stage(rows.select(cells, F.monotonically_increasing_id().alias("line_no")), materialize)
         size = {"table": F.lit(name), "table_lines": F.lit(lines.count).cast("bigint")}
         names, spark_types = map(string_array, zip(*rows.dtypes))
@@ -78,23 +78,26 @@ class TableSet:
         return self.write_rows(table, lines.rows.withColumns(size | {"source": F.lit(origin)}))
 
     def write_rows(self, tables: DataFrame, rows: DataFrame) -> DataFrame:
-        """Write ``tables`` from ``rows``, which has table, source, line_no and cells.
+        """Write ``tables`` from ``rows``, which has table, source, line_no and row.
 
         Both also have ``table_lines``, an upper bound on the table's rows. It sets the number
         of parts, so a small table becomes one file and a large one fills many tasks. Long rows go
         to further parts of fewer rows, so no part holds much more than 100 MB.
         """
         part_count = F.ceil(F.col("table_lines") / PART_ROWS)
-        excess = F.octet_length(F.concat_ws(",", "cells")) / PART_ROW_BYTES
+        excess = F.octet_length(F.concat_ws(",", "row")) / PART_ROW_BYTES
         scale = F.when(excess > 1, F.pow(4, F.ceil(F.log(4.0, excess)))).otherwise(1).cast("bigint")
         stretch = F.xxhash64("source", F.floor(F.col("line_no") * F.col("scale") / _STRETCH_LINES))
         pieces = F.ceil(F.col("table_lines") * F.col("scale") / PART_ROWS)
         piece = F.pmod(F.coalesce(F.floor(F.col("place") * pieces), stretch), pieces)
         filled = (
-            self._placed(tables, evaluate_once(rows, "cells", F.col("cells")))
+            self._placed(tables, evaluate_once(rows, "row", F.col("row")))
             .withColumn("scale", scale)
-            .groupBy("table", F.pmod(piece, part_count).alias("share"), F.concat_ws("-", "scale", piece).alias("part"))
-            .agg(F.collect_list("cells").alias("rows"))
+            .withColumns({"share": F.pmod(piece, part_count), "part": F.concat_ws("-", "scale", piece)})
+            # This one shuffle of the rows serves both their grouping and the join with their table.
+            .repartition(task_count(self.spark), "table", "share")
+            .groupBy("table", "share", "part")
+            .agg(F.collect_list("row").alias("rows"))
         )
         shares = tables.withColumn("share", F.explode(F.sequence(F.lit(0), part_count - 1)))
         return self.write_parts(tables, filled.join(shares.hint("shuffle_hash"), ["table", "share"]))
@@ -107,7 +110,8 @@ class TableSet:
         written = new_mark()
         folder = F.concat(F.lit(f"data/{written}/"), safe_path(F.col("table")))
         is_csv = F.col("format") == "csv"
-        lines = F.transform(F.array_prepend("rows", F.col("names")), format_record)
+        records = F.col("rows") if ("rows", "array<string>") not in parts.dtypes else F.array()
+        lines = F.transform(F.array_prepend(records, F.col("names")), format_record)
         files = parts.select(
             "table",
             F.concat(folder, F.lit("/part-"), "part", F.lit("."), "format").alias("path"),
@@ -202,8 +206,10 @@ class TableSet:
         large = stage(tables.where(is_large).select("table", positions.cast("array<int>").alias("positions")))
         if not large.count:
             return unplaced
+        joined = lookup_join(rows.where(is_large), large, ["table"], spread_by=["source", "line_no"])
+        cells = F.split("row", ",") if ("row", "string") in rows.dtypes else F.col("row")
         keys = F.transform("positions", lambda position: F.coalesce(F.get("cells", position), F.lit("")))
-        keyed = lookup_join(rows.where(is_large), large, ["table"], spread_by=["source", "line_no"]).select(
+        keyed = evaluate_once(joined, "cells", cells).select(
             *rows.columns, keys.alias("keys"), F.xxhash64("source", "line_no").alias("lot")
         )
         return unplaced.where(~is_large).union(curve_places(keyed, len(self.lookup_columns)).select(*unplaced.columns))
@@ -231,12 +237,8 @@ def _store(
         yield batch.select(["table", "row_count"])
 
 
-def _parquet(rows: pa.ListArray, names: list[str], spark_types: list[str], lookup_columns: Sequence[str]) -> pa.Buffer:
-    cells, width = rows.flatten(), len(names)
-    columns = [
-        cells.take(np.arange(place, len(cells), width)).cast(_arrow_type(spark_type))
-        for place, spark_type in enumerate(spark_types)
-    ]
+def _parquet(rows: pa.Array, names: list[str], spark_types: list[str], lookup_columns: Sequence[str]) -> pa.Buffer:
+    columns = (from_cells if pa.types.is_list(rows.type) else from_lines)(rows, spark_types)
     table, content = pa.table(columns, names), pa.BufferOutputStream()
     groups, layout = [table], {}
     if keys := [name for name in lookup_columns if name in names]:
@@ -248,9 +250,3 @@ def _parquet(rows: pa.ListArray, names: list[str], spark_types: list[str], looku
         for group in groups:
             writer.write_table(group)
     return content.getvalue()
-
-
-def _arrow_type(spark_type: str) -> pa.DataType:
-    if spark_type.startswith("decimal("):
-        return pa.decimal128(*map(int, spark_type.removeprefix("decimal(")[:-1].split(",")))
-    return pa.type_for_alias(_ARROW_TYPES.get(spark_type, spark_type))

@@ -75,10 +75,10 @@ class ArchiveStream:
             F.col("target_types").alias("spark_types"),
             F.col("schema_member").alias("origin"),
         )
-        cells = rows.table_cells(rows.accepted(checked), "member_name")
+        good = rows.accepted(checked).select(rows.table_set_columns("member_name"))
         written, _ = run_together(
             self.spark,
-            lambda: self.tables.write_rows(described, cells),
+            lambda: self.tables.write_rows(described, good),
             lambda: self._rejected.write(rows.rejected(checked, *MEMBER), batch_id),
         )
         self._states.write(self._outcomes(targets.rows, written, batch_id), batch_id)

@@ -4,6 +4,7 @@ import re
 import sys
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.forms import MAY_BE_TYPED, valid_pattern
 from loadbay.functions.values import DECLARED_TYPES, conform, parse_value
+from loadbay.sinks.arrow_columns import from_lines
 from tests import awkward, brute_force
 from tests.build import frame
 
@@ -65,6 +67,21 @@ def test_spark_reads_what_the_standard_parsers_read(spark):
         assert column.to_pylist() == [parsed(text, kind) for text in texts]
 
 
+def test_table_sets_type_valid_fields_as_spark_does(spark):
+    texts = [text for found in awkward.VALID.values() for text in found if "," not in text]
+    numbers = ["0", "0" * 90 + "1", "2147483648", "9" * 20, "9" * 300, "0." + "0" * 400 + "1", "0.1" + "2" * 90]
+    numbers += ["0." + "0" * 18 + ending for ending in ("49", "5")] + ["9" * 19 + "." + "9" * 19]
+    texts += [f" {sign}{number}  " for sign in ("", "+", "-") for number in numbers]
+    texts += ["tRuE ", " 0001-01-01", "9999-12-31 23:59:59", "1582-10-10 00:00:00"]
+    table = frame(spark, [(text,) for text in texts], "text string")
+    for spark_type in TYPES.values():
+        valid = table.where(F.col("text").rlike(valid_pattern(spark_type)))
+        given, expected = valid.select("text", parse_value(F.col("text"), spark_type)).toArrow().columns
+        assert from_lines(given.combine_chunks(), [spark_type])[0].to_pylist() == expected.to_pylist()
+    padded = from_lines(pa.array(["", "None,None,None", " None,1"]), ["string", "int", "string"])
+    assert [column.to_pylist() for column in padded] == [["", None, " None"], [None, None, 1], ["", None, ""]]
+
+
 def test_conform_converts_only_what_fits(spark):
     found = frame(spark, [(1.0, "2", 1), (1.5, "1e3", 2)], "a double, B string, d int")
     wanted = frame(spark, [], "a int, b int, c date, d string").schema
