@@ -9,6 +9,7 @@ documents. The commonest words' counts are broadcast, and all others are joined
 that the corpus never held is spelled out byte by byte, so every word has a score.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.batches import Words, bytes_of, list_array, mix, offsets_of, slices
@@ -30,10 +31,7 @@ from loadbay.plans.evaluation import use_all_cores
 _SLICE_BYTES = 4 << 20
 _COUNTED_WORDS = 1_000_000
 _LONGEST_ENTRY_BYTES = 64
-_ENCODED = (
-    "doc_id long, lot long, data binary, n_tokens long, score double, "
-    "unlisted array<struct<word:string,times:int,spelled:float>>"
-)
+_ENCODED = "doc_id long, lot long, data binary, n_tokens long, score double, words array<string>, times array<int>"
 
 # The commonest words have a class, and more of them an input symbol, of their own. The others
 # share classes and symbols by their last bytes. Symbol 0 stands beyond the ends of a text.
@@ -86,11 +84,11 @@ class MaskedModel:
         ranks = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
         return *_cells_and_symbols(words, ranks, self.context_words), ranks
 
-    def spell(self, words: pa.Array) -> np.ndarray:
-        """The log-probability of each word's bytes and of its end."""
-        data, offsets = bytes_of(words)
-        spelled = np.diff(np.append(0, np.cumsum(self.byte_log_probabilities[data]))[offsets])
-        return spelled + self.byte_log_probabilities[ord(" ")]
+    def spell(self, word: Column) -> Column:
+        """The log-probability of a word's bytes and of its end."""
+        table = F.from_json(F.lit(json.dumps(self.byte_log_probabilities.tolist())), "array<double>")
+        spelled = F.regexp_extract_all(F.hex(F.concat(word, F.lit(" "))), F.lit(".."), 0)
+        return F.aggregate(spelled, F.lit(0.0), lambda so_far, byte: so_far + table[F.conv(byte, 16, 10).cast("int")])
 
     def ship(self) -> Broadcast:
         """Broadcast the part of the model whose size is bounded."""
@@ -181,8 +179,10 @@ def _scored(model: MaskedModel, encoded: DataFrame) -> DataFrame:
     predicted = encoded.select("row", "doc_id", "n_tokens", "score", "data").mapInArrow(
         predict, "row long, doc_id long, n_tokens long, score double, predicted double"
     )
-    counted = encoded.select("row", F.inline("unlisted")).join(model.word_counts, "word", "left")
-    rest = counted.select("row", (F.col("times") * F.coalesce(F.log("count"), "spelled")).alias("score"))
+    unlisted = encoded.select("row", F.inline(F.arrays_zip("words", "times")).alias("word", "times"))
+    counted = unlisted.join(model.word_counts, "word", "left")
+    of_word = F.coalesce(F.log("count"), model.spell(F.col("word")))
+    rest = counted.select("row", (F.col("times") * of_word).alias("score"))
     rest = rest.groupBy("row").agg(F.sum("score").alias("rest"))
     whole = (F.col("score") + F.col("predicted") + F.coalesce("rest", F.lit(0.0))).alias("log_pseudo_likelihood")
     scored = predicted.join(rest, "row", "left").select("doc_id", "n_tokens", whole)
@@ -200,15 +200,13 @@ def _encode(texts: pa.Array, model: MaskedModel) -> dict[str, np.ndarray | pa.Ar
 
     owners, unlisted = words.owners, (ranks < 0)[words.codes]
     pairs, times = np.unique(owners[unlisted] << 32 | words.codes[unlisted], return_counts=True)
-    codes, spelled = pairs & 0xFFFFFFFF, model.spell(words.distinct).astype(np.float32)
-    entries = pa.StructArray.from_arrays(
-        [words.distinct.take(codes), times.astype(np.int32), spelled[codes]], ["word", "times", "spelled"]
-    )
+    lists = offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
     return {
         "data": pa.Array.from_buffers(pa.binary(), len(texts), buffers),
         "n_tokens": words.sizes,
         "score": np.bincount(owners, scores, len(texts)).astype(float),
-        "unlisted": list_array(offsets_of(np.bincount(pairs >> 32, minlength=len(texts))), entries),
+        "words": list_array(lists, words.distinct.take(pairs & 0xFFFFFFFF)),
+        "times": list_array(lists, times.astype(np.int32)),
     }
 
 
@@ -224,7 +222,8 @@ def _count_words(texts: DataFrame, vocabulary_size: int, context_words: int) ->
         yield from _summed(held) if held else ()
 
     partial = texts.mapInArrow(count, "word string, shared_cell int, count long")
-    counts = store(partial.groupBy("word", "shared_cell").agg(F.sum("count").alias("count")))
+    # Each task has summed its words already, so Spark need not try that again before the shuffle.
+    counts = store(partial.repartition("word").groupBy("word", "shared_cell").agg(F.sum("count").alias("count")))
     listable = counts.where(F.octet_length("word") <= _LONGEST_ENTRY_BYTES)
     listed = listable.orderBy(F.desc("count"), "word").limit(max(vocabulary_size, context_words)).toArrow()
     vocabulary, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.scratch import store
-from loadbay.llm.window_network import BATCH_TOKENS, Adam, WindowNetwork
+from loadbay.llm.window_network import BATCH_TOKENS, Adam, WindowNetwork, rough_exp
 
 # What is stored of a token: its input symbol and what the network should predict for it.
 TOKEN = np.dtype([("symbol", "<i2"), ("target", "<i2")])
@@ -81,7 +81,7 @@ def _train_phase(
             order = random.permutation(len(places))
             for batch in np.split(order, range(BATCH_TOKENS, len(order), BATCH_TOKENS)):
                 contexts = network.contexts(padded, places[batch])
-                optimizer.step(network.gradient(parameters, contexts, tokens["target"][batch], priors))
+                optimizer.step(network.gradient(parameters, contexts, tokens["target"][batch], priors, rough_exp))
             seen += len(places)
         return np.rint(np.append(parameters, 1.0) * (seen / expected / _STEP)).astype(np.int64)
 

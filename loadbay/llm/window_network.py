@@ -1,6 +1,6 @@
 """A small network that predicts a hidden token's class and group from the tokens on both sides of it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,48 +57,58 @@ class WindowNetwork:
     ) -> np.ndarray:
         total = np.zeros(len(targets))
         for logits, chosen in self._levels(self._forward(parameters, contexts)[-1], targets, priors):
-            total += logits[chosen, np.arange(len(targets))]
+            total += logits.take(chosen)
             total -= np.log(np.exp(logits, out=logits).sum(axis=0))
         return total
 
     def gradient(
-        self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray, priors: np.ndarray | None = None
+        self,
+        parameters: np.ndarray,
+        contexts: np.ndarray,
+        targets: np.ndarray,
+        priors: np.ndarray | None = None,
+        exp: Callable = np.exp,
     ) -> np.ndarray:
-        """That of the mean negative log-probability."""
+        """That of the mean negative log-probability, as exact as ``exp`` is."""
         _, inner, outer = self._layers(parameters)
         joined, hidden, error = self._forward(parameters, contexts)
         for level, chosen in self._levels(error, targets, priors):
-            np.exp(level, out=level)
+            exp(level, out=level)
             level *= 1 / level.sum(axis=0)
-            level[chosen, np.arange(len(targets))] -= 1
+            level.ravel()[chosen] -= 1
         hidden_error = outer.T @ error
         hidden_error *= hidden > 0
         hidden_error[0] = 0
-        by_dimension = (inner.T @ hidden_error).reshape(2 * self.reach, self.embedding, -1)
-        symbols = contexts.T.astype(np.intp).ravel()
-        embeddings = [np.bincount(symbols, by_dimension[:, d].ravel(), self.symbols) for d in range(self.embedding)]
-        parts = (np.transpose(embeddings), hidden_error @ joined, error @ hidden.T)
-        return np.concatenate([part.ravel() for part in parts], dtype=parameters.dtype) / len(targets)
+        gradient = np.empty_like(parameters)
+        of_embeddings, of_inner, of_outer = self._layers(gradient)
+        # With the inputs regrouped by dimension, each dimension's errors lie together.
+        regrouped = inner.reshape(self.hidden, -1, self.embedding).T.reshape(-1, self.hidden)
+        symbols = contexts.T.astype(np.intp, order="C").ravel()
+        for dimension, errors in enumerate((regrouped @ hidden_error).reshape(self.embedding, -1)):
+            of_embeddings[:, dimension] = np.bincount(symbols, errors, self.symbols)
+        np.matmul(hidden_error, joined, out=of_inner)
+        np.matmul(error, hidden.T, out=of_outer)
+        return gradient / len(targets)
 
     def _forward(self, parameters: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens run along the second axis of the layers, where numpy's reductions are fastest."""
         embeddings, inner, outer = self._layers(parameters)
         joined = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = inner @ joined.T
-        hidden *= hidden > 0
+        np.maximum(hidden, 0, out=hidden)
         hidden[0] = 1
         return joined, hidden, outer @ hidden
 
     def _levels(
         self, logits: np.ndarray, targets: np.ndarray, priors: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each level's view of ``logits``, shifted in place to a maximum of 0, and its right choices."""
-        classes, groups = np.divmod(targets, self.groups)
+        """Each level of ``logits``, shifted in place to a maximum of 0, and the flat places of its right choices."""
+        classes, groups = np.divmod(targets.astype(np.intp), self.groups)
         if priors is not None:
             logits[self.classes :] += priors.take(classes, axis=1)
         for level, chosen in ((logits[: self.classes], classes), (logits[self.classes :], groups)):
             level -= level.max(axis=0)
-            yield level, chosen
+            yield level, chosen * len(targets) + np.arange(len(targets))
 
     @property
     def _joined(self) -> int:
@@ -113,6 +123,17 @@ class WindowNetwork:
         )
 
 
+def rough_exp(values: np.ndarray, out: np.ndarray) -> None:
+    """The exponential of float32 values up to 0, within 3% and several times faster (Schraudolph, 1999).
+
+    A float's bits, read as an integer, are nearly linear in its logarithm. That is good enough for a gradient.
+    """
+    np.maximum(values, -40, out=out)
+    out *= np.float32(2**23 / np.log(2))
+    out += np.float32((127 - 0.0437) * 2**23)
+    out[:] = out.astype(np.int32).view(np.float32)
+
+
 class Adam:
     """The optimizer of Kingma and Ba (2015); changes the parameters in place."""
 

@@ -10,7 +10,7 @@ import pytest
 from loadbay.llm import pseudo_likelihood, queries
 from loadbay.llm.pseudo_likelihood import score_documents, score_texts, train_masked_model
 from loadbay.llm.tables import read_table
-from loadbay.llm.window_network import WindowNetwork
+from loadbay.llm.window_network import WindowNetwork, rough_exp
 from tests.llm.corpus import awkward_rows, prose, sample_rows, very_long_text, words
 
 
@@ -51,6 +51,12 @@ def test_the_second_level_is_normalized_and_has_the_right_gradient():
     assert np.allclose(network.gradient(parameters, contexts, targets, priors), measured, atol=1e-6)
 
 
+def test_the_rough_exponential_is_within_three_percent():
+    values = np.linspace(-40, 0, 10_000, dtype=np.float32)
+    rough_exp(values, rough := np.empty_like(values))
+    assert np.allclose(rough, np.exp(values), rtol=0.03, atol=0)
+
+
 def test_context_tells_apart_words_of_one_ending_and_count(documents):
     # Made-up text in which 560 words are commoner than the 40 that end in "ing".
     phrases = [f"filler{n} filler{n}" for n in range(520)] + [f"cue{n} word{n}ing cue{n}" for n in range(40)]
