@@ -5,6 +5,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -199,7 +200,7 @@ class CatalogTable:
             return storage.qualify(self.spark, self.path)
         *database, table = self._parts
         folder = self.spark.catalog.getDatabase(_identifier(*database or [self.spark.catalog.currentDatabase()]))
-        return storage.qualify(self.spark, f"{folder.locationUri}/{table.lower()}.versions")
+        return storage.qualify(self.spark, f"{unquote(folder.locationUri)}/{table.lower()}.versions")
 
 
 def _restorable(version: Version, versions: Sequence[Version]) -> str:

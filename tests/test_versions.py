@@ -88,6 +88,13 @@ def test_nothing_expires_under_a_catalog_that_does_not_know_the_table(spark, tmp
         CatalogTable(spark, next(NAMES), path=str(tmp_path)).versions()
 
 
+def test_versions_lie_in_the_folder_of_their_database(spark, tmp_path):
+    database = next(NAMES)
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/lake 5%'")
+    CatalogTable(spark, f"{database}.Parts").replace(spark.range(1))
+    assert len(list(tmp_path.glob("lake 5%/parts.versions/version-*"))) == spark.table(f"{database}.parts").count() == 1
+
+
 def test_a_running_query_keeps_its_version_of_a_catalog_table(spark):
     table = CatalogTable(spark, next(NAMES))
     table.append(spark.range(2))
