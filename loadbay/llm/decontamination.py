@@ -1,24 +1,32 @@
 """Benchmark decontamination: documents that hold a test item, give or take some edits.
 
-The benchmark is the query set. It is broadcast in blocks of bounded size, each of which is
-searched for in one scan of the corpus; documents are never shuffled to find matches.
+The benchmark is the query set. It is stored in the shared folder, and each task streams it in blocks
+of bounded size past the texts that it holds. So the corpus is read once for a benchmark of any size,
+no document is shuffled to find matches, and nothing is broadcast or collected.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay import storage
 from loadbay.llm.batches import slices
 from loadbay.llm.columns import document_key, unused_name, whole_text
 from loadbay.llm.edit_matching import PigeonholeMatcher, WholeWordMatcher
 from loadbay.llm.scratch import store
 from loadbay.plans.evaluation import use_all_cores
+from loadbay.plans.staging import new_folder
 
 _MATCHES = "key struct<doc_id:long,text_hash:long>, item_id long, distance int, item_chars int"
 _SLICE_BYTES = 1 << 20
+_HELD_BYTES = 32 << 20
+
+Items = tuple[tuple[int | None, str], ...]
 
 
 def find_contamination(
@@ -68,50 +76,78 @@ def _matches(
     if not 0 <= error_percent < 100:
         raise ValueError(f"error_percent must be from 0 to 99, not {error_percent}")
     texts = use_all_cores(docs.select(document_key().alias("key"), whole_text().alias("text")))
-    blocks = _item_blocks(benchmark, block_chars)
-    found = [store(_search(texts, items, error_percent, min_item_chars)) for items in blocks]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _MATCHES)
-
-
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items, fetched a partition at a time, in blocks that end once they reach ``block_chars``."""
-    block, size = [], 0
-    for item_id, text in benchmark.select("item_id", whole_text()).distinct().toLocalIterator():
-        if pattern := normalize(text):
-            block.append((item_id, pattern))
-            size += len(pattern)
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _search(texts: DataFrame, items: list[tuple[int, str]], error_percent: int, min_item_chars: int) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(items)
+    stored = _StoredBenchmark.of(benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, patterns = map(list, zip(*shipped.value))
-        matchers = _matchers(patterns, error_percent, min_item_chars)
-        for part in slices(batches, "text", _SLICE_BYTES):
-            normalized = [normalize(text) for text in part["text"].to_pylist()]
-            found = [
-                (row, numbers[pattern], distance)
-                for numbers, matcher in matchers
-                for row, pattern, distance in matcher.search(normalized)
-            ]
-            if found:
-                rows, matched, distances = zip(*found)
-                yield pa.record_batch(
-                    {
-                        "key": part["key"].take(pa.array(rows)),
-                        "item_id": pa.array([item_ids[item] for item in matched], pa.int64()),
-                        "distance": pa.array(distances, pa.int32()),
-                        "item_chars": pa.array([len(patterns[item]) for item in matched], pa.int32()),
-                    }
-                )
-
-    return texts.mapInArrow(search, _MATCHES)
+        # A benchmark of one block is prepared once per task.
+        prepared = lru_cache(1)(lambda items: _matchers([text for _, text in items], error_percent, min_item_chars))
+        for held in _held_texts(batches):
+            for items in stored.blocks(block_chars):
+                for keys, normalized in held:
+                    yield from _found(keys, normalized, items, prepared(items))
+
+    return store(texts.mapInArrow(search, _MATCHES))
+
+
+@dataclass(frozen=True)
+class _StoredBenchmark:
+    folder: storage.Folder
+
+    @classmethod
+    def of(cls, benchmark: DataFrame) -> "_StoredBenchmark":
+        path = new_folder(benchmark.sparkSession, "benchmark")
+        benchmark.select("item_id", whole_text().alias("text")).distinct().write.parquet(path)
+        return cls(storage.Folder.of(benchmark.sparkSession, path))
+
+    def blocks(self, block_chars: int) -> Iterator[Items]:
+        """In a task: the normalized items, in blocks that end once they reach ``block_chars``."""
+        block, size = [], 0
+        for item in self._items():
+            if pattern := normalize(item["text"]):
+                block.append((item["item_id"], pattern))
+                size += len(pattern)
+            if size >= block_chars:
+                yield tuple(block)
+                block, size = [], 0
+        if block:
+            yield tuple(block)
+
+    def _items(self) -> Iterator[dict]:
+        for part in (entry for page in self.folder.pages("") for entry in page if entry.extension == "parquet"):
+            with self.folder.open(part.base_name) as file:
+                for batch in pq.ParquetFile(file).iter_batches(1000, use_threads=False):
+                    yield from batch.to_pylist()
+
+
+def _held_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[pa.Array, list[str]]]]:
+    """Slices of keys and normalized texts, about ``_HELD_BYTES`` at a time."""
+    held, size = [], 0
+    for part in slices(batches, "text", _SLICE_BYTES):
+        held.append((pa.concat_arrays([part["key"]]), [normalize(text) for text in part["text"].to_pylist()]))
+        size += part.nbytes
+        if size >= _HELD_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _found(keys: pa.Array, texts: list[str], items: Items, matchers: Sequence) -> Iterator[pa.RecordBatch]:
+    found = [
+        (row, *items[numbers[pattern]], distance)
+        for numbers, matcher in matchers
+        for row, pattern, distance in matcher.search(texts)
+    ]
+    if found:
+        rows, item_ids, patterns, distances = zip(*found)
+        yield pa.record_batch(
+            {
+                "key": keys.take(pa.array(rows)),
+                "item_id": pa.array(item_ids, pa.int64()),
+                "distance": pa.array(distances, pa.int32()),
+                "item_chars": pa.array(map(len, patterns), pa.int32()),
+            }
+        )
 
 
 def _matchers(

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadbay.llm import queries
+from loadbay.llm import decontamination, queries
 from loadbay.llm.decontamination import drop_contaminated, find_contamination, normalize
 from loadbay.llm.edit_matching import PigeonholeMatcher, least_distance
 from tests.llm.corpus import awkward_rows, prose, rows_of, sample_rows, very_long_text
@@ -97,6 +97,22 @@ def test_items_of_every_length_are_found_as_the_full_table_finds_them(spark, doc
     assert (19, 1) in {match[1:] for match in expected}
 
 
+def test_the_corpus_is_read_once_however_many_blocks_the_benchmark_has(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(decontamination, "_HELD_BYTES", 1000)
+    rows, read = [(n, prose(n, 40)) for n in range(60)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(rows).mapInArrow(counted, "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(rows[::3], ITEMS), block_chars=300)
+    assert rows_of(found, "doc_id", "item_id") == Counter((n, n) for n, _ in rows[::3])
+    assert read.value == len(rows)
+
+
 def test_an_item_at_the_end_of_a_very_long_text(spark, documents):
     benchmark = spark.createDataFrame([(1, very_long_text()[-300:-200] + "??" + very_long_text()[-200:])], ITEMS)
     assert find_contamination(documents([(1, very_long_text())]), benchmark).first().distance == 2
