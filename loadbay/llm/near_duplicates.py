@@ -7,8 +7,10 @@ enough; a class is a connected component. No bucket is capped, and none is expan
 2. Each bucket's members are verified against its shortest one. That settles a group of copies
    of any size in linear time.
 3. Where a bucket still spans several classes, a member stays only if other classes hold enough
-   of its shingles for a link to be possible. That settles texts that merely share a passage.
-4. The rest is compared exhaustively in tiles of bounded size, which emit spanning links only.
+   of its shingles for a link with a text of that bucket's sizes. That settles texts that merely
+   share a passage, and families whose members all differ a little too much.
+4. Those that stay are verified against the bucket's most typical member.
+5. The rest is compared exhaustively in tiles of bounded size, which emit spanning links only.
 """
 
 from collections.abc import Iterator
@@ -100,8 +102,14 @@ def _members(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     unsettled, count = store_counted(_in_mixed_buckets(store(_labelled(others.drop("pivot"), roots))))
     if count:
         hopeful = _hopeful(unsettled, candidates, settings)
-        remaining = _in_mixed_buckets(store(unsettled.join(hopeful, "node", "left_semi")))
-        roots = least_connected(_tile_links(store(remaining), candidates, settings).union(roots))
+        typical = F.max_by(F.struct(F.col("node").alias("pivot"), F.col("label").alias("pivot_label")), "share")
+        centres = store(hopeful.groupBy("band").agg(typical.alias("typical")).select("band", "typical.*"))
+        others = store(hopeful.join(centres, "band").where("node <> pivot"))
+        roots = least_connected(_pivot_links(others.where("label <> pivot_label"), candidates, settings).union(roots))
+        relabelled = store(_labelled(others.select("band", "node", "shingles"), roots))
+        unsettled, count = store_counted(_in_mixed_buckets(relabelled))
+    if count:
+        roots = least_connected(_tile_links(unsettled, candidates, settings).union(roots))
 
     labels = store(_labelled(nodes.select("node", "digest"), roots))
     return store(sketches.join(labels, "digest").select("doc_id", "digest", "label"))
@@ -143,9 +151,9 @@ def _pivot_links(members: DataFrame, texts: DataFrame, settings: NearDuplicates)
 
 
 def _hopeful(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """The nodes of which other classes hold a share of the shingles that reaches the threshold.
+    """The members that may have a link to another class, each with the ``share`` of it that other classes hold.
 
-    No other node can have a link to another class: its overlap is at most that share.
+    A member's overlap is at most that share, and its partner is at least as long as the shortest one left.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +168,10 @@ def _hopeful(members: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
     shared = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
     held_by_others = shingles.join(_growing(store(shared.select("shingle"))), "shingle")
     shares = held_by_others.groupBy("node").agg(F.sum("share").alias("share"))
-    return store(shares.where(F.col("share") >= settings.threshold - 1e-6).select("node"))
+    most, size = F.col("share") + 1e-6, F.col("shingles")
+    possible = store(members.join(store(shares.where(most >= settings.threshold)), "node"))
+    shortest = store(possible.groupBy("band").agg(F.min("shingles").alias("shortest")))
+    return store(possible.join(shortest, "band").where(settings.links(most * size, size, F.col("shortest"))))
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:

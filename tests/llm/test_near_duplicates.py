@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loadbay.llm import queries
+from loadbay.llm import near_duplicates, queries
 from loadbay.llm.bag_minhash import Bags, signatures
 from loadbay.llm.components import least_connected
 from loadbay.llm.near_duplicates import NearDuplicates, drop_near_duplicates, near_duplicate_classes
@@ -94,6 +94,14 @@ def test_links_that_bypass_the_pivots_are_found_in_tiles(documents):
     assert classes(near_duplicate_classes(documents(rows), settings)) == Counter(brute_force(rows))
 
 
+def test_a_family_of_similar_texts_is_settled_without_tiles(documents, monkeypatch):
+    """Most differ too much for any link; those with few edits are linked through the original alone."""
+    original = prose("family", 300)
+    rows = list(enumerate([*(with_words_replaced(original, 10 if n % 5 else 5, n) for n in range(150)), original]))
+    monkeypatch.setattr(near_duplicates, "_tile_links", lambda *_: pytest.fail("the family was dealt into tiles"))
+    assert classes(near_duplicate_classes(documents(rows))) == Counter(brute_force(rows))
+
+
 def test_very_long_texts_are_compared_whole(documents):
     text = very_long_text()
     rows = [(1, text), (2, with_words_replaced(text, 1000)), (3, text[: len(text) * 3 // 4])]
