@@ -45,7 +45,7 @@ _SYMBOL = "[#*$%&|<>]"
 _NOISE = "[#*$%&|<>!]"
 _MENU_SEPARATOR = "[|»·•]"
 # Sentence marks: those that need a space after them, then those of Asian and African scripts.
-_SENTENCE_END = rf"[.!?…][\"'”’»)\]]*+(?![^{WHITE_SPACE}])|[。！？؟۔।॥։።។။།]"
+_SENTENCE_END = rf"[.!?…][\"'”’»)\]]*+(?![^{WHITE_SPACE}])|(?=[^\x00-\xFF])[。！？؟۔।॥։።។။།]"
 # Thai and Lao have no such mark, so a long run of their letters stands for a sentence.
 _UNMARKED_SENTENCE = r"[\u0E00-\u0EFF]{20}"
 
