@@ -106,15 +106,15 @@ def fit_url_model(
     if not examples:
         return UrlModel((0.0,) * buckets, 0.0)
     sizes = np.array([len(features) for features, _ in examples])
-    owner = np.repeat(np.arange(len(examples)), sizes)
     bucket = np.concatenate([features for features, _ in examples])
-    value = sizes[owner] ** -0.5
+    starts, scale = np.cumsum(sizes) - sizes, sizes**-0.5
     blocked = np.array([label for _, label in examples], float)
 
     def gradient(at: np.ndarray) -> np.ndarray:
-        margin = np.bincount(owner, at[bucket] * value, len(examples)) + at[-1]
+        margin = np.add.reduceat(at.take(bucket), starts) * scale + at[-1]
         error = (1 / (1 + np.exp(-margin)) - blocked) / len(examples)
-        return np.append(np.bincount(bucket, error[owner] * value, buckets) + penalty * at[:-1], error.sum())
+        of_weights = np.bincount(bucket, np.repeat(error * scale, sizes), buckets)
+        return np.append(of_weights + penalty * at[:-1], error.sum())
 
     # Rows have unit length and the intercept adds one, so the curvature is at most a half.
     rate = 1 / (0.5 + penalty)
