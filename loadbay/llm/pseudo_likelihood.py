@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.batches import Words, bytes_of, list_array, mix, offsets_of, slices
 from loadbay.llm.columns import whole_text
 from loadbay.llm.replica_training import TOKEN, store_by_phase, train_network
-from loadbay.llm.scratch import store
+from loadbay.llm.scratch import hashed_if_small, store
 from loadbay.llm.window_network import BATCH_TOKENS, WindowNetwork
 from loadbay.plans.evaluation import use_all_cores
 
@@ -180,7 +180,7 @@ def _scored(model: MaskedModel, encoded: DataFrame) -> DataFrame:
         predict, "row long, doc_id long, n_tokens long, score double, predicted double"
     )
     unlisted = encoded.select("row", F.inline(F.arrays_zip("words", "times")).alias("word", "times"))
-    counted = unlisted.join(model.word_counts, "word", "left")
+    counted = unlisted.join(hashed_if_small(model.word_counts), "word", "left")
     of_word = F.coalesce(F.log("count"), model.spell(F.col("word")))
     rest = counted.select("row", (F.col("times") * of_word).alias("score"))
     rest = rest.groupBy("row").agg(F.sum("score").alias("rest"))

@@ -61,6 +61,12 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     return max(configured, math.ceil(stored_bytes(rows) / bytes_each))
 
 
+def hashed_if_small(side: DataFrame, bytes_each: int = 4 << 20) -> DataFrame:
+    """A stored join side, marked to be hashed instead of sorted if each shuffle partition gets little of it."""
+    configured = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash") if stored_bytes(side) <= configured * bytes_each else side
+
+
 @contextmanager
 def lean_settings(spark: SparkSession) -> Iterator[None]:
     """Settings under which the writes in the block need less disk and memory; results are the same."""

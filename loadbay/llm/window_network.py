@@ -58,7 +58,7 @@ class WindowNetwork:
         total = np.zeros(len(targets))
         for logits, chosen in self._levels(self._forward(parameters, contexts)[-1], targets, priors):
             total += logits.take(chosen)
-            total -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            total -= np.log(quick_exp(logits).sum(axis=0))
         return total
 
     def gradient(
@@ -123,6 +123,24 @@ class WindowNetwork:
         )
 
 
+def quick_exp(values: np.ndarray) -> np.ndarray:
+    """The exponential of values up to 0; for float32 within 1e-5, as a power of a short series.
+
+    numpy's own has no vectorized form on many processors.
+    """
+    if values.dtype != np.float32:
+        return np.exp(values)
+    result = values * np.float32(-1 / 6 / 32**3)
+    for coefficient in (1 / 2 / 32**2, -1 / 32):
+        result += coefficient
+        result *= values
+    result += 1
+    np.reciprocal(result, out=result)
+    for _ in range(5):
+        np.square(result, out=result)
+    return result
+
+
 def rough_exp(values: np.ndarray, out: np.ndarray) -> None:
     """The exponential of float32 values up to 0, within 3% and several times faster (Schraudolph, 1999).
 

@@ -10,7 +10,7 @@ import pytest
 from loadbay.llm import pseudo_likelihood, queries
 from loadbay.llm.pseudo_likelihood import score_documents, score_texts, train_masked_model
 from loadbay.llm.tables import read_table
-from loadbay.llm.window_network import WindowNetwork, rough_exp
+from loadbay.llm.window_network import WindowNetwork, quick_exp, rough_exp
 from tests.llm.corpus import awkward_rows, prose, sample_rows, very_long_text, words
 
 
@@ -51,10 +51,11 @@ def test_the_second_level_is_normalized_and_has_the_right_gradient():
     assert np.allclose(network.gradient(parameters, contexts, targets, priors), measured, atol=1e-6)
 
 
-def test_the_rough_exponential_is_within_three_percent():
+def test_the_fast_exponentials_are_within_their_bounds():
     values = np.linspace(-40, 0, 10_000, dtype=np.float32)
     rough_exp(values, rough := np.empty_like(values))
     assert np.allclose(rough, np.exp(values), rtol=0.03, atol=0)
+    assert np.allclose(quick_exp(values * 9), np.exp(values * 9), rtol=0, atol=1e-5)
 
 
 def test_context_tells_apart_words_of_one_ending_and_count(documents):
