@@ -99,12 +99,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Null and repeated ids come back as they are. A very long text is one chain, which
     one task labels whole, in time that grows with its words.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    # Executors can read plain values without a copy of this package.
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
     slice_bytes = _SLICE_CELLS // max(4, len(model.languages))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = LanguageModel(**shipped.value)
         for part in slices(batches, "text", slice_bytes):
-            yield pa.record_batch({"doc_id": part["doc_id"], **label_texts(part["text"], shipped.value)})
+            yield pa.record_batch({"doc_id": part["doc_id"], **label_texts(part["text"], received)})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     return use_all_cores(texts).mapInArrow(identify, _PREDICTIONS)

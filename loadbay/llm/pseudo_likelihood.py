@@ -11,7 +11,7 @@ that the corpus never held is spelled out byte by byte, so every word has a scor
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 import numpy as np
@@ -91,8 +91,9 @@ class MaskedModel:
         return F.aggregate(spelled, F.lit(0.0), lambda so_far, byte: so_far + table[F.conv(byte, 16, 10).cast("int")])
 
     def ship(self) -> Broadcast:
-        """Broadcast the part of the model whose size is bounded."""
-        return self.word_counts.sparkSession.sparkContext.broadcast(replace(self, word_counts=None))
+        """Broadcast the fields whose size is bounded, as plain values that executors can read without this package."""
+        bounded = [getattr(self, field.name) for field in fields(self)[1:]]
+        return self.word_counts.sparkSession.sparkContext.broadcast(bounded)
 
 
 def train_masked_model(
@@ -152,8 +153,9 @@ def _encoded(docs: DataFrame, model: MaskedModel) -> DataFrame:
     shipped = model.ship()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = MaskedModel(None, *shipped.value)
         for part in slices(batches, "text", _SLICE_BYTES):
-            columns = _encode(part["text"], shipped.value)
+            columns = _encode(part["text"], received)
             yield pa.record_batch({"doc_id": part["doc_id"], "lot": part["lot"], **columns})
 
     texts = use_all_cores(docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")))
