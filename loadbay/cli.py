@@ -18,6 +18,7 @@ from loadbay.jobs.table_versions import VersionedTables
 from loadbay.session import build_session
 from loadbay.sinks import versions
 from loadbay.sinks.database import DatabaseTable
+from loadbay.sinks.drafts import finish_commit
 from loadbay.sinks.tables import CatalogTable, ParquetTable, Table
 from loadbay.sources.downloads import read_index
 from loadbay.sources.exports import Exports
@@ -125,6 +126,12 @@ def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
         print(version.location)
 
 
+def _finish_commit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """place the remaining files of a job that stopped while it was committing them into a directory"""
+    files = finish_commit(spark, options.directory)
+    print(f"finished a commit of {files} files" if files else "no files were waiting")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a function of loadbay.queries, such as exports.width_drift, on landing tables"""
     module, _, name = options.name.rpartition(".")
@@ -198,5 +205,6 @@ def _parser() -> argparse.ArgumentParser:
     command("restore-version", _restore_version, "root", "source_table").add_argument("version_no", type=int)
     for added in (command("undo", _undo, "target"), retaining(command("expired", _expired, "target"))):
         added.add_argument("--catalog", action="store_true", help="the target is in Spark's catalog")
+    command("finish-commit", _finish_commit, "directory")
     command("query", _query, "name", "data_dir").add_argument("--output", help="save as Parquet here")
     return parser

@@ -27,6 +27,18 @@ class UnreachableStore(LoadbayError):
     """A path is on a file system that only Spark's own readers and writers know."""
 
 
+class UnfinishedCommit(LoadbayError):
+    """A running or stopped job has replaced only some of the files in ``folder``; nothing was read."""
+
+    def __init__(self, folder: str, remedy: str = "wait for its job, or if that has stopped, run finish-commit"):
+        super().__init__(f"a commit into {folder} is unfinished; {remedy}")
+        self.folder = folder
+
+
+class FileChanged(LoadbayError):
+    """A file was replaced, extended or removed after it was listed. Raised in tasks, so the job fails."""
+
+
 class UnknownColumn(LoadbayError):
     """The requested column is not in the file's header; nothing was written."""
 

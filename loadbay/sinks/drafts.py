@@ -7,10 +7,18 @@ its draft folder, with whatever killed, retried or speculative writers left ther
 
 If the whole job is killed, the folder stays. Its name keeps it out of every listing: Spark's by
 its underscore, and this library's by :data:`DRAFT_FOLDER`.
+
+Many files can't be moved in one step. So a commit first stores its list of moves with the drafts, and
+marks the output; see :mod:`~loadbay.storage.commit_markers`. A job that stops before that has changed
+nothing. One that stops after it leaves its drafts, and this library refuses to list the output until
+:func:`finish_commit`, or the next commit there, has made the remaining moves. One job at a time may
+write to an output.
 """
 
+import logging
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -19,11 +27,17 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.storage import Folder
+from loadbay.errors import UnfinishedCommit
+from loadbay.plans.evaluation import task_count, write_counted
+from loadbay.storage import Folder, exists, literal_path
 from loadbay.storage.access import split_uri
+from loadbay.storage.commit_markers import BEGUN, committing, open_commit
 from loadbay.storage.paths import temporary_folder
 
+log = logging.getLogger(__name__)
+
 _PREFIX = "_drafts-"
+_MOVES = "moves"
 DRAFT_FOLDER = rf"{_PREFIX}[0-9a-f]{{32}}"
 MANIFEST = "name string, draft string, size_bytes bigint"
 
@@ -55,19 +69,33 @@ class Drafts:
                 raise
 
     def commit(self, manifest: DataFrame) -> None:
-        """Place every ``draft`` of ``size_bytes`` under its ``name``, in parallel.
+        """Place every ``draft`` of ``size_bytes`` under its ``name``; a later listing has all of them or none.
 
         ``manifest`` must be stored, so that all drafts are complete before the first file appears.
         """
-
-        def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with self.committing(manifest):
+            self.place_all(manifest)
+
+    @contextmanager
+    def committing(self, manifest: DataFrame) -> Iterator[None]:
+        """Record the moves that the block is to make. An earlier, stopped commit is finished first."""
+        spark = manifest.sparkSession
+        finish_commit(spark, self.output.uri)
+        manifest.select("draft", "size_bytes", "name").write.parquet(f"{self.folder.uri}/{_MOVES}")
+        with committing(spark, self.output.uri, posixpath.basename(self.folder.uri)):
+            yield
+
+    def place_all(self, manifest: DataFrame) -> int:
+        """:meth:`place` for every row, in parallel; returns their number."""
+
+        def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
                     self.place(row["draft"], row["size_bytes"], row["name"])
                 yield batch.select(["name"])
 
-        placed = manifest.select("draft", "size_bytes", "name").mapInArrow(place_all, "name string")
-        placed.write.save(format="noop", mode="append")
+        placed = manifest.select("draft", "size_bytes", "name").mapInArrow(place_batches, "name string")
+        return write_counted(placed, lambda writer: writer.save(format="noop", mode="append"))
 
 
 @contextmanager
@@ -78,11 +106,41 @@ def drafts_for(spark: SparkSession, root: str, inside: bool = False) -> Iterator
     anyway, and where nothing could be moved into the root from beside it.
     """
     output = Folder.of(spark, root)
-    parent = output.uri if inside or _is_top(output.uri) else output.uri.rstrip("/").rpartition("/")[0]
-    with temporary_folder(spark, parent, _PREFIX) as made:
+
+    def is_half_committed(folder: str) -> bool:
+        commit = open_commit(spark, output.uri)
+        return commit is not None and commit.note() == posixpath.basename(folder)
+
+    parent = output.uri if inside or _is_top(output.uri) else _above(output.uri)
+    with temporary_folder(spark, parent, _PREFIX, is_half_committed) as made:
         yield Drafts(output, replace(output, uri=made))
 
 
+def finish_commit(spark: SparkSession, root: str) -> int:
+    """Complete the commit into ``root`` of a job that has stopped, and return its number of files.
+
+    That is 0 if there is no such commit. Nothing is computed or written again, and this may itself be
+    stopped and repeated. The stopped job's draft folder stays, and is named in the log.
+    """
+    output = Folder.of(spark, root)
+    if (commit := open_commit(spark, output.uri)) is None:
+        return 0
+    files = 0
+    if re.fullmatch(DRAFT_FOLDER, name := commit.note()):
+        places = (f"{parent.rstrip('/')}/{name}" for parent in (output.uri, _above(output.uri)))
+        if (folder := next((place for place in places if exists(spark, f"{place}/{_MOVES}")), None)) is None:
+            raise UnfinishedCommit(root, f"its drafts are gone, so remove {commit.marker(BEGUN)} and rerun the job")
+        moves = spark.read.parquet(literal_path(f"{folder}/{_MOVES}")).repartition(task_count(spark))
+        files = Drafts(output, replace(output, uri=folder)).place_all(moves)
+        log.warning("finished a stopped commit of %d files; nothing needs %s any more", files, folder)
+    commit.mark_finished()
+    return files
+
+
+def _above(uri: str) -> str:
+    return uri.rstrip("/").rpartition("/")[0]
+
+
 def _is_top(uri: str) -> bool:
     """Whether a folder is the top of its bucket, of its disk, or of what this user may write."""
     scheme, _, path = split_uri(uri)

@@ -42,15 +42,20 @@ def write_text_files(blocks: DataFrame, root: str) -> DataFrame:
     that writer only copies finished blocks, one at a time. A null text adds nothing.
     No file appears before all have been written. Returns each file's ``name`` and ``size_bytes``.
     """
+    with drafts_for(blocks.sparkSession, root) as drafts:
+        manifest = draft_text_files(blocks, drafts)
+        drafts.commit(manifest)
+    return manifest.drop("draft")
+
+
+def draft_text_files(blocks: DataFrame, drafts: Drafts) -> DataFrame:
+    """The first half of :func:`write_text_files`: the stored manifest of the drafts, which are yet to be committed."""
     in_order = (
         blocks.select("name", "block", F.concat("text", F.lit("\n")).alias("content"))
         .repartition("name")
         .sortWithinPartitions("name", "block")
     )
-    with drafts_for(blocks.sparkSession, root) as drafts:
-        manifest = checkpoint(in_order.mapInArrow(partial(_write, drafts), MANIFEST))
-        drafts.commit(manifest)
-    return manifest.drop("draft")
+    return checkpoint(in_order.mapInArrow(partial(_write, drafts), MANIFEST))
 
 
 def _write(drafts: Drafts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

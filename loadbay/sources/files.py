@@ -2,16 +2,21 @@
 
 Spark's own text reader skips or decompresses files by their names. Here every listed file is read
 as it is, whatever its name or size.
+
+A file's header and its ranges are read at different times. So each read ends by comparing the file's
+size and time with its listing, and fails the job rather than mix the lines of two deliveries.
 """
 
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay import storage
+from loadbay.errors import FileChanged
 from loadbay.plans.evaluation import task_count
 from loadbay.plans.staging import Staged, checkpoint, stage
 
@@ -48,7 +53,8 @@ def read_lines(directory: str, listing: DataFrame, keep_bom: bool = False) -> Da
 
 def read_first_lines(directory: str, listing: DataFrame, count: int) -> DataFrame:
     """As :func:`read_lines`, but no file is read beyond its first ``count`` lines."""
-    whole = listing.select("path", F.lit(0).alias("start"), F.col("size_bytes").alias("end"), _line_one())
+    bounds = F.lit(0).alias("start"), F.col("size_bytes").alias("end")
+    whole = listing.select("path", *bounds, _line_one(), _as_listed(listing))
     return lines_of(_read_ranges(directory, whole.repartition(task_count(listing.sparkSession), "path"), lines=count))
 
 
@@ -72,6 +78,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     ranges = spark.range(0, size, RANGE_BYTES, tasks).select(
         F.lit(name).alias("path"), start, (start + RANGE_BYTES).alias("end"), (start + 1).alias("first_line_no")
     )
+    ranges = ranges.withColumn("listed", F.struct(F.lit(size).cast("bigint").alias("size_bytes")))
     return lines_of(_read_ranges(folder, ranges)).drop("file_id")
 
 
@@ -98,6 +105,10 @@ def _line_one() -> Column:
     return F.lit(1).cast("bigint").alias("first_line_no")
 
 
+def _as_listed(listing: DataFrame) -> Column:
+    return F.struct(*(name for name in ("size_bytes", "modified_at") if name in listing.columns)).alias("listed")
+
+
 def _ranges(listing: DataFrame) -> tuple[Staged, int]:
     """``path``, ``start`` and ``end`` of every range and whether it is ``followed``; and the tasks that they need."""
     size, start = F.col("size_bytes"), F.col("start")
@@ -105,7 +116,7 @@ def _ranges(listing: DataFrame) -> tuple[Staged, int]:
     ranges = listing.where(size > 0).withColumn("start", F.explode(starts))
     end = F.least(start + RANGE_BYTES, size)
     staged = stage(
-        ranges.select("path", start, end.alias("end"), (end < size).alias("followed")),
+        ranges.select("path", start, end.alias("end"), (end < size).alias("followed"), _as_listed(listing)),
         bytes=F.sum(F.col("end") - start),
         followed=F.count_if("followed"),
     )
@@ -145,15 +156,25 @@ def _read_ranges(directory: str, ranges: DataFrame, keep_bom: bool = False, line
             if (text := text_of(row["path"], row["start"], row["end"])) is not None:
                 held.append({**row, "text": text})
                 held_size += len(text) + len(row["path"])
+            _require_unchanged(folder, row["path"], **row["listed"])
             if held_size >= RANGE_BYTES:
                 yield pa.RecordBatch.from_pylist(held, _CHUNK)
                 held, held_size = [], 0
         yield pa.RecordBatch.from_pylist(held, _CHUNK)
 
-    wanted = ranges.select("path", "start", "end", "first_line_no")
+    wanted = ranges.select("path", "start", "end", "first_line_no", "listed")
     return wanted.mapInArrow(read, "path string, start bigint, first_line_no bigint, text string")
 
 
+def _require_unchanged(folder: storage.Folder, path: str, size_bytes: int, modified_at: datetime | None = None) -> None:
+    (now,) = folder.describe([path])
+    # An object store gives finer times in its listings than it does for one object.
+    precision = timedelta(microseconds=1) if folder.filesystem.type_name == "local" else timedelta(seconds=1)
+    rewritten = modified_at and now.mtime and abs(now.mtime - modified_at.replace(tzinfo=UTC)) >= precision
+    if now.size != size_bytes or rewritten:
+        raise FileChanged(f"{path} in {folder.uri} has changed since it was listed")
+
+
 def _line_start(file: pa.NativeFile, at: int) -> int:
     """The first offset from ``at`` on where a line starts, or else the file's size."""
     if at == 0:

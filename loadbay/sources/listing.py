@@ -22,9 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay import storage
+from loadbay.errors import UnfinishedCommit
 from loadbay.plans.evaluation import task_count
 from loadbay.plans.staging import checkpoint, stage
 from loadbay.sinks.drafts import DRAFT_FOLDER
+from loadbay.storage import commit_markers
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +35,10 @@ PAGES_PER_STRETCH = 50
 
 # The folders in which this library, Hadoop's committers and Spark keep files that aren't committed.
 _UNCOMMITTED = rf"{DRAFT_FOLDER}|_temporary|__magic(?:_job-.*)?|\.spark-staging-.*"
+_MARKER_CHECKSUM = rf"\.{commit_markers.MARKER_NAME}\.crc"
 
-# A row is a file, a folder of uncommitted files, or a folder whose names ``after`` one and ``through`` another
-# are still to be listed.
+# A row is a file, a commit's marker or its checksum, a folder of uncommitted files, or a folder whose names
+# ``after`` one and ``through`` another are still to be listed.
 _ENTRY = "path string, size_bytes bigint, modified_at timestamp_ntz, kind string, after string, through string"
 
 
@@ -44,9 +47,11 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
 
     Unlike Spark's own listing this includes empty files and names that start with an underscore or
     a dot. Only the work folders of running or killed writers are left out, with a warning.
+    It is an error if a commit into the directory, or above or below it, has placed only some of its files.
     """
     if not storage.exists(spark, directory):
         raise FileNotFoundError(f"there is no directory {storage.qualify(spark, directory)}")
+    commit_markers.require_settled(spark, directory)
     folder, schema = storage.Folder.of(spark, directory), to_arrow_schema(StructType.fromDDL(_ENTRY))
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +66,7 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
     kind = F.col("kind")
     metrics = {
         "folders": F.count_if(kind == "folder"),
+        "markers": F.count_if(kind == "marker"),
         "bare": F.count_if((kind == "file") & F.isnull("size_bytes")),
         "uncommitted": F.min(F.when(kind == "uncommitted", F.col("path"))),
     }
@@ -71,13 +77,24 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
         levels.append(stage(dealt.mapInArrow(list_folders, _ENTRY), **metrics))
     if example := next(filter(None, (level.metrics["uncommitted"] for level in levels)), None):
         log.warning("passed over uncommitted files in %s, such as those in %s", directory, example)
-    found = reduce(DataFrame.union, (level.rows for level in levels)).where(kind == "file")
+    entries = reduce(DataFrame.union, (level.rows for level in levels))
+    if any(level.metrics["markers"] for level in levels):
+        _require_finished(directory, entries.where(kind == "marker"))
+    found = entries.where(kind == "file")
     if bare := sum(level.metrics["bare"] for level in levels):
         tasks = min(bare // PAGE_ENTRIES + 1, task_count(spark))
         found = checkpoint(found.select("path").repartition(tasks).mapInArrow(describe, _ENTRY))
     return found.select("path", "size_bytes", "modified_at")
 
 
+def _require_finished(directory: str, markers: DataFrame) -> None:
+    path = F.col("path")
+    commits = markers.groupBy(F.regexp_replace(path, r"\.\w+\z", "").alias("commit"))
+    states = commits.agg(F.bool_or(path.endswith(commit_markers.FINISHED)).alias("is_finished"))
+    if unfinished := states.where("NOT is_finished").orderBy("commit").first():
+        raise UnfinishedCommit(posixpath.dirname(posixpath.join(directory, unfinished.commit)))
+
+
 def _listed(
     folder: storage.Folder, path: str, after: str | None = None, through: str | None = None
 ) -> Iterator[list[dict]]:
@@ -108,5 +125,9 @@ def _cuts(first: str, last: str, alphabet: set[str]) -> list[str]:
 def _entry(path: str, info: FileInfo) -> dict:
     if not info.is_file:
         return {"path": path, "kind": "uncommitted" if re.fullmatch(_UNCOMMITTED, info.base_name) else "folder"}
+    if re.fullmatch(commit_markers.MARKER_NAME, info.base_name):
+        return {"path": path, "kind": "marker"}
+    if re.fullmatch(_MARKER_CHECKSUM, info.base_name):
+        return {"path": path, "kind": "checksum"}
     modified_at = info.mtime and info.mtime.astimezone(UTC)
     return {"path": path, "kind": "file", "size_bytes": info.size, "modified_at": modified_at}

@@ -2,11 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_NOTE_BYTES = 4096
+_ACCESS_DENIED = ("AccessDeniedException", "AccessControlException")
+
 
 def hadoop_settings(spark: SparkSession):
     """The cluster's Hadoop configuration with the session's settings on top, as Spark's own readers get it."""
@@ -29,6 +33,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_visible(spark: SparkSession, path: str) -> bool:
+    """As :func:`exists`, but false where this user may not look."""
+    try:
+        return exists(spark, path)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _ACCESS_DENIED:
+            raise
+        return False
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size of a file in bytes, or None if there is no file at ``path``."""
     filesystem, location = _locate(spark, path)
@@ -69,9 +83,28 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The short text that :func:`note_until_done` left."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readNBytes(_NOTE_BYTES)).decode(errors="replace")
+
+
+@contextmanager
+def note_until_done(spark: SparkSession, path: str, text: str) -> Iterator[None]:
+    """A new file with a short text, which is removed again if the block succeeds. There must be none at ``path``."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+    yield
+    filesystem.delete(location, False)
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A new folder with a random name in ``parent``, which is removed again when the block ends."""
+def temporary_folder(
+    spark: SparkSession, parent: str, prefix: str, is_needed: Callable[[str], bool] = lambda path: False
+) -> Iterator[str]:
+    """A new folder with a random name in ``parent``. When the block ends it is removed, unless it ``is_needed``."""
     path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
     if not filesystem.mkdirs(location):
@@ -79,4 +112,5 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     try:
         yield path
     finally:
-        filesystem.delete(location, True)
+        if not is_needed(path):
+            filesystem.delete(location, True)
