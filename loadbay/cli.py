@@ -57,6 +57,14 @@ def _convert_parts(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{conversion.row_count} records written to {conversion.output}")
 
 
+def _merge_parts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """as convert-parts, but match differing headers by name and take columns from key=value folders"""
+    refused = ParquetTable(spark, options.refused) if options.refused else None
+    table = convert_file.CsvFile.read_parts_by_name(spark, options.directory, options.pattern, refused)
+    conversion = convert_file.convert_records(table, options.output, options.filetype, options.column)
+    print(f"{conversion.row_count} records written to {conversion.output}")
+
+
 def _load_directory(spark: SparkSession, options: argparse.Namespace) -> None:
     """rebuild a table from a directory of export files, under the widest header"""
     quarantine = ParquetTable(spark, f"{options.work_root}/rejected")
@@ -183,13 +191,20 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--filetype", type=str.lower, choices=["csv", "parquet"], default="csv")
         return added
 
+    def of_parts(name: str, run) -> argparse.ArgumentParser:
+        added = converting(command(name, run, "directory", "output"))
+        pattern_help = "take only the files whose path has a match of this regular expression"
+        added.add_argument("--pattern", default="", help=pattern_help)
+        return added
+
     def retaining(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added.add_argument("--days", type=float, default=7, help="for which a superseded version is kept")
         return added
 
     converting(command("convert", _convert, "bucket", "key", "output_root"))
-    converting(command("convert-parts", _convert_parts, "directory", "output")).add_argument(
-        "--pattern", default="", help="take only the files whose path has a match of this regular expression"
+    of_parts("convert-parts", _convert_parts)
+    of_parts("merge-parts", _merge_parts).add_argument(
+        "--refused", metavar="FOLDER", help="list binary and damaged files here, and go on without them"
     )
     loader("load-directory", _load_directory).add_argument(
         "--strict", action="store_true", help="keep the old table if any line is rejected"

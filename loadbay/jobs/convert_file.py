@@ -11,9 +11,10 @@ from loadbay import storage
 from loadbay.errors import RefusedFile, UnknownColumn
 from loadbay.functions import object_keys, plain_csv
 from loadbay.functions.values import parse_value, string_array
-from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns
-from loadbay.plans.evaluation import evaluate_once, use_all_cores, write_counted
-from loadbay.sources import csv_parts, files, text_streams
+from loadbay.operators.csv_records import PREVIEW_RECORDS, infer_columns, with_fields
+from loadbay.plans.evaluation import use_all_cores, write_counted
+from loadbay.sinks.tables import Table
+from loadbay.sources import csv_parts, drifting_parts, files, text_streams
 from loadbay.sources.listing import list_files
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ class Conversion:
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A plain CSV file as the ``names`` in its header and its ``records``: line_no and line."""
+    """A plain CSV file as the ``names`` in its header and its ``records``: line_no, and line or its raw fields."""
 
     names: list[str]
     records: DataFrame
@@ -77,6 +78,17 @@ class CsvFile:
         listing = list_files(spark, directory).where(F.col("path").rlike(pattern))
         return cls(*csv_parts.read_table(directory, listing))
 
+    @classmethod
+    def read_parts_by_name(
+        cls, spark: SparkSession, directory: str, pattern: str = "", refused: Table | None = None
+    ) -> "CsvFile":
+        """As :meth:`read_parts`, for parts whose headers differ or that lie in folders like ``day=2024-03-01``.
+
+        See :func:`loadbay.sources.drifting_parts.read_by_name`. A file that ``pattern`` excludes is never opened.
+        """
+        listing = list_files(spark, directory).where(F.col("path").rlike(pattern))
+        return cls(*drifting_parts.read_by_name(directory, listing, refused))
+
     def position(self, column: str) -> int:
         """The place of the leftmost column with this name, whatever its case."""
         folded = [name.lower() for name in self.names]
@@ -102,8 +114,7 @@ class CsvFile:
             text = plain_csv.field_value(F.get("fields", self.position(name)))
             value = text.try_cast(spark_type) if inferred else parse_value(text, spark_type)
             values.append(value.alias(name))
-        fields = plain_csv.raw_fields(F.col("line"))
-        return evaluate_once(self.records, "fields", fields).select(*values)
+        return with_fields(self.records).select(*values)
 
 
 def convert_object(

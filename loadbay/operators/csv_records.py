@@ -128,6 +128,12 @@ def value_loss(objects: DataFrame) -> DataFrame:
     )
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Records with their raw ``fields``, which are split from ``line`` unless they are there already."""
+    fields = F.col("fields") if "fields" in records.columns else plain_csv.raw_fields(F.col("line"))
+    return evaluate_once(records, "fields", fields)
+
+
 def infer_columns(
     records: DataFrame, keys: Sequence[str] = (), only: int | None = None
 ) -> DataFrame:
@@ -137,8 +143,7 @@ def infer_columns(
     result has col_no, column_name, inferred_type, spark_type and null_count. Each value
     becomes a bit mask, so the whole inference is one aggregate that combines map-side.
     """
-    split = evaluate_once(records, "fields", plain_csv.raw_fields(F.col("line")))
-    cells = split.select(*keys, "fields", F.posexplode("names").alias("col_no", "column_name"))
+    cells = with_fields(records).select(*keys, "fields", F.posexplode("names").alias("col_no", "column_name"))
     if only is not None:
         cells = cells.where(F.col("col_no") == only)
     value = F.col("value")

@@ -8,9 +8,10 @@ is inflated once, by one task, into stored chunks that all later steps read in p
 import logging
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import storage
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 _PROBE_BYTES = 16 << 10
 _PACKED_BYTES_PER_TASK = 32 << 20
 _NAMED_IN_ERROR = 20
+_IS_PACKED = "verdict = 'ok' AND codec IS NOT NULL"
 
 # No header holds a control character other than a tab; the first line of a binary file does.
 _BINARY = r"[\x00-\x08\x0b-\x1f]"
@@ -56,37 +58,71 @@ def describe_parts(directory: str, listing: DataFrame) -> DataFrame:
     return seen.select("path", "size_bytes", "codec", "header_line_no", names.alias("names"), verdict.alias("verdict"))
 
 
+@dataclass(frozen=True)
+class Parts:
+    """A directory's files as :func:`describe_parts` gives them, and the ``chunks`` of the compressed ones."""
+
+    directory: str
+    described: Staged
+    chunks: Staged | None = None
+
+    @classmethod
+    def of(cls, directory: str, listing: DataFrame) -> "Parts":
+        """Markers and blank files hold no records, and are counted in the log."""
+        is_packed = F.expr(_IS_PACKED)
+        described = stage(
+            files.with_file_ids(describe_parts(directory, listing)),
+            passed_over=F.count_if(F.col("verdict").isin("marker", "blank")),
+            packed=F.count_if(is_packed),
+            packed_bytes=F.sum(F.when(is_packed, F.col("size_bytes"))),
+        )
+        if described.metrics["passed_over"]:
+            log.info("passed over %d marker and blank files in %s", described.metrics["passed_over"], directory)
+        return cls(directory, described)
+
+    def inflate(self) -> "Parts":
+        """Store the chunks. Only now does damage beyond a header show."""
+        if not self.described.metrics["packed"]:
+            return self
+        return replace(self, chunks=_inflated(self.directory, self.described.where(_IS_PACKED)))
+
+    def problems(self) -> DataFrame:
+        """The ``path`` and ``problem`` of every file that is known to be binary or damaged."""
+        found = self.described.rows.where("verdict IN ('not_text', 'damaged')").selectExpr("path", "verdict AS problem")
+        return found.union(self.chunks.rows.select("path", "problem").dropna()) if self.chunks else found
+
+    def records(self, per_part: DataFrame | Staged) -> DataFrame:
+        """Once inflated, the records of the parts in ``per_part`` (file_id, header_line_no), each with its row."""
+        lines = files.read_lines(self.directory, self.described.rows.where("verdict = 'ok' AND codec IS NULL"))
+        if self.chunks:
+            lines = lines.union(files.lines_of(self.chunks.rows))
+        headed = lookup_join(lines, per_part, ["file_id"], spread_by=["line_no"])
+        return headed.where((F.col("line_no") > F.col("header_line_no")) & plain_csv.is_filled(F.col("line")))
+
+
 def read_table(directory: str, listing: DataFrame) -> tuple[list[str], DataFrame]:
     """The names in the parts' header, and their records: ``line_no`` within the part, and ``line``.
 
-    Markers and blank files hold no records, and are counted in the log. Any other file that can't be
-    a part is an error: one that is binary or damaged, or whose header differs from the commonest.
+    But for markers and blank files, any file that can't be a part is an error: one that is binary or
+    damaged, or whose header differs from the commonest.
     """
-    verdict = F.col("verdict")
-    is_part, is_packed = verdict == "ok", F.isnotnull("codec")
-    parts = stage(
-        files.with_file_ids(describe_parts(directory, listing)),
-        passed_over=F.count_if(verdict.isin("marker", "blank")),
-        packed=F.count_if(is_part & is_packed),
-        packed_bytes=F.sum(F.when(is_part & is_packed, F.col("size_bytes"))),
-    )
-    if parts.metrics["passed_over"]:
-        log.info("passed over %d marker and blank files in %s", parts.metrics["passed_over"], directory)
-    headers = parts.rows.where(is_part).groupBy("names").agg(F.count("*").alias("parts"), F.min("path").alias("path"))
+    parts = Parts.of(directory, listing)
+    headed = parts.described.rows.where("verdict = 'ok'")
+    headers = headed.groupBy("names").agg(F.count("*").alias("parts"), F.min("path").alias("path"))
     header = headers.orderBy(F.desc("parts"), "path").first()
-    if (header.parts if header else 0) + parts.metrics["passed_over"] < parts.count:
-        differs = F.col("names") != F.lit(header.names if header else None)
-        problem = F.when(is_part & differs, "different_headers").when(verdict.isin("not_text", "damaged"), verdict)
-        raise _refusal(directory, parts.rows, problem)
+    if (header.parts if header else 0) + parts.described.metrics["passed_over"] < parts.described.count:
+        others = headed.where(F.col("names") != F.lit(header.names if header else None))
+        raise refusal(directory, parts.problems().union(others.select("path", F.lit("different_headers"))))
     if header is None:
         raise RefusedFile(directory, "no_columns")
+    parts = parts.inflate()
+    if parts.chunks and parts.chunks.metrics["damaged"]:
+        raise refusal(directory, parts.problems())
+    return header.names, parts.records(parts.described.select("file_id", "header_line_no")).select("line_no", "line")
+
 
-    lines = files.read_lines(directory, parts.rows.where(is_part & ~is_packed))
-    if parts.metrics["packed"]:
-        lines = lines.union(files.lines_of(_inflated(directory, parts.where(is_part & is_packed))))
-    headed = lookup_join(lines, parts.select("file_id", "header_line_no"), ["file_id"], spread_by=["line_no"])
-    records = headed.where((F.col("line_no") > F.col("header_line_no")) & plain_csv.is_filled(F.col("line")))
-    return header.names, records.select("line_no", "line")
+def refusal(directory: str, problems: DataFrame) -> RefusedParts:
+    return RefusedParts(directory, dict(problems.orderBy("path").take(_NAMED_IN_ERROR)), problems.count())
 
 
 def _first_look(folder: storage.Folder, path: str) -> dict:
@@ -107,7 +143,7 @@ def _first_look(folder: storage.Folder, path: str) -> dict:
     return seen
 
 
-def _inflated(directory: str, parts: Staged) -> DataFrame:
+def _inflated(directory: str, parts: Staged) -> Staged:
     spark = parts.rows.sparkSession
     folder = storage.Folder.of(spark, directory)
 
@@ -127,12 +163,4 @@ def _inflated(directory: str, parts: Staged) -> DataFrame:
     wanted = max(spark.sparkContext.defaultParallelism, parts.metrics["packed_bytes"] // _PACKED_BYTES_PER_TASK)
     dealt = parts.rows.select("path", "codec").repartition(min(wanted, parts.metrics["packed"]))
     inflated = dealt.mapInArrow(inflate, "path string, first_line_no bigint, text string, problem string")
-    stored = stage(inflated, materialize, damaged=F.count("problem"))
-    if stored.metrics["damaged"]:
-        raise _refusal(directory, stored.rows, F.col("problem"))
-    return stored.rows
-
-
-def _refusal(directory: str, parts: DataFrame, problem: Column) -> RefusedParts:
-    refused = parts.select("path", problem.alias("problem")).dropna()
-    return RefusedParts(directory, dict(refused.orderBy("path").take(_NAMED_IN_ERROR)), refused.count())
+    return stage(inflated, materialize, damaged=F.count("problem"))
