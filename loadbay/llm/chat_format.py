@@ -1,7 +1,7 @@
 """Conversations as training texts: marked turns, reversible escapes, and a mask for the loss.
 
-Turns come from :func:`loadbay.llm.chat_layouts.canonical_turns`. They are escaped and marked
-where they are read, so the one shuffle only brings finished turns together.
+Turns come from :func:`loadbay.llm.chat_layouts.canonical_turns`. One shuffle brings those of a
+conversation together. :mod:`~loadbay.llm.chat_pieces` does both steps for conversations of any length.
 """
 
 import re
@@ -99,10 +99,13 @@ def format_conversations(
         return F.concat(turn["opener"], turn["text"], turn["closer"])
 
     keyed = converted.select("conv_id", position.alias("position"), piece.cast("long").alias("piece"), "turns")
-    records = evaluate_once(keyed, "turns", F.transform(F.coalesce("turns", unknown), rendered))
+    group = ["conv_id", "piece"] if positions_per_piece else ["conv_id"]
+    dealt = keyed.withColumn("said", F.coalesce("turns", unknown)).drop("turns").repartition(*group)
+    records = evaluate_once(dealt, "turns", F.transform("said", rendered))
     records = records.where(F.size("turns") > 0)
     text = F.concat_ws("", F.transform("turns", written))
-    in_order = Window.partitionBy("conv_id", "piece").orderBy("position", "turns")
+    # Ties go by what was said, since escapes would change that order.
+    in_order = Window.partitionBy(*group).orderBy("position", "said")
     before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = records.withColumn("size", F.octet_length(text)).withColumn("start", before)
     record = F.struct("start", text.alias("text"), _loss_spans(F.col("turns"), F.col("start")).alias("spans"))
@@ -142,21 +145,34 @@ def loss_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTem
     return template.unescape(F.concat_ws("", let(formatted.cast("binary"), cut)))
 
 
-def describe_formatted(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Sizes and digests of what each formatted conversation reads back as, to check it against its source."""
-    parsed = evaluate_once(conversations, "turns", parsed_turns(F.col("formatted"), template))
+def read_back(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each formatted text as its ``transcript`` of role and text lines and its ``loss`` text, with their sizes."""
+    parsed = evaluate_once(pieces, "turns", parsed_turns(F.col("formatted"), template))
     masked = evaluate_once(parsed, "loss", loss_text(F.col("formatted"), F.col("loss_spans"), template))
     transcript = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     return masked.select(
         "conv_id",
+        "piece",
+        F.concat_ws("", transcript).alias("transcript"),
+        "loss",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", transcript), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 
+def describe_formatted(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Sizes and digests of what each whole conversation reads back as, to check it against its source."""
+    return read_back(conversations, template).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _loss_spans(turns: Column, start: Column) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         begin = so_far["at"] + F.octet_length(turn["opener"])

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.chat_format import ChatTemplate, describe_formatted, format_conversations, parsed_turns
 from loadbay.llm.chat_layouts import Each, Layout, Turn, canonical_turns, fingerprint, layout_report, records_of
+from loadbay.llm.chat_pieces import format_records
+from loadbay.llm.digests import joined_digests
 from loadbay.llm.tables import read_table
 from tests.build import frame
 from tests.llm.corpus import rows_of, sample_rows, very_long_text
@@ -143,8 +145,34 @@ def test_a_hot_conversation_is_built_in_pieces(spark):
     assert "".join(piece.formatted for piece in pieces) == formatted(hot).first().formatted
 
 
+def test_long_conversations_are_cut_evenly_whatever_their_positions(spark):
+    # Escaped, the first of these would sort before the second.
+    ties = ["<s>", "<a", "\\", None, "é"]
+    rows = [(1, n % 3 - 1 or None, ("user", "assistant")[n % 2], ties[n % 5]) for n in range(200)]
+    rows += [(None, 0, "assistant", "again")] * 90 + [(2, n * 10**12, "assistant", str(n)) for n in range(21)]
+    rows += [(3, 0, "assistant", text) for text in ties] + [(4, None, None, None)]
+    table = records_of(frame(spark, rows, TURN_ROWS), "turn").withColumns({"key": F.lit(1), "count": F.lit(1)})
+    chats = format_records(table, piece_records=20)
+    pieces = chats.pieces.select("conv_id", F.size(parsed_turns(F.col("formatted"))).alias("turns")).collect()
+    assert max(piece.turns for piece in pieces) == 20
+    assert Counter(piece.conv_id for piece in pieces) == {None: 5, 1: 11, 2: 2, 3: 1, 4: 1}
+    described = chats.describe()
+    assert not re.search("InArrow|Pandas|EvalPython", described._jdf.queryExecution().executedPlan().toString())
+    assert rows_of(described, *DIGESTS) == Counter(brute_force(rows))
+
+
+@pytest.mark.parametrize("joined_bytes", [0, 1000], ids=["streamed", "joined"])
+def test_digests_span_pieces(spark, joined_bytes):
+    rows = [(1, 2, "c"), (None, 0, "é"), (1, 0, "ab"), (1, 1, None), (2, 0, None), (None, 5, "🙂")]
+    pieces = frame(spark, rows, "id long, piece long, text string")
+    found = joined_digests(pieces, "id", "piece", {"digest": "text"}, joined_bytes)
+    texts = {1: "abc", 2: "", None: "é🙂"}
+    assert dict(found.collect()) == {key: hashlib.sha256(text.encode()).hexdigest() for key, text in texts.items()}
+
+
 def test_empty_table(spark):
     assert describe_formatted(formatted(frame(spark, [], TURN_ROWS))).count() == 0
+    assert format_records(records(spark, [])).describe().count() == 0
 
 
 def test_the_sample_reads_back_whole_after_one_shuffle_in_the_jvm(spark, sample_dir):
