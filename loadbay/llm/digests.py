@@ -1,7 +1,8 @@
 """SHA-256 digests of texts that lie in many rows.
 
 The hash must see its bytes in order, so one task digests each text. Spark's own function needs the text
-as one string, which is done only for texts of a measured size. Longer ones stream through Arrow tasks.
+as one string, so sizes are measured first. Only if a text is too long for that do the pieces stream
+through Arrow tasks instead.
 """
 
 import hashlib
