@@ -11,6 +11,7 @@ from loadbay.sinks.tables import ParquetTable
 from loadbay.sinks.text_files import join_lines, write_text_files
 from loadbay.sources import files
 from loadbay.sources.exports import Exports
+from loadbay.storage.commit_markers import require_settled
 
 # Copies are spread over this many folders, as file systems limit the entries of one.
 _FOLDERS = 16
@@ -36,6 +37,7 @@ def save_cleaned_text(exports: Exports, root: str, replacement: str = UNDERSCORE
 
 def read_cleaned_text(spark: SparkSession, root: str) -> DataFrame:
     """The saved copies as the source file's ``path``, ``line_index`` from 1 and ``line``."""
+    require_settled(spark, f"{root}/text")
     index = ParquetTable(spark, f"{root}/index").read()
     paths = index.select(files.file_id(F.col("name")).alias("file_id"), "path")
     lines = files.read_lines(f"{root}/text", index.select(F.col("name").alias("path"), "size_bytes"), keep_bom=True)

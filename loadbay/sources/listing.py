@@ -51,7 +51,6 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
     """
     if not storage.exists(spark, directory):
         raise FileNotFoundError(f"there is no directory {storage.qualify(spark, directory)}")
-    commit_markers.require_settled(spark, directory)
     folder, schema = storage.Folder.of(spark, directory), to_arrow_schema(StructType.fromDDL(_ENTRY))
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +83,8 @@ def list_files(spark: SparkSession, directory: str) -> DataFrame:
     if bare := sum(level.metrics["bare"] for level in levels):
         tasks = min(bare // PAGE_ENTRIES + 1, task_count(spark))
         found = checkpoint(found.select("path").repartition(tasks).mapInArrow(describe, _ENTRY))
+    # Asked last, so that a commit which began during the listing is seen too.
+    commit_markers.require_settled(spark, directory)
     return found.select("path", "size_bytes", "modified_at")
 
 

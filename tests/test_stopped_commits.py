@@ -1,4 +1,7 @@
-"""A load sees all files of a delivery or none, wherever the job that wrote them stopped."""
+"""A load sees all files of a delivery or none, wherever the job that wrote them stopped.
+
+The stops, and the markers that are written by hand, are made up for the tests.
+"""
 
 import os
 from contextlib import suppress
