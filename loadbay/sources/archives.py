@@ -6,9 +6,11 @@ checksum. Its members are the entries that aren't folders. A damaged archive giv
 An archive on disk is cut into splits by its central directory, so that many tasks share a large
 one. Every entry is inflated once, and checked as it is read. A task holds back the rows of a small
 archive until it has seen all of it. Those of a large one are stored as they come, and withdrawn
-afterwards if any of its splits has met damage.
+afterwards if any of its splits has met damage. An archive that is downloaded again while its splits
+are being read fails the job, unless its entries are the same.
 """
 
+import hashlib
 import io
 import struct
 import zipfile
@@ -27,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay import storage
+from loadbay.errors import FileChanged
 from loadbay.functions.export_format import NAMES_LINE, PREAMBLE_LINES, TYPES_LINE, header_columns
 from loadbay.plans.evaluation import task_count, use_all_cores
 from loadbay.plans.joins import lookup_join
@@ -48,7 +51,7 @@ _SPLITS_PER_TASK = 16
 _DAMAGE = (*text_streams.DAMAGE, zipfile.BadZipFile, struct.error, OverflowError, RuntimeError, ValueError)
 
 _WHOLE = "archive_id bigint, packed_bytes bigint, damage string, is_late boolean, member_name string"
-_SPLIT = "archive_id bigint, directory string, path string, first bigint, last bigint, bytes double"
+_SPLIT = "archive_id bigint, directory string, path string, fingerprint string, first bigint, last bigint, bytes double"
 
 
 @dataclass(frozen=True)
@@ -137,6 +140,15 @@ class _Archive:
     def member_names(self) -> list[str]:
         return [name for name in map(_stored_name, self.opened.infolist()) if not name.endswith("/")]
 
+    @cached_property
+    def fingerprint(self) -> str | None:
+        """A digest of all entries' names, sizes and checksums; None if the archive won't open."""
+        try:
+            entries = [(_stored_name(entry), entry.file_size, entry.CRC) for entry in self.opened.infolist()]
+        except _Damage:
+            return None
+        return hashlib.sha256(ascii(entries).encode()).hexdigest()
+
     def splits(self) -> list[dict]:
         """Runs of entries, from ``first`` to before ``last``. An archive that won't open has one, to report that."""
         try:
@@ -222,6 +234,8 @@ def _scan(archives: DataFrame, read_member: MemberReader | None, columns: str) -
         splits, folders = _planned(archives)
 
     def read(archive: _Archive, split: dict) -> Iterator[dict]:
+        if folders and archive.fingerprint != split["fingerprint"]:
+            raise FileChanged(f"{split['path']} in {split['directory']} has changed since it was listed")
         return archive.rows(read_member, split.get("first", 0), split.get("last"))
 
     return _per_split(splits, folders, read, schema)
@@ -234,7 +248,7 @@ def _planned(archives: DataFrame) -> tuple[DataFrame, dict[str, storage.Folder]]
     folders = {directory: storage.Folder.of(spark, directory) for directory in listed.metrics["directories"]}
 
     def plan(archive: _Archive, location: dict) -> Iterator[dict]:
-        return (location | split for split in archive.splits())
+        return (location | split | {"fingerprint": archive.fingerprint} for split in archive.splits())
 
     dealt = listed.rows.repartition(task_count(spark, listed.count))
     bounded = F.sum(F.least("bytes", F.lit(SPLIT_BYTES * _SPLITS_PER_TASK)))

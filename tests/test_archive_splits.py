@@ -74,3 +74,16 @@ def test_a_failing_disk_is_not_taken_for_damage():
     wild_offset = SMALL[:-6] + struct.pack("<IH", 2**31, 0)
     (row,) = zips._Archive(1, zips._Watched(pa.BufferReader(wild_offset))).rows(None)
     assert row["damage"]
+
+
+def test_the_splits_of_two_downloads_are_never_mixed(spark, tmp_path, monkeypatch):
+    directory, planned = write_files(tmp_path / "zips", {"large.zip": LARGE}), zips._planned
+
+    def downloaded_again(archives):
+        splits = planned(archives)
+        write_files(tmp_path / "zips", {"large.zip": archive(("new.csv", ""), *MEMBERS)})
+        return splits
+
+    monkeypatch.setattr(zips, "_planned", downloaded_again)
+    with pytest.raises(Exception, match=r"large\.zip in .* has changed"):
+        zips.stage_chunks(zips.archives_from_directory(spark, directory))
