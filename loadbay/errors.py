@@ -55,6 +55,10 @@ class SchemaChanged(LoadbayError):
     """The files now call for other columns than the half-loaded table has."""
 
 
+class TableChanged(LoadbayError):
+    """Another job wrote to a table while its replacement was computed from it; that job's rows stay."""
+
+
 class UnknownVersion(LoadbayError):
     """The version of a table that was asked for never existed, or has expired."""
 

@@ -27,6 +27,7 @@ def merge_exports(
     That line overwrites the columns that its header names in every row with its key, or is
     inserted if there is none. Lines that are invalid or lack part of the key go to
     ``quarantine``. A failure leaves the old table intact, and merging again changes nothing.
+    If another job writes to the table meanwhile, the merge fails rather than undo that.
     Returns the merged table with each row's ``merge_action``.
     """
     old = target.read()
@@ -51,7 +52,7 @@ def merge_exports(
         return F.when(is_named, F.col("__row")[name]).otherwise(column_named(name)).alias(name)
 
     kept = lookup_join(old, changes, key, "left").select(*starmap(merged_value, enumerate(old.columns)))
-    target.replace(kept.union(changes.rows.where("__action = 'inserted'").select("__row.*")))
+    target.replace(kept.union(changes.rows.where("__action = 'inserted'").select("__row.*")), based_on=old)
     log.info("merged %d keys into %s", changes.count, target.path)
     merged = lookup_join(target.read(), changes.select(*key, "__action"), key, "left")
     return merged.select(*map(column_named, old.columns), F.expr("coalesce(__action, 'untouched') AS merge_action"))

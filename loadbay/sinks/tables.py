@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import storage
-from loadbay.errors import UnknownVersion
+from loadbay.errors import TableChanged, UnknownVersion
 from loadbay.functions.values import column_named
 from loadbay.plans.evaluation import write_counted
 from loadbay.sinks.versions import MARK, Version, marked_at, new_mark
@@ -57,10 +57,15 @@ class ParquetTable:
     path: str
     lookup_columns: Sequence[str] = ()
 
-    def replace(self, rows: DataFrame) -> int:
-        """``rows`` may be computed from the table itself."""
+    def replace(self, rows: DataFrame, based_on: DataFrame | None = None) -> int:
+        """``rows`` may be computed from the table itself.
+
+        Given that :meth:`read` as ``based_on``, it is an error if another job has written since, as its
+        rows would be lost. This is checked just before the switch; it is no lock.
+        """
         incoming = f"{self._path}.incoming-{new_mark()}"
         count = self._write(rows, "errorifexists", incoming)
+        _require_unchanged(self, self.path, based_on)
         self._switch(incoming)
         return count
 
@@ -119,10 +124,11 @@ class CatalogTable:
     lookup_columns: Sequence[str] = ()
     path: str | None = None
 
-    def replace(self, rows: DataFrame) -> int:
-        """``rows`` may be computed from the table itself, and have other columns."""
+    def replace(self, rows: DataFrame, based_on: DataFrame | None = None) -> int:
+        """As :meth:`ParquetTable.replace`; ``rows`` may have other columns than the table."""
         location = f"{self._home}/version-{new_mark()}"
         count = ParquetTable(self.spark, location, self.lookup_columns).append(rows)
+        _require_unchanged(self, self.name, based_on)
         self._switch(location)
         return count
 
@@ -203,6 +209,12 @@ class CatalogTable:
         return storage.qualify(self.spark, f"{unquote(folder.locationUri)}/{table.lower()}.versions")
 
 
+def _require_unchanged(table: Table, name: str, based_on: DataFrame | None) -> None:
+    """A read keeps the list of files that it found, and every write gives its files new names."""
+    if based_on is not None and set(based_on.inputFiles()) != set(table.read().inputFiles()):
+        raise TableChanged(f"another job has written to {name} since it was read; run this one again")
+
+
 def _restorable(version: Version, versions: Sequence[Version]) -> str:
     if not any(v.location == version.location and v.is_complete and v.retired_at for v in versions):
         raise UnknownVersion(f"{version.location} is no earlier version of this table")
