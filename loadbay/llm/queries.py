@@ -60,7 +60,8 @@ def packed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, and describe each as it is read back."""
     path = new_folder(spark, "tokens")
     docs = read_table(spark, sf_dir, "documents")
-    token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT_ID, by_word=True)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    token_files.write_token_files(docs, path, tokenizer, END_OF_DOCUMENT_ID, by_word=True, uncased=True)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

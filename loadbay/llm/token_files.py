@@ -14,10 +14,11 @@ All numbers are little-endian.
 """
 
 import os
+import string
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadbay import storage
-from loadbay.llm.batches import Words, offsets_of, ranges_within, slices
+from loadbay.llm.batches import Words, list_array, offsets_of, ranges_within, slices
 from loadbay.llm.columns import whole_text
 from loadbay.llm.scratch import store, stored_bytes
 from loadbay.sinks.drafts import Drafts, drafts_for
@@ -42,6 +43,7 @@ _BLOCK_TOKENS = 1 << 18
 _SLICE_BYTES = 4 << 20
 _FILE_INPUT_BYTES = 128 << 20
 _CACHED_WORDS = 2_000_000
+_CLOSING_MARKS = ".,;:!?"
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -98,13 +100,15 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False, uncased: bool = False
 ) -> None:
     """Encode every text, append ``end_id``, and store the ids in ascending ``doc_id`` order.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library; no special tokens are added. Set
     ``by_word`` if that tokenizer drops white space and never looks across it: each distinct word is
-    then encoded once per task, which gives the same ids many times faster.
+    then encoded once per task, which gives the same ids many times faster. Set ``uncased`` as well if it
+    does no more to ASCII letters than lower-case them and part them from a following punctuation mark:
+    "Word," and "word" then share their work, and plain letters go straight to the tokenizer's model.
 
     A null or empty text is stored as ``end_id`` alone. Null ids come first, rows with equal ids
     stand in the order of their texts' hashes, and every repeated row is stored. An empty table
@@ -124,7 +128,7 @@ def write_token_files(
         parts = slices(batches, "text", _SLICE_BYTES)
         if (first := next(parts, None)) is None:
             return
-        encoder = _Encoder(Tokenizer.from_str(shipped.value), end_id, by_word)
+        encoder = _Encoder(Tokenizer.from_str(shipped.value), end_id, by_word, uncased)
         writer = _FileWriter(width)
         number = TaskContext.get().partitionId()
         encoded = ((part["doc_id"], *encoder.encode(part["text"])) for part in chain([first], parts))
@@ -184,23 +188,34 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 class _Encoder:
     """Turns texts into one run of ids and the number of ids of each text."""
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool):
+    def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool, uncased: bool = False):
         # A task has one core; the library's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer, self._end_id, self._by_word = tokenizer, end_id, by_word
+        self._model_alone = Tokenizer(tokenizer.model) if uncased else None
         self._known: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._by_word:
             words = Words.of(texts)
-            encoded, bounds = self._encode_cached(words.distinct).take(words.codes), words.offsets
+            encoded, bounds = self._encode_words(words.distinct).take(words.codes), words.offsets
         else:
             encoded, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
         offsets = encoded.offsets.to_numpy()[bounds].astype(np.int64)
         return np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id), np.diff(offsets) + 1
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if self._model_alone is None:
+            return self._encode_cached(words)
+        words = words.cast(pa.string())
+        letters, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.ascii_ltrim(words, string.ascii_letters)
+        parted = pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " ")
+        pieces = Words.of(pc.if_else(pc.ascii_is_alpha(letters), parted, words))
+        encoded = self._encode_cached(pieces.distinct).take(pieces.codes)
+        return list_array(encoded.offsets.to_numpy()[pieces.offsets], encoded.values)
+
     def _encode_cached(self, words: pa.Array) -> pa.ListArray:
         if sum(len(known) for known, _ in self._known) > _CACHED_WORDS:
             self._known = []
@@ -210,9 +225,20 @@ class _Encoder:
         seen = places[places >= 0]
         new = np.setdiff1d(np.arange(len(words)), seen, assume_unique=True)
         new_words = words.take(new)
-        self._known.append((new_words, self._encode_each(new_words)))
+        self._known.append((new_words, self._encode_new(new_words)))
         return pa.concat_arrays([*found.chunks, self._known[-1][1]]).take(np.argsort(np.concatenate([seen, new])))
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        if self._model_alone is None:
+            return self._encode_each(words)
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        encoded = [self._encode_each(words.filter(pc.invert(is_plain)))]
+        for plain in batched(words.filter(is_plain).to_numpy(zero_copy_only=False), 512):
+            run = self._model_alone.encode(plain, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(run.word_ids, np.intp), minlength=len(plain))
+            encoded.append(list_array(offsets_of(sizes), np.array(run.ids, np.uint32)))
+        return pa.concat_arrays(encoded).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         encodings = (
