@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.export_format import (
@@ -15,7 +15,18 @@ from loadbay.functions.values import is_valid
 from loadbay.operators import rows
 from loadbay.operators.headers import is_sound
 from loadbay.plans.staging import Staged, stage
-from loadbay.sources.exports import Exports
+from loadbay.sources.exports import Exports, is_preamble
+
+_COLUMN = ["file_id", "col_no"]
+_BLOCK = ["file_id", "block"]
+_BLOCK_LINES = 4096
+
+# What one task may have to hold if all its fields differ: their text, and a hash table's entry for each.
+_TASK_BYTES = 128 << 20
+_ENTRY_BYTES = 64
+
+# The counts of a profile that add up over any parts of a column.
+_SUMS = ("row_count", "null_count", "empty_count", "invalid_count")
 
 
 def sound_headers(exports: Exports) -> Staged:
@@ -28,9 +39,7 @@ def field_values(exports: Exports, headers: Staged) -> DataFrame:
 
     It has the columns of ``headers``, col_no and the cleaned ``value``, null for ``None``.
     """
-    fields = F.posexplode("fields").alias("col_no", "field")
-    exploded = rows.well_formed(exports, headers).select(*headers.rows.columns, fields)
-    return exploded.withColumn("value", null_if_token(F.col("field"))).drop("field")
+    return _values_of(rows.well_formed(exports, headers), *headers.rows.columns)
 
 
 def declared_columns(headers: DataFrame) -> DataFrame:
@@ -45,29 +54,27 @@ def declared_columns(headers: DataFrame) -> DataFrame:
 
 
 def column_profiles(exports: Exports) -> DataFrame:
-    """Per file and column: nulls, empties, invalid and distinct values, and the longest."""
+    """Per file and column: nulls, empties, invalid and distinct values, and the longest.
+
+    Exact distinct counts keep every value in memory, so they are taken per block of lines, by as
+    many tasks as the measured fields need. Only files of several blocks shuffle their values.
+    """
     headers = sound_headers(exports)
-    value, times = F.col("value"), F.col("count")
-    spark_type = F.get("spark_types", F.col("col_no")).alias("spark_type")
+    lines, tasks = _body_in_blocks(exports, headers.select("file_id", "width", "spark_types"))
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    longest = F.max("max_length").alias("max_length")
     counts = (
-        field_values(exports, headers.select("file_id", "width", "spark_types"))
-        .groupBy("file_id", "col_no", spark_type, "value")
-        .count()
-        .groupBy("file_id", "col_no")
-        .agg(
-            F.sum(times).alias("row_count"),
-            F.sum(F.when(value.isNull(), times)).alias("null_count"),
-            F.sum(F.when(value == "", times)).alias("empty_count"),
-            F.sum(F.when(value.isNotNull() & ~is_valid(value, F.col("spark_type")), times)).alias(
-                "invalid_count"
-            ),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
+        _block_profiles(lines)
+        .repartition(tasks, *_COLUMN, "value")
+        .groupBy(*_COLUMN, "value")
+        # A value that several blocks hold is still one value.
+        .agg(*sums, F.max("distinct_count").alias("distinct_count"), longest)
+        .groupBy(*_COLUMN)
+        .agg(*sums, F.sum("distinct_count").alias("distinct_count"), longest)
     )
     return (
         declared_columns(headers.rows)
-        .join(counts, ["file_id", "col_no"], "left")
+        .join(counts, _COLUMN, "left")
         .fillna(0, [name for name in counts.columns if name.endswith("_count")])
         .drop("col_no", "spark_type")
     )
@@ -98,3 +105,49 @@ def backslash_differences(exports: Exports) -> DataFrame:
             ),
         )
     )
+
+
+def _values_of(lines: DataFrame, *kept: str) -> DataFrame:
+    exploded = lines.select(*kept, F.posexplode("fields").alias("col_no", "field"))
+    return exploded.withColumn("value", null_if_token(F.col("field"))).drop("field")
+
+
+def _body_in_blocks(exports: Exports, headers: Staged) -> tuple[DataFrame, int]:
+    """The body lines with their file's row of ``headers``, partitioned by block, and the tasks they need.
+
+    Each line also gets its ``block``, and ``is_split`` if its file has other blocks.
+    """
+    body = exports.lines.where(~is_preamble()).withColumn("block", F.expr(f"line_no DIV {_BLOCK_LINES}"))
+    sizes = body.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes"))
+    is_split = F.count("*").over(Window.partitionBy("file_id")) > 1
+    held = F.col("bytes") + F.col("lines") * F.col("width") * _ENTRY_BYTES
+    blocks = stage(sizes.withColumn("is_split", is_split).join(headers.rows, "file_id"), held=F.sum(held))
+    tasks = max(exports.spark.sparkContext.defaultParallelism, (blocks.metrics["held"] or 0) // _TASK_BYTES + 1)
+    per_block = blocks.rows.drop("lines", "bytes").repartition(tasks, *_BLOCK)
+    return body.repartition(tasks, *_BLOCK).join(per_block.hint("shuffle_hash"), _BLOCK), tasks
+
+
+def _block_profiles(lines: DataFrame) -> DataFrame:
+    """The profile of each column of each block, which needs no further shuffle of the ``lines``.
+
+    A split file's blocks may share values, so they get one row per ``value``. It is null for the others.
+    """
+    well_formed = rows.with_fields(lines).where(rows.has_own_width())
+    value, times = F.col("value"), F.col("count")
+    spark_type = F.get("spark_types", F.col("col_no")).alias("spark_type")
+    return (
+        _values_of(well_formed, *_BLOCK, "is_split", "spark_types")
+        .groupBy(*_BLOCK, "is_split", "col_no", spark_type, "value")
+        .count()
+        .groupBy(*_BLOCK, "col_no", F.when(F.col("is_split"), value).alias("value"))
+        .agg(
+            F.sum(times).alias("row_count"),
+            F.sum(F.when(value.isNull(), times)).alias("null_count"),
+            F.sum(F.when(value == "", times)).alias("empty_count"),
+            F.sum(F.when(value.isNotNull() & ~is_valid(value, F.col("spark_type")), times)).alias(
+                "invalid_count"
+            ),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+        )
+    )
