@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from loadbay.functions.values import column_named
 from loadbay.operators import rows
 from loadbay.plans.evaluation import run_together
-from loadbay.plans.joins import lookup_join
+from loadbay.plans.joins import count_keys, lookup_join
 from loadbay.plans.staging import Staged, materialize, stage
 from loadbay.sinks.tables import ParquetTable, Table
 from loadbay.sources.exports import Exports
@@ -36,28 +36,40 @@ def merge_exports(
     age = F.struct("modified_at", "path", "line_no").alias("age")
     checked = _keyed_lines(exports, files, old.schema, key)
     good, bad = rows.divide(checked, ["row", "positions", age], ["file_id", "path"])
-    latest = (
-        good.withColumns({name: F.col("row")[name] for name in key})
-        # This aggregate sorts its groups, which is far quicker when a hash leads the key.
-        .groupBy(F.xxhash64(*key), *key)
-        .agg(F.max_by(F.struct("row", "positions"), "age").alias("line"))
-        .select(*key, F.col("line.row").alias("__row"), F.col("line.positions").alias("__positions"))
-    )
-    present = old.select(*key).distinct().withColumn("__action", F.lit("updated"))
-    acting = latest.join(present, list(key), "left").fillna("inserted", ["__action"])
+    # The merge adds only new keys, once each, so these counts serve the merged table too.
+    old_keys = count_keys(old, key)
+    acting = _changes(good, old_keys.rows, key)
     changes, _ = run_together(exports.spark, lambda: stage(acting, materialize), lambda: quarantine.replace(bad))
 
     def merged_value(place: int, name: str) -> Column:
         is_named = F.get("__positions", place) >= 0
         return F.when(is_named, F.col("__row")[name]).otherwise(column_named(name)).alias(name)
 
-    kept = lookup_join(old, changes, key, "left").select(*starmap(merged_value, enumerate(old.columns)))
+    matched = lookup_join(old, changes.where("__action = 'updated'"), key, "left", key_counts=old_keys)
+    kept = matched.select(*starmap(merged_value, enumerate(old.columns)))
     target.replace(kept.union(changes.rows.where("__action = 'inserted'").select("__row.*")), based_on=old)
     log.info("merged %d keys into %s", changes.count, target.path)
-    merged = lookup_join(target.read(), changes.select(*key, "__action"), key, "left")
+    merged = lookup_join(target.read(), changes.select(*key, "__action"), key, "left", key_counts=old_keys)
     return merged.select(*map(column_named, old.columns), F.expr("coalesce(__action, 'untouched') AS merge_action"))
 
 
+def _changes(good: DataFrame, old_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per delivered key, the ``__row`` and ``__positions`` of its last line, and its ``__action``.
+
+    The table's keys pass through the aggregate that picks that line, which saves joining them to it.
+    """
+    lines = good.withColumns({name: F.col("row")[name] for name in key})
+    action = F.when(F.col("__rows").isNull(), "inserted").otherwise("updated").alias("__action")
+    return (
+        lines.unionByName(old_keys, allowMissingColumns=True)
+        # This aggregate sorts its groups, which is far quicker when a hash leads the key.
+        .groupBy(F.xxhash64(*key), *key)
+        .agg(F.max_by(F.struct("row", "positions"), "age").alias("line"), F.max("__rows").alias("__rows"))
+        .where(F.col("line").isNotNull())
+        .select(*key, F.col("line.row").alias("__row"), F.col("line.positions").alias("__positions"), action)
+    )
+
+
 def _keyed_lines(exports: Exports, files: Staged, schema: StructType, key: Sequence[str]) -> DataFrame:
     checked = rows.type_by_name(exports.body(files), schema)
     lacks_key = F.array_contains(F.array(*(F.isnull(F.col("row")[name]) for name in key)), True)

@@ -18,12 +18,18 @@ def fits_broadcast(side: Staged) -> bool:
     return side.size_bytes <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def count_keys(rows: DataFrame, on: Sequence[str]) -> Staged:
+    """Each distinct key with its number of ``__rows``, stored so that several joins can share one pass."""
+    return stage(rows.groupBy(*on).agg(F.count("*").alias("__rows")), total=F.sum("__rows"))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Staged,
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    key_counts: Staged | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or left.
 
@@ -31,12 +37,15 @@ def lookup_join(
     are not shuffled at all. Otherwise both sides are, and every key that would overfill a
     task is split over several. ``spread_by`` names columns that vary within a key; without
     them a key is split along the partitions that its rows arrive in.
+
+    ``key_counts`` from :func:`count_keys` save the pass over ``rows`` that finds those keys.
+    They only steer the split, so they may come from an earlier state of the rows.
     """
     if not isinstance(lookup, Staged):
         lookup = stage(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return salted_join(rows, lookup.rows, on, how, spread_by)
+    return salted_join(rows, lookup.rows, on, how, spread_by, key_counts=key_counts)
 
 
 def salted_join(
@@ -46,14 +55,15 @@ def salted_join(
     how: str = "inner",
     spread_by: Sequence[str] = (),
     tasks: int | None = None,
+    key_counts: Staged | None = None,
 ) -> DataFrame:
-    """The shuffled way of :func:`lookup_join`. The keys of ``rows`` are read twice.
+    """The shuffled way of :func:`lookup_join`. Without ``key_counts``, the keys of ``rows`` are read twice.
 
     ``tasks`` fixes the parallelism, for a join whose output costs more than its input shows.
     """
     # Equal keys of different types, such as int and bigint, must still get the same hash.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash, key_counts))
 
     def with_ways(side: DataFrame) -> DataFrame:
         return side.withColumn("__key", key_hash).join(hot_keys, "__key", "left").drop("__key")
@@ -70,14 +80,17 @@ def salted_join(
     return left.join(right.hint("merge"), keys, how).drop("__salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column, key_counts: Staged | None) -> DataFrame:
     """Hashes of the keys with more than one piece of rows, and their number of pieces.
 
     A piece is a fixed share of all rows, so there are fewer hot keys than pieces, however
     large the input. That bounds their broadcast and the copies made of lookup rows.
     """
-    counts = stage(rows.groupBy(key_hash.alias("__key")).count(), total=F.sum("count"))
+    counts = key_counts or count_keys(rows.select(key_hash.alias("__key")), ["__key"])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = max(1.0, (counts.metrics["total"] or 0) / (partitions * _PIECES_PER_PARTITION))
-    hot = counts.rows.where(F.col("count") > piece)
-    return hot.select("__key", F.ceil(F.col("count") / piece).alias("__ways"))
+    hot = counts.rows.where(F.col("__rows") > piece)
+    if key_counts:
+        # Different keys can share a hash, as it skips nulls.
+        hot = hot.groupBy(key_hash.alias("__key")).agg(F.sum("__rows").alias("__rows"))
+    return hot.select("__key", F.ceil(F.col("__rows") / piece).alias("__ways"))

@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.plans.joins import lookup_join
+from loadbay.plans.joins import count_keys, lookup_join
 from loadbay.plans.ordering import consecutive_stretches, number_rows, with_neighbour
 from loadbay.plans.staging import new_folder, shared_folder, stage
 from tests.build import frame
@@ -37,6 +37,13 @@ def test_a_hot_key_is_split_over_tasks(no_broadcasts, skewed, lookup, how, sprea
     assert hot_rows_per_task.agg(F.max("count")).first()[0] < 12_000
 
 
+def test_earlier_key_counts_split_a_hot_key_too(no_broadcasts, skewed, lookup):
+    joined = lookup_join(skewed, lookup, ["key"], "left", key_counts=count_keys(skewed.where("id < 9000"), ["key"]))
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+    hot_rows_per_task = joined.where("key = 0").groupBy(F.spark_partition_id()).count()
+    assert hot_rows_per_task.agg(F.max("count")).first()[0] < 12_000
+
+
 def test_keys_of_different_widths_still_match(no_broadcasts, skewed, lookup):
     narrow = lookup.withColumn("key", F.col("key").cast("int"))
     assert lookup_join(skewed, narrow, ["key"], spread_by=["id"]).count() == skewed.join(lookup, "key").count()
