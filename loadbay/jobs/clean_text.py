Join file names to cleaned text without shuffling the text

Symptom: cleaned_text_sink shuffled its text five times once the file listing was too large to broadcast.
Evidence: On 0.05 GB it wrote and read 494 MB of shuffle: 111 MB to build the blocks again for a key count, 75 MB to name them, and 106 MB to give the lines read back their path.
Fix: Names now travel to the partitions that hold the blocks, and paths are joined to byte ranges before these are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 805 -> 612 s, shuffle 4.98 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.56 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 303 -> 269 MB; at 6 GB of input CPU 3580 -> 2420 s, shuffle 30.17 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.35 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 773 -> 680 s, shuffle 4.98 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 303 -> 269 MB.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.export_format import UNDERSCORE_BACKSLASH, clean_text
 from loadbay.functions.object_keys import safe_path
-from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import stage
 from loadbay.sinks.tables import ParquetTable
 from loadbay.sinks.text_files import join_lines, write_text_files
@@ -29,8 +28,7 @@ def save_cleaned_text(exports: Exports, root: str, replacement: str = UNDERSCORE
     name = F.concat(folder, F.lit("/"), safe_path(F.col("path"), flat=True), F.lit(".txt"))
     listing = stage(exports.files.select("file_id", "path", name.alias("name")))
     cleaned = exports.lines.withColumn("line", clean_text(F.col("line"), replacement))
-    blocks = join_lines(cleaned, "file_id")
-    named = lookup_join(blocks, listing.select("file_id", "name"), ["file_id"], spread_by=["block"])
+    named = join_lines(cleaned, "file_id", listing.select("file_id", "name"))
     written = write_text_files(named, f"{root}/text")
     return ParquetTable(exports.spark, f"{root}/index").replace(listing.rows.join(written, "name"))
 
@@ -39,7 +37,7 @@ def read_cleaned_text(spark: SparkSession, root: str) -> DataFrame:
     """The saved copies as the source file's ``path``, ``line_index`` from 1 and ``line``."""
     require_settled(spark, f"{root}/text")
     index = ParquetTable(spark, f"{root}/index").read()
-    paths = index.select(files.file_id(F.col("name")).alias("file_id"), "path")
-    lines = files.read_lines(f"{root}/text", index.select(F.col("name").alias("path"), "size_bytes"), keep_bom=True)
-    named = lookup_join(lines, paths, ["file_id"], spread_by=["line_no"])
-    return named.select("path", F.col("line_no").alias("line_index"), "line")
+    paths = index.select(files.file_id(F.col("name")).alias("file_id"), F.col("path").alias("source"))
+    copies = index.select(F.col("name").alias("path"), "size_bytes")
+    lines = files.read_lines(f"{root}/text", copies, keep_bom=True, per_file=paths)
+    return lines.select(F.col("source").alias("path"), F.col("line_no").alias("line_index"), "line")

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.plans.staging import checkpoint
+from loadbay.plans.joins import fits_broadcast, lookup_join
+from loadbay.plans.staging import Staged, checkpoint
 from loadbay.sinks.drafts import MANIFEST, Drafts, drafts_for
 
 BLOCK_LINES = 20_000
@@ -17,22 +18,38 @@ BLOCK_BYTES = 32 << 20
 
 _MANIFEST_ROWS = 10_000
 
+# The stretch of lines without a number, as a null would match nothing in a join.
+_UNNUMBERED = -(1 << 63)
 
-def join_lines(lines: DataFrame, key: str) -> DataFrame:
+
+def join_lines(lines: DataFrame, key: str, per_key: Staged | None = None) -> DataFrame:
     """Blocks of consecutive lines per ``key``: their first line_no as ``block``, and their ``text``.
 
     A block ends at a multiple of ``BLOCK_LINES``, or sooner once it holds ``BLOCK_BYTES``.
+    Given ``per_key``, the blocks are joined to it, without shuffling their text again.
     """
     size = F.octet_length("line") + 1
     bytes_before = F.sum(size).over(Window.partitionBy(key, "stretch").orderBy("line_no")) - size
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return (
-        lines.withColumn("stretch", F.floor(F.col("line_no") / BLOCK_LINES))
-        .withColumn("piece", F.floor(bytes_before / BLOCK_BYTES))
+    placed = lines.withColumn("stretch", F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(_UNNUMBERED)))
+    blocks = (
+        placed.withColumn("piece", F.floor(bytes_before / BLOCK_BYTES))
         .groupBy(key, "stretch", "piece")
         .agg(F.min("line_no").alias("block"), F.array_join(in_order, "\n").alias("text"))
-        .drop("stretch", "piece")
     )
+    if per_key is not None:
+        blocks = _join_in_place(blocks, placed, per_key, key)
+    return blocks.drop("stretch", "piece")
+
+
+def _join_in_place(blocks: DataFrame, placed: DataFrame, per_key: Staged, key: str) -> DataFrame:
+    """Blocks are already partitioned by key and stretch, so each stretch is sent its own copy of its key's row."""
+    if fits_broadcast(per_key):
+        return lookup_join(blocks, per_key, [key])
+    stretches = checkpoint(placed.select(key, "stretch").distinct())
+    per_stretch = lookup_join(stretches, per_key, [key], spread_by=["stretch"])
+    # A task hashes one short row for each of its stretches, rather than sort their text.
+    return blocks.join(per_stretch.hint("shuffle_hash"), [key, "stretch"])
 
 
 def write_text_files(blocks: DataFrame, root: str) -> DataFrame:

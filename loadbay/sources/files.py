@@ -8,16 +8,18 @@ size and time with its listing, and fails the job rather than mix the lines of t
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay import storage
 from loadbay.errors import FileChanged
 from loadbay.plans.evaluation import task_count
+from loadbay.plans.joins import lookup_join
 from loadbay.plans.staging import Staged, checkpoint, stage
 
 RANGE_BYTES = 8 << 20
@@ -40,15 +42,24 @@ def file_id(path: Column) -> Column:
     return F.xxhash64(path)
 
 
-def read_lines(directory: str, listing: DataFrame, keep_bom: bool = False) -> DataFrame:
+def read_lines(
+    directory: str, listing: DataFrame, keep_bom: bool = False, per_file: DataFrame | None = None
+) -> DataFrame:
     """The lines of the listed files, each a ``path`` with its ``size_bytes``: file_id, line_no, line.
 
     A large file is read by many tasks. To number its lines, all its ranges but the last are
-    counted beforehand; no text is copied or shuffled.
+    counted beforehand; no text is copied or shuffled. ``per_file`` adds string columns by file_id.
+    It is joined to the ranges before they are read, so that needs no shuffle of the lines either.
     """
     ranges, tasks = _ranges(listing)
     numbered = _numbered(directory, ranges, tasks)
-    return lines_of(_read_ranges(directory, numbered.repartition(tasks, "path", "start"), keep_bom))
+    kept = []
+    if per_file is not None:
+        kept = per_file.drop("file_id").columns
+        identified = numbered.withColumn("file_id", file_id(F.col("path")))
+        numbered = lookup_join(identified, per_file, ["file_id"], spread_by=["start"])
+    chunks = _read_ranges(directory, numbered.repartition(tasks, "path", "start"), keep_bom, kept=kept)
+    return lines_of(chunks, *kept)
 
 
 def read_first_lines(directory: str, listing: DataFrame, count: int) -> DataFrame:
@@ -91,14 +102,15 @@ def with_file_ids(files: DataFrame) -> DataFrame:
     return files
 
 
-def lines_of(chunks: DataFrame) -> DataFrame:
-    """file_id, line_no and line, from chunks with a ``path``, a ``first_line_no`` and ``text``."""
+def lines_of(chunks: DataFrame, *kept: str) -> DataFrame:
+    """file_id, line_no, line and the ``kept`` columns, from chunks with a ``path``, a ``first_line_no`` and ``text``."""
     lines = chunks.select(
         file_id(F.col("path")).alias("file_id"),
         "first_line_no",
+        *kept,
         F.posexplode(F.split("text", "\n")).alias("place", "line"),
     )
-    return lines.select("file_id", (F.col("first_line_no") + F.col("place")).alias("line_no"), "line")
+    return lines.select("file_id", (F.col("first_line_no") + F.col("place")).alias("line_no"), "line", *kept)
 
 
 def _line_one() -> Column:
@@ -135,9 +147,12 @@ def _numbered(directory: str, ranges: Staged, tasks: int) -> DataFrame:
     return checkpoint(counted.withColumn("first_line_no", before + 1))
 
 
-def _read_ranges(directory: str, ranges: DataFrame, keep_bom: bool = False, lines: int | None = None) -> DataFrame:
+def _read_ranges(
+    directory: str, ranges: DataFrame, keep_bom: bool = False, lines: int | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
     """For each range in which a line starts, the ``text`` of those lines, or of the first few ``lines``."""
     folder = storage.Folder.of(ranges.sparkSession, directory)
+    chunk = pa.schema([*_CHUNK, *(pa.field(name, pa.string()) for name in kept)])
 
     def text_of(path: str, start: int, end: int) -> str | None:
         with folder.open(path) as file:
@@ -158,12 +173,12 @@ def _read_ranges(directory: str, ranges: DataFrame, keep_bom: bool = False, line
                 held_size += len(text) + len(row["path"])
             _require_unchanged(folder, row["path"], **row["listed"])
             if held_size >= RANGE_BYTES:
-                yield pa.RecordBatch.from_pylist(held, _CHUNK)
+                yield pa.RecordBatch.from_pylist(held, chunk)
                 held, held_size = [], 0
-        yield pa.RecordBatch.from_pylist(held, _CHUNK)
+        yield pa.RecordBatch.from_pylist(held, chunk)
 
-    wanted = ranges.select("path", "start", "end", "first_line_no", "listed")
-    return wanted.mapInArrow(read, "path string, start bigint, first_line_no bigint, text string")
+    wanted = ranges.select("path", "start", "end", "first_line_no", "listed", *kept)
+    return wanted.mapInArrow(read, from_arrow_schema(chunk))
 
 
 def _require_unchanged(folder: storage.Folder, path: str, size_bytes: int, modified_at: datetime | None = None) -> None:
