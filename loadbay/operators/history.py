@@ -86,7 +86,9 @@ def quantity_periods(exports: Exports) -> DataFrame:
     """The stretches of consecutive versions in which a model's part had the same quantity."""
     names = ["model", "partnumber", "qty"]
     headers = exports.headers().where(F.array_size(F.array_except(F.lit(names), "names")) == 0)
-    dated = with_neighbour(versions(headers), "version", 1, SERIES, valid_to="modified_at")
+    numbered = versions(headers)
+    most_versions = numbered.groupBy(*SERIES).count().agg(F.max("count")).first()[0]
+    dated = with_neighbour(numbered, "version", 1, SERIES, valid_to="modified_at")
     of_version = ["source_table", "version", "modified_at", "valid_to"]
     lines = named_fields(exports, dated, names, *of_version)
     qty = parse_value(F.col("qty"), "bigint")
@@ -97,7 +99,7 @@ def quantity_periods(exports: Exports) -> DataFrame:
         .agg(F.max_by(qty, "line_no").alias("qty"))
     )
     stretches = consecutive_stretches(
-        held, [*SERIES, *names], "version", ["file_id", "modified_at"], ["valid_to"]
+        held, [*SERIES, *names], "version", ["file_id", "modified_at"], ["valid_to"], largest_group=most_versions
     )
     return stretches.select(
         "source_table",

@@ -56,12 +56,14 @@ def consecutive_stretches(
     of_first: Sequence[str] = (),
     of_last: Sequence[str] = (),
     block: int = 100_000,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Maximal runs of consecutive positions per group, as the columns ``first`` and ``last``.
 
     Each run also keeps the columns ``of_first`` from its first row and ``of_last`` from its
     last. Positions must be distinct within a group. Runs are found within blocks of
     positions; only those at the edge of a block, two per block at most, meet in one task.
+    If the ``largest_group`` is known to have no more rows than a block, that second shuffle is saved.
     """
     first, last = F.col("first"), F.col("last")
 
@@ -80,7 +82,11 @@ def consecutive_stretches(
             .drop("__scope", "__gaps")
         )
 
-    points = rows.withColumns({"first": F.col(position), "last": F.col(position)})
+    ends = {"first": F.col(position), "last": F.col(position)}
+    if largest_group is not None and largest_group <= block:
+        # Shuffling first sends each position once, rather than as both ends.
+        return merge_adjacent(rows.repartition(*group).withColumns(ends), F.lit(0))
+    points = rows.withColumns(ends)
     at_edge = (F.pmod(first, F.lit(block)) == 0) | (F.pmod(last + 1, F.lit(block)) == 0)
     within_blocks = merge_adjacent(points, F.floor(first / block))
     return merge_adjacent(within_blocks, F.when(~at_edge, first))

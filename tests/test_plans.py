@@ -87,6 +87,16 @@ def test_stretches_are_joined_across_blocks(spark):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize(("largest_group", "shuffles"), [(7, 1), (8, 2), (None, 2)])
+def test_groups_that_fit_a_block_are_shuffled_once(spark, largest_group, shuffles):
+    positions = [5, 6, 7, 8, 13, 14, 20]
+    rows = frame(spark, [(name, n) for name in ("a", None) for n in positions], "name string, n bigint")
+    found = consecutive_stretches(rows, ["name"], "n", block=7, largest_group=largest_group)
+    assert plan_of(found).count("Exchange hashpartitioning") == shuffles
+    expected = [(name, *run) for name in ("a", None) for run in [(5, 8), (13, 14), (20, 20)]]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(shared_folder(spark))
     assert new_folder(spark, "x") != new_folder(spark, "x")
